@@ -16,8 +16,12 @@ def text_schema(names: Sequence[str]) -> str:
 
 
 def record_fields(record: Column, names: Sequence[str]) -> Column:
-    """A struct of the unquoted fields. Empty and absent fields are null; extra ones are ignored."""
-    return F.from_csv(record, F.lit(text_schema(names)), RFC_4180_OPTIONS)
+    """A struct of the unquoted fields. Empty and absent fields are null; extra ones are ignored.
+
+    An empty field is put in front, or the parser would take a leading U+FEFF for a byte-order mark.
+    """
+    schema = F.lit(text_schema(["_lead", *names]))
+    return F.from_csv(F.concat(F.lit(","), record), schema, RFC_4180_OPTIONS)
 
 
 def is_record(text: Column, field_count: int | None = None) -> Column:

@@ -13,7 +13,7 @@ from cinemetry.sources.scratch import scratch_folder
 from cinemetry.sources.tables import StoredTable
 
 
-def run_strict_load(records: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
+def run_strict_load(records: DataFrame, output: str) -> dict[str, DataFrame]:
     """Write the sound delivery records to the typed table ``accepted`` and the others to ``quarantine``.
 
     The quarantine keeps each record's file, position and raw text with the reason. Returns both tables.
@@ -24,8 +24,8 @@ def run_strict_load(records: DataFrame, output: str) -> tuple[DataFrame, DataFra
         "accepted": checked.where(is_sound).select("record_id", *CATALOGUE_FIELDS),
         "quarantine": checked.where(~is_sound).select(*records.columns, F.col("status").alias("reason")),
     }
-    sound, rejected = run_together(spark, lambda name: StoredTable(spark, f"{output}/{name}").replace(parts[name]), parts)
-    return sound, rejected
+    written = run_together(spark, lambda name: StoredTable(spark, f"{output}/{name}").replace(parts[name]), parts)
+    return dict(zip(parts, written, strict=True))
 
 
 def run_normalizing(movies: DataFrame, output: str) -> DataFrame:
@@ -45,7 +45,7 @@ def run_deduplication(movies: DataFrame, output: str) -> DataFrame:
 def start_catalogue(movies: DataFrame, output: str) -> DataFrame:
     """Store ``movies`` as the table ``catalogue`` that deliveries are merged into, one row per film."""
     listings = _identified(movies).withColumn("record_id", F.lit(None).cast("bigint"))
-    return _catalogue(movies.sparkSession, output).replace(_last_listings(listings))
+    return _catalogue(movies.sparkSession, output).replace(last_listings(listings))
 
 
 def merge_deliveries(records: DataFrame, output: str) -> DataFrame:
@@ -56,18 +56,24 @@ def merge_deliveries(records: DataFrame, output: str) -> DataFrame:
     """
     catalogue = _catalogue(records.sparkSession, output)
     listings = _identified(type_records(records)).withColumn("row_id", F.lit(None).cast("bigint"))
-    catalogue.append(_last_listings(listings))
+    catalogue.append(last_listings(listings))
     outcome = F.when(F.col("record_id").isNull(), "kept").when(F.col("row_id").isNull(), "inserted")
     return catalogue.read().select(*CATALOGUE_FIELDS, outcome.otherwise("replaced").alias("outcome"))
 
 
+def last_listings(listings: DataFrame) -> DataFrame:
+    """Each film's last listing. A null ``record_id`` sorts first, so deliveries beat the starting table."""
+    last = keep_last(listings, ["title", "year"], ["record_id", "row_id"], row_id=F.max("row_id"))
+    return last.select(*CATALOGUE_FIELDS, "row_id", "record_id")
+
+
 def csv_validated_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivery record after a strict load: typed if it is sound, else with what is wrong with it."""
     records = load(spark, data_dir, "movie_csv", spread=True)
-    sound, rejected = run_strict_load(records, scratch_folder(spark, "strict-load"))
-    return sound.select("record_id", F.lit(SOUND).alias("status"), *CATALOGUE_FIELDS).unionByName(
-        rejected.select("record_id", F.col("reason").alias("status")), allowMissingColumns=True
-    )
+    tables = run_strict_load(records, scratch_folder(spark, "strict-load"))
+    sound = tables["accepted"].select("record_id", F.lit(SOUND).alias("status"), *CATALOGUE_FIELDS)
+    rejected = tables["quarantine"].select("record_id", F.col("reason").alias("status"))
+    return sound.unionByName(rejected, allowMissingColumns=True)
 
 
 def catalogue_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +95,7 @@ def catalogue_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _catalogue(spark: SparkSession, output: str) -> StoredTable:
-    return StoredTable(spark, f"{output}/catalogue", merge=_last_listings)
+    return StoredTable(spark, f"{output}/catalogue", merge=last_listings)
 
 
 def _identified(listings: DataFrame) -> DataFrame:
@@ -97,9 +103,3 @@ def _identified(listings: DataFrame) -> DataFrame:
     return listings.where(F.col("title").isNotNull()).withColumns(
         {"year": F.coalesce("year", F.lit(0)), "rating_score": F.nanvl("rating_score", F.lit(None))}
     )
-
-
-def _last_listings(listings: DataFrame) -> DataFrame:
-    """A null ``record_id`` sorts first, so any delivery beats any row of the starting table."""
-    last = keep_last(listings, ["title", "year"], ["record_id", "row_id"], row_id=F.max("row_id"))
-    return last.select(*CATALOGUE_FIELDS, "row_id", "record_id")

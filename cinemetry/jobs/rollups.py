@@ -39,30 +39,36 @@ def summarise(readings: DataFrame) -> DataFrame:
 
 
 def load_rollups(readings: DataFrame, output: str) -> DataFrame:
-    """Merge a load of readings into the table ``rollups``, and return its periods that hold a value.
+    """Merge a load of readings into the table ``rollups``, and return the table.
 
     The first delivery of each reading is kept in ``counted_readings``, and the days of the devices in
     this load are summarised from there anew. So loads may come in any order, overlap or be repeated.
     """
     spark = readings.sparkSession
-    counted = StoredTable(spark, f"{output}/counted_readings", merge=_first_deliveries)
-    rollups = StoredTable(spark, f"{output}/rollups", merge=lambda rows: keep_last(rows, _PERIOD_KEY, ["load_no"]))
+    counted = StoredTable(spark, f"{output}/counted_readings", merge=counted_once)
+    rollups = StoredTable(spark, f"{output}/rollups", merge=newest_periods)
 
     dated = readings.where(is_timed()).withColumn("day", F.col("measured_at").cast("date"))
-    arrived = counted.append(_first_deliveries(dated))
-    affected = counted.read()
+    arrived = counted.append(counted_once(dated))
     if rollups.exists():
         touched = arrived.select("device_id", "day").distinct()
-        affected = lookup_join(restrict_scan(affected, arrived, "day"), touched, ["device_id", "day"], "semi")
-    rollups.append(summarise(affected).withColumn("load_no", F.lit(rollups.next_number())))
-    return rollups.read().where(F.col("value_count") > 0).drop("load_no")
+        periods = summarise(lookup_join(restrict_scan(counted.read(), arrived, "day"), touched, touched.columns, "semi"))
+    else:
+        periods = summarise(counted.read()).where(F.col("value_count") > 0)
+    rollups.append(periods.withColumn("load_no", F.lit(rollups.next_number())))
+    return rollups.read()
 
 
-def reading_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly and daily figures for every measure of every device, with redeliveries counted once."""
-    return load_rollups(load(spark, data_dir, "sensor_readings"), scratch_folder(spark, "rollups"))
+def counted_once(readings: DataFrame) -> DataFrame:
+    """First deliveries. With ``day`` leading the key, files are sorted by it and filters on it reach the scan."""
+    return keep_first(readings, ["day", *READING_KEY], ARRIVAL_ORDER)
 
 
-def _first_deliveries(readings: DataFrame) -> DataFrame:
-    """With ``day`` leading the key, files come out sorted by day and filters on it reach the scan."""
-    return keep_first(readings, ["day", *READING_KEY], ARRIVAL_ORDER)
+def newest_periods(periods: DataFrame) -> DataFrame:
+    """Each period as the last load left it. A load withdraws a period by giving it no values."""
+    return keep_last(periods, _PERIOD_KEY, ["load_no"]).where(F.col("value_count") > 0)
+
+
+def reading_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly and daily figures for every measure of every device, with redeliveries counted once."""
+    return load_rollups(load(spark, data_dir, "sensor_readings"), scratch_folder(spark, "rollups")).drop("load_no")

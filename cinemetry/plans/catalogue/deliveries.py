@@ -29,7 +29,8 @@ def export_deliveries(records: DataFrame, folder: str | None = None) -> str:
 def split_records(records: DataFrame) -> DataFrame:
     """The data records with their seven fields as text, null where empty or absent."""
     fields = record_fields(F.col("record_text"), list(CATALOGUE_FIELDS))
-    return records.where(_is_data()).select("*", once(fields).alias("fields")).select(*records.columns, "fields.*")
+    split = records.where(_is_data()).withColumn("fields", once(fields))
+    return split.select(*records.columns, *[f"fields.{name}" for name in CATALOGUE_FIELDS])
 
 
 def type_records(records: DataFrame) -> DataFrame:

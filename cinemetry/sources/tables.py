@@ -3,10 +3,10 @@
 A table is a folder of numbered Parquet folders, one per write::
 
     00000001-full/            everything the table held at that point
-    00000002-part-<tag>/      rows added since
+    00000002-append-<tag>/    rows added since; in a keyed table, "upsert"
 
 A write counts once its ``_schema.json`` exists, which is put there last. Readers take the newest
-full write and the parts after it, so a stopped job leaves the earlier table as it was. A table has
+full write and those after it, so a stopped job leaves the earlier table as it was. A table has
 one writer at a time. It clears away only its own superseded folders; ``obsolete`` lists the rest.
 """
 
@@ -23,13 +23,13 @@ from cinemetry.sources.filesystem import Location, OwnFolder
 MOST_UNMERGED_WRITES = 16
 
 _SCHEMA_FILE = "_schema.json"
-_WRITE_NAME = re.compile(r"(\d{8})-(full|part)(?:-(.+))?")
+_WRITE_NAME = re.compile(r"(\d{8})-(full|append|upsert)(?:-(.+))?")
 
 
 @dataclass(frozen=True)
 class _Write:
     number: int
-    is_full: bool
+    kind: str
     tag: str | None
     folder: Location
 
@@ -48,9 +48,7 @@ class StoredTable:
     how a micro-batch that is run again after a failure adds nothing twice.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame] | None = None
-    ):
+    def __init__(self, spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame] | None = None):
         self._spark = spark
         self._folder = Location(spark, path)
         self._merge = merge
@@ -68,7 +66,11 @@ class StoredTable:
         if not current:
             raise FileNotFoundError(f"no table has been written at {self._folder}")
         rows = self._scan(current)
-        return self._merge(rows).select(rows.columns) if self._merge and len(current) > 1 else rows
+        if all(write.kind != "upsert" for write in current[1:]):
+            return rows
+        if self._merge is None:
+            raise ValueError(f"{self._folder} is a keyed table; open it with cinemetry.outputs.open_table")
+        return self._merge(rows).select(rows.columns)
 
     def replace(self, rows: DataFrame, tag: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows``, which may be derived from this table, its content. Returns them as stored."""
@@ -82,7 +84,7 @@ class StoredTable:
 
     def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Add ``rows``, with one row per key if the table is keyed. Returns them as stored."""
-        written = self._write(rows, "part", tag)
+        written = self._write(rows, "upsert" if self._merge else "append", tag)
         if self._merge and len(self._current()) > MOST_UNMERGED_WRITES:
             self.replace(self.read())
         return written
@@ -92,7 +94,7 @@ class StoredTable:
         first_current = min((write.number for write in self._current()), default=0)
         return [str(write.folder) for write in self._writes() if write.number < first_current]
 
-    def _write(self, rows: DataFrame, kind: str, tag: str | None, partition_by: Sequence[str] = ()):
+    def _write(self, rows: DataFrame, kind: str, tag: str | None, partition_by: Sequence[str] = ()) -> DataFrame:
         if tag is not None:
             for write in self._writes():
                 if write.tag == tag and write.is_complete():
@@ -106,14 +108,14 @@ class StoredTable:
 
     def _writes(self) -> list[_Write]:
         names = filter(None, map(_WRITE_NAME.fullmatch, self._folder.names()))
-        return [_Write(int(name[1]), name[2] == "full", name[3], self._folder / name[0]) for name in names]
+        return [_Write(int(name[1]), name[2], name[3], self._folder / name[0]) for name in names]
 
     def _current(self) -> list[_Write]:
         current = []
         for write in reversed(self._writes()):
             if write.is_complete():
                 current.append(write)
-                if write.is_full:
+                if write.kind == "full":
                     break
         return current[::-1]
 

@@ -13,20 +13,20 @@ from cinemetry.sources.scratch import scratch_folder
 from cinemetry.sources.tables import StoredTable
 from cinemetry.streaming.runner import run_stream
 
-_GENRE_FIGURES = Totals(["genre"], "movie_count", maxima=["best_score"], means=["mean_score"])
+GENRE_TOTALS = Totals(["genre"], "movie_count", maxima=["best_score"], means=["mean_score"])
 
 
 def run_catalogue_ingest(records: DataFrame, output: str, every: str | None = None) -> StoredTable:
     """Append a stream of typed records to the table ``records``, and keep and return ``genre_figures``."""
     spark = records.sparkSession
     stored = StoredTable(spark, f"{output}/records")
-    figures = StoredTable(spark, f"{output}/genre_figures", merge=_GENRE_FIGURES)
+    figures = StoredTable(spark, f"{output}/genre_figures", merge=GENRE_TOTALS)
 
     def store(batch: DataFrame, tag: str) -> None:
         score = F.col("rating_score")
         listed = by_listed_genre(stored.append(batch, tag).where(is_rated()))
         single_films = listed.withColumns({"movie_count": F.lit(1), "best_score": score, "mean_score": score})
-        figures.append(_GENRE_FIGURES(single_films), tag)
+        figures.append(GENRE_TOTALS(single_films), tag)
 
     run_stream(records, output, "catalogue", store, every)
     return figures

@@ -11,17 +11,17 @@ from cinemetry.sources.tables import StoredTable
 from cinemetry.streaming.ledger import Ledger
 from cinemetry.streaming.runner import run_stream
 
-_COUNTERS = Totals(["counter_name"], "hits")
+COUNTER_TOTALS = Totals(["counter_name"], "hits")
 
 
 def run_visit_counters(requests: DataFrame, output: str, every: str | None = None) -> StoredTable:
     """Keep the table ``counters``. A successful request counts once, however often it is shipped."""
     spark = requests.sparkSession
     counted = Ledger(spark, f"{output}/counted_requests", "requested_at")
-    counters = StoredTable(spark, f"{output}/counters", merge=_COUNTERS)
+    counters = StoredTable(spark, f"{output}/counters", merge=COUNTER_TOTALS)
 
     def store(batch: DataFrame, tag: str) -> None:
-        counters.append(_COUNTERS(counted.admit(batch, tag).withColumn("hits", F.lit(1))), tag)
+        counters.append(COUNTER_TOTALS(counted.admit(batch, tag).withColumn("hits", F.lit(1))), tag)
 
     hits = counter_requests(requests).where(succeeded()).select("request_id", "requested_at", "counter_name")
     run_stream(hits, output, "counters", store, every)

@@ -1,6 +1,6 @@
 """Temperature figures by device and by site, corrected whenever a late reading comes in."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinemetry.functions.binding import once
@@ -18,6 +18,11 @@ from cinemetry.streaming.runner import run_stream
 
 UNKNOWN_SITE = "unknown"
 
+_FIGURES = {"minima": ["min_temperature"], "maxima": ["max_temperature"], "means": ["mean_temperature"]}
+DEVICE_HOUR_TOTALS = Totals(["device_id", "hour_start"], "reading_count", **_FIGURES)
+SITE_WINDOW_TOTALS = Totals(["site", "window_start"], "reading_count", **_FIGURES)
+_SLICE_TOTALS = Totals(["device_id", "slice"], "reading_count", **_FIGURES)
+
 _WINDOW, _SLIDE = "1 hour", "15 minutes"
 
 
@@ -29,12 +34,11 @@ def run_device_hours(
     A payload that a device sends again counts once. It is recognised by its SHA-256 digest.
     """
     spark = messages.sparkSession
-    totals = _temperature_totals("device_id", "hour_start")
     counted = Ledger(spark, f"{output}/counted_messages", "hour_start")
-    hours = StoredTable(spark, f"{output}/device_hours", merge=totals)
+    hours = StoredTable(spark, f"{output}/device_hours", merge=DEVICE_HOUR_TOTALS)
 
     def store(batch: DataFrame, tag: str) -> None:
-        hours.append(totals(_as_summaries(counted.admit(batch, tag))), tag)
+        hours.append(DEVICE_HOUR_TOTALS(_as_summaries(counted.admit(batch, tag))), tag)
 
     run_stream(_temperatures(accepted(messages, topic_filter)), output, "device_hours", store, every)
     return hours
@@ -42,10 +46,13 @@ def run_device_hours(
 
 def run_site_windows(readings: DataFrame, devices: DataFrame, output: str, every: str | None = None) -> StoredTable:
     """Keep the table ``site_windows``: one-hour windows per site that start every quarter of an hour."""
-    merge = _temperature_totals("site", "window_start")
-    windows = StoredTable(readings.sparkSession, f"{output}/site_windows", merge=merge)
+    windows = StoredTable(readings.sparkSession, f"{output}/site_windows", merge=SITE_WINDOW_TOTALS)
+
+    def store(batch: DataFrame, tag: str) -> None:
+        windows.append(_site_windows(batch, devices), tag)
+
     usable = readings.where(is_timed() & is_normal("temperature")).select("device_id", "measured_at", "temperature")
-    run_stream(usable, output, "site_windows", lambda batch, tag: windows.append(_site_windows(batch, devices), tag), every)
+    run_stream(usable, output, "site_windows", store, every)
     return windows
 
 
@@ -80,21 +87,15 @@ def _site_windows(readings: DataFrame, devices: DataFrame) -> DataFrame:
     """Readings are summed per device and slide first, so a busy device brings few rows to the join."""
     sliced = readings.withColumn("slice", F.window("measured_at", _SLIDE).start)
     placed = (
-        _temperature_totals("device_id", "slice")(_as_summaries(sliced))
+        _SLICE_TOTALS(_as_summaries(sliced))
         .join(devices.select("device_id", "site"), "device_id", "left")
         .fillna({"site": UNKNOWN_SITE})
         .withColumn("window_start", F.window("slice", _WINDOW, _SLIDE).start)
     )
-    return _temperature_totals("site", "window_start")(placed)
+    return SITE_WINDOW_TOTALS(placed)
 
 
 def _as_summaries(readings: DataFrame) -> DataFrame:
     """Each reading as a summary of itself."""
-    figures: dict[str, Column] = {f"{kind}_temperature": F.col("temperature") for kind in ("min", "max", "mean")}
+    figures = {f"{kind}_temperature": F.col("temperature") for kind in ("min", "max", "mean")}
     return readings.withColumns({"reading_count": F.lit(1), **figures})
-
-
-def _temperature_totals(*keys: str) -> Totals:
-    return Totals(
-        keys, "reading_count", minima=["min_temperature"], maxima=["max_temperature"], means=["mean_temperature"]
-    )

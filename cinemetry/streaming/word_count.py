@@ -9,12 +9,12 @@ from cinemetry.sources.scratch import scratch_folder
 from cinemetry.sources.tables import StoredTable
 from cinemetry.streaming.runner import run_stream
 
-_WORD_COUNTS = Totals(["word"], "occurrences", sums=["document_count"])
+WORD_TOTALS = Totals(["word"], "occurrences", sums=["document_count"])
 
 
 def run_running_word_count(documents: DataFrame, output: str, every: str | None = None) -> StoredTable:
     """Keep the table ``running_word_counts`` from a stream of rows with a ``text``."""
-    counts = StoredTable(documents.sparkSession, f"{output}/running_word_counts", merge=_WORD_COUNTS)
+    counts = StoredTable(documents.sparkSession, f"{output}/running_word_counts", merge=WORD_TOTALS)
 
     def store(batch: DataFrame, tag: str) -> None:
         counts.append(count_words_and_documents(batch), tag)

@@ -5,8 +5,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 from cinemetry.operators.skew import MIN_BLOCK_ROWS_SETTING
+from cinemetry.sources.schemas import SCHEMAS
 from cinemetry.sources.scratch import release_scratch
-from tests.support import settings
+from tests.odd_data import SMALL_CATALOGUE, write_odd_datasets
+from tests.support import settings, write_parquet
 
 # Small tables then take the paths of huge ones: keys are cut into blocks and nothing is broadcast.
 # The time zone has a daylight saving gap inside the sensor data.
@@ -33,8 +35,28 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_data() -> Path:
+    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+
+
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory) -> Path:
+    return write_odd_datasets(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory) -> Path:
+    folder = tmp_path_factory.mktemp("empty")
+    for name in SCHEMAS:
+        write_parquet(folder / f"{name}.parquet", name, [])
+    return folder
+
+
+@pytest.fixture(scope="session")
+def catalogue_csv(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("catalogue")
+    (folder / "films.csv").write_text(SMALL_CATALOGUE, encoding="utf-8")
+    return str(folder)
 
 
 @pytest.fixture

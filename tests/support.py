@@ -1,8 +1,10 @@
 """Helpers for building small tables and comparing results."""
 
+import io
+import json
 import math
 from collections.abc import Iterable, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -63,6 +65,24 @@ def rows_of(table: DataFrame) -> list[tuple]:
     return list(zip(*[column.to_pylist() for column in table.toArrow().columns], strict=True))
 
 
+def physical_plan(table: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        table.explain("formatted")
+    return printed.getvalue()
+
+
+def last_report(output: Path, job: str) -> dict:
+    return json.loads(max(output.glob(f"runs/{job}/*.json")).read_text(encoding="utf-8"))
+
+
+def tags_of(entries: str | None) -> list[str]:
+    return list(dict.fromkeys(filter(None, (piece.strip(" ") for piece in (entries or "").split("/")))))
+
+
+def is_rated(movie: dict) -> bool:
+    return 0 < (movie["rating_score"] or 0) < math.inf
+
+
 def run_sql(data_dir: Path, statement: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over the datasets of a data folder."""
     with duckdb.connect() as connection:

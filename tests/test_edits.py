@@ -1,0 +1,38 @@
+"""Pairs one edit apart, against comparing every pair."""
+
+import random
+from itertools import combinations, product
+from os.path import commonprefix
+
+from cinemetry.operators.edits import one_edit_pairs
+from tests.support import assert_same_rows, frame
+
+
+def one_edit_apart(one: str, other: str) -> bool:
+    same = len(commonprefix([one, other]))
+    one, other = one[same:], other[same:]
+    return one[1:] == other[1:] or one[1:] == other or one == other[1:]
+
+
+def check(spark, keyed_texts):
+    keyed_texts = sorted(set(keyed_texts))
+    rows = frame(spark, "id bigint, key int, text string", [(i, *entry) for i, entry in enumerate(keyed_texts)])
+    found = one_edit_pairs(rows, ["key"], "text", "id").selectExpr("a.key", "a.text AS one", "b.text AS other")
+    pairs = combinations(keyed_texts, 2)
+    assert_same_rows(found, [(key, a, b) for (key, a), (same, b) in pairs if key == same and one_edit_apart(a, b)])
+
+
+def test_every_short_text_over_a_small_alphabet(spark, either_scale):
+    texts = ["".join(letters) for length in range(6) for letters in product("a字😀", repeat=length)]
+    check(spark, [(1, text) for text in texts] + [(2, text) for text in texts[::3]])
+
+
+def test_edits_at_every_position_of_a_long_text(spark):
+    base = "".join(random.Random(0).choices("abé", k=270))
+    edited = [base[:i] + put + base[i + cut :] for i in range(271) for put, cut in [("x", 0), ("x", 1), ("", 1)]]
+    check(spark, [(1, text) for text in [base, *edited]])
+
+
+def test_very_long_texts_are_compared_whole(spark):
+    base = "".join(random.Random(0).choices("abcdé", k=30_000))
+    check(spark, [(1, text) for text in [base, base + "x", base[:-2] + "yz", "x" + base[1:]]])

@@ -1,0 +1,86 @@
+"""The estimating queries stay within their error bounds."""
+
+import math
+from bisect import bisect_left, bisect_right
+from collections import Counter, defaultdict
+from datetime import timedelta
+
+import pytest
+from pyspark.sql import functions as F
+
+from cinemetry.functions.sketches import distinct_estimate, distinct_sketch
+from cinemetry.plans.catalogue.quality import approx_column_cardinality
+from cinemetry.plans.telemetry.fleet import approx_active_devices, approx_reading_quantiles
+from cinemetry.plans.traffic import approx_weekly_visitors
+from cinemetry.plans.words import approx_frequent_words
+from tests.support import dataset_rows, rows_of
+
+
+@pytest.fixture(params=["sample_data", "odd_data"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+def about(count: int):
+    return pytest.approx(count, rel=0.05, abs=2)
+
+
+def test_large_counts_are_close_and_do_not_depend_on_order_or_repeats(spark):
+    def estimate(rows):
+        return rows.agg(distinct_estimate(distinct_sketch(F.col("id")))).first()[0]
+
+    in_one_task = estimate(spark.range(0, 300_000, numPartitions=1))
+    assert in_one_task == about(300_000)
+    assert estimate(spark.range(299_999, -1, -1, numPartitions=1)) == in_one_task
+    assert estimate(spark.range(300_000).union(spark.range(200_000))) == in_one_task
+
+
+def test_active_devices(spark, data_dir):
+    periods = defaultdict(list)
+    for reading in dataset_rows(data_dir, "sensor_readings"):
+        hour = reading["received_at"].replace(minute=0, second=0, microsecond=0)
+        periods["hour", hour].append(reading["device_id"])
+        periods["day", hour.replace(hour=0)].append(reading["device_id"])
+    found = {row[:2]: row[2:] for row in rows_of(approx_active_devices(spark, str(data_dir)))}
+    assert found == {period: (len(devices), about(len(set(devices)))) for period, devices in periods.items()}
+
+
+def test_weekly_visitors(spark, data_dir):
+    days = defaultdict(set)
+    for request in dataset_rows(data_dir, "api_requests"):
+        if request["endpoint"] == "/api/visits" and request["error_text"] is None and request["client_addr"] is not None:
+            days[request["requested_at"].date()].add(request["client_addr"])
+    weeks = {day: set().union(*[days.get(day - timedelta(back), ()) for back in range(7)]) for day in days}
+    found = {row[0]: row[1:] for row in rows_of(approx_weekly_visitors(spark, str(data_dir)))}
+    assert found == {day: (about(len(days[day])), about(len(weeks[day]))) for day in days}
+
+
+def test_column_cardinality(spark, data_dir):
+    movies = dataset_rows(data_dir, "movies")
+    values = {name: [repr(movie[name]) for movie in movies if movie[name] is not None] for name in movies[0]}
+    found = {row[0]: row[1:] for row in rows_of(approx_column_cardinality(spark, str(data_dir)))}
+    assert found == {name: (len(values[name]), about(len(set(values[name])))) for name in values}
+
+
+def test_reading_quantiles(spark, data_dir):
+    groups = defaultdict(list)
+    for reading in dataset_rows(data_dir, "sensor_readings"):
+        for measure in ("temperature", "humidity", "voltage"):
+            if reading[measure] is not None and math.isfinite(reading[measure]):
+                groups[reading["received_at"].date(), measure].append(reading[measure])
+    found = rows_of(approx_reading_quantiles(spark, str(data_dir)))
+    assert sorted(row[:3] for row in found) == sorted((*group, pct) for group in groups for pct in (1, 25, 50, 75, 99))
+    for day, measure, pct, count, estimate in found:
+        values = sorted(groups[day, measure])
+        first, last, slack = bisect_left(values, estimate) + 1, bisect_right(values, estimate), count / 1000 + 1
+        assert count == len(values)
+        assert first <= last
+        assert first - slack <= count * pct / 100 <= last + slack
+
+
+def test_frequent_words(spark, data_dir):
+    lines = [line["line_text"] for line in dataset_rows(data_dir, "text_lines")]
+    counts = Counter(word for line in lines for word in line.lstrip("﻿").split())
+    total = counts.total()
+    expected = [(word, count, total) for word, count in counts.items() if count * 1000 >= total]
+    assert sorted(rows_of(approx_frequent_words(spark, str(data_dir)))) == sorted(expected)

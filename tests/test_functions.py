@@ -1,0 +1,218 @@
+"""Column expressions, each against plain Python on awkward input. The corrupted JSON and CSV is made up."""
+
+import csv
+import io
+import json
+import math
+import random
+import sys
+from datetime import datetime, timedelta
+
+import pytest
+from pyspark.sql import functions as F
+
+from cinemetry.functions import clock, csv_text, json_text, numbers, text, topics
+from cinemetry.plans.telemetry.messages import rejection_reason
+from tests.odd_data import ODD_PAYLOADS
+from tests.support import frame, rows_of, settings
+
+VALUE = "value"
+
+
+def evaluate(spark, kind, values, *expressions):
+    rows = rows_of(frame(spark, f"value {kind}", [(value,) for value in values]).select(*expressions))
+    return rows if len(expressions) > 1 else [row[0] for row in rows]
+
+
+def parses(candidate: str) -> bool:
+    try:
+        json.loads(candidate)
+    except ValueError:
+        return False
+    return True
+
+
+def random_json(chance: random.Random, depth: int = 0) -> str:
+    scalars = ["1", "-0", "2.50", "-1e3", "1E+400", "9" * 19, "NaN", "-Infinity", "null", "true", '"7"', '" "']
+    scalars += [r'"a\"b"', r'"\\"', r'"" \n"', '"{[,"', r'"\"a\": 5"', '"NaN"', '"温"']
+    keys = ['"a"', '"a"', '"b"', '"n"', '"A"', r'"a"', '" a"', '""', r'"x\"a"', '":"']
+
+    def gap() -> str:
+        return chance.choice(["", " ", " ", "\n\t"])
+
+    shape = chance.random()
+    if depth and (shape < 0.8 or depth > 2):
+        return chance.choice(scalars)
+    values = [random_json(chance, depth + 1) for _ in range(chance.randint(0, 4))]
+    if shape > 0.9:
+        return f"[{','.join(values)}]"
+    return gap() + "{" + ",".join(f"{gap()}{chance.choice(keys)}{gap()}:{gap()}{value}{gap()}" for value in values) + "}"
+
+
+def test_json_validity_agrees_with_python(spark):
+    chance = random.Random(1)
+    candidates = [random_json(chance) for _ in range(1000)]
+    for whole in candidates[:] * 4:
+        at = chance.randrange(len(whole))
+        stray = chance.choice(["", *"{}[]\",:\\'0.e-+ \x00\x0c ﻿", "nan", "/**/"])
+        candidates.append(whole[:at] + stray + whole[at + chance.randint(0, 1) :])
+    candidates += ["0,0] ", "0] [0", "+Infinity", "INF", "-NaN", "1.", ".1", "truetrue", "1" * 2000]
+    found = evaluate(spark, "string", candidates, json_text.is_json(F.col(VALUE)))
+    assert [candidate for candidate, valid in zip(candidates, found, strict=True) if valid != parses(candidate)] == []
+
+
+def test_long_payloads_do_not_exhaust_the_stack(spark):
+    many_members = json.dumps({f"k{number}": number for number in range(50_000)})
+    long_ones = [many_members, json.dumps(list(range(100_000))), json.dumps({"a": '\\"' * 100_000})]
+    found = evaluate(spark, "string", long_ones + [one[:-1] for one in long_ones], json_text.is_json(F.col(VALUE)))
+    assert found == [True] * 3 + [False] * 3
+    last = json_text.json_numbers(F.col(VALUE), {"k49999": "bigint"})
+    assert evaluate(spark, "string", long_ones, last) == [{"k49999": 49_999}, {"k49999": None}, {"k49999": None}]
+
+
+def test_rejection_reasons_agree_with_python(spark):
+    def reason(payload: bytes):
+        try:
+            return None if parses(payload.decode()) else "invalid_json"
+        except UnicodeDecodeError:
+            return "invalid_utf8"
+
+    payloads = [*ODD_PAYLOADS, b'"\xc0\x80"', b'"\xf4\x90\x80\x80"', b'"\xe2\x82"', b'"\xf0\x9f\x98\x80"']
+    assert evaluate(spark, "binary", payloads, rejection_reason(F.col(VALUE))) == list(map(reason, payloads))
+
+
+def test_json_members_agree_with_python(spark):
+    chance = random.Random(2)
+    documents = [random_json(chance) for _ in range(3000)]
+    value = F.col(VALUE)
+    members = json_text.json_numbers(value, {"a": "double", "n": "bigint"})
+    string = F.when(json_text.json_member_is_string(value, "b"), json_text.json_member(value, "b"))
+    has_any = json_text.json_has_any(value, ["a", "n"])
+    found = evaluate(spark, "string", documents, numbers.finite_or_null(members.a), members.n, string, has_any)
+    for document, row in zip(documents, found, strict=True):
+        parsed = json.loads(document)
+        parsed = parsed if isinstance(parsed, dict) else {}
+        a, n, b = map(parsed.get, "anb")
+        assert row == (
+            float(a) if type(a) in (int, float) and math.isfinite(a) else None,
+            n if type(n) is int and n < 2**63 else None,
+            b if type(b) is str else None,
+            "a" in parsed or "n" in parsed,
+        ), document
+
+
+def test_words_split_on_exactly_the_characters_python_does(spark):
+    every_character = "x".join(chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code <= 0xDFFF)
+    lines = [every_character, "", "  a  b ", "a\tb\nc", "plain ascii words"]
+    assert evaluate(spark, "string", [*lines, None], text.words(F.col(VALUE))) == [*map(str.split, lines), None]
+
+
+def test_lists(spark):
+    lists = [None, "", "/ /", "a/ b /a//B", "　a\t/a b", "x.y"]
+    value = F.col(VALUE)
+    assert evaluate(spark, "string", lists, text.pieces(value), text.tags(value)) == [
+        (None, []),
+        ([], []),
+        ([" "], []),
+        (["a", " b ", "a", "B"], ["a", "b", "B"]),
+        (["　a\t", "a b"], ["　a\t", "a b"]),
+        (["x.y"], ["x.y"]),
+    ]
+    assert evaluate(spark, "string", lists[4:5], text.tags(value, padding=text.WHITE_SPACE)) == [["a", "a b"]]
+    assert evaluate(spark, "string", ["x.y"], text.pieces(value, "."), text.tags(value, ".")) == [(["x", "y"],) * 2]
+
+
+@pytest.mark.parametrize(
+    ("cell", "as_int", "as_double", "coerced", "inferred"),
+    [
+        ("+007", 7, 7.0, 7.0, "int"),
+        ("2147483648", None, 2147483648.0, 2147483648.0, "bigint"),
+        ("9223372036854775808", None, 2.0**63, 2.0**63, "double"),
+        ("-7.50", None, -7.5, -7.5, "double"),
+        ("1e3", None, None, 1000.0, "double"),
+        ("1e999", None, None, None, "double"),
+        ("NaN", None, None, None, "double"),
+        (" 7 ", None, None, 7.0, "string"),
+        *[(cell, None, None, None, "string") for cell in ("7\n", "7d", "7,5", "٧", "Infinity", "-", ".")],
+    ],
+)
+def test_numbers_from_text(spark, cell, as_int, as_double, coerced, inferred):
+    value = F.col(VALUE)
+    parsed = [numbers.parse_plain(value, "int"), numbers.parse_plain(value, "double"), numbers.coerce_number(value)]
+    expected = (as_int, as_double, coerced, numbers.INFERRED_TYPES.index(inferred))
+    assert evaluate(spark, "string", [cell], *parsed, numbers.narrowest_type(value)) == [expected]
+
+
+def test_buckets(spark):
+    down, toward_zero = numbers.bucket(F.col(VALUE), 10), numbers.bucket(F.col(VALUE), 10, toward_zero=True)
+    found = evaluate(spark, "int", [1994, 0, -5, -(2**31)], down, toward_zero)
+    assert found == [(1990, 1990), (0, 0), (-10, 0), (None, -2147483640)]
+
+
+def test_csv_records_survive_a_round_trip(spark):
+    chance = random.Random(3)
+    records, written = [], []
+    for _ in range(3000):
+        fields = ["".join(chance.choices('ab ,,""\\\r\n\t#﻿字', k=chance.randint(0, 5))) for _ in range(3)]
+        line = io.StringIO()
+        csv.writer(line, quoting=chance.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])).writerow(fields)
+        records.append(line.getvalue().removesuffix("\r\n"))
+        written.append((*[field or None for field in fields], True, False))
+    value = F.col(VALUE)
+    split = csv_text.record_fields(value, ["a", "b", "c"])
+    counts = csv_text.is_record(value, 3), csv_text.is_record(value, 2)
+    assert evaluate(spark, "string", records, split.a, split.b, split.c, *counts) == written
+
+
+def test_bad_quoting_is_recognised(spark):
+    broken = ['"open', 'a"b', '"a"b', ' "a"', "a\nb", "a,b\r", '"a","b']
+    assert not any(evaluate(spark, "string", broken, csv_text.is_record(F.col(VALUE))))
+
+
+@pytest.mark.parametrize("zone", ["UTC", "Europe/Berlin", "Asia/Kathmandu"])
+def test_clock_ignores_the_session_time_zone(spark, zone):
+    moments = [datetime(2025, 3, 30, 2, 44, 59, 999_999), datetime(1969, 12, 31, 23, 59, 59, 5), datetime.max]
+    value = F.col(VALUE)
+    with settings(spark, {"spark.sql.session.timeZone": zone}):
+        starts = clock.day_start(value), clock.hour_start(value), clock.period_start(value, 15)
+        micros = clock.epoch_micros(value)
+        found = evaluate(spark, "timestamp_ntz", moments, *starts, micros, clock.from_epoch_micros(micros))
+    assert found == [
+        (
+            moment.replace(hour=0, minute=0, second=0, microsecond=0),
+            moment.replace(minute=0, second=0, microsecond=0),
+            moment.replace(minute=moment.minute // 15 * 15, second=0, microsecond=0),
+            (moment - datetime(1970, 1, 1)) // timedelta(microseconds=1),
+            moment,
+        )
+        for moment in moments
+    ]
+
+
+@pytest.mark.parametrize(
+    ("topic_filter", "matched"),
+    [
+        ("a/#", ["a", "a/", "a/b", "a/b/c", "a//c"]),
+        ("a/+", ["a/", "a/b"]),
+        ("+/+/c", ["a/b/c", "a//c"]),
+        ("a/b", ["a/b"]),
+        ("$SYS/#", ["$SYS/b/c"]),
+        ("#", ["a", "a/", "a/b", "a/b/c", "a//c", "ab", "A/b"]),
+    ],
+)
+def test_topic_filters(spark, topic_filter, matched):
+    names = ["a", "a/", "a/b", "a/b/c", "a//c", "ab", "A/b", "$SYS/b/c"]
+    found = evaluate(spark, "string", names, topics.topic_matches(F.col(VALUE), topic_filter))
+    assert found == [name in matched for name in names]
+
+
+@pytest.mark.parametrize("topic_filter", ["", "a/#/b", "a+", "a#"])
+def test_malformed_topic_filters_are_refused(spark, topic_filter):
+    with pytest.raises(ValueError, match="not a valid topic filter"):
+        topics.topic_matches(F.col(VALUE), topic_filter)
+
+
+def test_the_topic_names_the_device(spark):
+    value = F.col(VALUE)
+    assert evaluate(spark, "string", ["edge/sensors", "edge/sensors/"], topics.device_of(value)) == ["unknown", ""]
+    assert evaluate(spark, "string", ["d1"], topics.device_of(topics.telemetry_topic(value))) == ["d1"]

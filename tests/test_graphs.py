@@ -1,0 +1,61 @@
+"""Connected components and PageRank against direct solutions."""
+
+import random
+from collections import defaultdict
+
+import numpy as np
+import pytest
+
+from cinemetry.operators.components import connected_components
+from cinemetry.operators.page_rank import page_rank
+from cinemetry.plans.catalogue.directors import director_influence
+from tests.support import assert_same_rows, dataset_rows, frame, tags_of
+
+
+def teams_frame(spark, teams):
+    return frame(spark, "team array<string>", [(team,) for team in teams])
+
+
+def exact_ranks(teams):
+    partners = defaultdict(set)
+    for team in teams:
+        for node in team if len(team) > 1 else []:
+            partners[node] |= set(team) - {node}
+    index = {node: number for number, node in enumerate(partners)}
+    matrix = np.eye(len(index))
+    for node, others in partners.items():
+        for other in others:
+            matrix[index[node], index[other]] -= 0.85 / len(partners[other])
+    ranks = np.linalg.solve(matrix, np.full(len(index), 0.15))
+    return [(node, len(partners[node]), float(ranks[number])) for node, number in index.items()]
+
+
+def test_components_of_a_long_chain_a_hub_and_loners(spark, either_scale):
+    chain = [f"c{number:03d}" for number in range(300)]
+    random.Random(0).shuffle(chain)
+    spokes = [f"s{number:03d}" for number in range(200)]
+    teams = [chain[i : i + 2] for i in range(299)] + [["z-hub", spoke] for spoke in spokes] + [["alone"], [], None]
+    expected = [(node, "c000") for node in chain] + [(node, "s000") for node in [*spokes, "z-hub"]]
+    assert_same_rows(connected_components(teams_frame(spark, teams * 2), "team"), [*expected, ("alone", "alone")])
+
+
+def test_page_rank_of_stars_chains_and_cliques(spark, either_scale):
+    teams = [["hub", f"s{number}"] for number in range(300)] + [[f"c{i}", f"c{i + 1}"] for i in range(40)]
+    teams += [["c0", *"abcdef"], [*"abc"], [*"cba"], ["alone"], []]
+    assert_same_rows(page_rank(teams_frame(spark, teams), "team"), exact_ranks(teams), tolerance=0.005)
+
+
+def test_page_rank_without_listing_the_pairs_of_large_teams(spark):
+    chance = random.Random(1)
+    people = [f"p{number}" for number in range(120)]
+    teams = [people[:40], people[1:41], people[30:60], people[70:80]]
+    teams += [chance.sample(people, chance.randint(2, 4)) for _ in range(60)]
+    ranks = page_rank(teams_frame(spark, teams), "team", largest_listed_team=4)
+    assert_same_rows(ranks, exact_ranks(teams), tolerance=0.005)
+
+
+@pytest.mark.parametrize("data", ["sample_data", "odd_data"])
+def test_director_influence(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    teams = [tags_of(movie["directors"]) for movie in dataset_rows(data_dir, "movies")]
+    assert_same_rows(director_influence(spark, str(data_dir)), exact_ranks(teams), tolerance=0.005)

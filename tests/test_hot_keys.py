@@ -1,0 +1,122 @@
+"""Splitting hot keys evens out the work and changes no result."""
+
+import random
+from collections import Counter
+from itertools import groupby
+
+import pytest
+from pyspark.sql import functions as F
+
+from cinemetry.operators.joins import lookup_join, restrict_scan
+from cinemetry.operators.sequences import Sequences
+from cinemetry.operators.skew import find_hot_keys
+from tests.support import assert_same_rows, frame, physical_plan, rows_of, settings
+
+
+@pytest.fixture(scope="module")
+def events():
+    chance, rows = random.Random(0), []
+    for key, count in [("hot", 300), ("warm", 40), ("cold", 2), ("single", 1), (None, 30)]:
+        value = 0
+        for position in range(count):
+            value = value if chance.random() < 0.7 or 100 < position < 200 else chance.randrange(3)
+            rows.append((key, position // 90, position, value))
+    chance.shuffle(rows)
+    return rows
+
+
+def sequences_of(spark, events):
+    return Sequences.of(frame(spark, "key string, time int, id int, value bigint", events), ["key"], ["time", "id"])
+
+
+def in_order(events, key):
+    return sorted((event for event in events if event[0] == key), key=lambda event: event[1:])
+
+
+def test_window_functions_match_a_loop(spark, either_scale, events):
+    value = F.col("value")
+    found = (
+        sequences_of(spark, events)
+        .with_previous(previous=value)
+        .with_next(next=value)
+        .with_sum_before(sum=value)
+        .with_max_before(max=F.when(value == 2, F.col("id")))
+        .with_total(total=value)
+    )
+    expected = []
+    for key in {event[0] for event in events}:
+        ordered = in_order(events, key)
+        values = [event[3] for event in ordered]
+        for i, event in enumerate(ordered):
+            last_two = max((earlier[2] for earlier in ordered[:i] if earlier[3] == 2), default=None)
+            expected.append((*event, [None, *values][i], [*values, None][i + 1], sum(values[:i]), last_two, sum(values)))
+    assert_same_rows(found.rows, expected)
+
+
+@pytest.mark.parametrize("length", [1, 60])
+def test_trailing_windows_reach_across_several_blocks(spark, as_if_large, events, length):
+    thinned = sequences_of(spark, events).where(~F.col("id").between(50, 120))
+    expected = []
+    for key in {event[0] for event in events}:
+        ordered = [event for event in in_order(events, key) if not 50 <= event[2] <= 120]
+        expected += [(*event, [e[2] for e in ordered[max(0, i - length) : i]]) for i, event in enumerate(ordered)]
+    assert_same_rows(thinned.with_trailing(length, ids=F.collect_list("id")).rows, expected)
+
+
+@pytest.mark.parametrize("min_length", [1, 8])
+def test_runs_are_whole_across_cuts(spark, either_scale, events, min_length):
+    expected = []
+    for key in {event[0] for event in events}:
+        runs = [list(run) for _, run in groupby(in_order(events, key), key=lambda event: event[3])]
+        expected += [(key, run[0][3], run[0][2], run[-1][2], len(run)) for run in runs if len(run) >= min_length]
+    found = sequences_of(spark, events).runs("value", min_length)
+    assert_same_rows(found.select("key", "value", "first.id", F.col("last.id").alias("end"), "length"), expected)
+
+
+def third_on_one_key(spark):
+    """The hot key's rows even share one instant, as when a backlog arrives."""
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 5000)
+    return spark.range(900_000).select(key.alias("key"), F.lit(0).alias("time"), "id")
+
+
+def test_no_block_of_a_hot_key_outweighs_a_task(spark):
+    rows = third_on_one_key(spark)
+    blocks = rows.groupBy("key", find_hot_keys(rows, ["key"], ["time", "id"]).block).count()
+    assert blocks.agg(F.max("count")).first()[0] < 900_000 / 8
+    assert blocks.where("key >= 0").count() == 5000
+
+
+def test_even_keys_are_left_alone(spark):
+    assert find_hot_keys(third_on_one_key(spark).where("key >= 0"), ["key"]) is None
+
+
+def test_a_salted_join_spreads_the_hot_key(spark):
+    no_shortcuts = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, no_shortcuts):
+        rows = third_on_one_key(spark)
+        joined = lookup_join(rows, rows.groupBy("key").count(), ["key"])
+        per_task = [count for _, count in rows_of(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 900_000
+    assert max(per_task) < 900_000 / 4
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_lookup_join_equals_a_plain_join(spark, either_scale, how):
+    rows = frame(spark, "key int, id int", [(key, id_) for id_, key in enumerate([1] * 90 + [2] * 60 + [3, None] * 9)])
+    lookup = frame(spark, "key bigint, name string", [(1, "a"), (1, "b"), (3, "c"), (4, "d"), (None, "e")])
+    assert Counter(rows_of(lookup_join(rows, lookup, ["key"], how))) == Counter(rows_of(rows.join(lookup, "key", how)))
+
+
+def test_only_a_lookup_within_the_limit_is_broadcast(spark):
+    rows = spark.range(1_000_000).withColumn("key", F.col("id") % 100_000)
+    lookup = spark.range(100_000).select(F.col("id").alias("key"), F.sha1(F.col("id").cast("string")).alias("name"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64KB"}):
+        assert "Broadcast" in physical_plan(lookup_join(rows, lookup.where("key < 10"), ["key"]))
+        assert "Broadcast" not in physical_plan(lookup_join(rows, lookup, ["key"]))
+
+
+def test_restricting_a_scan_keeps_every_row_that_could_join(spark):
+    stored = frame(spark, "day bigint", [(1,), (2,), (None,), (-5,)])
+    assert_same_rows(restrict_scan(stored, frame(spark, "day bigint", [(2,), (None,)]), "day"), [(2,), (None,)])
+    assert_same_rows(restrict_scan(stored, frame(spark, "day bigint", []), "day"), [])
+    assert_same_rows(restrict_scan(stored, spark.range(5000).toDF("day"), "day"), stored)

@@ -1,0 +1,243 @@
+"""Batch jobs end to end: what they write, what they report, and what running them again does."""
+
+import json
+import math
+from datetime import timedelta
+
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
+
+from cinemetry.crosscheck import duckdb_sql
+from cinemetry.jobs import analysis, cleaning, curation, rollups, sensor_log, timing, word_count
+from cinemetry.jobs.reporting import publish_report
+from cinemetry.operators.cleaning import CleaningRules
+from cinemetry.operators.profiling import profile_missing
+from cinemetry.outputs import open_table
+from cinemetry.plans.catalogue.reports import standouts
+from cinemetry.plans.telemetry.history import state_at
+from cinemetry.plans.telemetry.messages import latest_state
+from cinemetry.sources.datasets import load
+from cinemetry.sources.files import read_csv
+from cinemetry.sources.schemas import CATALOGUE_FIELDS
+from cinemetry.streaming.gateway import GatewayTables
+from tests.odd_data import START
+from tests.support import assert_same_rows, dataset_rows, frame, last_report, rows_of, run_sql
+
+
+def stored(spark, output, table):
+    return open_table(spark, f"{output}/{table}").read()
+
+
+def test_csv_is_read_with_or_without_a_schema_and_line_breaks(spark, catalogue_csv):
+    declared = read_csv(spark, catalogue_csv, CATALOGUE_FIELDS)
+    assert declared.dtypes == list(CATALOGUE_FIELDS.items())
+    assert ("H\ntwo", 2010, 5.0, 3, "anim", "CN", "Q") in rows_of(declared)
+    assert_same_rows(read_csv(spark, catalogue_csv), declared)
+    assert (declared.count(), read_csv(spark, catalogue_csv, CATALOGUE_FIELDS, multiline=False).count()) == (11, 12)
+
+
+def test_cleaning_writes_the_table_and_its_report(spark, catalogue_csv, tmp_path):
+    first = rows_of(cleaning.run_cleaning(spark, catalogue_csv, str(tmp_path)))
+    assert ("C", 0, 8.0, 10, "comedy", "未知地区", "Z") in first
+    assert ("E", 0, 7.0, 0, "未知类型", "CN", "未知导演") in first
+    assert ("J", 1981, 8.8, 44, "crime", " ", "W") in first
+
+    report = last_report(tmp_path, "cleaning")
+    assert [column["count"] for column in report["missing"].values()] == [0, 1, 1, 1, 1, 3, 1]
+    assert report["missing"]["countries"]["percent"] == pytest.approx(300 / 11)
+    assert [report["rows"][name] for name in ("rows_before", "rows_after", "rows_removed")] == [11, 10, 1]
+    assert list(report["numbers"].values()) == pytest.approx([0, 2012, 1397, 0, 9.7, 6.85, 0, 100, 29.1])
+    assert report["before"]["schema"] == report["after"]["schema"] == CATALOGUE_FIELDS
+    assert len(report["before"]["preview"]) == len(report["after"]["preview"]) == 5
+
+    cleaning.run_cleaning(spark, catalogue_csv, str(tmp_path))
+    assert_same_rows(stored(spark, tmp_path, "cleaned"), first)
+
+
+def test_cleaning_and_profiling_take_any_columns(spark):
+    rows = frame(spark, "a.b string, `c` double", [(" ", 1.0), ("\t", math.nan), (None, 2.0), ("x", None)])
+    assert_same_rows(profile_missing(rows), [("a.b", 4, 2, 50.0), ("`c`", 4, 1, 25.0)])
+    assert_same_rows(CleaningRules(["`c`"], {"a.b": "?"}).apply(rows), [(" ", 1.0), ("?", 2.0)])
+    assert_same_rows(CleaningRules(["`c`"], {"a.b": "?"}, blank_is_absent=True).apply(rows), [("?", 1.0), ("?", 2.0)])
+
+
+def test_analysis_writes_five_reports_and_offers_the_view(spark, catalogue_csv, tmp_path):
+    analysis.run_analysis(spark, catalogue_csv, str(tmp_path))
+
+    def report(name, *columns):
+        return rows_of(stored(spark, tmp_path, name).orderBy("place").select(*columns))
+
+    assert report("genre_stats", "genre", "movie_count", "avg_score") == [
+        *[("drama", 3, 8.27), ("anim", 2, 6.7), ("comedy", 2, 8.2), ("crime", 2, 9.25)],
+        *[(" drama ", 1, 6.5), (" romance", 1, 6.5), ("romance", 1, 9.1)],
+    ]
+    assert report("top_rated", "title", "rating_score")[:3] == [("A", 9.7), ("B", 9.1), ("J", 8.8)]
+    trend = [(0, 1, 6.0), (1980, 2, 7.65), (1990, 2, 9.4), (2010, 2, 6.7)]
+    assert report("decade_trend", "decade", "movie_count", "avg_score") == trend
+    assert report("genre_best", "genre", "rating_score")[:3] == [("crime", 9.7), ("drama", 9.7), ("romance", 9.1)]
+    assert report("above_decade", "title", "diff") == [("I", 1.7), ("J", 1.15), ("E", 1.0), ("A", 0.3)]
+
+    dated = standouts(spark.table("movies"), ["title"], dated_only=True)
+    assert_same_rows(dated.select("title"), [("I",), ("J",), ("A",)])
+    summary = last_report(tmp_path, "analysis")
+    assert (summary["record_count"], summary["field_count"], len(summary["seconds"])) == (11, 7, 5)
+
+
+def test_timed_runs_agree_and_each_leaves_a_record(spark, catalogue_csv, tmp_path):
+    on_one_core = timing.run_top_movies(spark, catalogue_csv, str(tmp_path), cores=1)
+    assert last_report(tmp_path, "top_movies").items() >= {"executors": 1, "cores": 1}.items()
+    report = timing.run_scaling_trial(spark, catalogue_csv, str(tmp_path), cores=[1, 2])
+    assert rows_of(report.select("cores", "runs", F.col("seconds") > 0)) == [(1, 2, True), (2, 1, True)]
+    assert_same_rows(stored(spark, tmp_path, "top_movies"), on_one_core)
+
+
+def test_speed_up_is_relative_to_the_smallest_setup(spark, tmp_path):
+    for executors, seconds in [(1, 12.0), (1, 10.0), (2, 8.0), (4, 2.5)]:
+        publish_report(spark, str(tmp_path), "top_movies", executors=executors, cores=2 * executors, seconds=seconds)
+    expected = [(1, 2, 2, 10.0, 1.0, 1.0), (2, 4, 1, 8.0, 1.25, 0.625), (4, 8, 1, 2.5, 4.0, 1.0)]
+    assert rows_of(timing.scaling_report(spark, str(tmp_path))) == expected
+
+
+def test_word_counts_are_written_from_most_to_least_frequent(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.txt").write_text("﻿red fox\n\n \t\nred Red\r\n", encoding="utf-8")
+    (tmp_path / "in" / "b.txt").write_text("fox　red\n﻿red\x1fowl", encoding="utf-8")
+    word_count.run_word_count(spark, str(tmp_path / "in"), str(tmp_path))
+    files = sorted(tmp_path.glob("word_counts/*/*.parquet"))
+    listed = [tuple(row.values()) for file in files for row in pq.read_table(file).to_pylist()]
+    assert listed == [("red", 4), ("fox", 2), ("Red", 1), ("owl", 1)]
+
+
+def test_strict_load_quarantines_with_the_first_reason(spark, tmp_path):
+    # Made-up records, each broken on purpose.
+    reasons = {
+        'A "film",x,1,1,,,': "bad_quoting",
+        '"open,1994,1,1,,,': "bad_quoting",
+        "A,x,1,1,,": "bad_field_count",
+        "": "bad_field_count",
+        "A,3000000000,x,1,,,": "bad_year",
+        "A,1994,NaN,x,,,": "bad_rating_score",
+        "A,1994,7.5,1.0,,,": "bad_rating_count",
+    }
+    texts = ["header", '"A, ""B""",-5,+7,"",, x ,', *reasons]
+    records = frame(spark, "movie_csv", [(10 + number, "a.csv", number, text) for number, text in enumerate(texts)])
+    curation.run_strict_load(records, str(tmp_path))
+    assert_same_rows(stored(spark, tmp_path, "accepted"), [(11, 'A, "B"', -5, 7.0, None, None, " x ", None)])
+    expected = [(12 + number, "a.csv", 2 + number, *entry) for number, entry in enumerate(reasons.items())]
+    assert_same_rows(stored(spark, tmp_path, "quarantine"), expected)
+
+
+def test_normalizing_twice_leaves_one_table_with_a_folder_per_decade(spark, odd_data, tmp_path):
+    movies = load(spark, odd_data, "movies")
+    for _ in range(2):
+        curation.run_normalizing(movies, str(tmp_path))
+    assert stored(spark, tmp_path, "normalized").count() == movies.count()
+    assert {"decade=0", "decade=1990"} <= {path.name for path in tmp_path.glob("normalized/00000002-full/*")}
+
+
+def test_deduplicating_its_own_table_removes_nothing(spark, odd_data, tmp_path):
+    movies = load(spark, odd_data, "movies")
+    films = curation.run_deduplication(movies, str(tmp_path))
+    assert films.columns == [*movies.columns, "listings"]
+    assert_same_rows(curation.run_deduplication(films, str(tmp_path)), films.withColumn("listings", F.lit(1)))
+
+
+def test_cleaning_with_report_can_be_run_again(spark, odd_data, tmp_path):
+    for _ in range(2):
+        cleaning.run_cleaning_with_report(load(spark, odd_data, "movies"), str(tmp_path))
+    assert_same_rows(stored(spark, tmp_path, "cleaned"), run_sql(odd_data, duckdb_sql("cleaned_movies"))[1])
+    assert_same_rows(stored(spark, tmp_path, "leading_tags"), run_sql(odd_data, duckdb_sql("clean_then_report"))[1])
+
+
+def test_deliveries_merge_in_any_order_and_twice(spark, odd_data, tmp_path):
+    records = load(spark, odd_data, "movie_csv")
+    curation.start_catalogue(load(spark, odd_data, "movies"), str(tmp_path))
+    for name in ("dirty.csv", "clean.csv", "clean.csv"):
+        merged = curation.merge_deliveries(records.where(F.col("file_name") == name), str(tmp_path))
+    assert_same_rows(merged, run_sql(odd_data, duckdb_sql("catalogue_upsert"))[1])
+
+
+def test_rollup_loads_may_overlap_repeat_and_come_in_any_order(spark, odd_data, tmp_path):
+    readings = load(spark, odd_data, "sensor_readings")
+    for part in ("reading_id % 2 = 0", "day(received_at) = 30", "day(received_at) = 30", "day(received_at) <> 30"):
+        rollups.load_rollups(readings.where(part), str(tmp_path))
+    columns, expected = run_sql(odd_data, duckdb_sql("reading_rollups"))
+    assert_same_rows(stored(spark, tmp_path, "rollups").select(columns), expected)
+
+
+def test_an_earlier_delivery_can_withdraw_a_period(spark, tmp_path):
+    later = (2, "d", 1, 20.0, None, None, START, START + timedelta(hours=1))
+    earlier = (1, "d", 1, None, 50.0, None, START, START)
+    for reading, measure in [(later, "temperature"), (earlier, "humidity")]:
+        table = rollups.load_rollups(frame(spark, "sensor_readings", [reading]), str(tmp_path))
+        assert_same_rows(table.select("grain", "measure"), [("hour", measure), ("day", measure)])
+
+
+@pytest.fixture
+def tables(spark, odd_data, tmp_path):
+    tables = GatewayTables(spark, str(tmp_path))
+    tables.take(load(spark, odd_data, "sensor_messages"))
+    return tables
+
+
+def repaired_by_hand(data_dir):
+    def valid_text(payload, encoding):
+        try:
+            json.loads(payload.decode(encoding))
+        except UnicodeDecodeError:
+            return None
+        except ValueError:
+            return ""
+        return payload.decode(encoding)
+
+    latest, repaired = {}, []
+    for message in sorted(dataset_rows(data_dir, "sensor_messages"), key=lambda m: (m["received_at"], m["message_id"])):
+        levels = [*message["topic"].split("/"), "unknown"]
+        unmarked = message["payload"].removeprefix(b"\xef\xbb\xbf")
+        text = valid_text(unmarked, "utf-8")
+        text = valid_text(unmarked, "latin-1") if text is None else text
+        if levels[:2] == ["edge", "sensors"] and text:
+            latest[levels[2]] = message["message_id"]
+            if not valid_text(message["payload"], "utf-8"):
+                repaired.append((message["message_id"], levels[2], text))
+    return [(*message, latest[message[1]] == message[0]) for message in repaired]
+
+
+@pytest.mark.parametrize("data", ["sample_data", "odd_data"])
+def test_dead_letter_replay_matches_repair_by_hand(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    assert_same_rows(sensor_log.dead_letter_replay(spark, str(data_dir)), repaired_by_hand(data_dir))
+
+
+def test_a_stopped_or_repeated_replay_moves_each_message_once(tables, odd_data, monkeypatch):
+    def crash(_):
+        raise OSError("planned crash")
+
+    logged, quarantined = tables.log.read().count(), tables.quarantine.read().count()
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="planned crash"):
+        patched.setattr(tables.quarantine, "replace", crash)
+        sensor_log.replay_dead_letters(tables)
+    sensor_log.replay_dead_letters(tables)
+    assert sensor_log.replay_dead_letters(tables).isEmpty()
+
+    moved = len(repaired_by_hand(odd_data))
+    assert (tables.log.read().count(), tables.quarantine.read().count()) == (logged + moved, quarantined - moved)
+    assert_same_rows(tables.state.read(), latest_state(tables.log.read()))
+
+
+def test_trimming_keeps_every_latest_state_and_is_then_done(tables):
+    before = tables.log.read()
+    count_before, trimmed = before.count(), sensor_log.trim_log(tables)
+    assert trimmed.columns == before.columns
+    assert trimmed.count() < count_before
+    assert_same_rows(latest_state(trimmed), tables.state.read())
+    assert_same_rows(sensor_log.trim_log(tables), trimmed)
+
+
+def test_the_history_gives_the_state_at_any_moment(tables, tmp_path):
+    log = tables.log.read()
+    history = sensor_log.run_state_history(log, str(tmp_path))
+    moment = F.expr("TIMESTAMP_NTZ '2025-03-30 10:20:00.000001'")
+    replayed = latest_state(log.where(F.col("received_at") <= moment))
+    assert_same_rows(state_at(history, moment).select("device_id", "payload"), replayed.select("device_id", "payload"))

@@ -1,0 +1,165 @@
+"""The learned models: accuracy on held-out rows, no leaks, and faults planted in made-up readings."""
+
+import math
+import random
+from collections import Counter
+from datetime import datetime, timedelta
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from cinemetry.jobs.predictions import run_genre_prediction, run_score_prediction
+from cinemetry.plans.telemetry.diagnosis import diagnose, sensor_fault_diagnosis
+from cinemetry.plans.telemetry.fleet import climates, device_climate_clusters
+from cinemetry.plans.telemetry.series import next_hour_forecasts, temperature_forecast
+from cinemetry.sources.datasets import load
+from tests.support import assert_same_rows, dataset_rows, frame, is_rated, last_report, rows_of, run_sql, tags_of
+
+
+def test_score_prediction_beats_the_mean(spark, sample_data, tmp_path):
+    movies = {movie["row_id"]: movie for movie in dataset_rows(sample_data, "movies")}
+    training = [movie["rating_score"] for row_id, movie in movies.items() if is_rated(movie) and row_id % 5]
+    predicted = rows_of(run_score_prediction(load(spark, sample_data, "movies"), str(tmp_path)))
+    tested = np.array([(guess, movies[row_id]["rating_score"]) for row_id, subset, guess in predicted if subset == "test"])
+    error, plain_error = (math.sqrt(np.mean((guess - tested[:, 1]) ** 2)) for guess in (tested[:, 0], np.mean(training)))
+    assert error <= 0.85 * plain_error
+    report = last_report(tmp_path, "predicted_scores")
+    assert (report["model_rmse"], report["training_mean_rmse"]) == pytest.approx((error, plain_error))
+
+
+def test_score_prediction_covers_odd_rows_and_ignores_test_scores(spark, odd_data, either_scale, tmp_path):
+    rows = dataset_rows(odd_data, "movies")
+    training = [movie["rating_score"] for movie in rows if is_rated(movie) and movie["row_id"] % 5]
+    asked = {m["row_id"]: "test" if is_rated(m) else "unrated" for m in rows if not (is_rated(m) and m["row_id"] % 5)}
+    movies = load(spark, odd_data, "movies")
+    predicted = rows_of(run_score_prediction(movies, str(tmp_path)))
+    assert sorted(row[:2] for row in predicted) == sorted(asked.items())
+    assert all(min(training) <= guess <= max(training) for *_, guess in predicted)
+    score = F.col("rating_score")
+    changed = movies.withColumn("rating_score", F.when(F.col("row_id") % 5 == 0, score / 7).otherwise(score))
+    assert_same_rows(run_score_prediction(changed, str(tmp_path)), predicted)
+
+
+def test_genre_prediction_beats_the_commonest_genre(spark, sample_data, tmp_path):
+    genres = {movie["row_id"]: tags_of(movie["genres"]) for movie in dataset_rows(sample_data, "movies")}
+    [(commonest, _)] = Counter(genre for row_id in genres if row_id % 5 for genre in genres[row_id]).most_common(1)
+    predicted = rows_of(run_genre_prediction(load(spark, sample_data, "movies"), str(tmp_path)))
+    hits = [(guess in genres[row], commonest in genres[row]) for row, subset, guess in predicted if subset == "test"]
+    hit_rate, plain_hit_rate = np.mean(hits, axis=0)
+    assert hit_rate >= plain_hit_rate + 0.3
+    report = last_report(tmp_path, "predicted_genres")
+    assert (report["model_hit_rate"], report["commonest_genre_hit_rate"]) == pytest.approx((hit_rate, plain_hit_rate))
+
+
+def test_genre_prediction_covers_odd_rows_and_ignores_test_genres(spark, odd_data, either_scale, tmp_path):
+    genres = {movie["row_id"]: tags_of(movie["genres"]) for movie in dataset_rows(odd_data, "movies")}
+    asked = {row: "test" if genres[row] else "missing" for row in genres if not (genres[row] and row % 5)}
+    movies = load(spark, odd_data, "movies")
+    predicted = rows_of(run_genre_prediction(movies, str(tmp_path)))
+    assert sorted(row[:2] for row in predicted) == sorted(asked.items())
+    assert {guess for *_, guess in predicted} <= {genre for row in genres if row % 5 for genre in genres[row]}
+    is_tested = F.col("row_id").isin([row for row, subset in asked.items() if subset == "test"])
+    changed = movies.withColumn("genres", F.when(is_tested, "leaked").otherwise(F.col("genres")))
+    assert_same_rows(run_genre_prediction(changed, str(tmp_path)), predicted)
+
+
+def test_climates_are_close_to_the_best_split(spark, sample_data):
+    found = rows_of(device_climate_clusters(spark, str(sample_data)))
+    _, means = run_sql(
+        sample_data,
+        "SELECT device_id, avg(temperature), avg(humidity) FROM sensor_readings "
+        "WHERE temperature BETWEEN 15 AND 35 AND humidity BETWEEN 40 AND 80 GROUP BY device_id",
+    )
+    assert_same_rows([row[:3] for row in found], means)
+    points = np.array([row[1:3] for row in found])
+    points = (points - points.mean(axis=0)) / points.std(axis=0)
+
+    def centres(labels):
+        return np.array([points[labels == label].mean(axis=0) for label in np.unique(labels)])
+
+    def cost(labels):
+        return ((points - centres(labels)[np.unique(labels, return_inverse=True)[1]]) ** 2).sum()
+
+    def descend(labels):
+        for _ in range(30):
+            labels = ((points[:, None] - centres(labels)) ** 2).sum(axis=2).argmin(axis=1)
+        return labels
+
+    starts = np.random.default_rng(0).integers(4, size=(200, len(points)))
+    assert {row[3] for row in found} == {0, 1, 2, 3}
+    assert cost(np.array([row[3] for row in found])) <= 1.1 * min(cost(descend(start)) for start in starts)
+
+
+@pytest.mark.parametrize("temperatures", [[20.0], [20.0] * 5, [20.0, 21.0, 21.0], [15.0] * 60 + [35.0, 34.999, 34.998]])
+def test_few_distinct_points_each_get_a_climate(spark, temperatures):
+    readings = [{"device_id": f"d{i}", "temperature": value, "humidity": 50.1} for i, value in enumerate(temperatures)]
+    found = {(row[1], row[3]) for row in rows_of(climates(frame(spark, "sensor_readings", readings)))}
+    assert found == {(value, number) for number, value in enumerate(sorted(set(temperatures)))}
+
+
+def test_forecasts_beat_repeating_the_last_hour(spark, sample_data):
+    found = rows_of(temperature_forecast(spark, str(sample_data)))
+    _, expected = run_sql(
+        sample_data,
+        """WITH hours AS (
+               SELECT device_id, date_trunc('hour', measured_at) AS hour_start, avg(temperature) AS mean
+               FROM sensor_readings WHERE temperature BETWEEN 15 AND 35 GROUP BY ALL)
+           SELECT device_id, this.hour_start, earlier.mean, this.mean
+           FROM hours AS this JOIN hours AS earlier USING (device_id)
+           WHERE earlier.hour_start = this.hour_start - INTERVAL 1 HOUR
+             AND this.hour_start::DATE = (SELECT max(received_at)::DATE FROM sensor_readings)""",
+    )
+    assert_same_rows([row[:4] for row in found], expected)
+    previous, actual, forecast = np.array([row[2:] for row in found]).T
+    assert np.abs(forecast - actual).mean() <= 0.6 * np.abs(previous - actual).mean()
+
+
+def test_forecasts_do_not_see_their_own_or_later_hours(spark, sample_data):
+    readings, noon = load(spark, sample_data, "sensor_readings"), F.expr("TIMESTAMP_NTZ '2025-03-30 12:00:00'")
+    temperature = F.col("temperature")
+    mirrored = F.when(F.col("measured_at") >= noon, 50 - temperature).otherwise(temperature)
+    before, after = (
+        next_hour_forecasts(rows).where(F.col("hour_start") <= noon).drop("actual")
+        for rows in (readings, readings.withColumn("temperature", mirrored))
+    )
+    assert before.where(F.col("hour_start") == noon).count() > 0
+    assert_same_rows(after, before)
+
+
+def test_diagnosis_finds_planted_faults_and_events(spark, either_scale):
+    chance, start = random.Random(0), datetime(2025, 1, 1)
+    sites = {f"{site}{number}": site for site in "abc" for number in range(5)} | {"lonely": None}
+    planted = {
+        **{(f"a{number}", 30): ("shift", "site_event") for number in range(5)},
+        **{(f"b{number}", 40): ("low_voltage", "site_event") for number in range(5)},
+        **{("c4", hour): ("bias", "sensor_fault") for hour in range(48)},
+        ("a0", 5): ("shift", "sensor_fault"),
+        ("b0", 10): ("frozen", "sensor_fault"),
+        ("b1", 15): ("jump", "sensor_fault"),
+        ("b2", 20): ("dropout", "sensor_fault"),
+        ("b3", 25): ("low_voltage", "sensor_fault"),
+        ("lonely", 7): ("shift", "unconfirmed"),
+    }
+    readings = []
+    for device in sites:
+        for step in range(48 * 6):
+            kind, _ = planted.get((device, step // 6), (None, None))
+            normal = round(22 + 2 * math.sin(step / 144 * math.tau) + chance.uniform(-0.3, 0.3), 2)
+            faulty = {"shift": normal + 9, "bias": normal + 5, "frozen": 22.0, "dropout": -127.0}
+            temperature = normal + 10 if kind == "jump" and step % 6 == 0 else faulty.get(kind, normal)
+            at = start + timedelta(minutes=10 * step)
+            voltage = 4.2 if kind == "low_voltage" else 5.0
+            readings.append((len(readings), device, step, temperature, 55.0, voltage, at, at))
+    devices = frame(spark, "devices", [(device, site, 600.0, 1) for device, site in sites.items()])
+    found = diagnose(devices, frame(spark, "sensor_readings", readings))
+    expected = [(device, start + timedelta(hours=hour), *finding) for (device, hour), finding in planted.items()]
+    assert_same_rows(found.select("device_id", "hour_start", "kind", "verdict"), expected)
+
+
+def test_diagnosis_copes_with_odd_readings(spark, odd_data):
+    found = sensor_fault_diagnosis(spark, str(odd_data))
+    rows = rows_of(found.drop("site"))
+    assert len({row[:2] for row in rows}) == len(rows) > 0
+    assert all(value is not None for row in rows for value in row)
+    assert found.where("severity < 1 OR isnan(severity)").isEmpty()

@@ -1,0 +1,39 @@
+"""The shapes of physical plans that the queries rely on at scale."""
+
+import re
+
+import pytest
+
+from cinemetry.queries import named_queries
+from tests.support import physical_plan
+
+QUERIES = named_queries()
+
+
+@pytest.fixture
+def plan_of(spark, sample_data):
+    return lambda name: physical_plan(QUERIES[name](spark, str(sample_data)))
+
+
+def test_top_films_need_no_shuffle_and_filter_in_the_scan(plan_of):
+    plan = plan_of("top_rated_movies")
+    assert "TakeOrderedAndProject" in plan
+    assert "Exchange" not in plan
+    assert "GreaterThan(rating_score,0.0)" in plan
+
+
+def test_genre_figures_read_two_columns_and_aggregate_before_shuffling(plan_of):
+    plan = plan_of("genre_stats")
+    assert "ReadSchema: struct<rating_score:double,genres:string>" in plan
+    assert "partial_count" in plan
+
+
+@pytest.mark.parametrize("name", ["top_movies_per_genre_decade", "genre_title_words", "top_words_per_language"])
+def test_groups_are_cut_to_their_best_rows_before_the_shuffle(plan_of, name):
+    assert re.search(r"row_number\(\), \d+, Partial", plan_of(name))
+
+
+def test_the_subscription_is_filtered_in_the_scan_and_payloads_are_validated_once(plan_of):
+    plan = plan_of("latest_by_device")
+    assert "StringStartsWith(topic,edge/sensors/)" in plan
+    assert plan.count("isValid") == 1

@@ -1,22 +1,45 @@
 """Every named query that has a statement in SQL returns what DuckDB makes of that statement."""
 
+import re
+
 import pytest
 
 from cinemetry.crosscheck import duckdb_sql, has_sql
 from cinemetry.queries import named_queries
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, physical_plan, rows_of, run_sql
+
+QUERIES = named_queries()
+WITH_SQL = [name for name in QUERIES if has_sql(name)]
 
-QUERIES = {name: query for name, query in named_queries().items() if has_sql(name)}
+# The queries that describe a table even when it has no rows, and the rows they then return.
+ROWS_WITHOUT_DATA = {
+    "approx_column_cardinality": 8,
+    "clean_row_delta": 1,
+    "missing_profile": 8,
+    "numeric_summary": 1,
+    "schema_report": 8,
+}
 
 
 def check(spark, name, data_dir):
     columns, expected = run_sql(data_dir, duckdb_sql(name))
+    assert expected, "the data should give the query something to find"
     result = QUERIES[name](spark, str(data_dir))
     assert result.columns == columns
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
     assert_same_rows(result, expected)
-    return expected
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_sample_data(spark, data_root, name):
-    assert check(spark, name, data_root / "sf0.01")
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_on_sample_data(spark, sample_data, name):
+    check(spark, name, sample_data)
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_on_odd_data_with_hot_keys_split(spark, odd_data, as_if_large, name):
+    check(spark, name, odd_data)
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - {"executor_scaling_report"}))
+def test_on_empty_tables(spark, empty_data, name):
+    assert len(rows_of(QUERIES[name](spark, str(empty_data)))) == ROWS_WITHOUT_DATA.get(name, 0)

@@ -1,0 +1,124 @@
+"""Exact means, percentiles, clipping and ridge effects against direct computation."""
+
+import math
+import random
+import statistics
+from collections import defaultdict
+
+import numpy as np
+import pytest
+
+from cinemetry.operators.clipping import sigma_clip
+from cinemetry.operators.distributions import medians, percentiles
+from cinemetry.operators.effects import two_way_effects
+from cinemetry.operators.means import above_group_mean, rounded_means
+from cinemetry.operators.totals import sum_of_squares
+from cinemetry.plans.catalogue.directors import adjusted_score_effects
+from cinemetry.plans.telemetry.anomalies import clipped_device_baselines
+from tests.support import assert_same_rows, dataset_rows, frame, is_rated, rows_of, tags_of
+
+
+def grouped(spark, groups):
+    return frame(spark, "key string, value double", [(key, value) for key in groups for value in groups[key]])
+
+
+def clipped(key, values):
+    kept = values
+    while len(set(kept)) > 1:
+        mean, spread = statistics.fmean(kept), statistics.stdev(kept)
+        near = [value for value in kept if abs(value - mean) <= 3 * spread]
+        if near == kept:
+            break
+        kept = near
+    spread = statistics.stdev(kept) if len(kept) > 1 else None
+    return key, len(kept), len(values) - len(kept), statistics.fmean(kept), spread
+
+
+def ridge(rows, many, few):
+    levels = sorted({level for one, other, _ in rows for level in [(many, one), (few, other)]})
+    index = {level: number for number, level in enumerate(levels)}
+    design, values = np.zeros((len(rows), len(levels))), np.array([value for *_, value in rows])
+    for number, (one, other, _) in enumerate(rows):
+        design[number, [index[many, one], index[few, other]]] = 1
+    effects = np.linalg.solve(design.T @ design + 5 * np.eye(len(levels)), design.T @ (values - values.mean()))
+    return [(*level, int(design[:, i].sum()), float(values.mean() + effects[i])) for level, i in index.items()]
+
+
+def test_means_round_half_up_from_the_exact_value(spark):
+    groups = {
+        "tie": [7.1, 7.1, 7.1, 7.2],
+        "tie that doubles miss": [1.0, 1.01],
+        "just under": [7.125] * 999 + [7.124999],
+        "negative": [-1.0, -1.01],
+        "huge": [1e300, 3e300],
+    }
+    means = {key: mean for key, _, mean in rows_of(rounded_means(grouped(spark, groups), ["key"], "value"))}
+    assert means == {"tie": 7.13, "tie that doubles miss": 1.01, "just under": 7.12, "negative": -1.01, "huge": 2e300}
+
+
+def test_a_value_equal_to_its_mean_is_not_above_it(spark, either_scale):
+    groups = {"equal": [0.1] * 10, "middle": [0.1, 0.7, 0.4], "tie": [1.0, 1.01], "huge": [1e300, 3e300]}
+    expected = [("middle", 0.7, 0.4, 0.3), ("tie", 1.01, 1.01, 0.01), ("huge", 3e300, 2e300, 1e300)]
+    assert_same_rows(above_group_mean(grouped(spark, groups), ["key"], "value"), expected)
+
+
+def test_percentiles_and_medians(spark, either_scale):
+    chance = random.Random(0)
+    groups = {str(size): [float(chance.randrange(150)) for _ in range(size)] for size in (1, 2, 3, 20, 100, 301)}
+    rows = grouped(spark, {**groups, "unknown": [None]})
+    expected = [
+        (key, *[sorted(values)[-(-len(values) * percent // 100) - 1] for percent in (50, 95)])
+        for key, values in groups.items()
+    ]
+    assert_same_rows(percentiles(rows, ["key"], "value", {"p50": 50, "p95": 95}), expected)
+    middles = [(key, len(values), statistics.median(values)) for key, values in groups.items()]
+    assert_same_rows(medians(rows, ["key"], "value"), middles)
+
+
+@pytest.mark.parametrize("most_values_in_a_row", [4096, 20, 0])
+def test_clipping_in_rows_and_by_aggregation(spark, most_values_in_a_row):
+    chance = random.Random(1)
+    groups = {
+        "single": [20.0],
+        "constant": [20.1] * 30,
+        "constant after clipping": [20.1] * 30 + [99.0],
+        "exactly at the limit": [19.0, 21.0] + [20.0] * 17,
+        "one at a time": [chance.gauss(0, 1) for _ in range(40)] + [10.0**power for power in range(1, 7)],
+    }
+    found = sigma_clip(grouped(spark, groups), ["key"], "value", most_values_in_a_row=most_values_in_a_row)
+    assert_same_rows(found, [clipped(*group) for group in groups.items()])
+
+
+@pytest.mark.parametrize("data", ["sample_data", "odd_data"])
+def test_device_baselines(spark, request, data):
+    data_dir, groups = request.getfixturevalue(data), defaultdict(list)
+    for reading in dataset_rows(data_dir, "sensor_readings"):
+        if reading["temperature"] is not None and math.isfinite(reading["temperature"]):
+            groups[reading["device_id"]].append(reading["temperature"])
+    assert_same_rows(clipped_device_baselines(spark, str(data_dir)), [clipped(*group) for group in groups.items()])
+
+
+@pytest.mark.parametrize("most_levels_to_eliminate", [256, 2])
+def test_effects_by_elimination_and_by_iteration(spark, most_levels_to_eliminate):
+    chance = random.Random(2)
+    rows = [(f"p{chance.randrange(12)}", str(chance.randrange(3)), chance.uniform(1, 10)) for _ in range(60)]
+    rows += [("apart", "own era", 9.5)] * 500
+    table = frame(spark, "who string, era string, score double", rows)
+    found = two_way_effects(table, "who", "era", "score", 5, most_levels_to_eliminate)
+    assert_same_rows(found, ridge(rows, "who", "era"), tolerance=1e-5)
+
+
+@pytest.mark.parametrize("data", ["sample_data", "odd_data"])
+def test_director_and_decade_effects(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    rows = [
+        (tags_of(movie["directors"])[0], str(movie["year"] // 10 * 10), movie["rating_score"])
+        for movie in dataset_rows(data_dir, "movies")
+        if is_rated(movie) and (movie["year"] or 0) > 0 and tags_of(movie["directors"])
+    ]
+    assert_same_rows(adjusted_score_effects(spark, str(data_dir)), ridge(rows, "director", "decade"))
+
+
+@pytest.mark.parametrize("count", [0, 1_000_000, 4_000_000])
+def test_sum_of_squares(spark, count):
+    assert sum_of_squares(spark.range(count), "id").first()[0] == (count - 1) * count * (2 * count - 1) // 6

@@ -1,0 +1,143 @@
+"""Streaming jobs end with the same tables however their input is ordered, batched and interrupted."""
+
+import random
+import threading
+import time
+from itertools import count
+
+import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
+
+from cinemetry.crosscheck import duckdb_sql
+from cinemetry.functions.clock import epoch_seconds
+from cinemetry.outputs import open_table
+from cinemetry.sources.datasets import load, watch_dataset
+from cinemetry.sources.files import watch_csv
+from cinemetry.sources.filesystem import Location
+from cinemetry.sources.schemas import CATALOGUE_FIELDS
+from cinemetry.streaming import alerts, catalogue, counters, gateway, readings, temperatures, word_count
+from tests.support import assert_same_rows, dataset_rows, rows_of, run_sql, write_parquet
+
+# Per query: its job, the dataset it reads, and the table that holds its result.
+JOBS = {
+    "telemetry_gateway_job": (gateway.run_gateway, "sensor_messages", None),
+    "stream_message_log": (gateway.run_log, "sensor_messages", "log"),
+    "stream_latest_by_device": (gateway.run_latest_state, "sensor_messages", "state"),
+    "stream_dead_letters": (gateway.run_quarantine, "sensor_messages", "quarantine"),
+    "stream_messages_to_hourly": (temperatures.run_device_hours, "sensor_messages", "device_hours"),
+    "stream_site_windows": (temperatures.run_site_windows, "sensor_readings", "site_windows"),
+    "stream_reading_dedup": (readings.run_reading_deduplication, "sensor_readings", "unique_readings"),
+    "stream_device_sessions": (readings.run_sessions, "sensor_readings", "sessions"),
+    "stream_low_voltage_alerts": (alerts.run_voltage_alerts, "sensor_readings", "alerts"),
+    "visit_counter_job": (counters.run_visit_counters, "api_requests", "counters"),
+    "stream_word_count": (word_count.run_running_word_count, "documents", "running_word_counts"),
+}
+
+
+def run_with_crashes(monkeypatch, run):
+    """Crash ``run`` just before and just after each write completes, and restart it until it gets through."""
+    complete, attempts = Location.create_text, count()
+
+    def crash(location, text):
+        if next(attempts) % 2:
+            complete(location, text)
+        raise OSError("planned crash")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(Location, "create_text", crash)
+        while True:
+            try:
+                run()
+                break
+            except StreamingQueryException as error:
+                assert "planned crash" in str(error)
+    assert next(attempts) >= 2
+
+
+def stored_result(spark, output, table):
+    if table is None:
+        return gateway.GatewayTables(spark, output).summary()
+    rows = open_table(spark, f"{output}/{table}").read()
+    shown = {"log": {"received_at": epoch_seconds(F.col("received_at"))}, "quarantine": {"payload_hex": F.hex("payload")}}
+    return rows.withColumns(shown.get(table, {}))
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_late_rows_batches_and_crashes_change_nothing(spark, odd_data, tmp_path, monkeypatch, name):
+    job, dataset, table = JOBS[name]
+    landing, output = tmp_path / "landing", str(tmp_path / "out")
+    static = [load(spark, odd_data, "devices")] if job is temperatures.run_site_windows else []
+
+    def run():
+        job(watch_dataset(spark, str(landing), dataset, files_per_batch=1), *static, output)
+
+    # Files follow the time of arrival, except for a tenth of the rows, which may be in any.
+    rows = sorted(dataset_rows(odd_data, dataset), key=lambda row: row.get("received_at", 0))
+    chance, files = random.Random(0), [[], [], []]
+    for number, row in enumerate(rows):
+        files[chance.randrange(3) if chance.random() < 0.1 else number * 3 // len(rows)].append(row)
+
+    write_parquet(landing / "0.parquet", dataset, files[0])
+    write_parquet(landing / "1.parquet", dataset, files[1])
+    run()
+    write_parquet(landing / "2.parquet", dataset, files[2])
+    run_with_crashes(monkeypatch, run)
+    write_parquet(landing / "3.parquet", dataset, [])
+    run()
+
+    columns, expected = run_sql(odd_data, duckdb_sql(name))
+    assert_same_rows(stored_result(spark, output, table).select(columns), expected)
+
+
+def test_catalogue_files_are_loaded_once(spark, odd_data, tmp_path, monkeypatch):
+    landing, output = tmp_path / "landing", str(tmp_path / "out")
+    landing.mkdir()
+    records = sorted(dataset_rows(odd_data, "movie_csv"), key=lambda record: record["record_id"])
+    for name in sorted({record["file_name"] for record in records}):
+        content = "\n".join(record["record_text"] for record in records if record["file_name"] == name)
+        (landing / name).write_bytes(content.encode())
+        arriving = watch_csv(spark, str(landing), CATALOGUE_FIELDS)
+        run_with_crashes(monkeypatch, lambda arriving=arriving: catalogue.run_catalogue_ingest(arriving, output))
+
+    columns, expected = run_sql(odd_data, duckdb_sql("stream_catalogue_ingest"))
+    assert_same_rows(stored_result(spark, output, "genre_figures").select(columns), expected)
+    loaded = sum(1 for record in records if record["record_no"] and record["record_text"])
+    assert stored_result(spark, output, "records").count() == loaded
+
+
+def test_late_voltages_move_split_and_close_alerts(spark, tmp_path):
+    def alerts_after(*arrivals):
+        rows = [
+            {"reading_id": minute, "device_id": "d", "voltage": voltage, "received_at": minute * 60_000_000}
+            for minute, voltage in arrivals
+        ]
+        write_parquet(tmp_path / "landing" / f"{arrivals[0][0]}.parquet", "sensor_readings", rows)
+        arriving = watch_dataset(spark, str(tmp_path / "landing"), "sensor_readings")
+        table = alerts.run_voltage_alerts(arriving, str(tmp_path / "out")).read()
+        return sorted(rows_of(table.select("opened_by", F.minute("closed_at"), "reading_count", "min_voltage")))
+
+    assert alerts_after((1, 4.0), (2, 4.6), (3, 4.5), (20, 4.4)) == [(1, 2, 1, 4.0), (20, None, 1, 4.4)]
+    assert alerts_after((30, 4.59), (40, 4.3)) == [(1, 2, 1, 4.0), (20, None, 3, 4.3)]
+    assert alerts_after((10, 4.2)) == [(1, 2, 1, 4.0), (10, None, 4, 4.2)]
+    assert alerts_after((25, 5.0), (50, 4.6)) == [(1, 2, 1, 4.0), (10, 25, 2, 4.2), (40, 50, 1, 4.3)]
+
+
+def test_a_running_job_picks_up_new_files_until_it_is_stopped(spark, tmp_path):
+    landing, output = tmp_path / "landing", str(tmp_path / "out")
+    landing.mkdir()
+    arriving = watch_dataset(spark, str(landing), "documents")
+    job = threading.Thread(target=word_count.run_running_word_count, args=(arriving, output, "100 milliseconds"))
+    job.start()
+    table, deadline = open_table(spark, f"{output}/running_word_counts"), time.monotonic() + 120
+    try:
+        for number in (1, 2):
+            write_parquet(tmp_path / "next.parquet", "documents", [(number, "again again", "en")])
+            (tmp_path / "next.parquet").rename(landing / f"{number}.parquet")
+            while not table.exists() or rows_of(table.read()) != [("again", 2 * number, number)]:
+                assert time.monotonic() < deadline
+                time.sleep(0.2)
+    finally:
+        for query in spark.streams.active:
+            query.stop()
+        job.join()

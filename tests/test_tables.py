@@ -1,0 +1,90 @@
+"""Stored tables and scratch space."""
+
+from pathlib import Path
+
+import pytest
+from pyspark.sql import functions as F
+
+from cinemetry.operators.totals import Totals
+from cinemetry.sources.filesystem import Location, OwnFolder
+from cinemetry.sources.scratch import release_scratch, stash
+from cinemetry.sources.tables import MOST_UNMERGED_WRITES, StoredTable
+from tests.support import assert_same_rows, frame, settings
+
+SUMS = Totals(["key"], "n")
+
+
+def counts(spark, **values):
+    return frame(spark, "key string, n bigint", list(values.items()))
+
+
+def test_a_table_that_was_never_written_cannot_be_read(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path / "absent"))
+    assert not table.exists()
+    with pytest.raises(FileNotFoundError):
+        table.read()
+
+
+def test_appends_add_and_replacing_starts_afresh(spark, tmp_path):
+    table = StoredTable(spark, tmp_path.as_uri())
+    table.append(counts(spark, a=1))
+    table.append(counts(spark, a=2))
+    assert_same_rows(table.read(), [("a", 1), ("a", 2)])
+    table.replace(table.read().where("n = 2"))
+    table.append(counts(spark, b=3))
+    assert_same_rows(table.read(), [("a", 2), ("b", 3)])
+
+
+def test_a_failed_write_leaves_the_table_as_it_was_and_can_be_repeated(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path))
+    table.replace(counts(spark, a=1))
+    failing = spark.range(100).select(F.lit("b").alias("key"), F.when(F.col("id") == 99, F.raise_error("lost")).alias("n"))
+    with pytest.raises(Exception, match="lost"):
+        table.replace(failing.withColumn("n", F.col("n").cast("bigint")), tag="second")
+    assert_same_rows(StoredTable(spark, str(tmp_path)).read(), [("a", 1)])
+    assert_same_rows(StoredTable(spark, str(tmp_path)).replace(counts(spark, b=2), tag="second"), [("b", 2)])
+
+
+def test_a_tagged_write_happens_once(spark, tmp_path):
+    StoredTable(spark, str(tmp_path)).append(counts(spark, a=1), tag="batch-0")
+    restarted = StoredTable(spark, str(tmp_path))
+    restarted.append(counts(spark, b=1))
+    assert_same_rows(restarted.append(counts(spark, a=99), tag="batch-0"), [("a", 1)])
+    assert_same_rows(restarted.read(), [("a", 1), ("b", 1)])
+
+
+def test_upserts_are_merged_and_folded_together_from_time_to_time(spark, tmp_path):
+    table, writes = StoredTable(spark, str(tmp_path), merge=SUMS), MOST_UNMERGED_WRITES + 3
+    for number in range(writes):
+        assert_same_rows(table.append(counts(spark, a=1), tag=str(number)), [("a", 1)])
+    assert_same_rows(table.read(), [("a", writes)])
+    assert len({Path(name).parent for name in table.read().inputFiles()}) == 3
+    with pytest.raises(ValueError, match="keyed table"):
+        StoredTable(spark, str(tmp_path)).read()
+
+
+def test_only_its_own_superseded_folders_are_removed(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("not part of the table")
+    StoredTable(spark, str(tmp_path)).replace(counts(spark, a=0))
+    later_run = StoredTable(spark, str(tmp_path))
+    for value in (1, 2, 3):
+        later_run.replace(counts(spark, a=value))
+    assert Location(spark, str(tmp_path)).names() == ["00000001-full", "00000003-full", "00000004-full", "notes.txt"]
+    assert [Path(folder).name for folder in later_run.obsolete()] == ["00000001-full", "00000003-full"]
+
+
+def test_an_existing_folder_cannot_be_claimed(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        OwnFolder(Location(spark, str(tmp_path.parent)), tmp_path.name)
+
+
+def test_scratch_space_lies_in_the_shared_folder_and_is_released(spark, tmp_path):
+    (tmp_path / "of-another-job").mkdir()
+    release_scratch(spark)
+    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+            stashed = stash(spark.range(10), total=F.sum("id"))
+    assert stashed.observed == {"total": 45}
+    assert all(str(tmp_path) in name for name in stashed.rows.inputFiles())
+    release_scratch(spark)
+    assert [path.name for path in tmp_path.iterdir()] == ["of-another-job"]
