@@ -10,13 +10,14 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from cinemetry.jobs import analysis, cleaning, curation, predictions, rollups, sensor_log, timing, word_count
+from cinemetry.jobs import analysis, cleaning, curation, merging, predictions, rollups, sensor_log, timing, word_count
 from cinemetry.operators.totals import sum_of_squares
 from cinemetry.outputs import open_table
 from cinemetry.plans.telemetry.history import RETENTION
 from cinemetry.plans.telemetry.messages import SUBSCRIPTION
 from cinemetry.queries import named_queries
 from cinemetry.session import start_session
+from cinemetry.sources.broker import is_kafka, watch_kafka
 from cinemetry.sources.datasets import read_dataset, watch_dataset
 from cinemetry.sources.files import read_csv, watch_csv
 from cinemetry.sources.schemas import CATALOGUE_FIELDS
@@ -28,7 +29,7 @@ from cinemetry.streaming.word_count import run_running_word_count
 Action = Callable[[SparkSession, argparse.Namespace], object]
 
 _OPTIONS = {
-    "source": {"required": True, "help": "input file or folder; any Hadoop URI"},
+    "source": {"required": True, "help": "input file or folder as a Hadoop URI; for messages also kafka://host/topic"},
     "output": {"required": True, "help": "folder for the tables, reports and checkpoints; any Hadoop URI"},
     "every": {"help": 'keep running and take a batch at this interval, such as "30 seconds"'},
     "files-per-batch": {"type": int, "help": "take at most this many files into one micro-batch"},
@@ -56,19 +57,14 @@ _TABLE_JOBS = {
     "strict-load": (curation.run_strict_load, "movie_csv"),
     "normalize": (curation.run_normalizing, "movies"),
     "deduplicate": (curation.run_deduplication, "movies"),
-    "start-catalogue": (curation.start_catalogue, "movies"),
-    "merge-deliveries": (curation.merge_deliveries, "movie_csv"),
+    "start-catalogue": (merging.start_catalogue, "movies"),
+    "merge-deliveries": (merging.merge_deliveries, "movie_csv"),
     "clean-and-report": (cleaning.run_cleaning_with_report, "movies"),
     "predict-scores": (predictions.run_score_prediction, "movies"),
     "predict-genres": (predictions.run_genre_prediction, "movies"),
     "rollups": (rollups.load_rollups, "sensor_readings"),
 }
 _STREAM_JOBS = {
-    "gateway": (gateway.run_gateway, "sensor_messages"),
-    "message-log": (gateway.run_log, "sensor_messages"),
-    "latest-state": (gateway.run_latest_state, "sensor_messages"),
-    "quarantine": (gateway.run_quarantine, "sensor_messages"),
-    "device-hours": (temperatures.run_device_hours, "sensor_messages"),
     "unique-readings": (readings.run_reading_deduplication, "sensor_readings"),
     "sessions": (readings.run_sessions, "sensor_readings"),
     "voltage-alerts": (alerts.run_voltage_alerts, "sensor_readings"),
@@ -76,6 +72,15 @@ _STREAM_JOBS = {
     "running-word-count": (run_running_word_count, "documents"),
 }
 
+# Jobs on a stream of broker messages.
+_MESSAGE_JOBS = {
+    "gateway": gateway.run_gateway,
+    "message-log": gateway.run_log,
+    "latest-state": gateway.run_latest_state,
+    "quarantine": gateway.run_quarantine,
+    "device-hours": temperatures.run_device_hours,
+}
+
 # Jobs that read the log under a gateway's output location and write beside it.
 _LOG_JOBS = {"parse-readings": sensor_log.run_reading_parser, "state-history": sensor_log.run_state_history}
 
@@ -116,7 +121,9 @@ def _parser() -> argparse.ArgumentParser:
     for name, (job, _) in _TABLE_JOBS.items():
         add(name, job, in_and_out, _run_table_job)
     for name, (job, dataset) in _STREAM_JOBS.items():
-        add(name, job, [*streamed, "topic-filter"] if dataset == "sensor_messages" else streamed, _run_stream_job)
+        add(name, job, streamed, _run_stream_job)
+    for name, job in _MESSAGE_JOBS.items():
+        add(name, job, [*streamed, "topic-filter"], _run_message_job)
     for name, job in _LOG_JOBS.items():
         add(name, job, ["output"], _run_log_job)
     add("site-windows", temperatures.run_site_windows, [*streamed, "devices"], _run_site_windows)
@@ -128,6 +135,7 @@ def _parser() -> argparse.ArgumentParser:
     add("query", _query, ["data", "save"], _query).add_argument("name", choices=named_queries(), metavar="NAME")
     add("sql", _sql, ["source", "statement"], _sql)
     add("show", _read_table, ["table"], _read_table)
+    add("compact", _compact, ["table"], _compact)
     add("obsolete", _obsolete, ["table"], _obsolete)
     add("load-test", _load_test, ["count"], _load_test)
     return parser
@@ -144,8 +152,15 @@ def _run_table_job(spark: SparkSession, given: argparse.Namespace) -> object:
 
 def _run_stream_job(spark: SparkSession, given: argparse.Namespace) -> None:
     job, dataset = _STREAM_JOBS[given.command]
-    subscription = {"topic_filter": given.topic_filter} if "topic_filter" in given else {}
-    job(watch_dataset(spark, given.source, dataset, given.files_per_batch), given.output, every=given.every, **subscription)
+    job(watch_dataset(spark, given.source, dataset, given.files_per_batch), given.output, given.every)
+
+
+def _run_message_job(spark: SparkSession, given: argparse.Namespace) -> None:
+    if is_kafka(given.source):
+        messages = watch_kafka(spark, given.source)
+    else:
+        messages = watch_dataset(spark, given.source, "sensor_messages", given.files_per_batch)
+    _MESSAGE_JOBS[given.command](messages, given.output, given.topic_filter, given.every)
 
 
 def _run_log_job(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
@@ -195,6 +210,11 @@ def _read_table(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     return open_table(spark, given.table).read()
 
 
+def _compact(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Rewrite a table as one folder of plain Parquet files, while its job is stopped."""
+    open_table(spark, given.table).compact()
+
+
 def _obsolete(spark: SparkSession, given: argparse.Namespace) -> None:
     """List the superseded folders of a table, which can be deleted to free their space."""
     for folder in open_table(spark, given.table).obsolete():

@@ -67,13 +67,18 @@ def json_member(text: Column, key: str) -> Column:
 
 
 def json_member_is_string(text: Column, key: str) -> Column:
+    """Whether the last value under ``key`` is a string, which tells "7" from 7."""
     return _is_string(_marked_members(text, [key]), key)
 
 
+def json_keys(text: Column) -> Column:
+    """The different top-level keys of valid JSON, or null if it is not an object."""
+    return F.array_distinct(F.map_keys(F.from_json(text, "map<string,string>")))
+
+
 def json_has_any(text: Column, keys: Sequence[str]) -> Column:
     """Whether valid JSON is an object with one of ``keys``, whatever the value under it."""
-    present = F.map_keys(F.from_json(text, "map<string,string>"))
-    return F.coalesce(F.arrays_overlap(present, F.lit(list(keys))), F.lit(False))
+    return F.coalesce(F.arrays_overlap(json_keys(text), F.lit(list(keys))), F.lit(False))
 
 
 def _marked_members(text: Column, keys: Sequence[str]) -> Column:

@@ -13,7 +13,7 @@ BYTE_ORDER_MARK = "\ufeff"
 
 def words(text: Column) -> Column:
     """The pieces between white space, exactly as Python's ``str.split()`` gives them."""
-    return F.regexp_extract_all(text, F.lit(f"[^{WORD_SEPARATORS}]+"), 0)
+    return F.array_remove(F.split(text, f"[{WORD_SEPARATORS}]"), "")
 
 
 def drop_byte_order_marks(line: Column) -> Column:

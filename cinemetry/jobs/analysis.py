@@ -1,12 +1,12 @@
 """The analysis job: five reports on genres, top films and decades from the catalogue's CSV files."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinemetry.jobs.reporting import describe, publish_report, timed
-from cinemetry.plans.catalogue.deliveries import export_deliveries
+from cinemetry.plans.catalogue.deliveries import delivered_files
 from cinemetry.plans.catalogue.reports import (
     FILM_COLUMNS,
     best_rated,
@@ -16,7 +16,6 @@ from cinemetry.plans.catalogue.reports import (
     standouts,
 )
 from cinemetry.session import run_together
-from cinemetry.sources.datasets import load
 from cinemetry.sources.files import read_csv
 from cinemetry.sources.schemas import CATALOGUE_FIELDS
 from cinemetry.sources.scratch import scratch_folder, stash
@@ -37,15 +36,16 @@ def run_analysis(spark: SparkSession, source: str, output: str) -> dict[str, Dat
 
     The files are parsed once, into Parquet. That copy stays available to SQL as the view ``movies``.
     """
-    catalogue = stash(read_csv(spark, source, CATALOGUE_FIELDS), record_count=F.count("*"))
+    catalogue = stash(read_csv(spark, source, CATALOGUE_FIELDS))
     catalogue.rows.createOrReplaceTempView("movies")
 
     def write(name: str) -> tuple[DataFrame, float]:
         return timed(lambda: StoredTable(spark, f"{output}/{name}").replace(_REPORTS[name](catalogue.rows)))
 
-    written = dict(zip(_REPORTS, run_together(spark, write, _REPORTS), strict=True))
+    written = dict(zip(_REPORTS, run_together(spark, *[partial(write, name) for name in _REPORTS]), strict=True))
     seconds = {name: taken for name, (_, taken) in written.items()}
-    publish_report(spark, output, "analysis", **catalogue.observed, **describe(catalogue.rows), seconds=seconds)
+    loaded = {"record_count": catalogue.row_count, **describe(catalogue.rows)}
+    publish_report(spark, output, "analysis", **loaded, seconds=seconds)
     return {name: report for name, (report, _) in written.items()}
 
 
@@ -66,7 +66,7 @@ def overview(reports: dict[str, DataFrame]) -> DataFrame:
 
 def movie_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five reports that the analysis job makes of the archived CSV deliveries, as one table."""
-    deliveries = export_deliveries(load(spark, data_dir, "movie_csv", spread=True))
+    deliveries = delivered_files(spark, data_dir)
     return overview(run_analysis(spark, deliveries, scratch_folder(spark, "analysis")))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cinemetry.jobs.reporting import describe, publish_report
 from cinemetry.operators.profiling import is_missing, range_aggregates
 from cinemetry.plans.catalogue.combinations import leading_tags
-from cinemetry.plans.catalogue.deliveries import export_deliveries
+from cinemetry.plans.catalogue.deliveries import delivered_files
 from cinemetry.plans.catalogue.rules import CLEANING, NUMBER_COLUMNS
 from cinemetry.sources.datasets import load
 from cinemetry.sources.files import read_csv
@@ -57,7 +57,7 @@ def run_cleaning_with_report(movies: DataFrame, output: str) -> DataFrame:
 
 def movie_clean_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned table that the cleaning job makes of the archived CSV deliveries."""
-    deliveries = export_deliveries(load(spark, data_dir, "movie_csv", spread=True))
+    deliveries = delivered_files(spark, data_dir)
     return run_cleaning(spark, deliveries, scratch_folder(spark, "cleaning"))
 
 

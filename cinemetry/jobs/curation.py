@@ -1,10 +1,9 @@
-"""Keeping the stored catalogue in order: strict loading, normalizing, deduplicating and merging."""
+"""Keeping the stored catalogue in order: strict loading, normalizing and deduplicating."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinemetry.operators.ranking import keep_last
-from cinemetry.plans.catalogue.deliveries import SOUND, check_records, type_records
+from cinemetry.plans.catalogue.deliveries import SOUND, check_records
 from cinemetry.plans.catalogue.listings import normalize, one_listing_per_film
 from cinemetry.session import run_together
 from cinemetry.sources.datasets import load
@@ -20,12 +19,14 @@ def run_strict_load(records: DataFrame, output: str) -> dict[str, DataFrame]:
     """
     spark = records.sparkSession
     checked, is_sound = check_records(records), F.col("status") == SOUND
-    parts = {
-        "accepted": checked.where(is_sound).select("record_id", *CATALOGUE_FIELDS),
-        "quarantine": checked.where(~is_sound).select(*records.columns, F.col("status").alias("reason")),
-    }
-    written = run_together(spark, lambda name: StoredTable(spark, f"{output}/{name}").replace(parts[name]), parts)
-    return dict(zip(parts, written, strict=True))
+    sound = checked.where(is_sound).select("record_id", *CATALOGUE_FIELDS)
+    unsound = checked.where(~is_sound).select(*records.columns, F.col("status").alias("reason"))
+    accepted, quarantine = run_together(
+        spark,
+        lambda: StoredTable(spark, f"{output}/accepted").replace(sound),
+        lambda: StoredTable(spark, f"{output}/quarantine").replace(unsound),
+    )
+    return {"accepted": accepted, "quarantine": quarantine}
 
 
 def run_normalizing(movies: DataFrame, output: str) -> DataFrame:
@@ -42,31 +43,6 @@ def run_deduplication(movies: DataFrame, output: str) -> DataFrame:
     return StoredTable(movies.sparkSession, f"{output}/films").replace(one_listing_per_film(movies))
 
 
-def start_catalogue(movies: DataFrame, output: str) -> DataFrame:
-    """Store ``movies`` as the table ``catalogue`` that deliveries are merged into, one row per film."""
-    listings = _identified(movies).withColumn("record_id", F.lit(None).cast("bigint"))
-    return _catalogue(movies.sparkSession, output).replace(last_listings(listings))
-
-
-def merge_deliveries(records: DataFrame, output: str) -> DataFrame:
-    """Upsert delivery records into the table ``catalogue``, and return it with each film's ``outcome``.
-
-    A film is a title and a year, and its last delivered listing wins. The table remembers that record's
-    id, so deliveries can be merged in any order, or twice, to the same effect.
-    """
-    catalogue = _catalogue(records.sparkSession, output)
-    listings = _identified(type_records(records)).withColumn("row_id", F.lit(None).cast("bigint"))
-    catalogue.append(last_listings(listings))
-    outcome = F.when(F.col("record_id").isNull(), "kept").when(F.col("row_id").isNull(), "inserted")
-    return catalogue.read().select(*CATALOGUE_FIELDS, outcome.otherwise("replaced").alias("outcome"))
-
-
-def last_listings(listings: DataFrame) -> DataFrame:
-    """Each film's last listing. A null ``record_id`` sorts first, so deliveries beat the starting table."""
-    last = keep_last(listings, ["title", "year"], ["record_id", "row_id"], row_id=F.max("row_id"))
-    return last.select(*CATALOGUE_FIELDS, "row_id", "record_id")
-
-
 def csv_validated_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivery record after a strict load: typed if it is sound, else with what is wrong with it."""
     records = load(spark, data_dir, "movie_csv", spread=True)
@@ -85,21 +61,3 @@ def catalogue_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listing that is kept of each film, and how many it had."""
     films = run_deduplication(load(spark, data_dir, "movies"), scratch_folder(spark, "deduplication"))
     return films.select("row_id", "title", "year", "rating_count", "listings")
-
-
-def catalogue_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored catalogue with the archived deliveries merged in."""
-    output = scratch_folder(spark, "catalogue")
-    start_catalogue(load(spark, data_dir, "movies"), output)
-    return merge_deliveries(load(spark, data_dir, "movie_csv", spread=True), output)
-
-
-def _catalogue(spark: SparkSession, output: str) -> StoredTable:
-    return StoredTable(spark, f"{output}/catalogue", merge=last_listings)
-
-
-def _identified(listings: DataFrame) -> DataFrame:
-    """The listings that name a film, with an unknown year as 0 and NaN scores as null."""
-    return listings.where(F.col("title").isNotNull()).withColumns(
-        {"year": F.coalesce("year", F.lit(0)), "rating_score": F.nanvl("rating_score", F.lit(None))}
-    )

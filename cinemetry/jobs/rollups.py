@@ -1,5 +1,7 @@
 """Hourly and daily summaries of each device's measures, kept right as late readings come in."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,11 +13,15 @@ from cinemetry.operators.totals import Totals
 from cinemetry.plans.telemetry.readings import ARRIVAL_ORDER, NORMAL_RANGES, READING_KEY, is_timed
 from cinemetry.sources.datasets import load
 from cinemetry.sources.scratch import scratch_folder
-from cinemetry.sources.tables import StoredTable
+from cinemetry.sources.tables import REVISION, Keyed
 
 _PERIOD_KEY = ("device_id", "grain", "period_start", "measure")
 _PERIOD_TOTALS = Totals(_PERIOD_KEY, "value_count", minima=["min_value"], maxima=["max_value"], means=["mean_value"])
 
+ROLLUPS = Keyed("rollups", partial(keep_last, keys=_PERIOD_KEY, order=[REVISION]))
+# The day is part of the key so that a filter on it passes the merge and reaches the scan.
+COUNTED_READINGS = Keyed("counted_readings", partial(keep_first, keys=[*READING_KEY, "day"], order=ARRIVAL_ORDER))
+
 
 def summarise(readings: DataFrame) -> DataFrame:
     """The count, minimum, maximum and mean of the finite values per device, measure, and hour or day."""
@@ -45,30 +51,20 @@ def load_rollups(readings: DataFrame, output: str) -> DataFrame:
     this load are summarised from there anew. So loads may come in any order, overlap or be repeated.
     """
     spark = readings.sparkSession
-    counted = StoredTable(spark, f"{output}/counted_readings", merge=counted_once)
-    rollups = StoredTable(spark, f"{output}/rollups", merge=newest_periods)
+    counted, rollups = COUNTED_READINGS.open(spark, output), ROLLUPS.open(spark, output)
+    is_empty = F.col("value_count") == 0
 
-    dated = readings.where(is_timed()).withColumn("day", F.col("measured_at").cast("date"))
-    arrived = counted.append(counted_once(dated))
+    arrived = counted.append(readings.where(is_timed()).withColumn("day", F.col("measured_at").cast("date")))
     if rollups.exists():
         touched = arrived.select("device_id", "day").distinct()
-        periods = summarise(lookup_join(restrict_scan(counted.read(), arrived, "day"), touched, touched.columns, "semi"))
+        of_those_days = restrict_scan(counted.read(), arrived, "day")
+        periods = summarise(lookup_join(of_those_days, touched, touched.columns, "semi"))
     else:
-        periods = summarise(counted.read()).where(F.col("value_count") > 0)
-    rollups.append(periods.withColumn("load_no", F.lit(rollups.next_number())))
+        periods = summarise(counted.read()).where(~is_empty)
+    rollups.revise(periods, is_withdrawn=is_empty)
     return rollups.read()
 
 
-def counted_once(readings: DataFrame) -> DataFrame:
-    """First deliveries. With ``day`` leading the key, files are sorted by it and filters on it reach the scan."""
-    return keep_first(readings, ["day", *READING_KEY], ARRIVAL_ORDER)
-
-
-def newest_periods(periods: DataFrame) -> DataFrame:
-    """Each period as the last load left it. A load withdraws a period by giving it no values."""
-    return keep_last(periods, _PERIOD_KEY, ["load_no"]).where(F.col("value_count") > 0)
-
-
 def reading_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly and daily figures for every measure of every device, with redeliveries counted once."""
-    return load_rollups(load(spark, data_dir, "sensor_readings"), scratch_folder(spark, "rollups")).drop("load_no")
+    return load_rollups(load(spark, data_dir, "sensor_readings"), scratch_folder(spark, "rollups"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinemetry.jobs.reporting import publish_report, reports_folder, timed
-from cinemetry.plans.catalogue.deliveries import export_deliveries
+from cinemetry.plans.catalogue.deliveries import delivered_files, export_deliveries
 from cinemetry.plans.catalogue.reports import FILM_COLUMNS, best_rated
 from cinemetry.session import executor_count, task_slots
 from cinemetry.sources.datasets import load
@@ -68,13 +68,15 @@ def run_scaling_trial(spark: SparkSession, source: str, output: str, cores: Sequ
 
 def top_movies_timed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen best-rated records of the archived CSV deliveries, from a timed run."""
-    deliveries = export_deliveries(load(spark, data_dir, "movie_csv", spread=True))
+    deliveries = delivered_files(spark, data_dir)
     return run_top_movies(spark, deliveries, scratch_folder(spark, "top-movies"))
 
 
 def executor_scaling_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seconds and speed-up of the top-films job on a quarter, a half and all of the cluster."""
-    deliveries = export_deliveries(load(spark, data_dir, "movie_csv", spread=True))
+    # A file with quoted line breaks is read by one task, so every core gets a file of its own.
+    deliveries = scratch_folder(spark, "deliveries")
+    export_deliveries(load(spark, data_dir, "movie_csv").repartition(task_slots(spark), "record_id"), deliveries)
     return run_scaling_trial(spark, deliveries, scratch_folder(spark, "scaling"))
 
 

@@ -32,11 +32,8 @@ def sigma_clip(
     """
     limit = deviations * _SLACK
     counts = materialize(value_counts(rows, keys, value))
-    varied = stash(
-        counts.groupBy(*keys).count().where(F.col("count") > most_values_in_a_row).drop("count"),
-        count=F.count("*"),
-    )
-    if not varied.observed["count"]:
+    varied = stash(counts.groupBy(*keys).count().where(F.col("count") > most_values_in_a_row).drop("count"))
+    if not varied.row_count:
         return _clip_histograms(counts, keys, value, limit)
     narrow_counts = lookup_join(counts, varied.rows, keys, "anti")
     varied_rows = materialize(lookup_join(rows.select(*keys, value), varied.rows, keys, "semi"))

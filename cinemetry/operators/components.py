@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cinemetry.operators.joins import salted_join
 from cinemetry.operators.skew import find_hot_keys
+from cinemetry.session import iteration_session, run_together
 from cinemetry.sources.scratch import stash
 
 
@@ -19,14 +20,15 @@ def connected_components(rows: DataFrame, members: str) -> DataFrame:
     of them, which connects the same nodes as all their pairs would.
     """
     ties = rows.select(F.array_min(members).alias("low"), F.explode(members).alias("high"))
-    links = stash(ties.where(F.col("high") != F.col("low")).distinct(), count=F.count("*"), moved=F.count("*"))
+    links = stash(ties.where(F.col("high") != F.col("low")).distinct(), moved=F.count("*"))
+    steps = iteration_session(rows.sparkSession, links.row_count)
     while links.observed["moved"]:
         earlier = links
-        contracted = _contract(earlier.rows.select("high", "low"), earlier.observed["count"])
-        links = stash(contracted, count=F.count("*"), moved=F.count_if("moved"))
+        contracted = _contract(earlier.rows_in(steps).select("high", "low"), earlier.row_count)
+        links = stash(contracted, moved=F.count_if("moved"))
         earlier.folder.remove()
     return (
-        ties.unionByName(links.rows.select("low", "high"))
+        ties.unionByName(links.rows_in(rows.sparkSession).select("low", "high"))
         .groupBy(F.col("high").alias("node"))
         .agg(F.min("low").alias("component"))
     )
@@ -34,8 +36,11 @@ def connected_components(rows: DataFrame, members: str) -> DataFrame:
 
 def _contract(links: DataFrame, link_count: int) -> DataFrame:
     """One large-star and one small-star step. Every link leads from a ``high`` node to a ``low`` one."""
-    hot_low = find_hot_keys(links, ["low"], row_count=link_count)
-    hot_high = find_hot_keys(links, ["high"], row_count=link_count)
+    hot_low, hot_high = run_together(
+        links.sparkSession,
+        lambda: find_hot_keys(links, ["low"], row_count=link_count),
+        lambda: find_hot_keys(links, ["high"], row_count=link_count),
+    )
 
     onward = _least_neighbours(links).withColumnRenamed("high", "low")
     shortened = salted_join(links, onward, ["low"], hot_low, "left").select(

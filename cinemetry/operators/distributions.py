@@ -9,7 +9,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinemetry.operators.sequences import Sequences
+from cinemetry.operators.sequences import Sequences, sum_before, total
+from cinemetry.sources.scratch import stash
 
 
 def value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -17,15 +18,15 @@ def value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return rows.groupBy(*keys, value).agg(F.count("*").alias("copies"))
 
 
-def cumulate(
-    counts: DataFrame, keys: Sequence[str], value: str, like: DataFrame | None = None, **totals: Column
-) -> DataFrame:
-    """Add to ``value_counts`` how many of the key's rows lie ``below`` each value, and their ``total``.
+def distribution(rows: DataFrame, keys: Sequence[str], value: str, **sums: Column) -> DataFrame:
+    """Per key and non-null value: its ``copies``, how many rows lie ``below`` it, and the key's ``total``.
 
-    ``totals`` are further sums over the key. ``like`` is a cheaper stand-in for finding hot keys.
+    ``sums`` are expressions of the value and its copies that are summed over the key as well.
     """
-    ordered = Sequences.of(counts, keys, [value], like)
-    return ordered.with_sum_before(below=F.col("copies")).with_total(total=F.col("copies"), **totals).rows
+    counts = stash(value_counts(rows.where(F.col(value).isNotNull()), keys, value))
+    totals = {name: total(summed) for name, summed in {"total": F.col("copies"), **sums}.items()}
+    ordered = Sequences.of(counts.rows, keys, [value], row_count=counts.row_count)
+    return ordered.with_columns(below=sum_before(F.col("copies")), **totals).rows
 
 
 def percentiles(
@@ -33,15 +34,14 @@ def percentiles(
 ) -> DataFrame:
     """Per key and named percent, the least value that at least that share of the rows do not exceed.
 
-    ``aggregates`` are computed alongside, over the rows of ``value_counts``.
+    ``aggregates`` are computed alongside, over the rows of ``distribution``.
     """
     reached = (F.col("below") + F.col("copies")) * 100
     found = {
-        name: F.min(F.when(reached >= F.col("total") * percent, F.col(value)))
-        for name, percent in percents.items()
+        name: F.min(F.when(reached >= F.col("total") * percent, F.col(value))) for name, percent in percents.items()
     }
     columns = [column.alias(name) for name, column in {**aggregates, **found}.items()]
-    return _distribution(rows, keys, value).groupBy(*keys).agg(*columns)
+    return distribution(rows, keys, value).groupBy(*keys).agg(*columns)
 
 
 def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -50,12 +50,7 @@ def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     lower = F.min(F.when(reached >= F.col("total"), F.col(value)))
     upper = F.min(F.when(reached > F.col("total"), F.col(value)))
     return (
-        _distribution(rows, keys, value)
+        distribution(rows, keys, value)
         .groupBy(*keys)
         .agg(F.sum("copies").alias("value_count"), ((lower + upper) / 2).alias("median"))
     )
-
-
-def _distribution(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    known = rows.where(F.col(value).isNotNull())
-    return cumulate(value_counts(known, keys, value), keys, value, like=known)

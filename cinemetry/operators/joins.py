@@ -14,18 +14,21 @@ from cinemetry.session import size_setting
 from cinemetry.sources.scratch import stash
 
 _SALT = "_salt"
+# Parquet can pack millions of regular rows into a few kilobytes; a broadcast cannot.
+_LEAST_BYTES_PER_ROW = 8
 _MOST_VALUES_TO_PUSH_DOWN = 512
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to ``lookup``; ``how`` is "inner", "left", "semi" or "anti".
 
-    The lookup is computed first and measured. Within the session's broadcast limit it is broadcast
-    and ``rows`` is not shuffled at all. Beyond the limit both are shuffled, with hot keys salted.
+    The lookup is computed first and measured, in bytes and in rows. Within the session's broadcast
+    limit it is broadcast and ``rows`` is not shuffled at all. Beyond the limit both are shuffled, with
+    hot keys salted.
     """
     stored = stash(lookup)
     limit = size_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
-    if stored.folder.usage().byte_count <= limit:
+    if max(stored.folder.usage().byte_count, stored.row_count * _LEAST_BYTES_PER_ROW) <= limit:
         return rows.join(F.broadcast(stored.rows), list(keys), how)
     return salted_join(rows, stored.rows, keys, find_hot_keys(rows, keys), how)
 
@@ -36,7 +39,7 @@ def salted_join(
     """Deal the rows of each hot key over several tasks, and give each task that key's lookup rows."""
     if hot is None:
         return rows.join(lookup, list(keys), how)
-    shares = F.when(hot.is_hot, 2 * hot.most_blocks).otherwise(1)
+    shares = F.when(hot.is_hot, hot.most_blocks).otherwise(1)
     dealt = rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns), shares))
     repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), shares - 1)))
     return dealt.join(repeated, [*keys, _SALT], how).drop(_SALT)

@@ -1,19 +1,19 @@
-"""PageRank in a network of teams, in which two nodes are partners if some team holds both."""
+"""PageRank in a network of teams, in which two nodes are partners if some team holds both.
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import islice
+The iteration works on each node's ``share``: its rank divided by its number of partners, which is
+what it passes to each of them. A step is one join and one aggregation.
+"""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+import math
 
-from cinemetry.operators.joins import lookup_join, salted_join
-from cinemetry.operators.skew import HotKeys, find_hot_keys
-from cinemetry.sources.scratch import materialize, stash
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-LARGEST_LISTED_TEAM = 128
+from cinemetry.operators.teams import LARGEST_LISTED_TEAM, TeamNetwork
+from cinemetry.sources.scratch import stash
 
-_STEPS_PER_PASS = 6
+# A pass is one Spark plan. Its result is written out, which ends the lineage.
+_MOST_STEPS_PER_PASS = 14
 
 
 def page_rank(
@@ -25,129 +25,43 @@ def page_rank(
 ) -> DataFrame:
     """Each ``node`` that has a partner, with its ``partner_count`` and a ``rank`` that averages 1.
 
-    ``members`` is an array column of distinct nodes. Every rank is within ``tolerance`` of the exact
-    one, relatively: that follows once no equation is off by more than that share of ``1 - damping``.
-    Chebyshev weights get there in about a third of the steps of plain power iteration.
+    ``members`` is an array column of distinct nodes. The iteration goes on until every rank is proven
+    to lie within ``tolerance`` of the exact one, relatively.
     """
-    network = _Network.of(rows, members, largest_listed_team)
-    counted = network.gather(network.nodes().withColumn("share", F.lit(1.0)))
-    state = counted.select(
-        "node", F.col("incoming").alias("partner_count"), F.lit(1.0).alias("guess"), F.lit(1.0).alias("earlier")
-    )
-    weights = _chebyshev_weights(damping)
-    superseded = None
+    network = TeamNetwork.of(rows, members, largest_listed_team)
+    share = F.col("share")
+    rank = (1 - damping) + damping * F.col("incoming")
+    correction = rank / F.col("partner_count") - share
+
+    shares, steps, superseded = network.nodes().withColumn("share", F.lit(0.0)), _MOST_STEPS_PER_PASS, None
     while True:
-        # Sums over large teams read the state a second time, so it is then written after every step.
-        for weight in islice(weights, 1 if network.circles else _STEPS_PER_PASS):
-            state = _step(network, state, damping, weight)
-        written = stash(state, misfit=F.coalesce(F.max("misfit"), F.lit(0.0)))
+        for stride in _chebyshev_strides(damping, steps):
+            shares = network.gather(shares).select("node", (share + stride * correction).alias("share"))
+        written = stash(network.gather(shares), error=_error_bound(share, correction, damping))
         if superseded:
             superseded.folder.remove()
-        state, superseded = written.rows, written
-        if written.observed["misfit"] <= tolerance * (1 - damping):
-            return state.select("node", F.col("partner_count").cast("bigint"), "rank")
+        if written.observed["error"] <= tolerance:
+            return written.rows_in(rows.sparkSession).select("node", "partner_count", rank.alias("rank"))
+        shares, superseded = written.rows.select("node", "share"), written
+        steps = _steps_to_shrink(damping, written.observed["error"] / tolerance)
 
 
-def _step(network: "_Network", state: DataFrame, damping: float, weight: float) -> DataFrame:
-    guess, earlier = F.col("guess"), F.col("earlier")
-    sharing = state.select("node", "partner_count", guess, earlier, (guess / F.col("partner_count")).alias("share"))
-    rank = (1 - damping) + damping * F.col("incoming")
-    return network.gather(sharing).select(
-        "node",
-        "partner_count",
-        rank.alias("rank"),
-        F.abs(rank - guess).alias("misfit"),
-        (earlier + weight * (rank - earlier)).alias("guess"),
-        guess.alias("earlier"),
-    )
-
-
-def _chebyshev_weights(damping: float) -> Iterator[float]:
-    yield 1.0
-    weight = 2.0
-    while True:
-        weight = 1 / (1 - damping**2 * weight / 4)
-        yield weight
+def _chebyshev_strides(damping: float, steps: int) -> list[float]:
+    """The step sizes that shrink the error most in so many steps; plain iteration needs three times as many."""
+    return [1 / (1 + damping * math.cos(math.pi * (step + 0.5) / steps)) for step in range(steps)]
 
 
-@dataclass(frozen=True)
-class _Circles:
-    """Partnerships within large teams, without listing their pairs.
+def _steps_to_shrink(damping: float, factor: float) -> int:
+    return math.ceil(min(_MOST_STEPS_PER_PASS, math.acosh(2 * factor) / math.acosh(1 / damping)))
 
-    A circle is the set of nodes that belong to exactly the same large teams. Two circles touch if
-    they share one, and then all their nodes are partners, so sums can be taken circle by circle.
-    """
 
-    of_node: DataFrame
-    touching: DataFrame
-
-    @classmethod
-    def of(cls, teams: DataFrame) -> "_Circles":
-        seats = teams.withColumn("team", F.xxhash64("members")).select("team", F.explode("members").alias("node"))
-        of_node = materialize(seats.groupBy("node").agg(F.bit_xor("team").alias("circle")))
-        present = lookup_join(seats, of_node, ["node"]).select("team", "circle").distinct()
-        touching = lookup_join(present, present.withColumnRenamed("circle", "other"), ["team"])
-        return cls(of_node, materialize(touching.select("circle", "other").distinct()))
-
-    def uncovered(self, links: DataFrame) -> DataFrame:
-        """The links between nodes that share no large team."""
-        placed = lookup_join(links, self.of_node, ["node"], "left")
-        placed = lookup_join(placed, self.of_node.toDF("partner", "other"), ["partner"], "left")
-        outside = placed.where(F.col("circle").isNull() | F.col("other").isNull())
-        apart = lookup_join(placed.dropna(), self.touching, ["circle", "other"], "anti")
-        return outside.unionByName(apart).select("node", "partner")
-
-    def reach(self, state: DataFrame) -> DataFrame:
-        """Per node, the sum of ``share`` over everyone in its large teams, itself included."""
-        sums = state.join(self.of_node, "node").groupBy("circle").agg(F.sum("share").alias("share"))
-        reached = lookup_join(self.touching, sums, ["circle"]).groupBy("other").agg(F.sum("share"))
-        return lookup_join(self.of_node, reached.toDF("circle", "reach"), ["circle"]).drop("circle")
-
-
-@dataclass(frozen=True)
-class _Network:
-    """The partners from small teams as links, and those from large teams as circles.
-
-    Every node also has a link to itself, over which its own state travels. That keeps a step to one
-    join and one aggregation, and lets steps be chained without the plan branching.
-    """
+def _error_bound(share: Column, correction: Column, damping: float) -> Column:
+    """An aggregate that no node's relative error exceeds.
 
-    links: DataFrame
-    hot: HotKeys | None
-    circles: _Circles | None
-
-    @classmethod
-    def of(cls, rows: DataFrame, members: str, largest_listed_team: int) -> "_Network":
-        is_large = F.size("members") > largest_listed_team
-        distinct_teams = rows.select(F.sort_array(members).alias("members")).where(F.size("members") > 1).distinct()
-        teams = stash(distinct_teams, large=F.count_if(is_large))
-        seats = teams.rows.select("members", F.explode("members").alias("node"))
-        links = seats.where(~is_large).select("node", F.explode("members").alias("partner"))
-        circles = _Circles.of(teams.rows.where(is_large)) if teams.observed["large"] else None
-        if circles:
-            links = circles.uncovered(links).union(circles.of_node.select("node", "node"))
-        stored = stash(links.distinct(), count=F.count("*"))
-        return cls(stored.rows, find_hot_keys(stored.rows, ["node"], row_count=stored.observed["count"]), circles)
-
-    def nodes(self) -> DataFrame:
-        return self.links.where(F.col("node") == F.col("partner")).select("node")
-
-    def gather(self, state: DataFrame) -> DataFrame:
-        """``state`` with ``incoming``, the sum of ``share`` over each node's partners."""
-        is_own = F.col("node") == F.col("partner")
-        gathered = (
-            salted_join(self.links, state.hint("shuffle_hash"), ["node"], self.hot)
-            .groupBy(F.col("partner").alias("node"))
-            .agg(
-                F.sum(F.when(is_own, 0.0).otherwise(F.col("share"))).alias("incoming"),
-                *[F.max(F.when(is_own, F.col(name))).alias(name) for name in state.columns if name != "node"],
-            )
-        )
-        if self.circles is None:
-            return gathered
-        from_large_teams = F.coalesce(F.col("reach") - F.col("share"), F.lit(0.0))
-        return (
-            gathered.join(self.circles.reach(state), "node", "left")
-            .withColumn("incoming", F.col("incoming") + from_large_teams)
-            .drop("reach")
-        )
+    A share is a sum over the walks that end at its node, and each step of a walk adds at most the
+    largest relative correction. The walks behind a share ``s`` average at most (1 - ln s) / (1 - damping)
+    steps.
+    """
+    steps = (1 - F.log(F.min(share))) / (1 - damping)
+    bound = F.max(F.abs(F.try_divide(correction, share))) * steps
+    return F.when(F.min(share) <= 0, math.inf).otherwise(F.coalesce(bound, F.lit(0.0)))

@@ -2,16 +2,20 @@
 
 A plain window sends all rows of a key to one task. Here a hot key is cut into blocks along its
 order, and the window runs within each block. What a row needs from other blocks comes from one
-summary row per block. Without hot keys every method is a plain window.
+summary row per block. Without hot keys everything here is a plain window::
+
+    Sequences.of(readings, ["device_id"], ["received_at", "reading_id"]).with_columns(
+        last_voltage=previous(F.col("voltage")), earlier_readings=sum_before(F.lit(1))
+    ).rows
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cinemetry.operators.ranking import top_per_group
+from cinemetry.operators.ranking import Order, top_per_group
 from cinemetry.operators.skew import HotKeys, find_hot_keys
 
 _BLOCK = "_block"
@@ -19,11 +23,65 @@ _BEFORE = (Window.unboundedPreceding, -1)
 _WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
+@dataclass(frozen=True)
+class WindowFunction:
+    """A window function of ``value`` that can be computed block by block.
+
+    ``over`` applies it within a window. ``summarise`` reduces a block, given each row's position, to a
+    value that stands for it in a window over blocks. ``combine`` joins the results of the two windows.
+    """
+
+    value: Column
+    over: Callable[[Column, WindowSpec], Column]
+    summarise: Callable[[Column, Column], Column]
+    combine: Callable[[Column, Column], Column]
+
+
+def previous(value: Column) -> WindowFunction:
+    """The value of the row before. It must not be null."""
+    return WindowFunction(value, lambda of, window: F.lag(of).over(window), F.max_by, F.coalesce)
+
+
+def following(value: Column) -> WindowFunction:
+    """The value of the row after. It must not be null."""
+    return WindowFunction(value, lambda of, window: F.lead(of).over(window), F.min_by, F.coalesce)
+
+
+def sum_before(value: Column) -> WindowFunction:
+    """The sum over all earlier rows, 0 for the first."""
+    return WindowFunction(
+        value,
+        over=lambda of, window: F.coalesce(F.sum(of).over(window.rowsBetween(*_BEFORE)), F.lit(0)),
+        summarise=lambda of, _: F.sum(of),
+        combine=lambda own, carried: own + F.coalesce(carried, F.lit(0)),
+    )
+
+
+def max_before(value: Column) -> WindowFunction:
+    """The greatest non-null value of all earlier rows."""
+    return WindowFunction(
+        value,
+        over=lambda of, window: F.max(of).over(window.rowsBetween(*_BEFORE)),
+        summarise=lambda of, _: F.max(of),
+        combine=F.greatest,
+    )
+
+
+def total(value: Column) -> WindowFunction:
+    """The sum over all rows of the key."""
+    return WindowFunction(
+        value,
+        over=lambda of, window: F.sum(of).over(window.rowsBetween(*_WHOLE)),
+        summarise=lambda of, _: F.sum(of),
+        combine=lambda own, carried: F.coalesce(carried, own),
+    )
+
+
 @dataclass(frozen=True)
 class Sequences:
     """Rows in ``order`` within ``keys``. The order must tell all rows of a key apart.
 
-    The ``with_`` methods take new column names as keywords and can be chained on a single shuffle.
+    ``where`` and the ``with_`` methods can be chained, and share a single shuffle of the rows.
     """
 
     _rows: DataFrame
@@ -33,10 +91,39 @@ class Sequences:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], like: DataFrame | None = None
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        like: DataFrame | None = None,
+        row_count: int | None = None,
     ) -> "Sequences":
         """``like`` has about the same keys and order as ``rows`` but is cheaper to scan for hot keys."""
-        hot = find_hot_keys(rows if like is None else like, keys, order)
+        hot = find_hot_keys(rows if like is None else like, keys, order, row_count)
+        return cls._cut(rows, keys, order, hot)
+
+    @classmethod
+    def without_copies(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], same: Sequence[str], prefer: Order = ()
+    ) -> "Sequences":
+        """Of a key's rows that agree in the columns ``same``, only the first by ``prefer`` takes part.
+
+        ``same`` must include the first column of ``order``. Blocks are cut along that column, so copies
+        meet in one block and are dropped without a shuffle of their own. Only if too many rows tie in it
+        are they dropped beforehand, in the map tasks.
+        """
+        hot = find_hot_keys(rows, keys, order[:1])
+        if hot and hot.has_ties:
+            single = top_per_group(rows, [*same, *keys], prefer or same, 1, place="_copy").drop("_copy")
+            return cls.of(single, keys, order, like=rows)
+        blocks = cls._cut(rows, keys, order, hot)
+        identity = F.struct(*same)
+        in_turn = Window.partitionBy(*blocks._block_keys()).orderBy(*same, *prefer)
+        marked = blocks._rows.withColumn("_is_copy", F.lag(identity).over(in_turn).eqNullSafe(identity))
+        return replace(blocks, _rows=marked.where(~F.col("_is_copy")).drop("_is_copy"))
+
+    @classmethod
+    def _cut(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys | None) -> "Sequences":
         return cls(rows.withColumn(_BLOCK, hot.block) if hot else rows, tuple(keys), tuple(order), hot)
 
     @property
@@ -44,42 +131,30 @@ class Sequences:
         return self._rows.drop(_BLOCK)
 
     def where(self, condition: Column) -> "Sequences":
+        """Leave rows out. Later windows do not see them."""
         return replace(self, _rows=self._rows.where(condition))
 
-    def with_previous(self, **values: Column) -> "Sequences":
-        """Add the values of the row before. They must not be null."""
-        return self._with_neighbour(values, F.lag, F.max_by)
-
-    def with_next(self, **values: Column) -> "Sequences":
-        """Add the values of the row after. They must not be null."""
-        return self._with_neighbour(values, F.lead, F.min_by)
-
-    def with_sum_before(self, **values: Column) -> "Sequences":
-        """Add sums over all earlier rows, 0 for the first."""
-        return self._carry(
-            values,
-            over=lambda value, window: F.coalesce(F.sum(value).over(window.rowsBetween(*_BEFORE)), F.lit(0)),
-            summarise=F.sum,
-            combine=lambda own, carried: own + F.coalesce(carried, F.lit(0)),
-        )
-
-    def with_max_before(self, **values: Column) -> "Sequences":
-        """Add the greatest non-null values of all earlier rows."""
-        return self._carry(
-            values,
-            over=lambda value, window: F.max(value).over(window.rowsBetween(*_BEFORE)),
-            summarise=F.max,
-            combine=F.greatest,
-        )
-
-    def with_total(self, **values: Column) -> "Sequences":
-        """Add sums over all rows of the key."""
-        return self._carry(
-            values,
-            over=lambda value, window: F.sum(value).over(window.rowsBetween(*_WHOLE)),
-            summarise=F.sum,
-            combine=lambda own, carried: F.coalesce(carried, own),
+    def with_columns(self, **functions: WindowFunction) -> "Sequences":
+        """Add a column for each of the named window functions."""
+        within = self._within_block()
+        rows = self._rows.withColumns({name: each.over(each.value, within) for name, each in functions.items()})
+        if self._hot is None:
+            return replace(self, _rows=rows)
+        carry = {name: f"_carried_{name}" for name in functions}
+        across = Window.partitionBy(*self._keys).orderBy(_BLOCK)
+        # As a struct, a key with nulls in it joins like any other.
+        block = F.struct(*self._block_keys()).alias("_block_key")
+        carried = (
+            self._hot_rows()
+            .groupBy(*self._block_keys())
+            .agg(*[each.summarise(each.value, self._position()).alias(carry[name]) for name, each in functions.items()])
+            .withColumns({carry[name]: each.over(F.col(carry[name]), across) for name, each in functions.items()})
+            .select(block, *carry.values())
         )
+        combined = {name: each.combine(F.col(name), F.col(carry[name])) for name, each in functions.items()}
+        # There is one carried row per block, and blocks grow with the cluster and not with the data.
+        joined = rows.select("*", block).join(F.broadcast(carried), "_block_key", "left").withColumns(combined)
+        return replace(self, _rows=joined.select(rows.columns))
 
     def with_trailing(self, length: int, **aggregates: Column) -> "Sequences":
         """Add aggregates over the ``length`` rows before each row."""
@@ -92,32 +167,55 @@ class Sequences:
         return replace(self, _rows=led_in.withColumns(columns).where("_is_own").drop("_is_own"))
 
     def runs(self, label: str, min_length: int = 1) -> DataFrame:
-        """One row per unbroken run of equal values in ``label``.
+        """One row per unbroken run of equal values in ``label``, which must not be null.
 
-        It has the keys, the label, ``length``, and the structs ``first`` and ``last`` with the
-        order columns of the rows at its ends.
+        It has the keys, the label, the structs ``first`` and ``last`` with the order columns of the
+        rows at its ends, and its ``length``.
         """
-        within = self._within_block()
-        at_edge = (F.lag(F.lit(1)).over(within) + F.lead(F.lit(1)).over(within)).isNull()
-        single_rows = self._rows.select(
-            *self._block_keys(),
-            *self._order,
-            label,
-            self._position().alias("first"),
-            self._position().alias("last"),
-            F.lit(1).alias("length"),
-            (self._hot.is_hot & at_edge if self._hot else F.lit(False)).alias("_may_go_on"),
-        )
-        runs = _join_runs(single_rows, self._block_keys(), self._order, label)
-        long_enough = F.col("length") >= min_length
+        runs, long_enough = self._runs_within_blocks(label), F.col("length") >= min_length
         if self._hot is not None:
             runs = self._stitch(runs.where(long_enough | F.col("_may_go_on")), label)
         return runs.where(long_enough).select(*self._keys, label, "first", "last", "length")
 
+    def _runs_within_blocks(self, label: str) -> DataFrame:
+        """Only the rows at the ends of runs are kept, and each first row then looks at the last."""
+        within = self._within_block()
+        ends = self._rows.withColumns(
+            {
+                "_starts": F.lag(label).over(within) != F.col(label),
+                "_ends": F.lead(label).over(within) != F.col(label),
+                "_number": F.row_number().over(within),
+            }
+        )
+        starts_run, ends_run = (F.coalesce(name, F.lit(True)) for name in ("_starts", "_ends"))
+        here = F.struct(self._position().alias("position"), "_number", "_ends")
+        at_edge = F.col("_starts").isNull() | F.col("_end._ends").isNull()
+        return (
+            ends.where(starts_run | ends_run)
+            .withColumn("_end", F.when(ends_run, here).otherwise(F.lead(here).over(within)))
+            .where(starts_run)
+            .select(
+                *self._block_keys(),
+                label,
+                self._position().alias("first"),
+                F.col("_end.position").alias("last"),
+                (F.col("_end._number") - F.col("_number") + 1).cast("bigint").alias("length"),
+                (self._hot.is_hot & at_edge if self._hot else F.lit(False)).alias("_may_go_on"),
+            )
+        )
+
     def _stitch(self, runs: DataFrame, label: str) -> DataFrame:
         """Join the runs that meet at a cut. At most two runs per block share a task."""
-        apart = runs.withColumn("_inner_block", F.when(~F.col("_may_go_on"), F.col(_BLOCK)))
-        return _join_runs(apart, [*self._keys, "_inner_block"], ["first"], label, never_within=_BLOCK)
+        keys = [*self._keys, "_inner_block"]
+        in_turn = Window.partitionBy(*keys).orderBy("first")
+        goes_on = (F.lag(label).over(in_turn) == F.col(label)) & (F.lag(_BLOCK).over(in_turn) != F.col(_BLOCK))
+        return (
+            runs.withColumn("_inner_block", F.when(~F.col("_may_go_on"), F.col(_BLOCK)))
+            .withColumn("_is_new", ~goes_on.eqNullSafe(True))
+            .withColumn("_run", F.count_if("_is_new").over(in_turn.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy(*keys, "_run", label)
+            .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("length").alias("length"))
+        )
 
     def _lead_in(self, length: int) -> DataFrame:
         """For each block of a hot key, copies of the ``length`` rows that come before it."""
@@ -135,67 +233,15 @@ class Sequences:
             .select(*self._block_keys(), F.inline("_before"))
         )
 
-    def _with_neighbour(self, values: Mapping[str, Column], shift: Callable, at_edge: Callable):
-        return self._carry(
-            values,
-            over=lambda value, window: shift(value).over(window),
-            summarise=lambda value: at_edge(value, self._position()),
-            combine=F.coalesce,
-        )
-
-    def _carry(
-        self,
-        values: Mapping[str, Column],
-        over: Callable[[Column, WindowSpec], Column],
-        summarise: Callable[[Column], Column],
-        combine: Callable[[Column, Column], Column],
-    ) -> "Sequences":
-        """Apply ``over`` to the rows of each block and to the blocks' summaries, and combine the two."""
-        within = self._within_block()
-        rows = self._rows.withColumns({name: over(value, within) for name, value in values.items()})
-        if self._hot is None:
-            return replace(self, _rows=rows)
-        carry = {name: f"_carried_{name}" for name in values}
-        across = Window.partitionBy(*self._keys).orderBy(_BLOCK)
-        carried = (
-            self._hot_rows()
-            .groupBy(*self._block_keys())
-            .agg(*[summarise(value).alias(carry[name]) for name, value in values.items()])
-            .withColumns({summary: over(F.col(summary), across) for summary in carry.values()})
-        )
-        combined = {name: combine(F.col(name), F.col(summary)) for name, summary in carry.items()}
-        joined = rows.join(carried, self._block_keys(), "left")
-        return replace(self, _rows=joined.withColumns(combined).drop(*carry.values()))
-
     def _hot_rows(self) -> DataFrame:
         return self._rows.where(self._hot.is_hot)
 
     def _block_keys(self) -> list[str]:
-        return [*self._keys, _BLOCK] if self._hot else list(self._keys)
+        """The block leads because Spark sorts fastest when the first column is a number."""
+        return [_BLOCK, *self._keys] if self._hot else list(self._keys)
 
     def _within_block(self) -> WindowSpec:
         return Window.partitionBy(*self._block_keys()).orderBy(*self._order)
 
     def _position(self) -> Column:
         return F.struct(*self._order)
-
-
-def _join_runs(
-    runs: DataFrame, keys: Sequence[str], order: Sequence[str], label: str, never_within: str | None = None
-) -> DataFrame:
-    """Join neighbouring runs that have the same label and, if it is given, differ in ``never_within``."""
-    window = Window.partitionBy(*keys).orderBy(*order)
-    starts = ~F.lag(label).over(window).eqNullSafe(F.col(label))
-    if never_within:
-        starts = starts | F.lag(never_within).over(window).eqNullSafe(F.col(never_within))
-    return (
-        runs.withColumn("_starts", starts)
-        .withColumn("_run", F.count_if("_starts").over(window.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy(*keys, "_run", label)
-        .agg(
-            F.min("first").alias("first"),
-            F.max("last").alias("last"),
-            F.sum("length").alias("length"),
-            F.bool_or("_may_go_on").alias("_may_go_on"),
-        )
-    )

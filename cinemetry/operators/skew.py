@@ -6,20 +6,25 @@ work is divided: every row is processed, and results are the same whichever keys
 """
 
 import math
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinemetry.functions.binding import let
 from cinemetry.session import shuffle_width
 
-# No key is split into blocks of fewer rows than this setting says.
-MIN_BLOCK_ROWS_SETTING = "spark.cinemetry.minBlockRows"
-_DEFAULT_MIN_BLOCK_ROWS = "25000"
+# A key with fewer rows than this setting says is never split.
+MIN_HOT_ROWS_SETTING = "spark.cinemetry.minHotKeyRows"
+_DEFAULT_MIN_HOT_ROWS = "40000"
 
+# Blocks are dealt to tasks by their hash, which is even only if there are many of them.
+_LEAST_BLOCKS = 128
+_LEAST_BLOCKS_PER_HOT_KEY = 2
 _SAMPLES_PER_BLOCK = 64
+
 _KEY_HASH = "_key_hash"
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -29,57 +34,74 @@ class HotKeys:
     """Expressions that divide the rows of hot keys.
 
     They depend on a row's own values alone, so a task that is run again divides its rows alike.
+    ``block`` never falls along the order within a key, so each block is an unbroken stretch of it.
+    A key that is not hot is one block. ``has_ties`` tells that some block is oversized, because its
+    rows are all equal in the order.
     """
 
     is_hot: Column
     block: Column
     most_blocks: int
+    has_ties: bool
 
 
 def find_hot_keys(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), row_count: int | None = None
 ) -> HotKeys | None:
-    """The hot keys of ``rows``, or None without any. A key with a null part is never hot.
+    """The hot keys of ``rows``, or None without any.
 
-    ``block`` never falls along ``order`` within a key, so each block is an unbroken stretch of it.
-    About two cut points per shuffle task are fetched, however many rows there are.
+    A few cut points per shuffle task are fetched, however many rows there are. Pass ``row_count``
+    where it is known, to save a pass.
     """
     spark = rows.sparkSession
     row_count = rows.count() if row_count is None else row_count
-    least_rows = int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, _DEFAULT_MIN_BLOCK_ROWS))
-    block_rows = max(least_rows, math.ceil(row_count / (2 * shuffle_width(spark))))
-    if row_count <= block_rows:
+    least_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, _DEFAULT_MIN_HOT_ROWS))
+    hot_rows = max(least_rows, row_count / (2 * shuffle_width(spark)))
+    if row_count <= hot_rows:
         return None
+    block_rows = math.ceil(min(hot_rows / _LEAST_BLOCKS_PER_HOT_KEY, max(least_rows, row_count / _LEAST_BLOCKS)))
 
     # The casts make an int key hash like a bigint key on the other side of a join.
     key_types = dict(rows.dtypes)
     key_hash = F.xxhash64(*[F.col(key).try_cast(key_types[key]) for key in keys])
     position = F.struct(key_hash.alias(_KEY_HASH), *order)
+    positions = rows.select(position.alias("at"))
+    cuts = {key: found for key, found in _cuts(positions, block_rows).items() if len(found) * block_rows >= hot_rows}
+    if not cuts:
+        return None
+
+    listed = [cut for found in cuts.values() for cut in found]
+    cut_type = positions.schema["at"].dataType.simpleString()
+    cut_array = F.sort_array(F.from_json(F.lit(f"[{','.join(listed)}]"), f"array<{cut_type}>", _JSON_OPTIONS))
+    is_hot = key_hash.isin(list(cuts))
+    block = F.when(is_hot, _cuts_passed(cut_array, len(listed), position.try_cast(cut_type))).otherwise(key_hash)
+    return HotKeys(is_hot, block, max(map(len, cuts.values())) + 1, has_ties=len(set(listed)) < len(listed))
+
+
+def _cuts(positions: DataFrame, block_rows: int) -> dict[int, list[str]]:
+    """Per key hash, the positions at which about ``block_rows`` more rows have passed, as JSON."""
     stride = min(_SAMPLES_PER_BLOCK, block_rows)
-    sample = rows.dropna(subset=list(keys)).select(position.alias("at")).sample(stride / block_rows, seed=0)
     along_key = Window.partitionBy(f"at.{_KEY_HASH}").orderBy("at")
-    cuts = (
-        sample.withColumn("is_cut", F.row_number().over(along_key) % stride == 0)
+    found = (
+        positions.sample(stride / block_rows, seed=0)
+        .withColumn("is_cut", F.row_number().over(along_key) % stride == 0)
         .where("is_cut")
-        .select(f"at.{_KEY_HASH}", F.to_json("at", _JSON_OPTIONS).alias("json"))
-        .collect()
+        .select(f"at.{_KEY_HASH}", F.to_json("at", _JSON_OPTIONS))
     )
-    if not cuts:
-        return None
-
-    cuts_per_key = Counter(cut[_KEY_HASH] for cut in cuts)
-    cut_type = f"array<{sample.schema['at'].dataType.simpleString()}>"
-    cut_array = F.from_json(F.lit(f"[{','.join(cut.json for cut in cuts)}]"), cut_type, _JSON_OPTIONS)
-    is_hot = key_hash.isin(list(cuts_per_key))
-    block = F.when(is_hot, _cuts_passed(F.sort_array(cut_array), len(cuts), position)).otherwise(0)
-    return HotKeys(is_hot, block, max(cuts_per_key.values()) + 1)
+    cuts = defaultdict(list)
+    for key_hash, position in found.collect():
+        cuts[key_hash].append(position)
+    return cuts
 
 
 def _cuts_passed(cuts: Column, cut_count: int, position: Column) -> Column:
     """How many of the sorted ``cuts`` lie at or before ``position``, by binary search."""
     steps = [1 << bit for bit in reversed(range(cut_count.bit_length()))]
 
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= position, passed + step).otherwise(passed)
+    def search(at: Column) -> Column:
+        def advance(passed: Column, step: Column) -> Column:
+            return F.when(F.get(cuts, passed + step - 1) <= at, passed + step).otherwise(passed)
+
+        return F.aggregate(F.lit(steps), F.lit(0), advance)
 
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+    return let(position, search)

@@ -2,31 +2,36 @@
 
 from pyspark.sql import SparkSession
 
-from cinemetry.jobs.curation import last_listings
-from cinemetry.jobs.rollups import counted_once, newest_periods
-from cinemetry.plans.telemetry.messages import latest_state
+from cinemetry.jobs.merging import CATALOGUE
+from cinemetry.jobs.rollups import COUNTED_READINGS, ROLLUPS
 from cinemetry.sources.tables import StoredTable
-from cinemetry.streaming.catalogue import GENRE_TOTALS
-from cinemetry.streaming.counters import COUNTER_TOTALS
-from cinemetry.streaming.readings import join_sessions
-from cinemetry.streaming.temperatures import DEVICE_HOUR_TOTALS, SITE_WINDOW_TOTALS
-from cinemetry.streaming.word_count import WORD_TOTALS
+from cinemetry.streaming.alerts import ALERTS
+from cinemetry.streaming.catalogue import GENRE_FIGURES
+from cinemetry.streaming.counters import COUNTERS
+from cinemetry.streaming.gateway import STATE
+from cinemetry.streaming.readings import SESSIONS
+from cinemetry.streaming.temperatures import DEVICE_HOURS, SITE_WINDOWS
+from cinemetry.streaming.word_count import RUNNING_WORD_COUNTS
 
-# The keyed tables by folder name, and how each merges its upserts.
-_MERGES = {
-    "catalogue": last_listings,
-    "counted_readings": counted_once,
-    "counters": COUNTER_TOTALS,
-    "device_hours": DEVICE_HOUR_TOTALS,
-    "genre_figures": GENRE_TOTALS,
-    "rollups": newest_periods,
-    "running_word_counts": WORD_TOTALS,
-    "sessions": join_sessions,
-    "site_windows": SITE_WINDOW_TOTALS,
-    "state": latest_state,
-}
+KEYED_TABLES = (
+    ALERTS,
+    CATALOGUE,
+    COUNTED_READINGS,
+    COUNTERS,
+    DEVICE_HOURS,
+    GENRE_FIGURES,
+    ROLLUPS,
+    RUNNING_WORD_COUNTS,
+    SESSIONS,
+    SITE_WINDOWS,
+    STATE,
+)
 
 
 def open_table(spark: SparkSession, path: str) -> StoredTable:
     """The table at ``path``, which is a job's output location followed by the table's name."""
-    return StoredTable(spark, path, merge=_MERGES.get(path.rstrip("/").rpartition("/")[2]))
+    output, _, name = path.rstrip("/").rpartition("/")
+    for keyed in KEYED_TABLES:
+        if keyed.name == name:
+            return keyed.open(spark, output or ".")
+    return StoredTable(spark, path)

@@ -68,11 +68,10 @@ def frequent_combinations(movies: DataFrame, least_share: Fraction = Fraction(2,
         return F.transform(tags(F.col(column)), lambda tag: F.concat(F.lit(label), tag))
 
     items = F.concat(labelled("genres", "genre:"), labelled("countries", "country:"))
-    baskets = stash(movies.select(items.alias("items")), count=F.count("*"))
-    film_count = baskets.observed["count"]
-    least_films = max(2, math.ceil(film_count * least_share))
+    baskets = stash(movies.select(items.alias("items")))
+    least_films = max(2, math.ceil(baskets.row_count * least_share))
     # FP-growth takes a share and rounds the count up, so half a film less is safe from float error.
-    support = min(1.0, (least_films - 0.5) / max(film_count, 1))
+    support = min(1.0, (least_films - 0.5) / max(baskets.row_count, 1))
     return (
         FPGrowth(minSupport=support)
         .fit(baskets.rows)

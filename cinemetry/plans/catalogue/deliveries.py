@@ -11,7 +11,7 @@ from cinemetry.functions.binding import once
 from cinemetry.functions.csv_text import is_record, line_count, record_fields
 from cinemetry.functions.numbers import INFERRED_TYPES, coerce_number, narrowest_type, parse_plain
 from cinemetry.sources.datasets import load
-from cinemetry.sources.files import typed_fields, write_lines
+from cinemetry.sources.files import read_csv, typed_fields, write_lines
 from cinemetry.sources.schemas import CATALOGUE_FIELDS
 from cinemetry.sources.scratch import scratch_folder
 
@@ -19,10 +19,18 @@ ALL_FILES = "*"
 SOUND = "ok"
 
 
-def export_deliveries(records: DataFrame, folder: str | None = None) -> str:
-    """Write archived records, unchanged, as CSV files with headers: to ``folder`` or to scratch space."""
-    folder = folder or scratch_folder(records.sparkSession, "deliveries")
+def export_deliveries(records: DataFrame, folder: str) -> None:
+    """Write archived records, unchanged, to the new ``folder`` as CSV files with headers.
+
+    Each task writes a file of its own, so a huge delivery comes back as many files of even size.
+    """
     write_lines(records.where(_is_data()), "record_text", folder, header=",".join(CATALOGUE_FIELDS))
+
+
+def delivered_files(spark: SparkSession, data_dir: str) -> str:
+    """A scratch folder with a data folder's archived deliveries as CSV files."""
+    folder = scratch_folder(spark, "deliveries")
+    export_deliveries(load(spark, data_dir, "movie_csv", spread=True), folder)
     return folder
 
 
@@ -53,27 +61,27 @@ def check_records(records: DataFrame) -> DataFrame:
 
 def infer_field_types(records: DataFrame) -> DataFrame:
     """Per file and field, and for all files as "*": the narrowest type that holds all its values."""
+    fields = F.when(_is_data(), record_fields(F.col("record_text"), list(CATALOGUE_FIELDS)))
+    cells = {name: F.col("fields")[name] for name in CATALOGUE_FIELDS}
+
+    def evidence(name: str, widest_type: Column, value_count: Column) -> Column:
+        return F.struct(widest_type.alias("type"), F.coalesce(value_count, F.lit(0)).alias("values")).alias(name)
+
     per_file = (
-        split_records(records)
-        .unionByName(records.where(~_is_data()), allowMissingColumns=True)
+        records.select("file_name", once(fields).alias("fields"))
         .groupBy("file_name")
-        .agg(
-            *[
-                F.struct(F.max(narrowest_type(F.col(name))).alias("type"), F.count(name).alias("values")).alias(name)
-                for name in CATALOGUE_FIELDS
-            ]
-        )
-        .select("file_name", F.posexplode(F.array(*CATALOGUE_FIELDS)).alias("index", "field"))
+        .agg(*[evidence(name, F.max(narrowest_type(cell)), F.count(cell)) for name, cell in cells.items()])
     )
+    overall = per_file.agg(*[evidence(name, F.max(f"{name}.type"), F.sum(f"{name}.values")) for name in cells])
     return (
-        per_file.groupingSets([["file_name", "index"], ["index"]], "file_name", "index")
-        .agg(F.max("field.type").alias("type"), F.sum("field.values").alias("value_count"))
+        per_file.unionByName(overall.withColumn("file_name", F.lit(ALL_FILES)))
+        .select("file_name", F.posexplode(F.array(*CATALOGUE_FIELDS)).alias("index", "field"))
         .select(
-            F.coalesce("file_name", F.lit(ALL_FILES)).alias("file_name"),
+            "file_name",
             (F.col("index") + 1).alias("field_no"),
             F.get(F.lit(list(CATALOGUE_FIELDS)), "index").alias("column_name"),
-            F.coalesce(F.get(F.lit(list(INFERRED_TYPES)), "type"), F.lit("string")).alias("inferred_type"),
-            "value_count",
+            F.coalesce(F.get(F.lit(list(INFERRED_TYPES)), "field.type"), F.lit("string")).alias("inferred_type"),
+            F.col("field.values").alias("value_count"),
         )
     )
 
@@ -109,6 +117,11 @@ def coerce_ratings(records: DataFrame) -> DataFrame:
     )
 
 
+def csv_multiline_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed records of the delivered CSV files, exactly as the jobs on those files see them."""
+    return read_csv(spark, delivered_files(spark, data_dir), CATALOGUE_FIELDS)
+
+
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type each field would be inferred as, to show which files turn a number column into text."""
     return infer_field_types(load(spark, data_dir, "movie_csv", spread=True))

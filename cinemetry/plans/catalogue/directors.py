@@ -1,6 +1,6 @@
 """Directors: their careers, their network of co-directors, and fair ratings of their work."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinemetry.functions.text import tags
@@ -40,25 +40,21 @@ def suggestions(movies: DataFrame, n: int = 3) -> DataFrame:
     entries = by_genre(_by_director(movies)).select(*niche, "row_id", "title", "rating_score")
     best_first = [F.desc("rating_score"), "row_id"]
     per_title = top_per_group(entries.where(is_rated()), [*niche, "title"], best_first, n).drop("place")
-    candidate = F.struct((-F.col("rating_score")).alias("negated_score"), "row_id", "title")
+    candidate = F.struct("place", "row_id", "rating_score", "title")
     shortlists = (
-        top_per_group(per_title, niche, best_first, 2 * n).groupBy(*niche).agg(F.collect_list(candidate).alias("best"))
+        top_per_group(per_title, niche, best_first, 2 * n)
+        .groupBy(*niche)
+        .agg(F.sort_array(F.collect_list(candidate)).alias("best"))
     )
-    allowed = F.filter("best", lambda other: ~other.title.eqNullSafe(F.col("title")))
-    offered = F.slice(F.sort_array(F.transform(allowed, lambda other: other.dropFields("title"))), 1, n)
-    chosen = F.slice(F.array_distinct(F.sort_array(F.flatten(F.collect_list(offered)))), 1, n)
-    return (
+    offered = F.slice(F.filter("best", lambda other: ~other.title.eqNullSafe(F.col("title"))), 1, n)
+    offers = (
         lookup_join(entries.drop("rating_score"), shortlists, niche)
-        .groupBy("row_id")
-        .agg(chosen.alias("chosen"))
-        .select("row_id", F.posexplode("chosen").alias("index", "other"))
-        .select(
-            "row_id",
-            (F.col("index") + 1).alias("place"),
-            F.col("other.row_id").alias("similar_row_id"),
-            (-F.col("other.negated_score")).alias("similar_score"),
-        )
+        .select("row_id", F.explode(offered).alias("other"))
+        .selectExpr("row_id", "other.row_id AS similar_row_id", "other.rating_score AS similar_score")
     )
+    place = F.dense_rank().over(Window.partitionBy("row_id").orderBy(F.desc("similar_score"), "similar_row_id"))
+    placed = offers.select("row_id", place.alias("place"), "similar_row_id", "similar_score")
+    return placed.where(F.col("place") <= n).distinct()
 
 
 def collaboration_groups(movies: DataFrame) -> DataFrame:

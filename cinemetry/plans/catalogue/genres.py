@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinemetry.functions.text import tags, words
-from cinemetry.operators.distributions import cumulate, value_counts
+from cinemetry.operators.distributions import distribution
 from cinemetry.operators.joins import lookup_join
 from cinemetry.operators.ranking import top_per_group
 from cinemetry.plans.catalogue.rules import by_genre, decade, is_dated, is_rated, votes
 from cinemetry.sources.datasets import load
-from cinemetry.sources.scratch import materialize
 
 
 def genre_decade_totals(movies: DataFrame) -> DataFrame:
@@ -49,9 +48,8 @@ def standings(movies: DataFrame) -> DataFrame:
     Standing depends on the score alone, so it is worked out once per score and looked up by the films.
     """
     films = by_genre(movies.where(is_rated())).select("row_id", "genre", "rating_score")
-    counts = materialize(value_counts(films, ["genre"], "rating_score"))
     below, copies, total = F.col("below"), F.col("copies"), F.col("total")
-    per_score = cumulate(counts, ["genre"], "rating_score", score_sum=F.col("rating_score") * copies).select(
+    per_score = distribution(films, ["genre"], "rating_score", score_sum=F.col("rating_score") * copies).select(
         "genre",
         "rating_score",
         (total - below - copies + 1).alias("genre_rank"),

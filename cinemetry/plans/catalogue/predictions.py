@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from cinemetry.functions.text import tags, words
 from cinemetry.operators.joins import lookup_join
-from cinemetry.operators.ranking import keep_first
+from cinemetry.operators.ranking import keep_last
 from cinemetry.operators.regression import fit_linear
 from cinemetry.plans.catalogue.rules import decade, is_dated, is_rated
-from cinemetry.sources.scratch import materialize
+from cinemetry.sources.scratch import materialize, stash
 
 TEST = "test"
 
@@ -44,14 +44,14 @@ def predict_scores(movies: DataFrame) -> DataFrame:
     traits = _by_trait(films, kinds, "row_id", "subset", "rating_score")
     records = (
         traits.where(is_training)
-        .groupBy("kind", "trait")
+        .groupBy("trait")
         .agg(F.count("*").alias("films"), F.sum(score - mean).alias("surplus"))
     )
     others_surplus = F.coalesce("surplus", F.lit(0.0)) - F.when(is_training, score - mean).otherwise(0.0)
     other_films = F.coalesce("films", F.lit(0)) - is_training.cast("int")
     effect = others_surplus / (other_films + _PRIOR_FILMS)
     encoded = materialize(
-        lookup_join(traits, records, ["kind", "trait"], "left")
+        lookup_join(traits, records, ["trait"], "left")
         .groupBy("row_id", "subset", "rating_score")
         .agg(*[F.coalesce(F.avg(F.when(F.col("kind") == kind, effect)), F.lit(0.0)).alias(kind) for kind in kinds])
     )
@@ -68,13 +68,12 @@ def predict_scores(movies: DataFrame) -> DataFrame:
 def predict_genres(movies: DataFrame) -> DataFrame:
     """``predicted_genre`` for the films with "missing" genres and the held-out "test" films.
 
-    A genre's score for a film is its share of all training films, plus, for each of the film's title
-    words, countries, directors and decade, by how much that trait raises the share. The film's own
-    ``genres`` and the ``commonest_genre`` come along for evaluation.
+    Each of a film's title words, countries, directors and decade votes for the genre it most often goes
+    with, by how much it raises that genre's share. The genre with the highest raised share wins. The
+    film's own ``genres`` and the ``commonest_genre`` come along for evaluation.
     """
-    films = movies.withColumn("genres", tags(F.col("genres"))).withColumn(
-        "subset", _subset(F.size("genres") > 0, "missing")
-    )
+    films = movies.withColumn("genres", tags(F.col("genres")))
+    films = films.withColumn("subset", _subset(F.size("genres") > 0, "missing"))
     is_training = F.col("subset").isNull()
     kinds = {
         "word": F.array_distinct(words(F.lower("title"))),
@@ -82,52 +81,56 @@ def predict_genres(movies: DataFrame) -> DataFrame:
         "director": tags(F.col("directors")),
         "decade": _decades(),
     }
-    shares, commonest = _genre_shares(films.where(is_training))
-    evidence = _genre_evidence(_by_trait(films.where(is_training), kinds, "genres"), shares)
+    # A film is split evenly over its genres, so that summing the parts counts it once.
+    training = films.where(is_training).withColumn("part", 1 / F.size("genres"))
+    shares, commonest_genre, commonest_share = _genre_shares(training)
+    votes = _genre_votes(_by_trait(training, kinds, "genres", "part"), shares)
 
-    asked = films.where(~is_training)
+    film = ["row_id", "subset", "genres"]
     scores = (
-        lookup_join(_by_trait(asked, kinds, "row_id"), evidence, ["kind", "trait"])
-        .groupBy("row_id", "genre")
+        lookup_join(_by_trait(films.where(~is_training), kinds, *film).drop("kind"), votes, ["trait"], "left")
+        .groupBy(*film, "genre")
         .agg((F.max("share") + F.sum("lift")).alias("score"))
-        .where(F.col("score") > commonest["share"])
     )
-    winners = keep_first(scores, ["row_id"], [-F.col("score"), "genre"])
-    fallback = F.lit(commonest["genre"]).cast("string")
-    return asked.join(winners, "row_id", "left").select(
-        "row_id",
-        "subset",
-        F.coalesce("genre", fallback).alias("predicted_genre"),
-        "genres",
-        fallback.alias("commonest_genre"),
+    fallback = F.lit(commonest_genre).cast("string")
+    predicted = F.when(F.col("score") > commonest_share, F.col("genre")).otherwise(fallback)
+    winners = keep_last(scores, ["row_id"], ["score", "genre"])
+    return winners.select(*film, predicted.alias("predicted_genre"), fallback.alias("commonest_genre"))
+
+
+def _genre_shares(training: DataFrame) -> tuple[DataFrame, str | None, float]:
+    """Each genre with the ``share`` of the training films that have it, and the commonest with its share."""
+    counts = stash(
+        _count_genres(training),
+        films=F.greatest(F.round(F.sum("parts")), F.lit(1.0)),
+        commonest=F.max_by("genre", F.struct("hits", "genre")),
+        most_hits=F.coalesce(F.max("hits"), F.lit(0)),
     )
+    seen = counts.observed
+    shares = counts.rows.select("genre", (F.col("hits") / seen["films"]).alias("share"))
+    return shares, seen["commonest"], seen["most_hits"] / seen["films"]
 
 
-def _genre_shares(training: DataFrame) -> tuple[DataFrame, dict]:
-    """Each genre with the ``share`` of the training films that have it, and the commonest of them."""
-    share = F.count("*") / max(training.count(), 1)
-    shares = materialize(training.select(F.explode("genres").alias("genre")).groupBy("genre").agg(share.alias("share")))
-    commonest = shares.orderBy(F.desc("share"), "genre").first()
-    return shares, commonest.asDict() if commonest else {"genre": None, "share": 0.0}
-
-
-def _genre_evidence(traits: DataFrame, shares: DataFrame) -> DataFrame:
-    """The genres that each trait speaks for, with their overall ``share`` and the ``lift`` it gives."""
-    and_overall = F.array_append("genres", F.lit(None).cast("string"))
-    counts = materialize(traits.withColumn("genre", F.explode(and_overall)).groupBy("kind", "trait", "genre").count())
-    trait_films = counts.where(F.col("genre").isNull()).select("kind", "trait", F.col("count").alias("films"))
+def _genre_votes(traits: DataFrame, shares: DataFrame) -> DataFrame:
+    """The traits that speak for a ``genre``, with its overall ``share`` and the ``lift`` they give it."""
+    films = F.round(F.sum("parts"))
+    favourites = keep_last(_count_genres(traits, "trait"), ["trait"], ["hits", "genre"], films=films)
     expected = F.col("films") * F.col("share")
-    surplus = F.col("count") - expected
+    surplus = F.col("hits") - expected
     # Whole millionths add up alike in any order, so ties between genres break the same way every run.
     lift = (surplus / (F.col("films") + _PRIOR_FILMS)).cast("decimal(7,6)")
     return (
-        lookup_join(counts, shares, ["genre"])
-        .join(trait_films, ["kind", "trait"])
+        lookup_join(favourites, shares, ["genre"])
         .where(surplus > _LEAST_DEVIATIONS * F.sqrt(expected * (1 - F.col("share"))))
-        .select("kind", "trait", "genre", "share", lift.alias("lift"))
+        .select("trait", "genre", "share", lift.alias("lift"))
     )
 
 
+def _count_genres(training: DataFrame, *keys: str) -> DataFrame:
+    by_genre = training.withColumn("genre", F.explode("genres")).groupBy(*keys, "genre")
+    return by_genre.agg(F.count("*").alias("hits"), F.sum("part").alias("parts"))
+
+
 def _subset(is_labelled: Column, unlabelled: str) -> Column:
     """Null for the films to train on."""
     return F.when(~is_labelled, unlabelled).when(F.col("row_id") % _HELD_OUT_ONE_IN == 0, TEST)
@@ -139,6 +142,10 @@ def _decades() -> Column:
 
 
 def _by_trait(films: DataFrame, kinds: dict[str, Column], *kept: str) -> DataFrame:
-    """One row per film, ``kind`` and ``trait``, given each kind's array of traits."""
+    """One row per film, ``kind`` and ``trait``, given each kind's array. A trait is known by its 64-bit hash."""
     lists = [F.struct(F.lit(kind).alias("kind"), traits.alias("traits")) for kind, traits in kinds.items()]
-    return films.select(*kept, F.inline(F.array(*lists))).select(*kept, "kind", F.explode("traits").alias("trait"))
+    return (
+        films.select(*kept, F.inline(F.array(*lists)))
+        .select(*kept, "kind", F.explode("traits").alias("name"))
+        .select(*kept, "kind", F.xxhash64("kind", "name").alias("trait"))
+    )

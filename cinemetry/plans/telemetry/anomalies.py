@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cinemetry.functions.numbers import finite_or_null, is_finite
 from cinemetry.operators.clipping import sigma_clip
 from cinemetry.operators.joins import lookup_join
+from cinemetry.operators.sequences import sum_before
 from cinemetry.plans.telemetry.readings import MEASURED_ORDER, NORMAL_RANGES, as_measured, is_normal
 from cinemetry.sources.datasets import load
 
@@ -53,7 +54,7 @@ def excursions(readings: DataFrame) -> DataFrame:
     for measure, (low, high) in NORMAL_RANGES.items():
         value = finite_or_null(F.col(measure))
         for side, is_beyond in (("low", value < low), ("high", value > high)):
-            breaks[f"{measure}_{side}"] = (~is_beyond).cast("int")
+            breaks[f"{measure}_{side}"] = sum_before((~is_beyond).cast("int"))
             episode = F.struct(
                 F.lit(measure).alias("measure"),
                 F.lit(side).alias("side"),
@@ -64,7 +65,7 @@ def excursions(readings: DataFrame) -> DataFrame:
     peak = F.when(F.col("side") == "low", F.min("value")).otherwise(F.max("value"))
     return (
         as_measured(readings, *NORMAL_RANGES)
-        .with_sum_before(**breaks)
+        .with_columns(**breaks)
         .rows.select("device_id", *MEASURED_ORDER, F.inline(F.array(*outside)))
         .where(F.col("measure").isNotNull())
         .groupBy("device_id", "measure", "side", "run")

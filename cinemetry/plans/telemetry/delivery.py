@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinemetry.functions.clock import hour_start, micros_between
+from cinemetry.functions.clock import MICROS_PER_SECOND, hour_start, micros_between
 from cinemetry.operators.distributions import percentiles
-from cinemetry.operators.sequences import Sequences
+from cinemetry.operators.sequences import Sequences, max_before, previous
 from cinemetry.plans.telemetry.readings import ARRIVAL_ORDER, READING_KEY, is_timed
 from cinemetry.sources.datasets import load
 
@@ -16,10 +16,11 @@ def losses(readings: DataFrame) -> DataFrame:
     A sender counts from 1 after each restart, so a counter that does not rise marks one.
     """
     numbered = readings.where(is_timed() & (F.col("seq") > 0)).select(*READING_KEY)
-    in_turn = Sequences.of(numbered.distinct(), ["device_id"], ["measured_at", "seq"], like=numbered)
+    order = ["measured_at", "seq"]
+    in_turn = Sequences.without_copies(numbered, ["device_id"], order, same=order)
     rise = F.col("seq") - F.col("previous_seq")
     return (
-        in_turn.with_previous(previous_seq=F.col("seq"))
+        in_turn.with_columns(previous_seq=previous(F.col("seq")))
         .rows.groupBy("device_id")
         .agg(
             F.count("*").alias("reading_count"),
@@ -34,7 +35,7 @@ def overtaking(readings: DataFrame) -> DataFrame:
     """Per device: how many readings arrived after a newer one, and whether the last arrival is stale."""
     arrivals = Sequences.of(readings.where(is_timed()), ["device_id"], ARRIVAL_ORDER)
     return (
-        arrivals.with_max_before(newest_so_far=F.col("measured_at"))
+        arrivals.with_columns(newest_so_far=max_before(F.col("measured_at")))
         .rows.groupBy("device_id")
         .agg(
             F.count("*").alias("reading_count"),
@@ -62,6 +63,20 @@ def hourly_delays(readings: DataFrame) -> DataFrame:
     )
 
 
+def clock_offsets(readings: DataFrame, tolerated_seconds: int = 30) -> DataFrame:
+    """Per device: by how many whole seconds its clock usually leads the gateway's, and a ``verdict``.
+
+    Delivery only ever makes a reading look older, so the offset is read near the top of a device's
+    differences, at their 90th percentile. The verdict is "ahead", "behind" or "in_step".
+    """
+    lead = F.floor(micros_between(F.col("received_at"), F.col("measured_at")) / MICROS_PER_SECOND + 0.5)
+    leads = readings.select("device_id", lead.alias("lead"))
+    offset = F.col("offset_s")
+    verdict = F.when(offset > tolerated_seconds, "ahead").when(offset < -tolerated_seconds, "behind")
+    offsets = percentiles(leads, ["device_id"], "lead", {"offset_s": 90}, reading_count=F.sum("copies"))
+    return offsets.withColumn("verdict", verdict.otherwise("in_step"))
+
+
 def sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lost readings and restarts per device, read from the sequence numbers."""
     return losses(load(spark, data_dir, "sensor_readings"))
@@ -75,3 +90,8 @@ def stale_state_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long readings took from device to gateway, hour by hour."""
     return hourly_delays(load(spark, data_dir, "sensor_readings"))
+
+
+def device_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which devices' clocks are off and by how much, since their readings land in the wrong hours."""
+    return clock_offsets(load(spark, data_dir, "sensor_readings"))

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinemetry.functions.clock import interval
+from cinemetry.operators.joins import lookup_join
 from cinemetry.operators.ranking import keep_last
-from cinemetry.operators.sequences import Sequences
+from cinemetry.operators.sequences import Sequences, following, previous, sum_before
 from cinemetry.plans.telemetry.messages import ARRIVAL_ORDER
 
 RETENTION = timedelta(hours=24)
@@ -21,10 +22,9 @@ def state_versions(log: DataFrame) -> DataFrame:
     payload = F.col("payload")
     versions = (
         Sequences.of(log.select("device_id", "payload", *ARRIVAL_ORDER), ["device_id"], ARRIVAL_ORDER)
-        .with_previous(previous_payload=payload)
+        .with_columns(previous_payload=previous(payload))
         .where(~payload.eqNullSafe(F.col("previous_payload")))
-        .with_sum_before(earlier_versions=F.lit(1))
-        .with_next(valid_to=F.col("received_at"))
+        .with_columns(earlier_versions=sum_before(F.lit(1)), valid_to=following(F.col("received_at")))
     )
     return versions.rows.select(
         "device_id",
@@ -50,5 +50,6 @@ def is_recent(log: DataFrame, retention: timedelta = RETENTION) -> Column:
 def retained(log: DataFrame, retention: timedelta = RETENTION) -> DataFrame:
     """The recent records, and the last record of each device that has no recent one."""
     recent = is_recent(log, retention)
-    last_records = keep_last(log, ["device_id"], ARRIVAL_ORDER)
-    return log.where(recent).unionByName(last_records.where(~recent))
+    fell_silent = log.groupBy("device_id").agg(F.max("received_at").alias("received_at")).where(~recent)
+    last_arrivals = lookup_join(log.where(~recent), fell_silent, fell_silent.columns, "semi")
+    return log.where(recent).unionByName(keep_last(last_arrivals, ["device_id"], ["message_id"]))

@@ -1,14 +1,21 @@
 """Reports on the messages that reach the gateway."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinemetry.functions.binding import once
 from cinemetry.functions.clock import hour_start
-from cinemetry.functions.json_text import json_member, json_member_is_string
+from cinemetry.functions.json_text import json_keys, json_member, json_member_is_string
 from cinemetry.functions.topics import device_of, filter_shape, is_valid_filter, matching_filter, topic_matches
 from cinemetry.operators.joins import lookup_join
-from cinemetry.plans.telemetry.messages import SUBSCRIPTION, accepted, latest_state, rejection_reason
+from cinemetry.plans.telemetry.messages import (
+    SUBSCRIPTION,
+    accepted,
+    is_standard_reading,
+    latest_state,
+    rejection_reason,
+)
+from cinemetry.session import shuffle_width
 from cinemetry.sources.datasets import load
 
 
@@ -23,6 +30,7 @@ def subscription_reach(messages: DataFrame, filters: DataFrame) -> DataFrame:
     spelled = (
         messages.groupBy("topic")
         .count()
+        .repartition(shuffle_width(messages.sparkSession), "topic")
         .withColumn("shapes", shaped.agg(F.collect_set("shape")).scalar())
         .withColumn("shape", F.explode("shapes"))
         .select("topic", "count", "shape", once(matching_filter(F.col("topic"), F.col("shape"))).alias("topic_filter"))
@@ -39,8 +47,11 @@ def subscription_reach(messages: DataFrame, filters: DataFrame) -> DataFrame:
 def identity_mismatches(records: DataFrame) -> DataFrame:
     """Per device and other ``claimed_id`` in its payloads: how many messages, from when to when."""
     payload = F.col("payload")
+    first_value = F.substring_index(F.substring_index(payload, '"', 4), '"', -1)
+    plainly_agrees = (first_value == F.col("device_id")) & is_standard_reading(payload)
     return (
-        records.withColumn("claimed_id", once(json_member(payload, "device_id")))
+        records.where(~plainly_agrees)
+        .withColumn("claimed_id", once(json_member(payload, "device_id")))
         .where(F.when(F.col("claimed_id") != F.col("device_id"), json_member_is_string(payload, "device_id")))
         .groupBy("device_id", "claimed_id")
         .agg(
@@ -62,7 +73,7 @@ def hourly_intake(messages: DataFrame, topic_filter: str = SUBSCRIPTION) -> Data
         hour_start(F.col("received_at")).alias("hour_start"), outcome.alias("outcome"), device_of(F.col("topic"))
     ).agg(F.count("*").alias("messages"), F.sum(F.length("payload")).alias("bytes"))
 
-    def total(column: str, of: str):
+    def total(column: str, of: str) -> Column:
         return F.sum(F.when(F.col("outcome") == of, F.col(column)).otherwise(0))
 
     return per_device.groupBy("hour_start").agg(
@@ -73,6 +84,20 @@ def hourly_intake(messages: DataFrame, topic_filter: str = SUBSCRIPTION) -> Data
     )
 
 
+def payload_fields(records: DataFrame) -> DataFrame:
+    """Per top-level ``field`` of the logged payloads: how many messages and devices use it, from when to when."""
+    return (
+        records.select("device_id", "received_at", F.explode(json_keys(F.col("payload"))).alias("field"))
+        .groupBy("field")
+        .agg(
+            F.count("*").alias("message_count"),
+            F.count_distinct("device_id").alias("device_count"),
+            F.min("received_at").alias("first_at"),
+            F.max("received_at").alias("last_at"),
+        )
+    )
+
+
 def topic_filter_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many messages and topics each subscription would receive."""
     return subscription_reach(load(spark, data_dir, "sensor_messages"), load(spark, data_dir, "topic_filters"))
@@ -88,6 +113,11 @@ def ingest_health_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_intake(load(spark, data_dir, "sensor_messages", spread=True))
 
 
+def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields the payloads carry, to notice new firmware and misspelt keys that the parser would miss."""
+    return payload_fields(accepted(load(spark, data_dir, "sensor_messages", spread=True)))
+
+
 def latest_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gateway's state table, rebuilt from the stored messages in one batch run."""
     return latest_state(accepted(load(spark, data_dir, "sensor_messages", spread=True)))

@@ -25,11 +25,26 @@ ARRIVAL_ORDER = ("received_at", "message_id")
 # 2100-01-01. A later "timestamp" is a device counting in milliseconds.
 _LAST_PLAUSIBLE_SECOND = 4_102_444_800
 
+# A reading exactly as the standard firmware spells it.
+_STANDARD_READING = (
+    r'\A\{"device_id": "[^"\\\x00-\x1f]*", "seq": [1-9]\d*, "temperature": [1-9]\d*\.\d+, '
+    r'"humidity": [1-9]\d*\.\d+, "voltage": [1-9]\d*\.\d+, "timestamp": [1-9]\d*\.\d+\}\z'
+)
+
+
+def is_standard_reading(text: Column) -> Column:
+    """Whether a payload is in the usual layout. Most are, and this proves them valid at a quarter of the cost."""
+    return text.rlike(_STANDARD_READING)
+
 
 def rejection_reason(payload: Column) -> Column:
     """Why the gateway cannot accept these bytes, or null if it can."""
     text = payload.cast("string")
-    return F.when(~F.is_valid_utf8(text), "invalid_utf8").when(~is_json(text), "invalid_json")
+    return (
+        F.when(~F.is_valid_utf8(text), "invalid_utf8")
+        .when(is_standard_reading(text), None)
+        .when(~is_json(text), "invalid_json")
+    )
 
 
 def screen(messages: DataFrame, topic_filter: str = SUBSCRIPTION) -> DataFrame:
@@ -63,7 +78,7 @@ def accepted(messages: DataFrame, topic_filter: str = SUBSCRIPTION) -> DataFrame
 
 def latest_state(records: DataFrame) -> DataFrame:
     """Per device, the log record that arrived last. What the payload says of its own age plays no part."""
-    latest = keep_last(records.select("device_id", "message_id", "payload", "received_at"), ["device_id"], ARRIVAL_ORDER)
+    latest = keep_last(records.select("device_id", "payload", *ARRIVAL_ORDER), ["device_id"], ARRIVAL_ORDER)
     state_key = F.concat(F.lit(STATE_KEY_PREFIX), "device_id").alias("state_key")
     return latest.select("device_id", state_key, "message_id", "payload", "received_at")
 

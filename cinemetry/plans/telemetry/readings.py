@@ -12,8 +12,9 @@ NORMAL_RANGES = {"temperature": (15.0, 35.0), "humidity": (40.0, 80.0), "voltage
 ARRIVAL_ORDER = ("received_at", "reading_id")
 MEASURED_ORDER = ("measured_at", "reading_id")
 
-# Rows that agree in these columns are deliveries of one reading.
-READING_KEY = ("device_id", "seq", "measured_at")
+# Rows that agree in these columns are deliveries of one reading. The time leads because readings are
+# stored nearly in its order, which makes sorting by this key cheap.
+READING_KEY = ("measured_at", "device_id", "seq")
 
 
 def is_normal(measure: str) -> Column:
@@ -31,5 +32,5 @@ def first_deliveries(readings: DataFrame, *measures: str) -> DataFrame:
 
 def as_measured(readings: DataFrame, *measures: str) -> Sequences:
     """Each device's timed readings, without redeliveries, in the order of its own clock."""
-    timed = readings.where(is_timed())
-    return Sequences.of(first_deliveries(timed, *measures), ["device_id"], MEASURED_ORDER, like=timed)
+    timed = readings.where(is_timed()).select(*READING_KEY, *ARRIVAL_ORDER, *measures)
+    return Sequences.without_copies(timed, ["device_id"], MEASURED_ORDER, ["measured_at", "seq"], ARRIVAL_ORDER)

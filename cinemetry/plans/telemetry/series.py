@@ -15,9 +15,8 @@ from cinemetry.functions.clock import (
     micros_between,
 )
 from cinemetry.functions.numbers import bucket, is_finite
-from cinemetry.operators.ranking import keep_last
 from cinemetry.operators.regression import fit_linear
-from cinemetry.operators.sequences import Sequences
+from cinemetry.operators.sequences import Sequences, following
 from cinemetry.plans.telemetry.readings import ARRIVAL_ORDER, first_deliveries, is_normal, is_timed
 from cinemetry.sources.datasets import load
 from cinemetry.sources.scratch import materialize
@@ -44,8 +43,9 @@ def resample(readings: DataFrame, step_minutes: int = 5, longest_gap_minutes: in
     usable = readings.where(is_timed() & is_finite(temperature)).select(
         "device_id", epoch_micros(F.col("measured_at")).alias("at"), "temperature", *ARRIVAL_ORDER
     )
-    points = keep_last(usable, ["device_id", "at"], ARRIVAL_ORDER).drop(*ARRIVAL_ORDER)
-    spans = Sequences.of(points, ["device_id"], ["at"], like=usable).with_next(next_at=at, next_value=temperature)
+    last_arrival_first = [F.desc(name) for name in ARRIVAL_ORDER]
+    in_turn = Sequences.without_copies(usable, ["device_id"], ["at"], same=["at"], prefer=last_arrival_first)
+    spans = in_turn.with_columns(next_at=following(at), next_value=following(temperature))
 
     first = -bucket(-at, step)
     last = F.when(next_at - at <= longest_gap_minutes * MICROS_PER_MINUTE, next_at - 1).otherwise(at)

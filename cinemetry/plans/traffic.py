@@ -1,16 +1,20 @@
 """Requests to the service that keeps the visit counters. Rows that repeat a ``request_id`` are copies."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinemetry.functions.clock import hour_start, period_start
 from cinemetry.functions.sketches import distinct_estimate, distinct_sketch
-from cinemetry.operators.sequences import Sequences
+from cinemetry.operators.sequences import Sequences, sum_before
+from cinemetry.operators.sessions import Sessions
 from cinemetry.sources.datasets import load
 
-# The endpoints that raise a counter, and the counters' names.
+# The endpoints that raise a counter with the counters' names, and the endpoint that only burns CPU.
 VISITS_ENDPOINT = "/api/visits"
 COUNTERS = {VISITS_ENDPOINT: "visits", "/api/count": "visit_count"}
+LOAD_TEST_ENDPOINT = "/api/compute"
 
 UNKNOWN_REPLICA = "unknown"
 
@@ -30,17 +34,32 @@ def counter_values(requests: DataFrame) -> DataFrame:
 
     A failed request raised nothing. The visits endpoint then answers 0, the other one nothing.
     """
-    rows = counter_requests(requests).select(
-        "request_id", "counter_name", "requested_at", succeeded().cast("bigint").alias("hit")
-    )
-    in_turn = Sequences.of(rows.distinct(), ["counter_name"], ["requested_at", "request_id"], like=rows)
     value = F.when(F.col("hit") == 1, F.col("earlier_hits") + 1).when(
         F.col("counter_name") == COUNTERS[VISITS_ENDPOINT], 0
     )
-    counted = in_turn.with_sum_before(earlier_hits=F.col("hit")).rows
+    counted = _in_turn(requests).with_columns(earlier_hits=sum_before(F.col("hit"))).rows
     return counted.select("request_id", "counter_name", value.alias("counter_value"))
 
 
+def outages(requests: DataFrame, least_failures: int = 3) -> DataFrame:
+    """The stretches in which ``least_failures`` or more requests to a counter failed in a row."""
+    runs = _in_turn(requests).runs("hit", least_failures)
+    return runs.where(F.col("hit") == 0).select(
+        "counter_name",
+        F.col("first.request_id").alias("first_request_id"),
+        F.col("first.requested_at").alias("started_at"),
+        F.col("last.requested_at").alias("ended_at"),
+        F.col("length").alias("lost_hits"),
+    )
+
+
+def bursts(requests: DataFrame, gap: timedelta = timedelta(minutes=2), least_requests: int = 20) -> DataFrame:
+    """Per client, the stretches of ``least_requests`` or more load-test requests at most ``gap`` apart."""
+    calls = requests.where(F.col("endpoint") == LOAD_TEST_ENDPOINT).select("request_id", "client_addr", "requested_at")
+    found = Sessions(["client_addr"], gap, "request_count").find(calls.distinct(), "requested_at")
+    return found.where(F.col("request_count") >= least_requests)
+
+
 def replica_load(requests: DataFrame) -> DataFrame:
     """Per hour and replica: its requests, its failures, its busiest minute, and its share of the hour."""
     per_minute = (
@@ -93,6 +112,16 @@ def visit_running_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return counter_values(load(spark, data_dir, "api_requests"))
 
 
+def counter_store_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each counter's store was down, and how many hits went uncounted."""
+    return outages(load(spark, data_dir, "api_requests"))
+
+
+def load_test_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who ran load tests and when, so that those periods can be told from real demand."""
+    return bursts(load(spark, data_dir, "api_requests"))
+
+
 def replica_load_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """How requests, failures and peaks were spread over the service's replicas, hour by hour."""
     return replica_load(load(spark, data_dir, "api_requests"))
@@ -101,3 +130,10 @@ def replica_load_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_weekly_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different clients stand behind the visit counter, per day and trailing week."""
     return visitor_estimates(load(spark, data_dir, "api_requests"))
+
+
+def _in_turn(requests: DataFrame) -> Sequences:
+    """Each counter's requests in order and without copies; ``hit`` is 1 for a success and 0 for a failure."""
+    order = ["requested_at", "request_id"]
+    rows = counter_requests(requests).select("counter_name", *order, succeeded().cast("bigint").alias("hit"))
+    return Sequences.without_copies(rows, ["counter_name"], order, same=order)

@@ -1,4 +1,4 @@
-"""The named queries: every public function of the library whose arguments are ``(spark, data_dir)``."""
+"""The named queries: every public function of the library from ``(spark, data_dir)`` to a DataFrame."""
 
 import importlib
 import inspect
@@ -13,10 +13,16 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 
 def named_queries() -> dict[str, Query]:
+    """All named queries, in the order of their names."""
     found = {}
     for package in (plans, jobs, streaming):
         for listed in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(listed.name), inspect.isfunction):
-                if not name.startswith("_") and list(inspect.signature(function).parameters) == ["spark", "data_dir"]:
-                    found[name] = function
+            found.update(inspect.getmembers(importlib.import_module(listed.name), _is_query))
     return dict(sorted(found.items()))
+
+
+def _is_query(member: object) -> bool:
+    if not inspect.isfunction(member) or member.__name__.startswith("_"):
+        return False
+    signature = inspect.signature(member)
+    return list(signature.parameters) == ["spark", "data_dir"] and signature.return_annotation is DataFrame

@@ -1,7 +1,8 @@
 """The Spark session of a job, and what the library reads from it."""
 
+import math
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import SparkConf, inheritable_thread_target
@@ -16,6 +17,8 @@ _DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_LEAST_ROWS_PER_TASK = 50_000
+
 _SIZE = re.compile(r"(-?\d+)([kmgtp]?)b?")
 
 
@@ -33,6 +36,25 @@ def start_session(app_name: str) -> SparkSession:
     return spark
 
 
+def iteration_session(spark: SparkSession, row_count: int) -> SparkSession:
+    """A sibling of ``spark`` for the many steps of an iteration over ``row_count`` rows.
+
+    Adaptive execution would plan the whole chain of steps anew after each of them, only to learn a size
+    that is known already. The sibling fixes its shuffle width instead, and leaves ``spark`` as it is.
+    """
+    sibling = spark.newSession()
+    inherited = dict(spark.conf.getAll.items() - sibling.conf.getAll.items())
+    fixed = {
+        "spark.sql.adaptive.enabled": False,
+        "spark.sql.shuffle.partitions": max(1, min(shuffle_width(spark), math.ceil(row_count / _LEAST_ROWS_PER_TASK))),
+        # Steps that are alike then share their generated code.
+        "spark.sql.codegen.useIdInClassName": False,
+    }
+    for key, value in (inherited | fixed).items():
+        sibling.conf.set(key, value)
+    return sibling
+
+
 def task_slots(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism
@@ -55,10 +77,8 @@ def size_setting(spark: SparkSession, key: str) -> int:
     return int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
-def run_together[Item, Result](
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
+def run_together[Result](spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions side by side, so that one's small stages don't idle the cluster."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]

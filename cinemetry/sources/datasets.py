@@ -11,7 +11,8 @@ from cinemetry.session import size_setting, task_slots
 from cinemetry.sources.filesystem import Location
 from cinemetry.sources.schemas import SCHEMAS
 
-_LEAST_BYTES_TO_SPREAD = 1 << 20
+_LEAST_BYTES_TO_SPREAD = 2 << 20
+_MOST_FOOTERS_TO_READ = 64
 
 
 def dataset_path(data_dir: str, name: str) -> str:
@@ -31,8 +32,8 @@ def load_stream(spark: SparkSession, data_dir: str, name: str, spread: bool = Fa
 def read_dataset(spark: SparkSession, path: str, name: str, spread: bool = False) -> DataFrame:
     """Parquet at ``path``, with the schema of the dataset ``name``.
 
-    Ask for ``spread`` when the work per row is heavy, as in parsing. An input that is too small to
-    give every core a split is then dealt out over the cores. Large inputs are never shuffled for it.
+    Ask for ``spread`` when the work per row is heavy, as in parsing. An input with too few row groups
+    to keep the cores busy is then dealt out over them. Any other input is not shuffled for it.
     """
     rows = spark.read.schema(SCHEMAS[name]).parquet(path)
     return _spread(rows, path) if spread else rows
@@ -56,9 +57,14 @@ def watchable(spark: SparkSession, path: str) -> str:
 
 def _spread(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
-    slots = task_slots(spark)
-    usage = Location(spark, path).usage()
-    full_splits = usage.byte_count // size_setting(spark, "spark.sql.files.maxPartitionBytes")
-    if usage.byte_count < _LEAST_BYTES_TO_SPREAD or max(usage.file_count, full_splits) >= slots:
-        return rows
-    return rows.repartition(slots, rows.columns[0])
+    return rows.repartition(task_slots(spark), rows.columns[0]) if _leaves_cores_idle(spark, path) else rows
+
+
+def _leaves_cores_idle(spark: SparkSession, path: str) -> bool:
+    """Whether a scan would use under half of the cores. It can cut files only between row groups."""
+    location, enough_tasks = Location(spark, path), task_slots(spark) / 2
+    usage = location.usage()
+    if usage.byte_count < _LEAST_BYTES_TO_SPREAD or usage.file_count >= min(enough_tasks, _MOST_FOOTERS_TO_READ):
+        return False
+    splits = usage.file_count + usage.byte_count // size_setting(spark, "spark.sql.files.openCostInBytes")
+    return splits < enough_tasks or location.row_group_count() < enough_tasks

@@ -1,12 +1,19 @@
-"""Folders and small files on any file system that Hadoop reaches: local, HDFS or an object store."""
+"""Folders and small files on any file system that Hadoop reaches: local, HDFS or an object store.
 
+PySpark has no file system API of its own, so this module calls Hadoop's in the JVM.
+"""
+
+import uuid
 from dataclasses import dataclass
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
 @dataclass(frozen=True)
 class Usage:
+    """How much lies at a location, subfolders included."""
+
     byte_count: int
     file_count: int
 
@@ -15,14 +22,14 @@ class Location:
     """A path or URI. ``location / "name"`` is its child, and ``str(location)`` is what Spark takes."""
 
     def __init__(self, spark: SparkSession, uri: str):
-        self._spark = spark
+        self.spark = spark
         self._uri = uri
 
     def __str__(self) -> str:
         return self._uri
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self._spark, f"{self._uri.rstrip('/')}/{name}")
+        return Location(self.spark, f"{self._uri.rstrip('/')}/{name}")
 
     def is_file(self) -> bool:
         system, path = self._resolve()
@@ -44,6 +51,13 @@ class Location:
         summary = system.getContentSummary(path)
         return Usage(summary.getLength(), summary.getFileCount())
 
+    def row_group_count(self) -> int:
+        """The row groups of the Parquet files here. It reads every footer, so it suits a few files only."""
+        system, path = self._resolve()
+        reader = self._java_class("org.apache.parquet.hadoop.ParquetFileReader")
+        footers = reader.readAllFootersInParallel(system.getConf(), system.getFileStatus(path))
+        return sum(footer.getParquetMetadata().getBlocks().size() for footer in footers)
+
     def read_text(self) -> str:
         system, path = self._resolve()
         stream = system.open(path)
@@ -55,7 +69,7 @@ class Location:
     def create_text(self, text: str) -> None:
         """Write a new small file, which readers see whole or not at all."""
         system, path = self._resolve()
-        pending = self._hadoop_path(path.getParent(), f".{path.getName()}.pending")
+        pending = self._hadoop_path(path.getParent(), f".pending-{uuid.uuid4().hex}")
         stream = system.create(pending, False)
         try:
             stream.write(text.encode())
@@ -64,22 +78,31 @@ class Location:
         if system.exists(path) or not system.rename(pending, path):
             raise FileExistsError(self._uri)
 
-    def _resolve(self):
+    def _resolve(self) -> tuple[JavaObject, JavaObject]:
         path = self._hadoop_path(self._uri)
-        return path.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()), path
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
 
-    def _hadoop_path(self, *parts):
-        return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(*parts)
+    def _hadoop_path(self, *parts: JavaObject | str) -> JavaObject:
+        return self._java_class("org.apache.hadoop.fs.Path")(*parts)
+
+    def _java_class(self, name: str) -> JavaClass:
+        return getattr(self.spark._jvm, name)
 
 
 class OwnFolder(Location):
     """A folder that did not exist until this run claimed it: the only thing the library ever removes."""
 
     def __init__(self, parent: Location, name: str):
-        super().__init__(parent._spark, str(parent / name))
+        super().__init__(parent.spark, str(parent / name))
         if self.exists():
             raise FileExistsError(self._uri)
 
     def remove(self) -> None:
         system, path = self._resolve()
         system.delete(path, True)
+
+    def remove_at_exit(self) -> None:
+        """Create the folder, and have it removed when the application ends."""
+        system, path = self._resolve()
+        system.mkdirs(path)
+        system.deleteOnExit(path)

@@ -1,7 +1,8 @@
 """Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names.
 
 They are written as Parquet rather than cached. A written result outlives the executors that made
-it, ends the lineage, and has a true size by which to plan the next join.
+it, ends the lineage, and has a true size by which to plan the next join. Each application works in
+a folder of its own, which is removed when it ends.
 """
 
 import tempfile
@@ -11,6 +12,7 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from cinemetry.sources.filesystem import Location, OwnFolder
 
@@ -20,12 +22,17 @@ _run_folders_lock = threading.Lock()
 
 @dataclass(frozen=True)
 class Stash:
-    """Rows written to scratch space, with the aggregates that were observed on the way."""
+    """Rows written to scratch space, with their number and the aggregates that were observed on the way."""
 
     rows: DataFrame
     folder: OwnFolder
+    row_count: int
     observed: dict[str, Any]
 
+    def rows_in(self, spark: SparkSession) -> DataFrame:
+        """The same rows in another session of this application."""
+        return spark.read.schema(self.rows.schema).parquet(str(self.folder))
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path that all executors can reach and that lasts until ``release_scratch``."""
@@ -33,15 +40,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def stash(rows: DataFrame, **aggregates: Column) -> Stash:
-    """Write ``rows`` to scratch space, computing ``aggregates`` over them in the same pass."""
+    """Write ``rows`` to scratch space, counting them and computing ``aggregates`` in the same pass."""
     spark = rows.sparkSession
     folder = _claim(spark, "step")
     observation = Observation()
-    if aggregates:
-        rows = rows.observe(observation, *[value.alias(name) for name, value in aggregates.items()])
-    rows.write.parquet(str(folder))
-    written = spark.read.schema(rows.schema).parquet(str(folder))
-    return Stash(written, folder, observation.get if aggregates else {})
+    figures = [value.alias(name) for name, value in {**aggregates, "row_count": F.count("*")}.items()]
+    rows.observe(observation, *figures).write.parquet(str(folder))
+    observed = dict(observation.get)
+    return Stash(spark.read.schema(rows.schema).parquet(str(folder)), folder, observed.pop("row_count"), observed)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -50,7 +56,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def release_scratch(spark: SparkSession) -> None:
-    """Remove this run's scratch folder. DataFrames that read from it can no longer be used."""
+    """Remove this run's scratch folder now. DataFrames that read from it can no longer be used."""
     with _run_folders_lock:
         folder = _run_folders.pop(spark.sparkContext.applicationId, None)
     if folder is not None:
@@ -61,7 +67,9 @@ def _claim(spark: SparkSession, label: str) -> OwnFolder:
     application = spark.sparkContext.applicationId
     with _run_folders_lock:
         if application not in _run_folders:
-            _run_folders[application] = OwnFolder(_shared_folder(spark), f"cinemetry-{uuid.uuid4().hex}")
+            folder = OwnFolder(_shared_folder(spark), f"cinemetry-{uuid.uuid4().hex}")
+            folder.remove_at_exit()
+            _run_folders[application] = folder
         return OwnFolder(_run_folders[application], f"{label}-{uuid.uuid4().hex}")
 
 
@@ -69,6 +77,6 @@ def _shared_folder(spark: SparkSession) -> Location:
     named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if named:
         return Location(spark, named)
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
     return Location(spark, tempfile.gettempdir())

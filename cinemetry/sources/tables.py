@@ -1,38 +1,56 @@
-"""Output tables that a failed or repeated write cannot damage.
+"""Parquet output tables that a failed or repeated write cannot damage.
 
-A table is a folder of numbered Parquet folders, one per write::
+Spark's overwrite mode deletes a table before it writes the new one, and its append mode doubles
+the rows of a write that is repeated. So every write here goes to a new numbered folder::
 
-    00000001-full/            everything the table held at that point
-    00000002-append-<tag>/    rows added since; in a keyed table, "upsert"
+    00000001-full/             everything the table held at that point
+    00000002-append-<tag>/     rows added since; in a keyed table, "upsert"
+    00000019-merged00000002/   the upserts from number 2 on, merged into one
 
-A write counts once its ``_schema.json`` exists, which is put there last. Readers take the newest
-full write and those after it, so a stopped job leaves the earlier table as it was. A table has
-one writer at a time. It clears away only its own superseded folders; ``obsolete`` lists the rest.
+A write counts once its ``_schema.json`` exists, which is put there last, so a stopped job leaves
+the earlier table as it was. A table has one writer at a time. That writer clears away only the
+superseded folders that it wrote itself; ``obsolete`` lists the rest.
 """
 
 import json
+import math
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cinemetry.sources.filesystem import Location, OwnFolder
 
 MOST_UNMERGED_WRITES = 16
 
+# The columns that ``KeyedTable.revise`` adds, and that reading hides.
+REVISION = "_revision"
+_IS_WITHDRAWN = "_is_withdrawn"
+
 _SCHEMA_FILE = "_schema.json"
-_WRITE_NAME = re.compile(r"(\d{8})-(full|append|upsert)(?:-(.+))?")
+_WRITE_NAME = re.compile(r"(?P<number>\d{8})-(?P<kind>full|append|upsert|merged)(?P<since>\d{8})?(?:-(?P<tag>.+))?")
+
+Merge = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class _Write:
+    """One folder of a table. It stands for all writes from number ``since`` to its own."""
+
     number: int
+    since: int
     kind: str
     tag: str | None
     folder: Location
 
+    @classmethod
+    def named(cls, name: re.Match, table: Location) -> "_Write":
+        since = 0 if name["kind"] == "full" else int(name["since"] or name["number"])
+        return cls(int(name["number"]), since, name["kind"], name["tag"], table / name[0])
+
     def is_complete(self) -> bool:
         return (self.folder / _SCHEMA_FILE).exists()
 
@@ -40,88 +58,145 @@ class _Write:
 class StoredTable:
     """The table at ``path``.
 
-    With ``merge`` it is a keyed table and ``append`` is an upsert: ``merge`` reduces the rows of
-    several writes to one row per key. It is applied on reading, so an upsert costs as much as the
-    change and not as much as the table. Every few writes the merged table is written out in full.
-
     A write with a ``tag`` happens once: if the tag is already there, the write is skipped. That is
     how a micro-batch that is run again after a failure adds nothing twice.
     """
 
-    def __init__(self, spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame] | None = None):
+    def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._folder = Location(spark, path)
-        self._merge = merge
         self._own_folders: dict[int, OwnFolder] = {}
 
     def exists(self) -> bool:
         return any(write.is_complete() for write in reversed(self._writes()))
 
-    def next_number(self) -> int:
-        """The number that the next write will have."""
-        return max((write.number for write in self._writes()), default=0) + 1
-
     def read(self) -> DataFrame:
+        """The table's rows as of now. Later writes do not change the returned DataFrame."""
         current = self._current()
-        if not current:
-            raise FileNotFoundError(f"no table has been written at {self._folder}")
-        rows = self._scan(current)
-        if all(write.kind != "upsert" for write in current[1:]):
-            return rows
-        if self._merge is None:
+        if any(write.kind in ("upsert", "merged") for write in current):
             raise ValueError(f"{self._folder} is a keyed table; open it with cinemetry.outputs.open_table")
-        return self._merge(rows).select(rows.columns)
+        return self._scan(current)
 
     def replace(self, rows: DataFrame, tag: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows``, which may be derived from this table, its content. Returns them as stored."""
-        replaced = self._current()
-        written = self._write(rows, "full", tag, partition_by)
-        if replaced:
-            # What was current until now stays for readers that are still at it.
-            for number in [number for number in self._own_folders if number < replaced[0].number]:
-                self._own_folders.pop(number).remove()
-        return written
+        return self._supersede(rows, "full", tag, partition_by)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
-        """Add ``rows``, with one row per key if the table is keyed. Returns them as stored."""
-        written = self._write(rows, "upsert" if self._merge else "append", tag)
-        if self._merge and len(self._current()) > MOST_UNMERGED_WRITES:
+        """Add ``rows``, and return them as stored."""
+        return self._write(rows, "append", tag)
+
+    def compact(self) -> None:
+        """Rewrite the table as one folder, which any Parquet reader can take as it is."""
+        if len(self._current()) > 1:
             self.replace(self.read())
-        return written
 
     def obsolete(self) -> list[str]:
-        """Folders that a later full write has superseded. Their owner may delete them."""
-        first_current = min((write.number for write in self._current()), default=0)
-        return [str(write.folder) for write in self._writes() if write.number < first_current]
+        """The folders that are superseded or were never finished. Their owner may delete them."""
+        current = {write.number for write in self._current()}
+        earlier = [write for write in self._writes() if write.number < max(current, default=0)]
+        return [str(write.folder) for write in earlier if write.number not in current]
 
     def _write(self, rows: DataFrame, kind: str, tag: str | None, partition_by: Sequence[str] = ()) -> DataFrame:
-        if tag is not None:
-            for write in self._writes():
-                if write.tag == tag and write.is_complete():
-                    return self._scan([write])
-        number = self.next_number()
+        for write in self._writes() if tag else []:
+            if write.tag == tag and write.is_complete():
+                return self._scan([write])
+        number = self._next_number()
         folder = OwnFolder(self._folder, "-".join(filter(None, [f"{number:08d}", kind, tag])))
         self._own_folders[number] = folder
         rows.write.partitionBy(*partition_by).parquet(str(folder))
         (folder / _SCHEMA_FILE).create_text(rows.schema.json())
         return self._parquet(rows.schema, [folder])
 
+    def _supersede(self, rows: DataFrame, kind: str, tag: str | None, partition_by: Sequence[str] = ()) -> DataFrame:
+        """What was current until this write stays, for the readers that are still at it."""
+        stale = self._own_folders.keys() - {write.number for write in self._current()}
+        written = self._write(rows, kind, tag, partition_by)
+        for number in stale:
+            self._own_folders.pop(number).remove()
+        return written
+
     def _writes(self) -> list[_Write]:
         names = filter(None, map(_WRITE_NAME.fullmatch, self._folder.names()))
-        return [_Write(int(name[1]), name[2], name[3], self._folder / name[0]) for name in names]
+        return [_Write.named(name, self._folder) for name in names]
+
+    def _next_number(self) -> int:
+        return max((write.number for write in self._writes()), default=0) + 1
 
     def _current(self) -> list[_Write]:
-        current = []
+        current, covered_since = [], math.inf
         for write in reversed(self._writes()):
-            if write.is_complete():
+            if write.number < covered_since and write.is_complete():
                 current.append(write)
-                if write.kind == "full":
-                    break
+                covered_since = write.since
         return current[::-1]
 
     def _scan(self, writes: list[_Write]) -> DataFrame:
+        if not writes:
+            raise FileNotFoundError(f"no table has been written at {self._folder}")
         schema = StructType.fromJson(json.loads((writes[-1].folder / _SCHEMA_FILE).read_text()))
         return self._parquet(schema, [write.folder for write in writes])
 
     def _parquet(self, schema: StructType, folders: list[Location]) -> DataFrame:
         return self._spark.read.schema(schema).parquet(*map(str, folders)).select(schema.names)
+
+
+class KeyedTable(StoredTable):
+    """A table with one row per key. ``merge`` reduces the rows of several writes to that.
+
+    It is applied on reading, so an upsert costs as much as the change and not as much as the table.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, merge: Merge):
+        super().__init__(spark, path)
+        self._merge = merge
+
+    def read(self) -> DataFrame:
+        return _standing(self._merged(self._current())).drop(REVISION, _IS_WITHDRAWN)
+
+    def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
+        """Upsert ``rows``, in which a key may occur more than once."""
+        return self.upsert(self._merge(rows), tag)
+
+    def upsert(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
+        """Merge ``rows``, which hold each key once, into the table. Returns them as stored."""
+        self._merge_recent_writes()
+        return self._write(rows, "upsert", tag)
+
+    def revise(self, rows: DataFrame, is_withdrawn: Column, tag: str | None = None) -> None:
+        """Upsert ``rows`` into a table whose ``merge`` keeps each key's highest ``REVISION``.
+
+        A row for which ``is_withdrawn`` holds removes its key.
+        """
+        self.upsert(rows.withColumns({REVISION: F.lit(self._next_number()), _IS_WITHDRAWN: is_withdrawn}), tag)
+
+    def compact(self) -> None:
+        if len(current := self._current()) > 1:
+            self.replace(_standing(self._merged(current)))
+
+    def _merged(self, writes: list[_Write]) -> DataFrame:
+        rows = self._scan(writes)
+        return rows if len(writes) == 1 else self._merge(rows).select(rows.columns)
+
+    def _merge_recent_writes(self) -> None:
+        """A folder is rewritten only once as many writes have followed it as it stands for."""
+        current = self._current()
+        if len(current) >= MOST_UNMERGED_WRITES:
+            last = current[-1].number
+            due = (index for index, write in enumerate(current) if write.number - write.since <= last - write.number)
+            recent = current[min(next(due, math.inf), len(current) - 2) :]
+            self._supersede(self._merged(recent), f"merged{recent[0].since:08d}", tag=None)
+
+
+@dataclass(frozen=True)
+class Keyed:
+    """Declares a keyed table: its folder ``name`` under an output location, and how its rows ``merge``."""
+
+    name: str
+    merge: Merge
+
+    def open(self, spark: SparkSession, output: str) -> KeyedTable:
+        return KeyedTable(spark, f"{output}/{self.name}", self.merge)
+
+
+def _standing(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col(_IS_WITHDRAWN)) if _IS_WITHDRAWN in rows.columns else rows

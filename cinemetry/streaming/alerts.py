@@ -1,20 +1,25 @@
 """Low-voltage alerts. They close at a higher voltage than they open at, so that they do not flap."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinemetry.functions.numbers import is_finite
 from cinemetry.operators.joins import lookup_join
-from cinemetry.operators.sequences import Sequences
+from cinemetry.operators.ranking import keep_last
+from cinemetry.operators.sequences import Sequences, max_before
 from cinemetry.plans.telemetry.readings import ARRIVAL_ORDER
 from cinemetry.sources.datasets import load_stream
 from cinemetry.sources.scratch import scratch_folder, stash
-from cinemetry.sources.tables import StoredTable
+from cinemetry.sources.tables import REVISION, Keyed, StoredTable
 from cinemetry.streaming.runner import run_stream
 
 OPENS_BELOW = 4.5
 CLOSES_FROM = 4.6
 
+ALERTS = Keyed("alerts", partial(keep_last, keys=["opened_by"], order=[REVISION]))
+
 
 def run_voltage_alerts(readings: DataFrame, output: str, every: str | None = None) -> StoredTable:
     """Keep the table ``alerts``.
@@ -23,12 +28,13 @@ def run_voltage_alerts(readings: DataFrame, output: str, every: str | None = Non
     in the table ``voltages``, and a device's alerts are redone from its earliest new reading on.
     """
     spark = readings.sparkSession
-    voltages, alerts = StoredTable(spark, f"{output}/voltages"), StoredTable(spark, f"{output}/alerts")
+    voltages, alerts = StoredTable(spark, f"{output}/voltages"), ALERTS.open(spark, output)
 
     def store(batch: DataFrame, tag: str) -> None:
         new = voltages.append(batch, tag)
         history = voltages.read()
-        alerts.replace(revise_alerts(alerts.read(), history, new) if alerts.exists() else find_alerts(history), tag)
+        changes = changed_alerts(alerts.read(), history, new) if alerts.exists() else find_alerts(history)
+        alerts.revise(changes, is_withdrawn=F.col("reading_count") == 0, tag=tag)
 
     usable = readings.where(is_finite(F.col("voltage"))).select("device_id", *ARRIVAL_ORDER, "voltage")
     run_stream(usable, output, "alerts", store, every)
@@ -45,7 +51,9 @@ def find_alerts(voltages: DataFrame) -> DataFrame:
     is_low, is_recovery = voltage < OPENS_BELOW, voltage >= CLOSES_FROM
     return (
         Sequences.of(voltages, ["device_id"], ARRIVAL_ORDER)
-        .with_max_before(last_low=F.when(is_low, arrival), last_recovery=F.when(is_recovery, arrival))
+        .with_columns(
+            last_low=max_before(F.when(is_low, arrival)), last_recovery=max_before(F.when(is_recovery, arrival))
+        )
         .rows.where(is_low | (F.col("last_low") == F.greatest("last_low", "last_recovery")))
         .groupBy("device_id", "last_recovery")
         .agg(
@@ -65,19 +73,19 @@ def find_alerts(voltages: DataFrame) -> DataFrame:
     )
 
 
-def revise_alerts(alerts: DataFrame, history: DataFrame, new: DataFrame) -> DataFrame:
-    """Bring ``alerts`` up to date with the ``new`` voltages, which ``history`` already includes.
+def changed_alerts(alerts: DataFrame, history: DataFrame, new: DataFrame) -> DataFrame:
+    """The alerts that the ``new`` voltages, which ``history`` already includes, may have changed.
 
     Alerts that closed before a device's earliest new reading stand. The rest is redone from that
-    reading, or from the opening of the alert that was open at the time.
+    reading, or from the opening of the alert that was open at the time. An alert that no longer
+    exists is returned with a ``reading_count`` of 0.
     """
     earliest = new.groupBy("device_id").agg(F.min("received_at").alias("since"))
-    marked = lookup_join(alerts, earliest, ["device_id"], "left")
-    stands = F.col("since").isNull() | (F.col("closed_at") < F.col("since")).eqNullSafe(True)
+    may_change = F.col("closed_at").isNull() | (F.col("closed_at") >= F.col("since"))
+    unsettled = lookup_join(alerts, earliest, ["device_id"]).where(may_change).drop("since")
     before_any_id = F.lit(None).cast("bigint")
     starts = stash(
-        marked.where(~stands)
-        .select("device_id", "opened_at", "opened_by")
+        unsettled.select("device_id", "opened_at", "opened_by")
         .union(earliest.select("device_id", "since", before_any_id))
         .toDF("device_id", *ARRIVAL_ORDER)
         .groupBy("device_id")
@@ -86,7 +94,8 @@ def revise_alerts(alerts: DataFrame, history: DataFrame, new: DataFrame) -> Data
     )
     recent = history.where(F.col("received_at") >= F.lit(starts.observed["oldest"]).cast("timestamp_ntz"))
     redone = lookup_join(recent, starts.rows, ["device_id"]).where(F.struct(*ARRIVAL_ORDER) >= F.col("start"))
-    return marked.where(stands).select(alerts.columns).unionByName(find_alerts(redone.drop("start")))
+    emptied = unsettled.withColumn("reading_count", F.lit(0))
+    return keep_last(find_alerts(redone.drop("start")).unionByName(emptied), ["opened_by"], ["reading_count"])
 
 
 def stream_low_voltage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

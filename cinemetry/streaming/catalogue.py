@@ -4,29 +4,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinemetry.operators.totals import Totals
-from cinemetry.plans.catalogue.deliveries import export_deliveries
+from cinemetry.plans.catalogue.deliveries import delivered_files
 from cinemetry.plans.catalogue.rules import by_listed_genre, is_rated
-from cinemetry.sources.datasets import load
 from cinemetry.sources.files import watch_csv
 from cinemetry.sources.schemas import CATALOGUE_FIELDS
 from cinemetry.sources.scratch import scratch_folder
-from cinemetry.sources.tables import StoredTable
+from cinemetry.sources.tables import Keyed, StoredTable
 from cinemetry.streaming.runner import run_stream
 
-GENRE_TOTALS = Totals(["genre"], "movie_count", maxima=["best_score"], means=["mean_score"])
+GENRE_FIGURES = Keyed("genre_figures", Totals(["genre"], "movie_count", maxima=["best_score"], means=["mean_score"]))
 
 
 def run_catalogue_ingest(records: DataFrame, output: str, every: str | None = None) -> StoredTable:
     """Append a stream of typed records to the table ``records``, and keep and return ``genre_figures``."""
     spark = records.sparkSession
     stored = StoredTable(spark, f"{output}/records")
-    figures = StoredTable(spark, f"{output}/genre_figures", merge=GENRE_TOTALS)
+    figures = GENRE_FIGURES.open(spark, output)
 
     def store(batch: DataFrame, tag: str) -> None:
         score = F.col("rating_score")
         listed = by_listed_genre(stored.append(batch, tag).where(is_rated()))
         single_films = listed.withColumns({"movie_count": F.lit(1), "best_score": score, "mean_score": score})
-        figures.append(GENRE_TOTALS(single_films), tag)
+        figures.append(single_films, tag)
 
     run_stream(records, output, "catalogue", store, every)
     return figures
@@ -34,6 +33,6 @@ def run_catalogue_ingest(records: DataFrame, output: str, every: str | None = No
 
 def stream_catalogue_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Film count, mean score and best score of every genre after all delivered files have landed."""
-    landing = export_deliveries(load(spark, data_dir, "movie_csv", spread=True))
+    landing = delivered_files(spark, data_dir)
     figures = run_catalogue_ingest(watch_csv(spark, landing, CATALOGUE_FIELDS), scratch_folder(spark, "ingest"))
     return figures.read().select("genre", "movie_count", "mean_score", "best_score")

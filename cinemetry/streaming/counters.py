@@ -7,21 +7,21 @@ from cinemetry.operators.totals import Totals
 from cinemetry.plans.traffic import counter_requests, succeeded
 from cinemetry.sources.datasets import load_stream
 from cinemetry.sources.scratch import scratch_folder
-from cinemetry.sources.tables import StoredTable
+from cinemetry.sources.tables import Keyed, StoredTable
 from cinemetry.streaming.ledger import Ledger
 from cinemetry.streaming.runner import run_stream
 
-COUNTER_TOTALS = Totals(["counter_name"], "hits")
+COUNTERS = Keyed("counters", Totals(["counter_name"], "hits"))
 
 
 def run_visit_counters(requests: DataFrame, output: str, every: str | None = None) -> StoredTable:
     """Keep the table ``counters``. A successful request counts once, however often it is shipped."""
     spark = requests.sparkSession
     counted = Ledger(spark, f"{output}/counted_requests", "requested_at")
-    counters = StoredTable(spark, f"{output}/counters", merge=COUNTER_TOTALS)
+    counters = COUNTERS.open(spark, output)
 
     def store(batch: DataFrame, tag: str) -> None:
-        counters.append(COUNTER_TOTALS(counted.admit(batch, tag).withColumn("hits", F.lit(1))), tag)
+        counters.append(counted.admit(batch, tag).withColumn("hits", F.lit(1)), tag)
 
     hits = counter_requests(requests).where(succeeded()).select("request_id", "requested_at", "counter_name")
     run_stream(hits, output, "counters", store, every)

@@ -13,32 +13,35 @@ from cinemetry.plans.telemetry.messages import (
     log_records,
     screen,
 )
+from cinemetry.session import run_together
 from cinemetry.sources.datasets import load_stream
 from cinemetry.sources.scratch import scratch_folder
-from cinemetry.sources.tables import StoredTable
+from cinemetry.sources.tables import Keyed, StoredTable
 from cinemetry.streaming.runner import run_stream
 
+STATE = Keyed("state", latest_state)
+
 
 class GatewayTables:
     """The tables ``log``, ``state`` and ``quarantine`` under an output location."""
 
     def __init__(self, spark: SparkSession, output: str):
         self.log = StoredTable(spark, f"{output}/log")
-        self.state = StoredTable(spark, f"{output}/state", merge=latest_state)
+        self.state = STATE.open(spark, output)
         self.quarantine = StoredTable(spark, f"{output}/quarantine")
 
     def take(self, messages: DataFrame, tag: str | None = None, topic_filter: str = SUBSCRIPTION) -> None:
-        """Screen a batch of messages once and write it to all three tables.
+        """Screen a batch of messages and write it to all three tables.
 
         The state is updated from what the log has stored, so it never shows a message the log lacks.
+        Screening the batch again for the quarantine costs less than caching it would.
         """
-        screened = screen(messages, topic_filter).persist()
-        try:
-            logged = self.log.append(log_records(screened), tag)
-            self.state.append(latest_state(logged), tag)
-            self.quarantine.append(dead_letters(screened), tag)
-        finally:
-            screened.unpersist()
+        screened = screen(messages, topic_filter)
+        run_together(
+            messages.sparkSession,
+            lambda: self.state.append(self.log.append(log_records(screened), tag), tag),
+            lambda: self.quarantine.append(dead_letters(screened), tag),
+        )
 
     def summary(self) -> DataFrame:
         """Per device: how many messages were ``logged`` and ``rejected``, and its latest payload."""
@@ -76,9 +79,13 @@ def run_log(
 def run_latest_state(
     messages: DataFrame, output: str, topic_filter: str = SUBSCRIPTION, every: str | None = None
 ) -> StoredTable:
-    """Keep only the table ``state``. A streaming aggregation passes on the devices that were heard from."""
-    state = GatewayTables(messages.sparkSession, output).state
-    run_stream(latest_state(accepted(messages, topic_filter)), output, "state", state.append, every, mode="update")
+    """Keep only the table ``state``. A streaming aggregation passes on the devices that were heard from.
+
+    A repeated batch is written again rather than skipped: Spark commits the aggregation's state only
+    if the batch is computed, and storing a device's latest message twice changes nothing.
+    """
+    state, updates = STATE.open(messages.sparkSession, output), latest_state(accepted(messages, topic_filter))
+    run_stream(updates, output, "state", lambda batch, _: state.upsert(batch), every, mode="update")
     return state
 
 

@@ -2,61 +2,39 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinemetry.functions.clock import interval
-from cinemetry.operators.totals import Totals
-from cinemetry.plans.telemetry.readings import NORMAL_RANGES, READING_KEY
+from cinemetry.operators.sessions import Sessions
+from cinemetry.plans.telemetry.readings import NORMAL_RANGES
 from cinemetry.sources.datasets import load_stream
 from cinemetry.sources.scratch import scratch_folder
-from cinemetry.sources.tables import StoredTable
+from cinemetry.sources.tables import Keyed, StoredTable
 from cinemetry.streaming.ledger import Ledger
 from cinemetry.streaming.runner import run_stream
 
-SESSION_GAP = timedelta(minutes=30)
-
-_STRETCHES = Totals(["device_id", "stretch"], "reading_count", minima=["started_at"], maxima=["ended_at"])
+_ONLINE = Sessions(["device_id"], gap=timedelta(minutes=30), count="reading_count")
+SESSIONS = Keyed("sessions", _ONLINE.join)
 
 
 def run_reading_deduplication(readings: DataFrame, output: str, every: str | None = None) -> Ledger:
     """Keep the table ``unique_readings``. Deliveries with equal values, NaN as null, are one reading."""
     unique = Ledger(readings.sparkSession, f"{output}/unique_readings", "measured_at")
-    values = readings.select(*READING_KEY, *[F.nanvl(name, F.lit(None)).alias(name) for name in NORMAL_RANGES])
+    measures = [F.nanvl(name, F.lit(None)).alias(name) for name in NORMAL_RANGES]
+    values = readings.select("device_id", "seq", "measured_at", *measures)
     run_stream(values, output, "unique_readings", unique.admit, every)
     return unique
 
 
 def run_sessions(readings: DataFrame, output: str, every: str | None = None) -> StoredTable:
     """Keep the table ``sessions``. A device's session ends when it is silent for over half an hour."""
-    sessions = StoredTable(readings.sparkSession, f"{output}/sessions", merge=join_sessions)
-    arrivals = readings.select("device_id", "received_at")
-    run_stream(arrivals, output, "sessions", lambda batch, tag: sessions.append(find_sessions(batch), tag), every)
-    return sessions
-
+    sessions = SESSIONS.open(readings.sparkSession, output)
 
-def find_sessions(readings: DataFrame) -> DataFrame:
-    """Per device and session: ``started_at``, ``ended_at`` and ``reading_count``.
+    def store(batch: DataFrame, tag: str) -> None:
+        sessions.upsert(_ONLINE.find(batch, "received_at"), tag)
 
-    Readings within one fixed period as long as the gap are surely one session, and are summed up first.
-    The window that follows sees one row per device and period, however busy the device is.
-    """
-    arrival = F.col("received_at")
-    period = F.window(arrival, f"{SESSION_GAP.total_seconds():.0f} seconds").start
-    instants = readings.withColumns(
-        {"stretch": period, "started_at": arrival, "ended_at": arrival, "reading_count": F.lit(1)}
-    )
-    return join_sessions(_STRETCHES(instants))
-
-
-def join_sessions(sessions: DataFrame) -> DataFrame:
-    """Join each device's sessions that overlap or lie no more than the gap apart."""
-    in_turn = Window.partitionBy("device_id").orderBy("started_at")
-    reached = F.max("ended_at").over(in_turn.rowsBetween(Window.unboundedPreceding, -1))
-    numbered = sessions.withColumn("after_gap", F.col("started_at") - reached > interval(SESSION_GAP)).withColumn(
-        "stretch", F.count_if("after_gap").over(in_turn)
-    )
-    return _STRETCHES(numbered).select("device_id", "started_at", "ended_at", "reading_count")
+    run_stream(readings.select("device_id", "received_at"), output, "sessions", store, every)
+    return sessions
 
 
 def stream_reading_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

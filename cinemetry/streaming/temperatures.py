@@ -12,15 +12,15 @@ from cinemetry.plans.telemetry.messages import SUBSCRIPTION, accepted, plausible
 from cinemetry.plans.telemetry.readings import is_normal, is_timed
 from cinemetry.sources.datasets import load, load_stream
 from cinemetry.sources.scratch import scratch_folder
-from cinemetry.sources.tables import StoredTable
+from cinemetry.sources.tables import Keyed, StoredTable
 from cinemetry.streaming.ledger import Ledger
 from cinemetry.streaming.runner import run_stream
 
 UNKNOWN_SITE = "unknown"
 
 _FIGURES = {"minima": ["min_temperature"], "maxima": ["max_temperature"], "means": ["mean_temperature"]}
-DEVICE_HOUR_TOTALS = Totals(["device_id", "hour_start"], "reading_count", **_FIGURES)
-SITE_WINDOW_TOTALS = Totals(["site", "window_start"], "reading_count", **_FIGURES)
+DEVICE_HOURS = Keyed("device_hours", Totals(["device_id", "hour_start"], "reading_count", **_FIGURES))
+SITE_WINDOWS = Keyed("site_windows", Totals(["site", "window_start"], "reading_count", **_FIGURES))
 _SLICE_TOTALS = Totals(["device_id", "slice"], "reading_count", **_FIGURES)
 
 _WINDOW, _SLIDE = "1 hour", "15 minutes"
@@ -35,10 +35,10 @@ def run_device_hours(
     """
     spark = messages.sparkSession
     counted = Ledger(spark, f"{output}/counted_messages", "hour_start")
-    hours = StoredTable(spark, f"{output}/device_hours", merge=DEVICE_HOUR_TOTALS)
+    hours = DEVICE_HOURS.open(spark, output)
 
     def store(batch: DataFrame, tag: str) -> None:
-        hours.append(DEVICE_HOUR_TOTALS(_as_summaries(counted.admit(batch, tag))), tag)
+        hours.append(_as_summaries(counted.admit(batch, tag)), tag)
 
     run_stream(_temperatures(accepted(messages, topic_filter)), output, "device_hours", store, every)
     return hours
@@ -46,10 +46,10 @@ def run_device_hours(
 
 def run_site_windows(readings: DataFrame, devices: DataFrame, output: str, every: str | None = None) -> StoredTable:
     """Keep the table ``site_windows``: one-hour windows per site that start every quarter of an hour."""
-    windows = StoredTable(readings.sparkSession, f"{output}/site_windows", merge=SITE_WINDOW_TOTALS)
+    windows = SITE_WINDOWS.open(readings.sparkSession, output)
 
     def store(batch: DataFrame, tag: str) -> None:
-        windows.append(_site_windows(batch, devices), tag)
+        windows.append(_window_parts(batch, devices), tag)
 
     usable = readings.where(is_timed() & is_normal("temperature")).select("device_id", "measured_at", "temperature")
     run_stream(usable, output, "site_windows", store, every)
@@ -83,16 +83,15 @@ def _temperatures(log: DataFrame) -> DataFrame:
     )
 
 
-def _site_windows(readings: DataFrame, devices: DataFrame) -> DataFrame:
+def _window_parts(readings: DataFrame, devices: DataFrame) -> DataFrame:
     """Readings are summed per device and slide first, so a busy device brings few rows to the join."""
     sliced = readings.withColumn("slice", F.window("measured_at", _SLIDE).start)
-    placed = (
+    return (
         _SLICE_TOTALS(_as_summaries(sliced))
         .join(devices.select("device_id", "site"), "device_id", "left")
         .fillna({"site": UNKNOWN_SITE})
         .withColumn("window_start", F.window("slice", _WINDOW, _SLIDE).start)
     )
-    return SITE_WINDOW_TOTALS(placed)
 
 
 def _as_summaries(readings: DataFrame) -> DataFrame:

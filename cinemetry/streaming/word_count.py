@@ -6,18 +6,18 @@ from cinemetry.operators.totals import Totals
 from cinemetry.plans.words import count_words_and_documents
 from cinemetry.sources.datasets import load_stream
 from cinemetry.sources.scratch import scratch_folder
-from cinemetry.sources.tables import StoredTable
+from cinemetry.sources.tables import Keyed, StoredTable
 from cinemetry.streaming.runner import run_stream
 
-WORD_TOTALS = Totals(["word"], "occurrences", sums=["document_count"])
+RUNNING_WORD_COUNTS = Keyed("running_word_counts", Totals(["word"], "occurrences", sums=["document_count"]))
 
 
 def run_running_word_count(documents: DataFrame, output: str, every: str | None = None) -> StoredTable:
     """Keep the table ``running_word_counts`` from a stream of rows with a ``text``."""
-    counts = StoredTable(documents.sparkSession, f"{output}/running_word_counts", merge=WORD_TOTALS)
+    counts = RUNNING_WORD_COUNTS.open(documents.sparkSession, output)
 
     def store(batch: DataFrame, tag: str) -> None:
-        counts.append(count_words_and_documents(batch), tag)
+        counts.upsert(count_words_and_documents(batch), tag)
 
     run_stream(documents.select("text"), output, "running_word_counts", store, every)
     return counts

@@ -4,19 +4,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from cinemetry.operators.skew import MIN_BLOCK_ROWS_SETTING
 from cinemetry.sources.schemas import SCHEMAS
 from cinemetry.sources.scratch import release_scratch
 from tests.odd_data import SMALL_CATALOGUE, write_odd_datasets
-from tests.support import settings, write_parquet
-
-# Small tables then take the paths of huge ones: keys are cut into blocks and nothing is broadcast.
-# The time zone has a daylight saving gap inside the sensor data.
-LARGE_SCALE_SETTINGS = {
-    MIN_BLOCK_ROWS_SETTING: "3",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.session.timeZone": "Europe/Berlin",
-}
+from tests.support import LARGE_SCALE_SETTINGS, settings, write_parquet
 
 
 @pytest.fixture(scope="session")
@@ -27,6 +18,7 @@ def spark():
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

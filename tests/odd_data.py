@@ -181,4 +181,10 @@ def _requests(chance: random.Random) -> list[tuple]:
         )
         for number in range(300)
     ]
-    return requests + requests[:20] + requests[:1] * 30
+    # Load tests whose pauses are exactly two minutes, but for one that is a second longer.
+    requests += [
+        (first_id + step, START + timedelta(seconds=120 * step + (step > 24)), "/api/compute", client, "r1", None)
+        for first_id, client in [(1000, "tester"), (2000, None)]
+        for step in range(44)
+    ]
+    return requests + requests[:20] + requests[:1] * 30 + requests[-5:]

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinemetry.operators.joins import lookup_join, restrict_scan
-from cinemetry.operators.sequences import Sequences
+from cinemetry.operators.sequences import Sequences, following, max_before, previous, sum_before, total
 from cinemetry.operators.skew import find_hot_keys
 from tests.support import assert_same_rows, frame, physical_plan, rows_of, settings
 
@@ -37,11 +37,8 @@ def test_window_functions_match_a_loop(spark, either_scale, events):
     value = F.col("value")
     found = (
         sequences_of(spark, events)
-        .with_previous(previous=value)
-        .with_next(next=value)
-        .with_sum_before(sum=value)
-        .with_max_before(max=F.when(value == 2, F.col("id")))
-        .with_total(total=value)
+        .with_columns(previous=previous(value), next=following(value), sum=sum_before(value))
+        .with_columns(max=max_before(F.when(value == 2, F.col("id"))), total=total(value))
     )
     expected = []
     for key in {event[0] for event in events}:
@@ -49,7 +46,8 @@ def test_window_functions_match_a_loop(spark, either_scale, events):
         values = [event[3] for event in ordered]
         for i, event in enumerate(ordered):
             last_two = max((earlier[2] for earlier in ordered[:i] if earlier[3] == 2), default=None)
-            expected.append((*event, [None, *values][i], [*values, None][i + 1], sum(values[:i]), last_two, sum(values)))
+            neighbours = [None, *values][i], [*values, None][i + 1]
+            expected.append((*event, *neighbours, sum(values[:i]), last_two, sum(values)))
     assert_same_rows(found.rows, expected)
 
 
@@ -73,6 +71,23 @@ def test_runs_are_whole_across_cuts(spark, either_scale, events, min_length):
     assert_same_rows(found.select("key", "value", "first.id", F.col("last.id").alias("end"), "length"), expected)
 
 
+@pytest.mark.parametrize(("copies_of_one_row", "has_ties"), [(0, False), (3000, True)])
+def test_copies_are_dropped_within_blocks_or_before_the_shuffle(spark, as_if_large, copies_of_one_row, has_ties):
+    chance = random.Random(1)
+    keys = ["hot", "hot", None, *"abcdefgh"]
+    identities = [(chance.choice(keys), chance.randrange(600), chance.choice([None, 1, 2])) for _ in range(6000)]
+    identities += [("hot", 300, 1)] * copies_of_one_row
+    rows = frame(spark, "key string, time int, part int, id int", [(*row, i) for i, row in enumerate(identities)])
+    assert find_hot_keys(rows, ["key"], ["time"]).has_ties == has_ties
+
+    last_ids, expected = {identity: i for i, identity in enumerate(identities)}, []
+    for key in set(keys):
+        ids = [i for _, i in sorted((time, i) for (of, time, _), i in last_ids.items() if of == key)]
+        expected += zip(ids, [None, *ids], strict=False)
+    single = Sequences.without_copies(rows, ["key"], ["time", "id"], same=["time", "part"], prefer=[F.desc("id")])
+    assert_same_rows(single.with_columns(before=previous(F.col("id"))).rows.select("id", "before"), expected)
+
+
 def third_on_one_key(spark):
     """The hot key's rows even share one instant, as when a backlog arrives."""
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 5000)

@@ -80,7 +80,7 @@ def test_reading_quantiles(spark, data_dir):
 
 def test_frequent_words(spark, data_dir):
     lines = [line["line_text"] for line in dataset_rows(data_dir, "text_lines")]
-    counts = Counter(word for line in lines for word in line.lstrip("﻿").split())
+    counts = Counter(word for line in lines for word in line.lstrip("\ufeff").split())
     total = counts.total()
     expected = [(word, count, total) for word, count in counts.items() if count * 1000 >= total]
     assert sorted(rows_of(approx_frequent_words(spark, str(data_dir)))) == sorted(expected)

@@ -5,10 +5,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from cinemetry.operators.ranking import keep_last
 from cinemetry.operators.totals import Totals
 from cinemetry.sources.filesystem import Location, OwnFolder
 from cinemetry.sources.scratch import release_scratch, stash
-from cinemetry.sources.tables import MOST_UNMERGED_WRITES, StoredTable
+from cinemetry.sources.tables import MOST_UNMERGED_WRITES, REVISION, KeyedTable, StoredTable
 from tests.support import assert_same_rows, frame, settings
 
 SUMS = Totals(["key"], "n")
@@ -38,9 +39,9 @@ def test_appends_add_and_replacing_starts_afresh(spark, tmp_path):
 def test_a_failed_write_leaves_the_table_as_it_was_and_can_be_repeated(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     table.replace(counts(spark, a=1))
-    failing = spark.range(100).select(F.lit("b").alias("key"), F.when(F.col("id") == 99, F.raise_error("lost")).alias("n"))
+    failing = spark.range(100).selectExpr("'b' AS key", "if(id = 99, raise_error('lost'), id) AS n")
     with pytest.raises(Exception, match="lost"):
-        table.replace(failing.withColumn("n", F.col("n").cast("bigint")), tag="second")
+        table.replace(failing, tag="second")
     assert_same_rows(StoredTable(spark, str(tmp_path)).read(), [("a", 1)])
     assert_same_rows(StoredTable(spark, str(tmp_path)).replace(counts(spark, b=2), tag="second"), [("b", 2)])
 
@@ -53,16 +54,44 @@ def test_a_tagged_write_happens_once(spark, tmp_path):
     assert_same_rows(restarted.read(), [("a", 1), ("b", 1)])
 
 
+def folders_read(table):
+    return sorted({Path(name).parent.name for name in table.read().inputFiles()})
+
+
 def test_upserts_are_merged_and_folded_together_from_time_to_time(spark, tmp_path):
-    table, writes = StoredTable(spark, str(tmp_path), merge=SUMS), MOST_UNMERGED_WRITES + 3
+    table, writes = KeyedTable(spark, str(tmp_path), SUMS), MOST_UNMERGED_WRITES + 2
     for number in range(writes):
-        assert_same_rows(table.append(counts(spark, a=1), tag=str(number)), [("a", 1)])
+        assert_same_rows(table.upsert(counts(spark, a=1), tag=str(number)), [("a", 1)])
     assert_same_rows(table.read(), [("a", writes)])
-    assert len({Path(name).parent for name in table.read().inputFiles()}) == 3
+    assert len(folders_read(table)) == 3
     with pytest.raises(ValueError, match="keyed table"):
         StoredTable(spark, str(tmp_path)).read()
 
 
+def test_old_folders_are_left_alone_and_withdrawn_keys_stay_withdrawn(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("cinemetry.sources.tables.MOST_UNMERGED_WRITES", 4)
+    table = KeyedTable(spark, str(tmp_path), lambda rows: keep_last(rows, ["key"], [REVISION]))
+    expected, oldest_folders = {}, set()
+    for number in range(14):
+        changes = {f"k{number}": 1, f"k{number - 1}": 2, f"k{number - 5}": 0}
+        for _ in range(2):
+            table.revise(counts(spark, **changes), is_withdrawn=F.col("n") == 0, tag=str(number))
+        expected |= changes
+        assert_same_rows(table.read(), [(key, n) for key, n in expected.items() if n])
+        assert len(folders_read(table)) <= 4
+        oldest_folders.add(folders_read(table)[0])
+    assert len(oldest_folders) <= 3
+
+
+def test_a_compacted_table_is_one_folder_of_plain_parquet(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SUMS)
+    table.append(counts(spark, a=1).union(counts(spark, a=2)))
+    table.append(counts(spark, a=4, b=1))
+    table.compact()
+    [folder] = folders_read(table)
+    assert_same_rows(spark.read.parquet(str(tmp_path / folder)), [("a", 7), ("b", 1)])
+
+
 def test_only_its_own_superseded_folders_are_removed(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("not part of the table")
     StoredTable(spark, str(tmp_path)).replace(counts(spark, a=0))
@@ -84,7 +113,7 @@ def test_scratch_space_lies_in_the_shared_folder_and_is_released(spark, tmp_path
     with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
             stashed = stash(spark.range(10), total=F.sum("id"))
-    assert stashed.observed == {"total": 45}
+    assert (stashed.row_count, stashed.observed) == (10, {"total": 45})
     assert all(str(tmp_path) in name for name in stashed.rows.inputFiles())
     release_scratch(spark)
     assert [path.name for path in tmp_path.iterdir()] == ["of-another-job"]

@@ -10,10 +10,21 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from cinemetry.operators.skew import MIN_HOT_ROWS_SETTING
+from cinemetry.outputs import open_table
 from cinemetry.sources.schemas import SCHEMAS
 
+# Small tables then take the paths of huge ones: keys are cut into blocks and nothing is broadcast.
+# The time zone has a daylight saving gap inside the sensor data.
+LARGE_SCALE_SETTINGS = {
+    MIN_HOT_ROWS_SETTING: "3",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.session.timeZone": "Europe/Berlin",
+}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "binary": pa.binary(),
@@ -49,7 +60,8 @@ def arrow_table(schema: str, rows: Iterable[tuple | dict]) -> pa.Table:
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple | dict]) -> DataFrame:
-    return spark.createDataFrame(arrow_table(schema, rows))
+    table = arrow_table(schema, rows)
+    return spark.createDataFrame(table, from_arrow_schema(table.schema, prefer_timestamp_ntz=True))
 
 
 def write_parquet(path: Path, schema: str, rows: Iterable[tuple | dict]) -> None:
@@ -65,6 +77,16 @@ def rows_of(table: DataFrame) -> list[tuple]:
     return list(zip(*[column.to_pylist() for column in table.toArrow().columns], strict=True))
 
 
+def evaluate(spark: SparkSession, kind: str, values: Iterable, *expressions: Column) -> list:
+    """What ``expressions`` of the column ``value`` give for each of ``values``; tuples if there are several."""
+    rows = rows_of(frame(spark, f"value {kind}", [(value,) for value in values]).select(*expressions))
+    return rows if len(expressions) > 1 else [row[0] for row in rows]
+
+
+def stored(spark: SparkSession, output: Path | str, table: str) -> DataFrame:
+    return open_table(spark, f"{output}/{table}").read()
+
+
 def physical_plan(table: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         table.explain("formatted")

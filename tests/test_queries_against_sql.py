@@ -1,12 +1,13 @@
-"""Every named query that has a statement in SQL returns what DuckDB makes of that statement."""
+"""Every named query runs on sample, odd and empty data, and returns what DuckDB makes of its statement in SQL."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from cinemetry.crosscheck import duckdb_sql, has_sql
 from cinemetry.queries import named_queries
-from tests.support import assert_same_rows, physical_plan, rows_of, run_sql
+from tests.support import LARGE_SCALE_SETTINGS, assert_same_rows, physical_plan, rows_of, run_sql
 
 QUERIES = named_queries()
 WITH_SQL = [name for name in QUERIES if has_sql(name)]
@@ -15,31 +16,51 @@ WITH_SQL = [name for name in QUERIES if has_sql(name)]
 ROWS_WITHOUT_DATA = {
     "approx_column_cardinality": 8,
     "clean_row_delta": 1,
+    "csv_schema_inference": 7,
     "missing_profile": 8,
     "numeric_summary": 1,
     "schema_report": 8,
 }
 
 
-def check(spark, name, data_dir):
-    columns, expected = run_sql(data_dir, duckdb_sql(name))
-    assert expected, "the data should give the query something to find"
-    result = QUERIES[name](spark, str(data_dir))
-    assert result.columns == columns
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
-    assert_same_rows(result, expected)
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The selected tests' results by query and data, as futures. One small query alone would idle most cores."""
 
+    def run(name, data_dir, settings):
+        session = spark.newSession()
+        for key, value in settings.items():
+            session.conf.set(key, value)
+        result = QUERIES[name](session, str(data_dir))
+        return result, rows_of(result)
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_sample_data(spark, sample_data, name):
-    check(spark, name, sample_data)
+    selected = [test.callspec.params for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {
+        (case["name"], case["data"]): pool.submit(
+            run,
+            case["name"],
+            request.getfixturevalue(case["data"]),
+            LARGE_SCALE_SETTINGS if case["data"] == "odd_data" else {},
+        )
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("data", ["sample_data", "odd_data"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_odd_data_with_hot_keys_split(spark, odd_data, as_if_large, name):
-    check(spark, name, odd_data)
+def test_rows_equal_those_of_the_statement(request, results, name, data):
+    columns, expected = run_sql(request.getfixturevalue(data), duckdb_sql(name))
+    assert expected, "the data should give the query something to find"
+    result, rows = results[name, data].result()
+    assert result.columns == columns
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
+    assert_same_rows(rows, expected)
 
 
+@pytest.mark.parametrize("data", ["empty_data"])
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - {"executor_scaling_report"}))
-def test_on_empty_tables(spark, empty_data, name):
-    assert len(rows_of(QUERIES[name](spark, str(empty_data)))) == ROWS_WITHOUT_DATA.get(name, 0)
+def test_empty_tables_give_no_rows(results, name, data):
+    _, rows = results[name, data].result()
+    assert len(rows) == ROWS_WITHOUT_DATA.get(name, 0)
