@@ -68,8 +68,13 @@ class StoredTable:
         self._own_folders: dict[int, OwnFolder] = {}
 
     def exists(self) -> bool:
+        """Whether any write has been completed."""
         return any(write.is_complete() for write in reversed(self._writes()))
 
+    def has_taken(self, tag: str) -> bool:
+        """Whether the write with this ``tag`` has been completed."""
+        return bool(self._tagged(tag))
+
     def read(self) -> DataFrame:
         """The table's rows as of now. Later writes do not change the returned DataFrame."""
         current = self._current()
@@ -97,9 +102,8 @@ class StoredTable:
         return [str(write.folder) for write in earlier if write.number not in current]
 
     def _write(self, rows: DataFrame, kind: str, tag: str | None, partition_by: Sequence[str] = ()) -> DataFrame:
-        for write in self._writes() if tag else []:
-            if write.tag == tag and write.is_complete():
-                return self._scan([write])
+        if tag and (earlier := self._tagged(tag)):
+            return self._scan(earlier)
         number = self._next_number()
         folder = OwnFolder(self._folder, "-".join(filter(None, [f"{number:08d}", kind, tag])))
         self._own_folders[number] = folder
@@ -119,6 +123,9 @@ class StoredTable:
         names = filter(None, map(_WRITE_NAME.fullmatch, self._folder.names()))
         return [_Write.named(name, self._folder) for name in names]
 
+    def _tagged(self, tag: str) -> list[_Write]:
+        return [write for write in self._writes() if write.tag == tag and write.is_complete()]
+
     def _next_number(self) -> int:
         return max((write.number for write in self._writes()), default=0) + 1
 

@@ -79,13 +79,17 @@ def run_log(
 def run_latest_state(
     messages: DataFrame, output: str, topic_filter: str = SUBSCRIPTION, every: str | None = None
 ) -> StoredTable:
-    """Keep only the table ``state``. A streaming aggregation passes on the devices that were heard from.
+    """Keep only the table ``state``. A streaming aggregation passes on the devices that were heard from."""
+    state = STATE.open(messages.sparkSession, output)
 
-    A repeated batch is written again rather than skipped: Spark commits the aggregation's state only
-    if the batch is computed, and storing a device's latest message twice changes nothing.
-    """
-    state, updates = STATE.open(messages.sparkSession, output), latest_state(accepted(messages, topic_filter))
-    run_stream(updates, output, "state", lambda batch, _: state.upsert(batch), every, mode="update")
+    def store(batch: DataFrame, tag: str) -> None:
+        if state.has_taken(tag):
+            # Spark commits the aggregation's state only if the batch is computed.
+            batch.write.format("noop").mode("append").save()
+        else:
+            state.upsert(batch, tag)
+
+    run_stream(latest_state(accepted(messages, topic_filter)), output, "state", store, every, mode="update")
     return state
 
 
