@@ -11,6 +11,7 @@ _FILES = {path.stem: path for path in Path(__file__).parent.glob("**/sql/*.sql")
 
 
 def has_sql(name: str) -> bool:
+    """Whether the query ``name`` has a statement."""
     return name in _FILES
 
 

@@ -12,18 +12,20 @@ from pyspark.sql import functions as F
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
-MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
 def interval(length: timedelta) -> Column:
+    """``length`` as an interval literal."""
     return F.expr(f"INTERVAL {length // timedelta(microseconds=1)} MICROSECONDS")
 
 
 def day_start(moment: Column) -> Column:
+    """Midnight at the start of the day of ``moment``."""
     return moment.cast("date").cast("timestamp_ntz")
 
 
 def hour_start(moment: Column) -> Column:
+    """The start of the clock hour of ``moment``."""
     return day_start(moment) + interval(timedelta(hours=1)) * F.hour(moment)
 
 
@@ -39,6 +41,7 @@ def micros_between(start: Column, end: Column) -> Column:
 
 
 def epoch_micros(moment: Column) -> Column:
+    """Microseconds since 1970."""
     return micros_between(_epoch(), moment)
 
 
@@ -48,6 +51,7 @@ def epoch_seconds(moment: Column) -> Column:
 
 
 def from_epoch_micros(micros: Column) -> Column:
+    """The moment that lies ``micros`` microseconds after the start of 1970."""
     return _epoch() + interval(timedelta(microseconds=1)) * micros
 
 

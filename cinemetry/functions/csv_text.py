@@ -12,6 +12,7 @@ _FIELD = r'(?>"(?:[^"]+|"")*+"|[^",\r\n]*)'
 
 
 def text_schema(names: Sequence[str]) -> str:
+    """A schema with a string column for each name."""
     return ", ".join(f"`{name}` string" for name in names)
 
 

@@ -22,8 +22,6 @@ _MEMBER = f"(?>{_GAP}{_STRING}{_GAP}:{_GAP}(?:{_STRING}|{_WORD}){_GAP})"
 _FLAT_OBJECT = rf"\A{_GAP}\{{{_MEMBER}(?:,{_MEMBER})*+\}}{_GAP}\z"
 _TOKENS_ONLY = rf"\A(?:[ \t\n\r\[\]{{}}:,]+|{_STRING}|{_WORD})*+\z"
 
-_UNFIT = "_unfit"
-
 
 def is_json(text: Column) -> Column:
     """Whether ``text`` is exactly one JSON value, nested less than 1000 deep.
@@ -44,10 +42,8 @@ def json_numbers(text: Column, members: Mapping[str, str]) -> Column:
     """A struct of the numbers under the given keys of valid JSON; ``members`` maps keys to types.
 
     The last of a repeated key wins. A value that is not a number of the type, such as a quoted
-    number, gives null in its own field. Only texts with such a value are parsed a second time.
+    number, gives null in its own field.
     """
-    schema = ", ".join(f"`{key}` {data_type}" for key, data_type in {**members, _UNFIT: "string"}.items())
-    typed = F.from_json(text, schema, {"columnNameOfCorruptRecord": _UNFIT})
 
     def numbers_among(marked: Column) -> Column:
         return F.struct(
@@ -57,28 +53,17 @@ def json_numbers(text: Column, members: Mapping[str, str]) -> Column:
             ]
         )
 
-    sifted = let(_marked_members(text, list(members)), numbers_among)
-    return let(typed, lambda row: F.when(row[_UNFIT].isNull(), row.dropFields(_UNFIT)).otherwise(sifted))
-
+    return let(_marked_members(text, list(members)), numbers_among)
 
-def json_member(text: Column, key: str) -> Column:
-    """The last value under ``key``: a string decoded, any other value as JSON text."""
-    return F.from_json(text, f"`{key}` string")[key]
 
-
-def json_member_is_string(text: Column, key: str) -> Column:
-    """Whether the last value under ``key`` is a string, which tells "7" from 7."""
-    return _is_string(_marked_members(text, [key]), key)
+def json_string(text: Column, key: str) -> Column:
+    """The last value under ``key`` of valid JSON, decoded, if it is a string."""
+    return F.when(_is_string(_marked_members(text, [key]), key), _parse_object(text, f"`{key}` string")[key])
 
 
 def json_keys(text: Column) -> Column:
     """The different top-level keys of valid JSON, or null if it is not an object."""
-    return F.array_distinct(F.map_keys(F.from_json(text, "map<string,string>")))
-
-
-def json_has_any(text: Column, keys: Sequence[str]) -> Column:
-    """Whether valid JSON is an object with one of ``keys``, whatever the value under it."""
-    return F.coalesce(F.arrays_overlap(json_keys(text), F.lit(list(keys))), F.lit(False))
+    return F.array_distinct(F.map_keys(_parse_object(text, "map<string,string>")))
 
 
 def _marked_members(text: Column, keys: Sequence[str]) -> Column:
@@ -88,7 +73,12 @@ def _marked_members(text: Column, keys: Sequence[str]) -> Column:
     one it is white space.
     """
     marked = F.replace(text, F.lit('"'), F.lit('" '))
-    return F.from_json(marked, ", ".join(f"` {key}` string" for key in keys))
+    return _parse_object(marked, ", ".join(f"` {key}` string" for key in keys))
+
+
+def _parse_object(text: Column, schema: str) -> Column:
+    """Other values are kept from the parser, which would spend an exception on each of them."""
+    return F.when(text.rlike(rf"\A{_GAP}\{{"), F.from_json(text, schema))
 
 
 def _is_string(marked: Column, key: str) -> Column:

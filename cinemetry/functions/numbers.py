@@ -24,6 +24,7 @@ def is_positive(value: Column) -> Column:
 
 
 def finite_or_null(value: Column) -> Column:
+    """NaN and the infinities become null, so that aggregates skip them."""
     return F.when(is_finite(value), value)
 
 

@@ -27,6 +27,7 @@ def trim_white_space(text: Column) -> Column:
 
 
 def empty_to_null(text: Column) -> Column:
+    """Null for the empty string; blank text stays."""
     return F.nullif(text, F.lit(""))
 
 

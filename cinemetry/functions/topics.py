@@ -20,6 +20,7 @@ _VALID_FILTER = rf"(?s)(?=.)(?:{_LEVEL}/)*+(?:#|{_LEVEL})"
 
 
 def levels(topic: Column) -> Column:
+    """The levels of a topic or filter, empty ones included."""
     return F.split(topic, "/")
 
 

@@ -15,6 +15,7 @@ logger = logging.getLogger("cinemetry.reports")
 
 
 def reports_folder(output: str, job: str) -> str:
+    """Where the records of a job's runs lie."""
     return f"{output}/runs/{job}"
 
 

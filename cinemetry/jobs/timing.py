@@ -1,5 +1,6 @@
 """The performance job, which times the top-films query, and the comparison of its runs."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,8 +28,10 @@ def run_top_movies(spark: SparkSession, source: str, output: str, cores: int | N
     """
     table = StoredTable(spark, f"{output}/{_JOB}")
     best, seconds = timed(lambda: table.replace(_top_movies(spark, source, cores)))
-    cores = min(cores or task_slots(spark), task_slots(spark))
-    publish_report(spark, output, _JOB, executors=min(executor_count(spark), cores), cores=cores, seconds=seconds)
+    slots = task_slots(spark)
+    cores = min(cores or slots, slots)
+    executors = math.ceil(executor_count(spark) * cores / slots)
+    publish_report(spark, output, _JOB, executors=executors, cores=cores, seconds=seconds)
     return best
 
 

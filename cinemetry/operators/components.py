@@ -24,8 +24,8 @@ def connected_components(rows: DataFrame, members: str) -> DataFrame:
     steps = iteration_session(rows.sparkSession, links.row_count)
     while links.observed["moved"]:
         earlier = links
-        contracted = _contract(earlier.rows_in(steps).select("high", "low"), earlier.row_count)
-        links = stash(contracted, moved=F.count_if("moved"))
+        shortened = _star_steps(earlier.rows_in(steps).select("high", "low"), earlier.row_count)
+        links = stash(shortened, moved=F.count_if("moved"))
         earlier.folder.remove()
     return (
         ties.unionByName(links.rows_in(rows.sparkSession).select("low", "high"))
@@ -34,7 +34,7 @@ def connected_components(rows: DataFrame, members: str) -> DataFrame:
     )
 
 
-def _contract(links: DataFrame, link_count: int) -> DataFrame:
+def _star_steps(links: DataFrame, link_count: int) -> DataFrame:
     """One large-star and one small-star step. Every link leads from a ``high`` node to a ``low`` one."""
     hot_low, hot_high = run_together(
         links.sparkSession,

@@ -52,7 +52,8 @@ def range_aggregates(columns: Mapping[str, str]) -> list[Column]:
     for name, prefix in columns.items():
         least, greatest = F.min(name), F.max(name)
         # Summing equal doubles can leave their mean a hair outside them.
-        mean = F.least(F.greatest(F.avg(name), least.cast("double")), greatest.cast("double"))
+        clamped = F.least(F.greatest(F.avg(name), least.cast("double")), greatest.cast("double"))
+        mean = F.when(F.isnan(F.avg(name)), F.avg(name)).otherwise(clamped)
         aggregates += [least.alias(f"{prefix}_min"), greatest.alias(f"{prefix}_max"), mean.alias(f"{prefix}_avg")]
     return aggregates
 

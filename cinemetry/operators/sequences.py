@@ -128,6 +128,7 @@ class Sequences:
 
     @property
     def rows(self) -> DataFrame:
+        """The rows, with the columns that have been added."""
         return self._rows.drop(_BLOCK)
 
     def where(self, condition: Column) -> "Sequences":

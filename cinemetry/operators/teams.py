@@ -92,6 +92,7 @@ class TeamNetwork:
         return cls(listed, find_hot_keys(listed, ["node"], row_count=links.row_count), circles)
 
     def nodes(self) -> DataFrame:
+        """Each ``node`` that has a partner."""
         return self._links.where("node = partner").select("node")
 
     def gather(self, shares: DataFrame) -> DataFrame:

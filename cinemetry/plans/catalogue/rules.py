@@ -20,14 +20,17 @@ NUMBER_COLUMNS = {"year": "year", "rating_score": "score", "rating_count": "coun
 
 
 def is_rated() -> Column:
+    """Whether the score is finite and above 0."""
     return is_positive(F.col("rating_score"))
 
 
 def is_dated() -> Column:
+    """Whether the year is known."""
     return F.col("year") > 0
 
 
 def decade() -> Column:
+    """The year taken down to a multiple of ten."""
     return bucket(F.col("year"), 10)
 
 

@@ -5,16 +5,10 @@ from pyspark.sql import functions as F
 
 from cinemetry.functions.binding import once
 from cinemetry.functions.clock import hour_start
-from cinemetry.functions.json_text import json_keys, json_member, json_member_is_string
 from cinemetry.functions.topics import device_of, filter_shape, is_valid_filter, matching_filter, topic_matches
 from cinemetry.operators.joins import lookup_join
-from cinemetry.plans.telemetry.messages import (
-    SUBSCRIPTION,
-    accepted,
-    is_standard_reading,
-    latest_state,
-    rejection_reason,
-)
+from cinemetry.plans.telemetry.messages import SUBSCRIPTION, accepted, latest_state
+from cinemetry.plans.telemetry.payloads import claimed_device, field_names, rejection_reason
 from cinemetry.session import shuffle_width
 from cinemetry.sources.datasets import load
 
@@ -46,13 +40,9 @@ def subscription_reach(messages: DataFrame, filters: DataFrame) -> DataFrame:
 
 def identity_mismatches(records: DataFrame) -> DataFrame:
     """Per device and other ``claimed_id`` in its payloads: how many messages, from when to when."""
-    payload = F.col("payload")
-    first_value = F.substring_index(F.substring_index(payload, '"', 4), '"', -1)
-    plainly_agrees = (first_value == F.col("device_id")) & is_standard_reading(payload)
     return (
-        records.where(~plainly_agrees)
-        .withColumn("claimed_id", once(json_member(payload, "device_id")))
-        .where(F.when(F.col("claimed_id") != F.col("device_id"), json_member_is_string(payload, "device_id")))
+        records.withColumn("claimed_id", once(claimed_device(F.col("payload"))))
+        .where(F.col("claimed_id") != F.col("device_id"))
         .groupBy("device_id", "claimed_id")
         .agg(
             F.count("*").alias("message_count"),
@@ -87,7 +77,7 @@ def hourly_intake(messages: DataFrame, topic_filter: str = SUBSCRIPTION) -> Data
 def payload_fields(records: DataFrame) -> DataFrame:
     """Per top-level ``field`` of the logged payloads: how many messages and devices use it, from when to when."""
     return (
-        records.select("device_id", "received_at", F.explode(json_keys(F.col("payload"))).alias("field"))
+        records.select("device_id", "received_at", F.explode(field_names(F.col("payload"))).alias("field"))
         .groupBy("field")
         .agg(
             F.count("*").alias("message_count"),

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from cinemetry.functions.binding import once
 from cinemetry.functions.clock import from_epoch_micros
-from cinemetry.functions.json_text import is_json, json_has_any, json_numbers
+from cinemetry.functions.json_text import json_keys
 from cinemetry.functions.numbers import finite_or_null
 from cinemetry.functions.text import BYTE_ORDER_MARK
 from cinemetry.functions.topics import device_of, topic_matches
 from cinemetry.operators.ranking import keep_last
+from cinemetry.plans.telemetry.payloads import READING_NUMBERS, plausible_time, rejection_reason, with_numbers
 from cinemetry.plans.telemetry.readings import NORMAL_RANGES
 
 # The gateway's default topic filter, and the prefix of a device's key in the state table.
@@ -22,30 +23,6 @@ STATE_KEY_PREFIX = "device:latest:"
 
 ARRIVAL_ORDER = ("received_at", "message_id")
 
-# 2100-01-01. A later "timestamp" is a device counting in milliseconds.
-_LAST_PLAUSIBLE_SECOND = 4_102_444_800
-
-# A reading exactly as the standard firmware spells it.
-_STANDARD_READING = (
-    r'\A\{"device_id": "[^"\\\x00-\x1f]*", "seq": [1-9]\d*, "temperature": [1-9]\d*\.\d+, '
-    r'"humidity": [1-9]\d*\.\d+, "voltage": [1-9]\d*\.\d+, "timestamp": [1-9]\d*\.\d+\}\z'
-)
-
-
-def is_standard_reading(text: Column) -> Column:
-    """Whether a payload is in the usual layout. Most are, and this proves them valid at a quarter of the cost."""
-    return text.rlike(_STANDARD_READING)
-
-
-def rejection_reason(payload: Column) -> Column:
-    """Why the gateway cannot accept these bytes, or null if it can."""
-    text = payload.cast("string")
-    return (
-        F.when(~F.is_valid_utf8(text), "invalid_utf8")
-        .when(is_standard_reading(text), None)
-        .when(~is_json(text), "invalid_json")
-    )
-
 
 def screen(messages: DataFrame, topic_filter: str = SUBSCRIPTION) -> DataFrame:
     """The subscribed messages, each with the ``reason`` it is rejected for, or null."""
@@ -92,25 +69,19 @@ def reencode(letters: DataFrame) -> DataFrame:
     return letters.withColumn("payload", text.cast("binary")).withColumn("reason", once(rejection_reason(payload)))
 
 
-def plausible_time(seconds: Column) -> Column:
-    """Epoch seconds from a payload, or null if they lie before 1970 or after 2100."""
-    return F.when(seconds.between(0, _LAST_PLAUSIBLE_SECOND), seconds)
-
-
 def typed_readings(records: DataFrame) -> DataFrame:
     """The log records that name a measure, as typed readings. A bad value nulls its own column only."""
-    payload, values = F.col("payload"), F.col("values")
-    members = {"seq": "bigint", "timestamp": "double"} | dict.fromkeys(NORMAL_RANGES, "double")
-    has_number = F.coalesce(*[values[measure] for measure in NORMAL_RANGES]).isNotNull()
-    millis = F.floor(plausible_time(values.timestamp) * 1000 + 0.5)
+    has_number = F.coalesce(*NORMAL_RANGES).isNotNull()
+    names_a_measure = F.arrays_overlap(json_keys(F.col("payload")), F.lit(list(NORMAL_RANGES)))
+    millis = F.floor(plausible_time(F.col("timestamp")) * 1000 + 0.5)
     return (
-        records.withColumn("values", once(json_numbers(payload, members)))
-        .where(has_number | json_has_any(payload, list(NORMAL_RANGES)))
+        with_numbers(records, *READING_NUMBERS)
+        .where(has_number | names_a_measure)
         .select(
             "message_id",
             "device_id",
-            "values.seq",
-            *[finite_or_null(values[measure]).alias(measure) for measure in NORMAL_RANGES],
+            "seq",
+            *[finite_or_null(F.col(measure)).alias(measure) for measure in NORMAL_RANGES],
             from_epoch_micros(millis * 1000).alias("measured_at"),
         )
     )

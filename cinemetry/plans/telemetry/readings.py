@@ -18,10 +18,12 @@ READING_KEY = ("measured_at", "device_id", "seq")
 
 
 def is_normal(measure: str) -> Column:
+    """Whether ``measure`` lies in its normal range."""
     return F.col(measure).between(*NORMAL_RANGES[measure])
 
 
 def is_timed() -> Column:
+    """Whether the device has said when it measured."""
     return F.col("measured_at").isNotNull()
 
 

@@ -20,6 +20,7 @@ UNKNOWN_REPLICA = "unknown"
 
 
 def succeeded() -> Column:
+    """Whether the request was answered without an error."""
     return F.col("error_text").isNull()
 
 

@@ -19,6 +19,7 @@ _PARTITION_BITS = 16
 
 
 def is_kafka(uri: str) -> bool:
+    """Whether ``uri`` names a Kafka topic rather than files."""
     return urlsplit(uri).scheme == KAFKA_SCHEME
 
 

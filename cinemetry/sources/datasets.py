@@ -16,6 +16,7 @@ _MOST_FOOTERS_TO_READ = 64
 
 
 def dataset_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps the dataset ``name``."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 

@@ -32,10 +32,12 @@ class Location:
         return Location(self.spark, f"{self._uri.rstrip('/')}/{name}")
 
     def is_file(self) -> bool:
+        """Whether a file, and not a folder, lies here."""
         system, path = self._resolve()
         return system.isFile(path)
 
     def exists(self) -> bool:
+        """Whether anything lies here."""
         system, path = self._resolve()
         return system.exists(path)
 
@@ -47,6 +49,7 @@ class Location:
         return sorted(status.getPath().getName() for status in system.listStatus(path))
 
     def usage(self) -> Usage:
+        """The bytes and files here."""
         system, path = self._resolve()
         summary = system.getContentSummary(path)
         return Usage(summary.getLength(), summary.getFileCount())
@@ -59,6 +62,7 @@ class Location:
         return sum(footer.getParquetMetadata().getBlocks().size() for footer in footers)
 
     def read_text(self) -> str:
+        """The content of this small file."""
         system, path = self._resolve()
         stream = system.open(path)
         try:
@@ -98,6 +102,7 @@ class OwnFolder(Location):
             raise FileExistsError(self._uri)
 
     def remove(self) -> None:
+        """Remove the folder with everything in it."""
         system, path = self._resolve()
         system.delete(path, True)
 

@@ -158,6 +158,7 @@ class KeyedTable(StoredTable):
         self._merge = merge
 
     def read(self) -> DataFrame:
+        """The table as of now, with one row per key."""
         return _standing(self._merged(self._current())).drop(REVISION, _IS_WITHDRAWN)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
@@ -177,6 +178,7 @@ class KeyedTable(StoredTable):
         self.upsert(rows.withColumns({REVISION: F.lit(self._next_number()), _IS_WITHDRAWN: is_withdrawn}), tag)
 
     def compact(self) -> None:
+        """Rewrite the table as one folder with one row per key."""
         if len(current := self._current()) > 1:
             self.replace(_standing(self._merged(current)))
 
@@ -202,6 +204,7 @@ class Keyed:
     merge: Merge
 
     def open(self, spark: SparkSession, output: str) -> KeyedTable:
+        """The table under the location ``output``."""
         return KeyedTable(spark, f"{output}/{self.name}", self.merge)
 
 

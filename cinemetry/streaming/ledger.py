@@ -38,6 +38,7 @@ class Ledger:
             new.unpersist()
 
     def read(self) -> DataFrame:
+        """Every row that has been admitted."""
         return self._table.read().drop(_HOUR)
 
     def _store(self, new: DataFrame, tag: str) -> DataFrame:

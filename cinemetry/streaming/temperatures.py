@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinemetry.functions.binding import once
 from cinemetry.functions.clock import MICROS_PER_SECOND, from_epoch_micros
-from cinemetry.functions.json_text import json_numbers
 from cinemetry.functions.numbers import bucket, is_finite
 from cinemetry.operators.totals import Totals
-from cinemetry.plans.telemetry.messages import SUBSCRIPTION, accepted, plausible_time
+from cinemetry.plans.telemetry.messages import SUBSCRIPTION, accepted
+from cinemetry.plans.telemetry.payloads import plausible_time, with_numbers
 from cinemetry.plans.telemetry.readings import is_normal, is_timed
 from cinemetry.sources.datasets import load, load_stream
 from cinemetry.sources.scratch import scratch_folder
@@ -69,15 +68,14 @@ def stream_site_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _temperatures(log: DataFrame) -> DataFrame:
-    values = json_numbers(F.col("payload"), {"temperature": "double", "timestamp": "double"})
-    second = F.floor(plausible_time(F.col("values.timestamp")))
+    second = F.floor(plausible_time(F.col("timestamp")))
     return (
-        log.withColumn("values", once(values))
-        .where(is_finite(F.col("values.temperature")) & second.isNotNull())
+        with_numbers(log, "temperature", "timestamp")
+        .where(is_finite(F.col("temperature")) & second.isNotNull())
         .select(
             "device_id",
             from_epoch_micros(bucket(second, 3600) * MICROS_PER_SECOND).alias("hour_start"),
-            "values.temperature",
+            "temperature",
             F.unhex(F.sha2("payload", 256)).alias("payload_digest"),
         )
     )

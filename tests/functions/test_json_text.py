@@ -7,8 +7,6 @@ import random
 from pyspark.sql import functions as F
 
 from cinemetry.functions import json_text, numbers
-from cinemetry.plans.telemetry.messages import is_standard_reading, rejection_reason
-from tests.odd_data import ODD_PAYLOADS
 from tests.support import evaluate
 
 
@@ -34,7 +32,8 @@ def random_json(chance: random.Random, depth: int = 0) -> str:
     values = [random_json(chance, depth + 1) for _ in range(chance.randint(0, 4))]
     if shape > 0.9:
         return f"[{','.join(values)}]"
-    return gap() + "{" + ",".join(f"{gap()}{chance.choice(keys)}{gap()}:{gap()}{value}{gap()}" for value in values) + "}"
+    members = [f"{gap()}{chance.choice(keys)}{gap()}:{gap()}{value}{gap()}" for value in values]
+    return gap() + "{" + ",".join(members) + "}"
 
 
 def test_json_validity_agrees_with_python(spark):
@@ -58,42 +57,20 @@ def test_long_payloads_do_not_exhaust_the_stack(spark):
     assert evaluate(spark, "string", long_ones, last) == [{"k49999": 49_999}, {"k49999": None}, {"k49999": None}]
 
 
-def test_rejection_reasons_agree_with_python(spark):
-    def reason(payload: bytes):
-        try:
-            return None if parses(payload.decode()) else "invalid_json"
-        except UnicodeDecodeError:
-            return "invalid_utf8"
-
-    payloads = [*ODD_PAYLOADS, b'"\xc0\x80"', b'"\xf4\x90\x80\x80"', b'"\xe2\x82"', b'"\xf0\x9f\x98\x80"']
-    assert evaluate(spark, "binary", payloads, rejection_reason(F.col("value"))) == list(map(reason, payloads))
-
-
 def test_json_members_agree_with_python(spark):
     chance = random.Random(2)
     documents = [random_json(chance) for _ in range(3000)]
     value = F.col("value")
     members = json_text.json_numbers(value, {"a": "double", "n": "bigint"})
-    string = F.when(json_text.json_member_is_string(value, "b"), json_text.json_member(value, "b"))
-    has_any = json_text.json_has_any(value, ["a", "n"])
-    found = evaluate(spark, "string", documents, numbers.finite_or_null(members.a), members.n, string, has_any)
+    string, keys = json_text.json_string(value, "b"), json_text.json_keys(value)
+    found = evaluate(spark, "string", documents, numbers.finite_or_null(members.a), members.n, string, keys)
     for document, row in zip(documents, found, strict=True):
         parsed = json.loads(document)
-        parsed = parsed if isinstance(parsed, dict) else {}
-        a, n, b = map(parsed.get, "anb")
+        is_object = isinstance(parsed, dict)
+        a, n, b = map((parsed if is_object else {}).get, "anb")
         assert row == (
             float(a) if type(a) in (int, float) and math.isfinite(a) else None,
             n if type(n) is int and n < 2**63 else None,
             b if type(b) is str else None,
-            "a" in parsed or "n" in parsed,
+            list(parsed) if is_object else None,
         ), document
-
-
-def test_only_valid_payloads_pass_as_standard_readings(spark):
-    reading = {"device_id": "温室-1", "seq": 10, "temperature": 20.5, "humidity": 50.0, "voltage": 5.1, "timestamp": 1.5}
-    whole = json.dumps(reading, ensure_ascii=False)
-    strays = ["", *'"\\,.0-e}\n\x00٧']
-    damaged = [whole[:at] + stray + whole[at + cut :] for at in range(len(whole) + 1) for stray in strays for cut in (0, 1)]
-    passed = evaluate(spark, "string", [whole, *damaged], is_standard_reading(F.col("value")))
-    assert passed[0]
-    assert [text for text, fits in zip(damaged, passed[1:], strict=True) if fits and not parses(text)] == []

@@ -39,7 +39,7 @@ _COUNTRIES = ["Aland", "Aland", "Borduria", " Borduria", "Carpania", "Évrazie",
 _DIRECTORS = ["Ann", "Ann", "Ann", "ann", " Bo ", "", *[f"D{number}" for number in range(120)]]
 _YEARS = [None, 0, -5, 8, 9999, 1989, 1990, 1994, 1994, 1994, 1995, 2001, 2001]
 _SCORES = [None, math.nan, math.inf, -1.0, 0.0, 0.1, 7.0, 7.25, 7.125, 8.005, 9.7, 9.7, 10.0]
-_BAD_NUMBERS = ["N/A", "7,5", "NaN", " 7 ", "1e3", "+7", "007", "7.", ".5", "7.0", "٧", "7d", "0x1F", "9" * 11, "9" * 20]
+_BAD_NUMBERS = [*"N/A 7,5 NaN 1e3 +7 007 7. .5 7.0 ٧ 7d 0x1F".split(), " 7 ", "9" * 11, "9" * 20]
 
 ODD_PAYLOADS = [
     *[b"", b" ", b"garbage", b"\xffA", b'"\xed\xa0\x80"', b"\xef\xbb\xbf{}", b'{"unit": "\xb0C"}', b"\xef\xbb\xbf"],

@@ -48,7 +48,8 @@ def test_active_devices(spark, data_dir):
 def test_weekly_visitors(spark, data_dir):
     days = defaultdict(set)
     for request in dataset_rows(data_dir, "api_requests"):
-        if request["endpoint"] == "/api/visits" and request["error_text"] is None and request["client_addr"] is not None:
+        is_counted = request["endpoint"] == "/api/visits" and request["error_text"] is None
+        if is_counted and request["client_addr"] is not None:
             days[request["requested_at"].date()].add(request["client_addr"])
     weeks = {day: set().union(*[days.get(day - timedelta(back), ()) for back in range(7)]) for day in days}
     found = {row[0]: row[1:] for row in rows_of(approx_weekly_visitors(spark, str(data_dir)))}

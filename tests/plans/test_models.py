@@ -21,8 +21,9 @@ def test_score_prediction_beats_the_mean(spark, sample_data, tmp_path):
     movies = {movie["row_id"]: movie for movie in dataset_rows(sample_data, "movies")}
     training = [movie["rating_score"] for row_id, movie in movies.items() if is_rated(movie) and row_id % 5]
     predicted = rows_of(run_score_prediction(load(spark, sample_data, "movies"), str(tmp_path)))
-    tested = np.array([(guess, movies[row_id]["rating_score"]) for row_id, subset, guess in predicted if subset == "test"])
-    error, plain_error = (math.sqrt(np.mean((guess - tested[:, 1]) ** 2)) for guess in (tested[:, 0], np.mean(training)))
+    tested = [(guess, movies[row_id]["rating_score"]) for row_id, subset, guess in predicted if subset == "test"]
+    guesses, scores = np.array(tested).T
+    error, plain_error = (math.sqrt(np.mean((guess - scores) ** 2)) for guess in (guesses, np.mean(training)))
     assert error <= 0.85 * plain_error
     report = last_report(tmp_path, "predicted_scores")
     assert (report["model_rmse"], report["training_mean_rmse"]) == pytest.approx((error, plain_error))

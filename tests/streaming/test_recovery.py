@@ -17,7 +17,7 @@ from cinemetry.sources.files import watch_csv
 from cinemetry.sources.filesystem import Location
 from cinemetry.sources.schemas import CATALOGUE_FIELDS
 from cinemetry.streaming import alerts, catalogue, counters, gateway, readings, temperatures, word_count
-from tests.support import assert_same_rows, dataset_rows, rows_of, run_sql, write_parquet
+from tests.support import assert_same_rows, dataset_rows, rows_of, run_sql, stored, write_parquet
 
 # Per query: its job, the dataset it reads, and the table that holds its result.
 JOBS = {
@@ -58,9 +58,11 @@ def run_with_crashes(monkeypatch, run):
 def stored_result(spark, output, table):
     if table is None:
         return gateway.GatewayTables(spark, output).summary()
-    rows = open_table(spark, f"{output}/{table}").read()
-    shown = {"log": {"received_at": epoch_seconds(F.col("received_at"))}, "quarantine": {"payload_hex": F.hex("payload")}}
-    return rows.withColumns(shown.get(table, {}))
+    shown = {
+        "log": {"received_at": epoch_seconds(F.col("received_at"))},
+        "quarantine": {"payload_hex": F.hex("payload")},
+    }
+    return stored(spark, output, table).withColumns(shown.get(table, {}))
 
 
 @pytest.mark.parametrize("name", JOBS)
