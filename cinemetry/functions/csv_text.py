@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 # Quotes are doubled and a backslash is an ordinary character; Spark's default is the other way.
 RFC_4180_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
-_FIELD = r'(?>"(?:[^"]+|"")*+"|[^",\r\n]*)'
+_OPEN_FIELD = r'"(?:[^"]+|"")*+'
+_FIELD = rf'(?>{_OPEN_FIELD}"|[^",\r\n]*)'
 
 
 def text_schema(names: Sequence[str]) -> str:
@@ -31,6 +32,11 @@ def is_record(text: Column, field_count: int | None = None) -> Column:
     return text.rlike(rf"\A{_FIELD}(?:,{_FIELD}){further}+\z")
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether ``line`` is the properly quoted start of a record that goes on in the next line."""
+    return line.rlike(rf"\A(?:{_FIELD},)*+{_OPEN_FIELD}\z")
+
+
 def line_count(record: Column) -> Column:
     """How many rows a reader that takes one record per line makes of ``record``."""
     return F.regexp_count(record, F.lit(r"[^\r\n]+"))

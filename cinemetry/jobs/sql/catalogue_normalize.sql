@@ -1,6 +1,7 @@
 WITH trimmed AS (
     SELECT row_id, title, year, rating_score, rating_count,
-           [[regexp_replace(p, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g') FOR p IN string_split(coalesce(l, ''), '/')]
+           [[regexp_replace(p, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g')
+               FOR p IN string_split(coalesce(l, ''), '/')]
             FOR l IN [genres, countries, directors]] AS pieces
     FROM movies
 ),

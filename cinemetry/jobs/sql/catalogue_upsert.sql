@@ -7,7 +7,8 @@ WITH listings AS (
     FROM ${typed_deliveries}
 )
 SELECT * EXCLUDE (delivered, position),
-       CASE WHEN NOT delivered THEN 'kept' WHEN bool_and(delivered) OVER film THEN 'inserted' ELSE 'replaced' END AS outcome
+       CASE WHEN NOT delivered THEN 'kept'
+           WHEN bool_and(delivered) OVER film THEN 'inserted' ELSE 'replaced' END AS outcome
 FROM listings
 WHERE title IS NOT NULL
 WINDOW film AS (PARTITION BY title, year)

@@ -13,7 +13,7 @@ from cinemetry.operators.teams import LARGEST_LISTED_TEAM, TeamNetwork
 from cinemetry.sources.scratch import stash
 
 # A pass is one Spark plan. Its result is written out, which ends the lineage.
-_MOST_STEPS_PER_PASS = 14
+_MOST_STEPS_PER_PASS = 16
 
 
 def page_rank(

@@ -2,7 +2,10 @@
 SELECT *,
        CASE WHEN isfinite(rating_score) AND rating_score > 0 THEN rating_score END AS score,
        CASE WHEN year > 0 THEN year // 10 * 10 END AS decade,
-       list_distinct([trim(p, ' ') FOR p IN string_split(coalesce(genres, ''), '/') IF trim(p, ' ') <> '']) AS genre_list,
-       list_distinct([trim(p, ' ') FOR p IN string_split(coalesce(countries, ''), '/') IF trim(p, ' ') <> '']) AS country_list,
-       list_distinct([trim(p, ' ') FOR p IN string_split(coalesce(directors, ''), '/') IF trim(p, ' ') <> '']) AS director_list
+       list_distinct([trim(p, ' ')
+           FOR p IN string_split(coalesce(genres, ''), '/') IF trim(p, ' ') <> '']) AS genre_list,
+       list_distinct([trim(p, ' ')
+           FOR p IN string_split(coalesce(countries, ''), '/') IF trim(p, ' ') <> '']) AS country_list,
+       list_distinct([trim(p, ' ')
+           FOR p IN string_split(coalesce(directors, ''), '/') IF trim(p, ' ') <> '']) AS director_list
 FROM movies

@@ -1,6 +1,7 @@
 WITH numbered AS (
     SELECT *,
-           count(*) FILTER (error_text IS NULL) OVER (PARTITION BY counter_name ORDER BY requested_at, request_id) AS hits
+           count(*) FILTER (error_text IS NULL)
+               OVER (PARTITION BY counter_name ORDER BY requested_at, request_id) AS hits
     FROM ${counter_requests}
 )
 SELECT counter_name,

@@ -5,10 +5,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinemetry.functions.csv_text import RFC_4180_OPTIONS, text_schema
+from cinemetry.functions.binding import once
+from cinemetry.functions.csv_text import RFC_4180_OPTIONS, record_fields, text_schema
 from cinemetry.functions.numbers import parse_plain
 from cinemetry.functions.text import empty_to_null
 from cinemetry.sources.datasets import watchable
+from cinemetry.sources.large_csv import has_oversized_file, read_records
 
 # monotonically_increasing_id() counts a partition's rows in this many low bits.
 _ROW_NUMBER_BITS = 33
@@ -28,11 +30,16 @@ def read_csv(
     """Read CSV files that have a header.
 
     ``fields`` declares names and types in file order. Without it Spark infers them in an extra pass,
-    and one bad cell turns a number column into text.
+    and one bad cell turns a number column into text. With it, a file that dwarfs the others is shared
+    among many tasks even if it is ``multiline``.
     """
     reader = spark.read.options(header=True, multiLine=multiline, **RFC_4180_OPTIONS)
     if fields is None:
         return reader.csv(path, inferSchema=True)
+    records = read_records(spark, path) if multiline and has_oversized_file(spark, path) else None
+    if records is not None:
+        split = records.select(once(record_fields(F.col("record_text"), list(fields))).alias("fields"))
+        return split.select("fields.*").select(typed_fields(fields))
     return reader.schema(text_schema(list(fields))).csv(path).select(typed_fields(fields))
 
 

@@ -5,7 +5,7 @@ the rows of a write that is repeated. So every write here goes to a new numbered
 
     00000001-full/             everything the table held at that point
     00000002-append-<tag>/     rows added since; in a keyed table, "upsert"
-    00000019-merged00000002/   the upserts from number 2 on, merged into one
+    00000019-merged00000002/   the writes from number 2 on, merged into one
 
 A write counts once its ``_schema.json`` exists, which is put there last, so a stopped job leaves
 the earlier table as it was. A table has one writer at a time. That writer clears away only the
@@ -15,8 +15,9 @@ superseded folders that it wrote itself; ``obsolete`` lists the rest.
 import json
 import math
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from pyspark.sql.types import StructType
 from cinemetry.sources.filesystem import Location, OwnFolder
 
 MOST_UNMERGED_WRITES = 16
+SMALL_WRITE_BYTES = 128 << 20
 
 # The columns that ``KeyedTable.revise`` adds, and that reading hides.
 REVISION = "_revision"
@@ -54,6 +56,9 @@ class _Write:
     def is_complete(self) -> bool:
         return (self.folder / _SCHEMA_FILE).exists()
 
+    def is_small(self) -> bool:
+        return self.folder.usage().byte_count < SMALL_WRITE_BYTES
+
 
 class StoredTable:
     """The table at ``path``.
@@ -78,7 +83,7 @@ class StoredTable:
     def read(self) -> DataFrame:
         """The table's rows as of now. Later writes do not change the returned DataFrame."""
         current = self._current()
-        if any(write.kind in ("upsert", "merged") for write in current):
+        if any(write.kind == "upsert" for write in current):
             raise ValueError(f"{self._folder} is a keyed table; open it with cinemetry.outputs.open_table")
         return self._scan(current)
 
@@ -88,6 +93,7 @@ class StoredTable:
 
     def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Add ``rows``, and return them as stored."""
+        self._merge_small_writes()
         return self._write(rows, "append", tag)
 
     def compact(self) -> None:
@@ -119,6 +125,12 @@ class StoredTable:
             self._own_folders.pop(number).remove()
         return written
 
+    def _merge_small_writes(self) -> None:
+        """A trickle of micro-batches would otherwise leave countless tiny files. Large writes are never copied."""
+        newest = list(islice(self._newest_first(), MOST_UNMERGED_WRITES))
+        if len(newest) == MOST_UNMERGED_WRITES and all(write.is_small() for write in newest):
+            self._supersede(self._scan(newest[::-1]), f"merged{newest[-1].since:08d}", tag=None)
+
     def _writes(self) -> list[_Write]:
         names = filter(None, map(_WRITE_NAME.fullmatch, self._folder.names()))
         return [_Write.named(name, self._folder) for name in names]
@@ -130,12 +142,14 @@ class StoredTable:
         return max((write.number for write in self._writes()), default=0) + 1
 
     def _current(self) -> list[_Write]:
-        current, covered_since = [], math.inf
+        return list(self._newest_first())[::-1]
+
+    def _newest_first(self) -> Iterator[_Write]:
+        covered_since = math.inf
         for write in reversed(self._writes()):
             if write.number < covered_since and write.is_complete():
-                current.append(write)
                 covered_since = write.since
-        return current[::-1]
+                yield write
 
     def _scan(self, writes: list[_Write]) -> DataFrame:
         if not writes:

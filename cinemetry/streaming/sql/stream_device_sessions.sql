@@ -4,7 +4,8 @@ WITH gaps AS (
     FROM sensor_readings
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (gap > INTERVAL 30 MINUTES) OVER (PARTITION BY device_id ORDER BY received_at) AS session_no
+    SELECT *,
+           count(*) FILTER (gap > INTERVAL 30 MINUTES) OVER (PARTITION BY device_id ORDER BY received_at) AS session_no
     FROM gaps
 )
 SELECT device_id, min(received_at) AS started_at, max(received_at) AS ended_at, count(*) AS reading_count

@@ -1,5 +1,6 @@
 WITH stretches AS (
-    SELECT *, count(*) FILTER (voltage >= 4.6) OVER (PARTITION BY device_id ORDER BY received_at, reading_id) AS recoveries
+    SELECT *,
+           count(*) FILTER (voltage >= 4.6) OVER (PARTITION BY device_id ORDER BY received_at, reading_id) AS recoveries
     FROM sensor_readings
     WHERE isfinite(voltage)
 ),

@@ -83,6 +83,18 @@ def test_old_folders_are_left_alone_and_withdrawn_keys_stay_withdrawn(spark, tmp
     assert len(oldest_folders) <= 3
 
 
+@pytest.mark.parametrize(("small_write_bytes", "folders"), [(1 << 20, 2), (1, 8)])
+def test_only_small_appends_are_merged(spark, tmp_path, monkeypatch, small_write_bytes, folders):
+    monkeypatch.setattr("cinemetry.sources.tables.MOST_UNMERGED_WRITES", 4)
+    monkeypatch.setattr("cinemetry.sources.tables.SMALL_WRITE_BYTES", small_write_bytes)
+    table = StoredTable(spark, str(tmp_path))
+    for number in range(8):
+        for _ in range(2):
+            assert_same_rows(table.append(counts(spark, a=number), tag=str(number)), [("a", number)])
+    assert_same_rows(table.read(), [("a", number) for number in range(8)])
+    assert len(folders_read(table)) == folders
+
+
 def test_a_compacted_table_is_one_folder_of_plain_parquet(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SUMS)
     table.append(counts(spark, a=1).union(counts(spark, a=2)))
