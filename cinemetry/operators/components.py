@@ -19,7 +19,7 @@ def connected_components(rows: DataFrame, members: str) -> DataFrame:
     ``members`` is an array column, and the nodes in one array are linked. Each is tied to the least
     of them, which connects the same nodes as all their pairs would.
     """
-    ties = rows.select(F.array_min(members).alias("low"), F.explode(members).alias("high"))
+    ties = rows.withColumn("low", F.array_min(members)).select("low", F.explode(members).alias("high"))
     links = stash(ties.where(F.col("high") != F.col("low")).distinct(), moved=F.count("*"))
     steps = iteration_session(rows.sparkSession, links.row_count)
     while links.observed["moved"]:
@@ -27,11 +27,9 @@ def connected_components(rows: DataFrame, members: str) -> DataFrame:
         shortened = _star_steps(earlier.rows_in(steps).select("high", "low"), earlier.row_count)
         links = stash(shortened, moved=F.count_if("moved"))
         earlier.folder.remove()
-    return (
-        ties.unionByName(links.rows_in(rows.sparkSession).select("low", "high"))
-        .groupBy(F.col("high").alias("node"))
-        .agg(F.min("low").alias("component"))
-    )
+    nodes = rows.select(F.explode(members).alias("node")).distinct()
+    stars = links.rows_in(rows.sparkSession).withColumnRenamed("high", "node")
+    return nodes.join(stars, "node", "left").select("node", F.coalesce("low", "node").alias("component"))
 
 
 def _star_steps(links: DataFrame, link_count: int) -> DataFrame:

@@ -112,10 +112,11 @@ class Sequences:
         meet in one block and are dropped without a shuffle of their own. Only if too many rows tie in it
         are they dropped beforehand, in the map tasks.
         """
-        hot = find_hot_keys(rows, keys, order[:1])
+        row_count = rows.count()
+        hot = find_hot_keys(rows, keys, order[:1], row_count)
         if hot and hot.has_ties:
             single = top_per_group(rows, [*same, *keys], prefer or same, 1, place="_copy").drop("_copy")
-            return cls.of(single, keys, order, like=rows)
+            return cls.of(single, keys, order, like=rows, row_count=row_count)
         blocks = cls._cut(rows, keys, order, hot)
         identity = F.struct(*same)
         in_turn = Window.partitionBy(*blocks._block_keys()).orderBy(*same, *prefer)

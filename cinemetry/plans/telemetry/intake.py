@@ -24,7 +24,7 @@ def subscription_reach(messages: DataFrame, filters: DataFrame) -> DataFrame:
     spelled = (
         messages.groupBy("topic")
         .count()
-        .repartition(shuffle_width(messages.sparkSession), "topic")
+        .repartition(shuffle_width(messages.sparkSession))
         .withColumn("shapes", shaped.agg(F.collect_set("shape")).scalar())
         .withColumn("shape", F.explode("shapes"))
         .select("topic", "count", "shape", once(matching_filter(F.col("topic"), F.col("shape"))).alias("topic_filter"))

@@ -17,7 +17,7 @@ from cinemetry.sources.filesystem import Location
 from cinemetry.sources.scratch import materialize, stash
 
 # Reading by lines is about this many times the work of reading each file whole.
-_RELATIVE_COST = 3
+_RELATIVE_COST = 4
 
 
 def has_oversized_file(spark: SparkSession, path: str) -> bool:
