@@ -9,11 +9,12 @@ from datetime import timedelta
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cinemetry.jobs import analysis, cleaning, curation, merging, predictions, rollups, sensor_log, timing, word_count
 from cinemetry.operators.totals import sum_of_squares
 from cinemetry.outputs import open_table
-from cinemetry.plans.telemetry.history import RETENTION
+from cinemetry.plans.telemetry.history import RETENTION, state_at
 from cinemetry.plans.telemetry.messages import SUBSCRIPTION
 from cinemetry.queries import named_queries
 from cinemetry.session import start_session
@@ -37,6 +38,7 @@ _OPTIONS = {
     "devices": {"required": True, "help": "the Parquet table of registered devices"},
     "cores": {"type": int, "nargs": "+", "default": (), "help": "the core counts to time"},
     "hours": {"type": float, "default": RETENTION / timedelta(hours=1), "help": "retention (default: %(default)s)"},
+    "moment": {"required": True, "help": 'a time in UTC, such as "2025-04-01 12:00:00"'},
     "data": {"required": True, "help": "folder that holds the datasets as <name>.parquet"},
     "save": {"help": "write the whole result as a table here"},
     "table": {"required": True, "help": "a job's output location followed by the table's name"},
@@ -130,6 +132,7 @@ def _parser() -> argparse.ArgumentParser:
     add("catalogue-ingest", catalogue.run_catalogue_ingest, streamed, _run_catalogue_ingest)
     add("replay-dead-letters", sensor_log.replay_dead_letters, ["output"], _replay_dead_letters)
     add("trim-log", sensor_log.trim_log, ["output", "hours"], _trim_log)
+    add("state-at", _state_at, ["output", "moment"], _state_at)
     add("scaling-trial", timing.run_scaling_trial, [*in_and_out, "cores"], _run_scaling_trial)
     add("scaling-report", timing.scaling_report, ["output"], _scaling_report)
     add("query", _query, ["data", "save"], _query).add_argument("name", choices=named_queries(), metavar="NAME")
@@ -185,6 +188,12 @@ def _trim_log(spark: SparkSession, given: argparse.Namespace) -> None:
     sensor_log.trim_log(gateway.GatewayTables(spark, given.output), timedelta(hours=given.hours))
 
 
+def _state_at(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    """Look up each device's state at a past moment, in the table that state-history wrote."""
+    history = StoredTable(spark, f"{given.output}/state_history").read()
+    return state_at(history, F.lit(given.moment).cast("timestamp_ntz"))
+
+
 def _run_scaling_trial(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     return timing.run_scaling_trial(spark, given.source, given.output, given.cores)
 

@@ -36,8 +36,10 @@ def above_group_mean(
     totals = _totals(counts, keys, value).where(F.col("row_count") > 0)
     exact_surplus = F.col(value).try_cast(_VALUE) * F.col("row_count").cast(_COUNT) - F.col("exact_sum")
     rough_excess = F.col(value) - F.col("rough_mean")
+    # Using ``copies`` on this side too keeps both sides' aggregations equal, so that they share one scan.
     winning_values = (
-        counts.join(totals, list(keys))
+        counts.where(F.col("copies") >= 0)
+        .join(totals, list(keys))
         .where(F.coalesce(exact_surplus > 0, rough_excess > 0))
         .select(
             *keys,

@@ -62,7 +62,8 @@ def task_slots(spark: SparkSession) -> int:
 
 def shuffle_width(spark: SparkSession) -> int:
     """Over how many tasks the cluster is set up to spread a shuffle."""
-    return max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    before_coalescing = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return max(task_slots(spark), int(before_coalescing or spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def executor_count(spark: SparkSession) -> int:

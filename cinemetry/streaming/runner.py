@@ -1,9 +1,12 @@
 """Running a stream into stored tables, exactly once."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+logger = logging.getLogger("cinemetry.streaming")
+
 
 def run_stream(
     rows: DataFrame,
@@ -22,6 +25,7 @@ def run_stream(
     def store_tagged(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         store(batch, f"{query_id}-{batch_id}")
+        logger.info("%s: stored micro-batch %d", name, batch_id)
 
     writer = (
         rows.writeStream.outputMode(mode)

@@ -1,9 +1,13 @@
 """The command line."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from cinemetry import cli
 from cinemetry.outputs import open_table
+from cinemetry.queries import named_queries
 
 
 @pytest.fixture
@@ -50,6 +54,11 @@ def test_the_gateway_and_the_upkeep_of_its_log(run, odd_data, tmp_path, capsys):
         assert run(command, "--output", tmp_path, "--rows", 0) == 0
     assert run("show", "--table", tmp_path / "state") == 0
     assert capsys.readouterr().out.count("device:latest:") == 1
+    assert run("state-at", "--output", tmp_path, "--moment", "2025-03-30 12:00:00") == 0
+    assert capsys.readouterr().out.count(" hot|") == 1
+    assert run("compact", "--table", tmp_path / "state") == 0
+    assert run("obsolete", "--table", tmp_path / "state") == 0
+    assert len(capsys.readouterr().out.splitlines()) == 2
     assert run("obsolete", "--table", tmp_path / "log") == 0
     assert len(capsys.readouterr().out.splitlines()) == 2
 
@@ -67,3 +76,8 @@ def test_queries_by_name_and_in_sql(spark, run, odd_data, catalogue_csv, tmp_pat
 def test_a_failed_load_names_its_cause_and_gives_status_1(run, tmp_path, capsys):
     assert run("analyze", "--source", tmp_path / "absent", "--output", tmp_path) == 1
     assert "Path does not exist" in capsys.readouterr().err
+
+
+def test_the_documented_queries_are_those_on_offer():
+    listed = (Path(__file__).parent.parent / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)`", listed, re.MULTILINE)) == list(named_queries())
