@@ -6,17 +6,34 @@ team never is: its pairs would grow with the square of its size, so its sums go
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinemetry.operators.joins import lookup_join, salted_join
 from cinemetry.operators.skew import HotKeys, find_hot_keys
 from cinemetry.session import iteration_session
-from cinemetry.sources.scratch import materialize, stash
+from cinemetry.sources.scratch import Stash, materialize, stash
 
 LARGEST_LISTED_TEAM = 128
 
 
+@dataclass(frozen=True)
+class _Joinable:
+    """Stored rows that every step joins on ``key``. Their hot keys are found once."""
+
+    rows: DataFrame
+    key: str
+    hot: HotKeys | None
+
+    @classmethod
+    def of(cls, stored: Stash, spark: SparkSession, key: str, other: str) -> "_Joinable":
+        rows = stored.rows_in(spark).select(key, other)
+        return cls(rows, key, find_hot_keys(rows, [key], row_count=stored.row_count))
+
+    def join(self, lookup: DataFrame) -> DataFrame:
+        return salted_join(self.rows, lookup.hint("shuffle_hash"), [self.key], self.hot)
+
+
 @dataclass(frozen=True)
 class _Circles:
     """Partnerships within large teams, without listing their pairs.
@@ -25,38 +42,22 @@ class _Circles:
     they share one, and then all their nodes are partners, so sums can be taken circle by circle.
     """
 
-    of_node: DataFrame
-    touching: DataFrame
-
-    @classmethod
-    def of(cls, teams: DataFrame) -> "_Circles":
-        seats = teams.withColumn("team", F.xxhash64("members")).select("team", F.explode("members").alias("node"))
-        of_node = materialize(seats.groupBy("node").agg(F.bit_xor("team").alias("circle")))
-        present = lookup_join(seats, of_node, ["node"]).select("team", "circle").distinct()
-        touching = lookup_join(present, present.withColumnRenamed("circle", "other"), ["team"])
-        return cls(of_node, materialize(touching.select("circle", "other").distinct()))
-
-    def uncovered(self, links: DataFrame) -> DataFrame:
-        """The links between nodes that share no large team."""
-        placed = lookup_join(links, self.of_node, ["node"], "left")
-        placed = lookup_join(placed, self.of_node.toDF("partner", "other"), ["partner"], "left")
-        outside = placed.where(F.col("circle").isNull() | F.col("other").isNull())
-        apart = lookup_join(placed.dropna(), self.touching, ["circle", "other"], "anti")
-        return outside.unionByName(apart).select("node", "partner")
+    members: _Joinable
+    touching: _Joinable
 
     def reach(self, shares: DataFrame) -> DataFrame:
         """Per node, the ``reached_nodes`` of its large teams, itself included, and their ``reached_share``."""
         sums = (
-            shares.join(self.of_node, "node")
+            shares.join(self.members.rows, "node")
             .groupBy("circle")
             .agg(F.count("*").alias("nodes"), F.sum("share").alias("share"))
         )
         reached = (
-            lookup_join(self.touching, sums, ["circle"])
+            self.touching.join(sums)
             .groupBy(F.col("other").alias("circle"))
             .agg(F.sum("nodes").alias("reached_nodes"), F.sum("share").alias("reached_share"))
         )
-        return lookup_join(self.of_node, reached, ["circle"]).drop("circle")
+        return self.members.join(reached).drop("circle")
 
 
 @dataclass(frozen=True)
@@ -64,11 +65,11 @@ class TeamNetwork:
     """The partners from small teams as links, and those from large teams as circles.
 
     Every node also has a link to itself, over which its own share travels. That keeps ``gather`` to
-    one join and one aggregation, and lets it be chained without the plan branching.
+    one join and one aggregation, and lets it be chained without the plan branching. The network's
+    DataFrames belong to an ``iteration_session``.
     """
 
-    _links: DataFrame
-    _hot: HotKeys | None
+    _links: _Joinable
     _circles: _Circles | None
 
     @classmethod
@@ -76,24 +77,23 @@ class TeamNetwork:
         """The network of the teams in the array column ``members``. Teams of one are left out."""
         is_large = F.size("members") > largest_listed_team
         teams = rows.select(F.sort_array(members).alias("members")).where(F.size("members") > 1).distinct()
-        partners = F.when(is_large, F.array("node")).otherwise(F.col("members"))
-        links = stash(
-            teams.select("members", F.explode("members").alias("node"))
-            .select("node", is_large.alias("in_large_team"), F.explode(partners).alias("partner"))
-            .groupBy("node", "partner")
-            .agg(F.bool_or("in_large_team").alias("in_large_team")),
-            has_large_teams=F.bool_or("in_large_team"),
+        links = stash(_links(teams, is_large), has_large_teams=F.bool_or("in_large_team"))
+        if not links.observed["has_large_teams"]:
+            spark = iteration_session(rows.sparkSession, links.row_count)
+            return cls(_Joinable.of(links, spark, "node", "partner"), None)
+
+        circled, touching = _circles(teams.where(is_large))
+        own_links = circled.rows.select("node", "node")
+        links = stash(_uncovered(links.rows, circled.rows, touching.rows).union(own_links))
+        spark = iteration_session(rows.sparkSession, links.row_count + touching.row_count)
+        return cls(
+            _Joinable.of(links, spark, "node", "partner"),
+            _Circles(_Joinable.of(circled, spark, "circle", "node"), _Joinable.of(touching, spark, "circle", "other")),
         )
-        circles = _Circles.of(materialize(teams.where(is_large))) if links.observed["has_large_teams"] else None
-        if circles:
-            links = stash(circles.uncovered(links.rows).union(circles.of_node.select("node", "node")))
-        spark = rows.sparkSession if circles else iteration_session(rows.sparkSession, links.row_count)
-        listed = links.rows_in(spark).select("node", "partner")
-        return cls(listed, find_hot_keys(listed, ["node"], row_count=links.row_count), circles)
 
     def nodes(self) -> DataFrame:
         """Each ``node`` that has a partner."""
-        return self._links.where("node = partner").select("node")
+        return self._links.rows.where("node = partner").select("node")
 
     def gather(self, shares: DataFrame) -> DataFrame:
         """Add to each ``node`` and its ``share`` its ``partner_count`` and their summed shares, ``incoming``."""
@@ -109,7 +109,7 @@ class TeamNetwork:
 
     def _gather_over_links(self, shares: DataFrame) -> DataFrame:
         return (
-            salted_join(self._links, shares.hint("shuffle_hash"), ["node"], self._hot)
+            self._links.join(shares)
             .selectExpr("partner AS node", "node = partner AS is_own", "share")
             .groupBy("node")
             .agg(
@@ -118,3 +118,32 @@ class TeamNetwork:
                 F.expr("sum(if(is_own, 0, share)) AS incoming"),
             )
         )
+
+
+def _links(teams: DataFrame, is_large: Column) -> DataFrame:
+    """Each node's link to itself, and to the other members of its small teams."""
+    partners = F.when(is_large, F.array("node")).otherwise(F.col("members"))
+    return (
+        teams.select("members", F.explode("members").alias("node"))
+        .select("node", is_large.alias("in_large_team"), F.explode(partners).alias("partner"))
+        .groupBy("node", "partner")
+        .agg(F.bool_or("in_large_team").alias("in_large_team"))
+    )
+
+
+def _circles(teams: DataFrame) -> tuple[Stash, Stash]:
+    """Each ``node`` of the large ``teams`` with its ``circle``, and each circle with every ``other`` it touches."""
+    seats = materialize(
+        teams.withColumn("team", F.xxhash64("members")).select("team", F.explode("members").alias("node"))
+    )
+    circled = stash(seats.groupBy("node").agg(F.bit_xor("team").alias("circle")))
+    present = lookup_join(seats, circled.rows, ["node"]).select("team", "circle").distinct()
+    touching = lookup_join(present, present.withColumnRenamed("circle", "other"), ["team"])
+    return circled, stash(touching.select("circle", "other").distinct())
+
+
+def _uncovered(links: DataFrame, circled: DataFrame, touching: DataFrame) -> DataFrame:
+    """The links between nodes that share no large team."""
+    placed = lookup_join(links, circled, ["node"], "left")
+    placed = lookup_join(placed, circled.toDF("partner", "other"), ["partner"], "left")
+    return lookup_join(placed, touching, ["circle", "other"], "anti").select("node", "partner")
