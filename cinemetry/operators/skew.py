@@ -1,8 +1,8 @@
 """Finding the keys that hold too many rows for one task.
 
-A key is hot when it holds more than half of what a shuffle task gets on average. Hot keys are found
-from a sample, the way Spark finds the bounds of a range partitioning. The sample only decides how
-work is divided: every row is processed, and results are the same whichever keys are found.
+Hot keys are found from a sample, the way Spark finds the bounds of a range partitioning. The sample
+only decides how work is divided: every row is processed, and results are the same whichever keys are
+found.
 """
 
 import math
@@ -10,19 +10,23 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinemetry.functions.binding import let
 from cinemetry.session import shuffle_width
 
+# A key is hot when it holds this many times the rows of an average shuffle task. Below that, splitting
+# it costs more than it saves.
+_HOT_TASK_SHARES = 1.5
+
 # A key with fewer rows than this setting says is never split.
 MIN_HOT_ROWS_SETTING = "spark.cinemetry.minHotKeyRows"
 _DEFAULT_MIN_HOT_ROWS = "40000"
 
 # Blocks are dealt to tasks by their hash, which is even only if there are many of them.
 _LEAST_BLOCKS = 128
-_LEAST_BLOCKS_PER_HOT_KEY = 2
+_LEAST_BLOCKS_PER_HOT_KEY = 3
 _SAMPLES_PER_BLOCK = 64
 
 _KEY_HASH = "_key_hash"
@@ -53,13 +57,10 @@ def find_hot_keys(
     A few cut points per shuffle task are fetched, however many rows there are. Pass ``row_count``
     where it is known, to save a pass.
     """
-    spark = rows.sparkSession
     row_count = rows.count() if row_count is None else row_count
-    least_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, _DEFAULT_MIN_HOT_ROWS))
-    hot_rows = max(least_rows, row_count / (2 * shuffle_width(spark)))
+    hot_rows, block_rows = _hot_key_and_block_rows(rows.sparkSession, row_count)
     if row_count <= hot_rows:
         return None
-    block_rows = math.ceil(min(hot_rows / _LEAST_BLOCKS_PER_HOT_KEY, max(least_rows, row_count / _LEAST_BLOCKS)))
 
     # The casts make an int key hash like a bigint key on the other side of a join.
     key_types = dict(rows.dtypes)
@@ -78,6 +79,13 @@ def find_hot_keys(
     return HotKeys(is_hot, block, max(map(len, cuts.values())) + 1, has_ties=len(set(listed)) < len(listed))
 
 
+def _hot_key_and_block_rows(spark: SparkSession, row_count: int) -> tuple[float, int]:
+    """From how many rows a key is hot, and how many go into each of its blocks."""
+    least_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, _DEFAULT_MIN_HOT_ROWS))
+    hot_rows = max(least_rows, _HOT_TASK_SHARES * row_count / shuffle_width(spark))
+    return hot_rows, math.ceil(min(hot_rows / _LEAST_BLOCKS_PER_HOT_KEY, max(least_rows, row_count / _LEAST_BLOCKS)))
+
+
 def _cuts(positions: DataFrame, block_rows: int) -> dict[int, list[str]]:
     """Per key hash, the positions at which about ``block_rows`` more rows have passed, as JSON."""
     stride = min(_SAMPLES_PER_BLOCK, block_rows)
