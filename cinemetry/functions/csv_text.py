@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cinemetry.functions.names import quoted
+
 # Quotes are doubled and a backslash is an ordinary character; Spark's default is the other way.
 RFC_4180_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
@@ -14,7 +16,7 @@ _FIELD = rf'(?>{_OPEN_FIELD}"|[^",\r\n]*)'
 
 def text_schema(names: Sequence[str]) -> str:
     """A schema with a string column for each name."""
-    return ", ".join(f"`{name}` string" for name in names)
+    return ", ".join(f"{quoted(name)} string" for name in names)
 
 
 def record_fields(record: Column, names: Sequence[str]) -> Column:

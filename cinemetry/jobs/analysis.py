@@ -38,9 +38,10 @@ def run_analysis(spark: SparkSession, source: str, output: str) -> dict[str, Dat
     """
     catalogue = stash(read_csv(spark, source, CATALOGUE_FIELDS))
     catalogue.rows.createOrReplaceTempView("movies")
+    films = catalogue.rows.select(*FILM_COLUMNS)
 
     def write(name: str) -> tuple[DataFrame, float]:
-        return timed(lambda: StoredTable(spark, f"{output}/{name}").replace(_REPORTS[name](catalogue.rows)))
+        return timed(lambda: StoredTable(spark, f"{output}/{name}").replace(_REPORTS[name](films)))
 
     written = dict(zip(_REPORTS, run_together(spark, *[partial(write, name) for name in _REPORTS]), strict=True))
     seconds = {name: taken for name, (_, taken) in written.items()}
@@ -72,7 +73,7 @@ def movie_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _top_rated(movies: DataFrame) -> DataFrame:
     ties = map(F.asc_nulls_last, ("title", "rating_count", "year", "genres"))
-    return best_rated(movies.select(*FILM_COLUMNS), list(ties))
+    return best_rated(movies, list(ties))
 
 
 def _decade_trend(movies: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructField
 
-from cinemetry.operators.profiling import column_of, is_missing
+from cinemetry.functions.names import column_named
+from cinemetry.operators.profiling import is_missing
 
 
 @dataclass(frozen=True)
@@ -42,12 +43,12 @@ class CleaningRules:
 
     def _filled(self, field: StructField) -> Column:
         if field.name not in self.defaults:
-            return column_of(field)
+            return column_named(field.name)
         default = F.lit(self.defaults[field.name]).cast(field.dataType)
-        return F.when(self._is_absent(field), default).otherwise(column_of(field)).alias(field.name)
+        return F.when(self._is_absent(field), default).otherwise(column_named(field.name)).alias(field.name)
 
     def _is_absent(self, field: StructField) -> Column:
-        value = column_of(field)
+        value = column_named(field.name)
         if isinstance(field.dataType, DoubleType | FloatType):
             return value.isNull() | F.isnan(value)
         if self.blank_is_absent and isinstance(field.dataType, StringType):

@@ -6,17 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
+from cinemetry.functions.names import column_named
 from cinemetry.functions.sketches import distinct_estimate, distinct_sketch
 
 
-def column_of(field: StructField) -> Column:
-    """The column of ``field``, even if its name holds dots or backticks."""
-    return F.col("`" + field.name.replace("`", "``") + "`")
-
-
 def is_missing(field: StructField) -> Column:
     """Null, or text of nothing but U+0020 spaces. NaN and zero are values."""
-    value = column_of(field)
+    value = column_named(field.name)
     return value.isNull() | (F.trim(value) == "") if isinstance(field.dataType, StringType) else value.isNull()
 
 
@@ -30,8 +26,8 @@ def profile_cardinality(rows: DataFrame) -> DataFrame:
     """Per column: the exact ``value_count`` of non-null values, and a ``distinct_estimate`` of them."""
     return _per_column(
         rows,
-        value_count=lambda field: F.count(column_of(field)),
-        distinct_estimate=lambda field: distinct_estimate(distinct_sketch(column_of(field))),
+        value_count=lambda field: F.count(column_named(field.name)),
+        distinct_estimate=lambda field: distinct_estimate(distinct_sketch(column_named(field.name))),
     )
 
 
@@ -42,7 +38,7 @@ def profile_schema(rows: DataFrame) -> DataFrame:
         position=lambda field: F.lit(rows.columns.index(field.name) + 1),
         data_type=lambda field: F.lit(field.dataType.simpleString()),
         total_rows=lambda _: F.count("*"),
-        null_count=lambda field: F.count_if(column_of(field).isNull()),
+        null_count=lambda field: F.count_if(column_named(field.name).isNull()),
     )
 
 

@@ -14,6 +14,9 @@ from cinemetry.sources.schemas import SCHEMAS
 _LEAST_BYTES_TO_SPREAD = 2 << 20
 _MOST_FOOTERS_TO_READ = 64
 
+# By default Spark ignores a file that is a week older than the newest it has seen.
+_OLDEST_FILE_TO_TAKE = "36500d"
+
 
 def dataset_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the dataset ``name``."""
@@ -44,16 +47,19 @@ def watch_dataset(
     spark: SparkSession, path: str, name: str, files_per_batch: int | None = None, spread: bool = False
 ) -> DataFrame:
     """A stream of the Parquet files that lie at ``path`` or land there later."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    rows = reader.parquet(watchable(spark, path))
+    rows = watch_files(spark, path, "parquet", SCHEMAS[name], files_per_batch)
     return _spread(rows, path) if spread else rows
 
 
-def watchable(spark: SparkSession, path: str) -> str:
-    """A file stream takes a folder or a pattern, so a single file is named by a pattern."""
-    return re.sub(r"(\w)$", r"[\1]", path) if Location(spark, path).is_file() else path
+def watch_files(
+    spark: SparkSession, path: str, file_format: str, schema: str, files_per_batch: int | None, **options: object
+) -> DataFrame:
+    """A stream of the rows of the files that lie at ``path`` or land there later, however old they are."""
+    reader = spark.readStream.format(file_format).schema(schema).options(maxFileAge=_OLDEST_FILE_TO_TAKE, **options)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # A file stream takes a folder or a pattern, so a single file is named by a pattern.
+    return reader.load(re.sub(r"(\w)$", r"[\1]", path) if Location(spark, path).is_file() else path)
 
 
 def _spread(rows: DataFrame, path: str) -> DataFrame:

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from cinemetry.functions.binding import once
 from cinemetry.functions.csv_text import RFC_4180_OPTIONS, record_fields, text_schema
+from cinemetry.functions.names import column_named
 from cinemetry.functions.numbers import parse_plain
-from cinemetry.functions.text import empty_to_null
-from cinemetry.sources.datasets import watchable
+from cinemetry.functions.text import BYTE_ORDER_MARK, empty_to_null
+from cinemetry.sources.datasets import watch_files
 from cinemetry.sources.large_csv import has_oversized_file, read_records
 
 # monotonically_increasing_id() counts a partition's rows in this many low bits.
@@ -19,7 +20,7 @@ _ROW_NUMBER_BITS = 33
 def typed_fields(fields: Mapping[str, str]) -> list[Column]:
     """Convert text columns to the types in ``fields``. An empty or unfit cell gives null."""
     return [
-        (empty_to_null(F.col(name)) if kind == "string" else parse_plain(F.col(name), kind)).alias(name)
+        (empty_to_null(column_named(name)) if kind == "string" else parse_plain(column_named(name), kind)).alias(name)
         for name, kind in fields.items()
     ]
 
@@ -27,30 +28,37 @@ def typed_fields(fields: Mapping[str, str]) -> list[Column]:
 def read_csv(
     spark: SparkSession, path: str, fields: Mapping[str, str] | None = None, multiline: bool = True
 ) -> DataFrame:
-    """Read CSV files that have a header.
+    """Read CSV files that all have the same header.
 
-    ``fields`` declares names and types in file order. Without it Spark infers them in an extra pass,
-    and one bad cell turns a number column into text. With it, a file that dwarfs the others is shared
-    among many tasks even if it is ``multiline``.
+    ``fields`` declares names and types. If the header has all those names, it decides their order and
+    its other columns come along as text; if not, the fields are taken by position. A file that dwarfs
+    the others is shared among many tasks even if it is ``multiline``.
+
+    Without ``fields`` Spark infers the types in an extra pass, and one bad cell turns a number column
+    into text.
     """
     reader = spark.read.options(header=True, multiLine=multiline, **RFC_4180_OPTIONS)
     if fields is None:
         return reader.csv(path, inferSchema=True)
+    header = [name.strip(f'{BYTE_ORDER_MARK}" ') for name in reader.csv(path).columns]
+    if set(fields) <= set(header):
+        fields = {name: fields.get(name, "string") for name in header}
+
     records = read_records(spark, path) if multiline and has_oversized_file(spark, path) else None
-    if records is not None:
-        split = records.select(once(record_fields(F.col("record_text"), list(fields))).alias("fields"))
-        return split.select("fields.*").select(typed_fields(fields))
-    return reader.schema(text_schema(list(fields))).csv(path).select(typed_fields(fields))
+    if records is None:
+        cells = reader.schema(text_schema(list(fields))).csv(path)
+    else:
+        cells = records.select(once(record_fields(F.col("record_text"), list(fields))).alias("cells")).select("cells.*")
+    return cells.select(typed_fields(fields))
 
 
 def watch_csv(
     spark: SparkSession, path: str, fields: Mapping[str, str], files_per_batch: int | None = None
 ) -> DataFrame:
-    """A stream of the typed records of the CSV files that lie at ``path`` or land there later."""
-    reader = spark.readStream.options(header=True, multiLine=True, **RFC_4180_OPTIONS)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.schema(text_schema(list(fields))).csv(watchable(spark, path)).select(typed_fields(fields))
+    """A stream of the typed records of the CSV files at ``path``, whose columns are ``fields`` in that order."""
+    options = {"header": True, "multiLine": True, **RFC_4180_OPTIONS}
+    cells = watch_files(spark, path, "csv", text_schema(list(fields)), files_per_batch, **options)
+    return cells.select(typed_fields(fields))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cinemetry.functions.names import quoted
 from cinemetry.sources.filesystem import Location, OwnFolder
 
 MOST_UNMERGED_WRITES = 16
@@ -158,7 +159,7 @@ class StoredTable:
         return self._parquet(schema, [write.folder for write in writes])
 
     def _parquet(self, schema: StructType, folders: list[Location]) -> DataFrame:
-        return self._spark.read.schema(schema).parquet(*map(str, folders)).select(schema.names)
+        return self._spark.read.schema(schema).parquet(*map(str, folders)).select(*map(quoted, schema.names))
 
 
 class KeyedTable(StoredTable):

@@ -33,6 +33,17 @@ def test_cleaning_writes_the_table_and_its_report(spark, catalogue_csv, tmp_path
     assert_same_rows(stored(spark, tmp_path, "cleaned"), first)
 
 
+def test_further_columns_are_profiled_kept_and_do_not_disturb_the_reports(spark, tmp_path):
+    header = "film.id,directors,countries,genres,genre,mean,rating_count,rating_score,year,title"
+    (tmp_path / "films.csv").write_text(f"{header}\n1,X,US,drama,,x,5,9.0,1994,A\n,Y,US,drama,,x,,7.0,1995,B\n")
+    source, output = str(tmp_path / "films.csv"), tmp_path / "out"
+    assert cleaning.run_cleaning(spark, source, str(output)).columns == header.split(",")
+    assert last_report(output, "cleaning")["missing"]["film.id"] == {"count": 1, "percent": 50}
+    reports = analysis.run_analysis(spark, source, str(output))
+    assert rows_of(reports["genre_stats"]) == [(1, "drama", 2, 8.0)]
+    assert rows_of(reports["above_decade"]) == [(1, "A", 1994, 9.0, 8.0, 1.0)]
+
+
 def test_cleaning_and_profiling_take_any_columns(spark):
     rows = frame(spark, "a.b string, `c` double", [(" ", 1.0), ("\t", math.nan), (None, 2.0), ("x", None)])
     assert_same_rows(profile_missing(rows), [("a.b", 4, 2, 50.0), ("`c`", 4, 1, 25.0)])

@@ -1,5 +1,6 @@
 """Reading CSV files, Parquet datasets and Kafka records."""
 
+import os
 from datetime import UTC, datetime
 
 import pyarrow as pa
@@ -8,8 +9,9 @@ import pytest
 
 from cinemetry.sources.broker import as_messages, is_kafka, kafka_options
 from cinemetry.sources.datasets import read_dataset
-from cinemetry.sources.files import read_csv
+from cinemetry.sources.files import read_csv, watch_csv
 from cinemetry.sources.schemas import CATALOGUE_FIELDS
+from cinemetry.streaming.catalogue import run_catalogue_ingest
 from tests.support import assert_same_rows, frame, physical_plan, rows_of, settings
 
 
@@ -21,6 +23,30 @@ def test_csv_is_read_with_or_without_a_schema_and_line_breaks(spark, catalogue_c
     assert (declared.count(), read_csv(spark, catalogue_csv, CATALOGUE_FIELDS, multiline=False).count()) == (11, 12)
 
 
+@pytest.mark.parametrize("multiline", [True, False])
+@pytest.mark.parametrize(
+    ("content", "expected"),
+    [
+        ('\ufeff"year",id.old,title\n1994,7,A', {"year": 1994, "id.old": "7", "title": "A"}),
+        ("Titel,Jahr,Nummer\nA,1994,7", {"title": "A", "year": 1994}),
+    ],
+)
+def test_fields_are_found_by_name_or_else_by_position(spark, tmp_path, multiline, content, expected):
+    (tmp_path / "films.csv").write_text(content, encoding="utf-8")
+    found = read_csv(spark, str(tmp_path), {"title": "string", "year": "int"}, multiline)
+    assert found.toArrow().to_pylist() == [expected]
+
+
+def test_a_stream_takes_a_file_that_is_years_older_than_the_last(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for name, modified in [("new.csv", 1_700_000_000), ("restored.csv", 1_000_000_000)]:
+        (landing / name).write_text("header\nA,1994,9.0,1,drama")
+        os.utime(landing / name, (modified, modified))
+        figures = run_catalogue_ingest(watch_csv(spark, str(landing), CATALOGUE_FIELDS), str(tmp_path / "out"))
+    assert rows_of(figures.read().select("genre", "movie_count")) == [("drama", 2)]
+
+
 @pytest.mark.parametrize(("row_groups", "is_shuffled"), [(1, True), (40, False)])
 def test_only_an_input_that_cannot_be_split_is_spread(spark, tmp_path, monkeypatch, row_groups, is_shuffled):
     monkeypatch.setattr("cinemetry.sources.datasets.task_slots", lambda _: 8)

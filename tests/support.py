@@ -17,10 +17,11 @@ from cinemetry.operators.skew import MIN_HOT_ROWS_SETTING
 from cinemetry.outputs import open_table
 from cinemetry.sources.schemas import SCHEMAS
 
-# Small tables then take the paths of huge ones: keys are cut into blocks and nothing is broadcast.
-# The time zone has a daylight saving gap inside the sensor data.
+# Small tables then take the paths of huge ones: a key with a sixteenth of the rows is cut into blocks,
+# and no lookup is broadcast. The time zone has a daylight saving gap inside the sensor data.
 LARGE_SCALE_SETTINGS = {
     MIN_HOT_ROWS_SETTING: "3",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "24",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.session.timeZone": "Europe/Berlin",
 }
