@@ -7,9 +7,10 @@ such a hash are one edit apart, so the join makes hardly more candidates than th
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinemetry.functions.binding import once
 from cinemetry.operators.joins import lookup_join
 
 # The text around a segment is hashed once for all its characters, which keeps long texts cheap.
@@ -37,17 +38,19 @@ def one_edit_pairs(texts: DataFrame, keys: Sequence[str], text: str, identifier:
         variants.where(F.col("left_out") != _NOTHING_LEFT_OUT)
         .join(other.hint("merge"), "variant")
         .where(replaced | deleted)
-        .select("id", "other_id")
-        .distinct()
+        .groupBy("id", "other_id", deleted.alias("is_deletion"))
+        .agg(F.min("left_out").alias("left_out"))
     )
 
+    # The texts themselves confirm what the hashes suggest. ``levenshtein`` would take quadratic time for that.
     whole_rows = texts.select(F.col(identifier).alias("id"), F.struct(*texts.columns).alias("one"))
-    one, two = F.col("one"), F.col("two")
+    one, two, left_out = F.col("one"), F.col("two"), F.col("left_out")
+    rest_of_two = F.when(F.col("is_deletion"), two[text]).otherwise(_without(two[text], left_out))
     in_order = one[text] < two[text]
     return (
         candidates.join(whole_rows, "id")
         .join(whole_rows.toDF("other_id", "two"), "other_id")
-        .where(F.levenshtein(one[text], two[text], 1) == 1)
+        .where(_without(one[text], left_out) == rest_of_two)
         .select(F.when(in_order, one).otherwise(two).alias("a"), F.when(in_order, two).otherwise(one).alias("b"))
     )
 
@@ -77,19 +80,25 @@ def _halves(texts: DataFrame, keys: Sequence[str], text: str, identifier: str) -
 
 
 def _variants(halves: DataFrame) -> DataFrame:
-    """Per text, a hash for each character that may be ``left_out``; a lacking text is hashed whole."""
-    text, at, segment, left_out = F.col("text"), F.col("at"), F.col("segment"), F.col("left_out")
-    end = F.least(at + _SEGMENT, F.col("end"))
-    segments = halves.withColumn("at", F.explode(F.sequence("start", F.col("end") - 1, F.lit(_SEGMENT)))).select(
-        "id",
-        "lacking",
+    """Per text, a hash for each position that may be ``left_out``; a lacking text is hashed whole."""
+    text, at, segment, index = F.col("text"), F.col("at"), F.col("segment"), F.col("index")
+    end, is_lacking = F.least(at + _SEGMENT, F.col("end")), F.col("lacking") == 1
+    parts = F.struct(
         F.xxhash64("half", at, F.left(text, at), F.right(text, F.col("length") - end)).alias("around"),
         F.substring(text, at + 1, end - at - F.col("lacking")).alias("segment"),
     )
-    choices = F.when(F.col("lacking") == 1, F.lit([_NOTHING_LEFT_OUT])).otherwise(
-        F.sequence(F.lit(0), F.length(segment) - 1)
+    segments = (
+        halves.withColumn("at", F.explode(F.sequence("start", F.col("end") - 1, F.lit(_SEGMENT))))
+        .select("id", "lacking", at, once(parts).alias("parts"))
+        .select("id", "lacking", at, "parts.*")
     )
-    shortened = F.concat(F.left(segment, left_out), F.substr(segment, left_out + 2))
-    return segments.withColumn("left_out", F.explode(choices)).select(
-        "id", F.xxhash64("around", shortened).alias("variant"), "left_out"
+    choices = F.sequence(F.lit(0), F.when(is_lacking, 0).otherwise(F.length(segment) - 1))
+    return segments.withColumn("index", F.explode(choices)).select(
+        "id",
+        F.xxhash64("around", F.when(is_lacking, segment).otherwise(_without(segment, index))).alias("variant"),
+        F.when(is_lacking, _NOTHING_LEFT_OUT).otherwise(at + index).alias("left_out"),
     )
+
+
+def _without(text: Column, index: Column) -> Column:
+    return F.concat(F.left(text, index), F.substr(text, index + 2))

@@ -68,8 +68,8 @@ def predict_scores(movies: DataFrame) -> DataFrame:
 def predict_genres(movies: DataFrame) -> DataFrame:
     """``predicted_genre`` for the films with "missing" genres and the held-out "test" films.
 
-    Each of a film's title words, countries, directors and decade votes for the genre it most often goes
-    with, by how much it raises that genre's share. The genre with the highest raised share wins. The
+    Each of a film's title words, countries, directors and decade votes for the genre most typical of
+    it, by how much it raises that genre's share. The genre with the highest raised share wins. The
     film's own ``genres`` and the ``commonest_genre`` come along for evaluation.
     """
     films = movies.withColumn("genres", tags(F.col("genres")))
@@ -84,7 +84,9 @@ def predict_genres(movies: DataFrame) -> DataFrame:
     # A film is split evenly over its genres, so that summing the parts counts it once.
     training = films.where(is_training).withColumn("part", 1 / F.size("genres"))
     shares, commonest_genre, commonest_share = _genre_shares(training)
-    votes = _genre_votes(_by_trait(training, kinds, "genres", "part"), shares)
+    # A film that is listed a thousand times is still one piece of evidence about its traits.
+    examples = training.select("title", "year", "countries", "directors", "genres", "part").distinct()
+    votes = _genre_votes(_by_trait(examples, kinds, "genres", "part"), shares)
 
     film = ["row_id", "subset", "genres"]
     scores = (
@@ -113,17 +115,16 @@ def _genre_shares(training: DataFrame) -> tuple[DataFrame, str | None, float]:
 
 def _genre_votes(traits: DataFrame, shares: DataFrame) -> DataFrame:
     """The traits that speak for a ``genre``, with its overall ``share`` and the ``lift`` they give it."""
-    films = F.round(F.sum("parts"))
-    favourites = keep_last(_count_genres(traits, "trait"), ["trait"], ["hits", "genre"], films=films)
+    # A hit in a rare genre tells more about a trait than one in a genre that most films have anyway.
+    counts = lookup_join(_count_genres(traits, "trait"), shares, ["genre"])
+    telling = -F.col("hits") * F.log("share")
+    favourites = keep_last(counts, ["trait"], [telling, "genre"], films=F.round(F.sum("parts")))
     expected = F.col("films") * F.col("share")
     surplus = F.col("hits") - expected
     # Whole millionths add up alike in any order, so ties between genres break the same way every run.
     lift = (surplus / (F.col("films") + _PRIOR_FILMS)).cast("decimal(7,6)")
-    return (
-        lookup_join(favourites, shares, ["genre"])
-        .where(surplus > _LEAST_DEVIATIONS * F.sqrt(expected * (1 - F.col("share"))))
-        .select("trait", "genre", "share", lift.alias("lift"))
-    )
+    is_beyond_chance = surplus > _LEAST_DEVIATIONS * F.sqrt(expected * (1 - F.col("share")))
+    return favourites.where(is_beyond_chance).select("trait", "genre", "share", lift.alias("lift"))
 
 
 def _count_genres(training: DataFrame, *keys: str) -> DataFrame:

@@ -34,5 +34,5 @@ def test_edits_at_every_position_of_a_long_text(spark):
 
 
 def test_very_long_texts_are_compared_whole(spark):
-    base = "".join(random.Random(0).choices("abcdé", k=30_000))
+    base = "".join(random.Random(0).choices("abcdé", k=100_000))
     check(spark, [(1, text) for text in [base, base + "x", base[:-2] + "yz", "x" + base[1:]]])

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinemetry.jobs.predictions import run_genre_prediction, run_score_prediction
+from cinemetry.plans.catalogue.predictions import predict_genres
 from cinemetry.plans.telemetry.diagnosis import diagnose, sensor_fault_diagnosis
 from cinemetry.plans.telemetry.fleet import climates, device_climate_clusters
 from cinemetry.plans.telemetry.series import next_hour_forecasts, temperature_forecast
@@ -65,6 +66,15 @@ def test_genre_prediction_covers_odd_rows_and_ignores_test_genres(spark, odd_dat
     assert_same_rows(run_genre_prediction(changed, str(tmp_path)), predicted)
 
 
+def test_one_film_listed_very_often_does_not_sway_the_other_predictions(spark, sample_data):
+    movies = load(spark, sample_data, "movies")
+    model = next(m for m in dataset_rows(sample_data, "movies") if len(tags_of(m["genres"])) == 3 and m["countries"])
+    copies = frame(spark, "movies", [model | {"row_id": 10**12 + 5 * number + 1} for number in range(2000)])
+    tested = predict_genres(movies.union(copies)).where("subset = 'test'")
+    hits = [guess in genres for guess, genres in rows_of(tested.select("predicted_genre", "genres"))]
+    assert np.mean(hits) > 0.55
+
+
 def test_climates_are_close_to_the_best_split(spark, sample_data):
     found = rows_of(device_climate_clusters(spark, str(sample_data)))
     _, means = run_sql(
