@@ -2,6 +2,7 @@
 
 import argparse
 import logging
+import re
 import sys
 from collections.abc import Callable, Sequence
 from datetime import timedelta
@@ -108,7 +109,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
     def add(name: str, described: Callable, options: Sequence[str], action: Action) -> argparse.ArgumentParser:
-        summary = described.__doc__.splitlines()[0].replace("``", "")
+        summary = _summary(described)
         command = commands.add_parser(name, help=summary, description=summary)
         for option in options:
             command.add_argument(f"--{option}", **_OPTIONS[option])
@@ -144,6 +145,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _summary(function: Callable) -> str:
+    """The first line of a docstring, without what it says of the return value."""
+    first_line = function.__doc__.splitlines()[0].replace("``", "")
+    return re.sub(r", and return \w+(?=\.)| and return| Returns .*", "", first_line)
+
+
 def _run_file_job(spark: SparkSession, given: argparse.Namespace) -> object:
     return _FILE_JOBS[given.command](spark, given.source, given.output)
 

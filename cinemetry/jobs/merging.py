@@ -27,10 +27,10 @@ def start_catalogue(movies: DataFrame, output: str) -> DataFrame:
 
 
 def merge_deliveries(records: DataFrame, output: str) -> DataFrame:
-    """Upsert delivery records into the table ``catalogue``, and return it with each film's ``outcome``.
+    """Upsert delivery records into the table ``catalogue``.
 
     A film's last delivered listing wins. The table remembers that record's id, so deliveries can be
-    merged in any order, or twice, to the same effect.
+    merged in any order, or twice, to the same effect. Returns the table with each film's ``outcome``.
     """
     catalogue = CATALOGUE.open(records.sparkSession, output)
     catalogue.append(_identified(type_records(records)).withColumn("row_id", F.lit(None).cast("bigint")))

@@ -45,7 +45,7 @@ def summarise(readings: DataFrame) -> DataFrame:
 
 
 def load_rollups(readings: DataFrame, output: str) -> DataFrame:
-    """Merge a load of readings into the table ``rollups``, and return the table.
+    """Merge a load of readings into the table ``rollups``. Returns the table.
 
     The first delivery of each reading is kept in ``counted_readings``, and the days of the devices in
     this load are summarised from there anew. So loads may come in any order, overlap or be repeated.

@@ -58,7 +58,7 @@ def scaling_report(spark: SparkSession, output: str) -> DataFrame:
 
 
 def run_scaling_trial(spark: SparkSession, source: str, output: str, cores: Sequence[int] = ()) -> DataFrame:
-    """Time the job at several core counts within this session, and return the comparison.
+    """Time the top-films job at several core counts within this session. Returns the comparison.
 
     By default these are a quarter, a half and all of the cluster. An untimed run warms the executors up.
     """

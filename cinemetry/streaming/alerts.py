@@ -22,7 +22,7 @@ ALERTS = Keyed("alerts", partial(keep_last, keys=["opened_by"], order=[REVISION]
 
 
 def run_voltage_alerts(readings: DataFrame, output: str, every: str | None = None) -> StoredTable:
-    """Keep the table ``alerts``.
+    """Keep the table ``alerts``, with one row for each sag in a device's voltage.
 
     A reading that is read late can open, split or close an alert in the past. So the voltages are kept
     in the table ``voltages``, and a device's alerts are redone from its earliest new reading on.
