@@ -4,33 +4,33 @@ Adaptive execution splits a skewed join only if both sides come straight from a
 joined to its own aggregate does not qualify, so these joins deal with skew themselves.
 """
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from cinemetry.operators.skew import HotKeys, find_hot_keys
 from cinemetry.session import size_setting
 from cinemetry.sources.scratch import stash
 
-_SALT = "_salt"
-# Parquet can pack millions of regular rows into a few kilobytes; a broadcast cannot.
-_LEAST_BYTES_PER_ROW = 8
+_SLOT_BYTES = 8
 _MOST_VALUES_TO_PUSH_DOWN = 512
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to ``lookup``; ``how`` is "inner", "left", "semi" or "anti".
 
-    The lookup is computed first and measured, in bytes and in rows. Within the session's broadcast
-    limit it is broadcast and ``rows`` is not shuffled at all. Beyond the limit both are shuffled, with
-    hot keys salted.
+    The lookup is computed first, and the bytes that its values take in memory are added up on the way.
+    Within the session's broadcast limit it is broadcast and ``rows`` is not shuffled at all. Beyond the
+    limit both are shuffled, with hot keys salted.
     """
-    stored = stash(lookup)
-    limit = size_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
-    if max(stored.folder.usage().byte_count, stored.row_count * _LEAST_BYTES_PER_ROW) <= limit:
+    stored = stash(lookup, byte_count=F.sum(_bytes_in_memory(F.struct("*"), lookup.schema)))
+    if (stored.observed["byte_count"] or 0) <= size_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold"):
         return rows.join(F.broadcast(stored.rows), list(keys), how)
-    return salted_join(rows, stored.rows, keys, find_hot_keys(rows, keys), how)
+    # Without the hint Spark would go by the size of the files, in which gigabytes may be packed into kilobytes.
+    return salted_join(rows, stored.rows.hint("merge"), keys, find_hot_keys(rows, keys), how)
 
 
 def salted_join(
@@ -39,10 +39,17 @@ def salted_join(
     """Deal the rows of each hot key over several tasks, and give each task that key's lookup rows."""
     if hot is None:
         return rows.join(lookup, list(keys), how)
-    shares = F.when(hot.is_hot, hot.most_blocks).otherwise(1)
-    dealt = rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns), shares))
-    repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), shares - 1)))
-    return dealt.join(repeated, [*keys, _SALT], how).drop(_SALT)
+    salt = "salt".rjust(max(map(len, rows.columns + lookup.columns)) + 1, "_")
+    shares = F.when(hot.is_hot, hot.most_blocks).otherwise(1).cast("long")
+    dealt = rows.withColumn(salt, F.pmod(row_hash(rows), shares))
+    repeated = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), shares - 1)))
+    return dealt.join(repeated, [*keys, salt], how).drop(salt)
+
+
+def row_hash(rows: DataFrame) -> Column:
+    """A hash of all of a row's values. Maps and variants, which Spark does not hash, count as their text."""
+    columns = [(F.col("`" + name.replace("`", "``") + "`"), kind) for name, kind in rows.dtypes]
+    return F.xxhash64(*[value.cast("string") if re.search("map<|variant", kind) else value for value, kind in columns])
 
 
 def restrict_scan(stored: DataFrame, new: DataFrame, column: str) -> DataFrame:
@@ -56,3 +63,21 @@ def restrict_scan(stored: DataFrame, new: DataFrame, column: str) -> DataFrame:
         return stored
     listed = F.col(column).isin([value for value in values if value is not None])
     return stored.where(listed | F.col(column).isNull() if None in values else listed)
+
+
+def _bytes_in_memory(value: Column, kind: DataType) -> Column:
+    """About what ``value`` takes in one of Spark's rows: a slot, and its content if that has no fixed size."""
+    none = F.lit(0).cast("long")
+    match kind:
+        case StringType() | BinaryType():
+            content = F.octet_length(value)
+        case StructType():
+            content = sum((_bytes_in_memory(value[field.name], field.dataType) for field in kind), none)
+        case ArrayType():
+            content = F.aggregate(value, none, lambda total, item: total + _bytes_in_memory(item, kind.elementType))
+        case MapType():
+            entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+            content = _bytes_in_memory(F.map_entries(value), ArrayType(entry))
+        case _:
+            content = none
+    return _SLOT_BYTES + F.coalesce(content, none)
