@@ -10,11 +10,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinemetry.llm.columns import named, spare_names
-from cinemetry.operators.joins import row_hash
+from cinemetry.operators.joins import lookup_join, row_hash
 from cinemetry.session import shuffle_width
 from cinemetry.sources.scratch import materialize
 
@@ -124,6 +125,23 @@ def training_order(
     return (ordered.withColumn(position_col, F.col(position)) if position_col else ordered).drop(position)
 
 
+def number_as_stored(stored: DataFrame, number_col: str = "sequence_no") -> DataFrame:
+    """Number, from 0, the rows of a ``training_order`` that was written to Parquet and read again.
+
+    Spark writes sorted rows to files in the order of their names, but does not read them in that order.
+    Rows that do not come straight from Parquet files have no such order, and get null.
+    """
+    try:
+        origin = stored.metadataColumn("_metadata")
+    except AnalysisException:
+        return stored.withColumn(number_col, F.lit(None).cast("long"))
+    file, row, before = spare_names(stored, "file", "row", "before")
+    located = stored.withColumns({file: origin["file_path"], row: origin["row_index"]})
+    rows_before = F.sum("count").over(Window.orderBy(file)) - F.col("count")
+    files = located.groupBy(file).count().select(file, rows_before.alias(before))
+    return lookup_join(located, files, [file]).withColumn(number_col, F.col(before) + F.col(row)).drop(file, row, before)
+
+
 def _place(docs: DataFrame, curriculum: Curriculum, size: Column, source_col: str, placement_col: str) -> DataFrame:
     own_size, lot, stretch, plan, middle = spare_names(docs, "size", "lot", "stretch", "plan", "middle")
 

@@ -10,6 +10,7 @@ from cinemetry.llm.embeddings import near_duplicate_vectors
 from cinemetry.llm.lengths import length_histogram
 from cinemetry.llm.simhash import near_duplicate_groups
 from cinemetry.llm.substrings import remove_repeats
+from cinemetry.llm.surrogates import replace_entities
 from cinemetry.llm.urls import UrlRule, judge_urls
 from cinemetry.sources.datasets import dataset_path
 from cinemetry.sources.scratch import materialize
@@ -27,6 +28,10 @@ URL_RULES = (
     UrlRule("block", "net", "/fr/"),
 )
 
+# Spark hides settings with "secret" in their name from its logs. The fallback is public, and fit for trials only.
+SURROGATE_KEY_SETTING = "spark.cinemetry.surrogateSecret"
+_TRIAL_KEY = "trial"
+
 _HELD_OUT_ONE_IN = 10
 
 
@@ -40,6 +45,11 @@ def standard_curriculum(docs: DataFrame) -> Curriculum:
     return Curriculum(rotating_schedule(docs, CURRICULUM_WEIGHTS), CURRICULUM_KNOTS)
 
 
+def surrogate_key(spark: SparkSession) -> str:
+    """The key from which this session draws surrogates."""
+    return spark.conf.get(SURROGATE_KEY_SETTING, _TRIAL_KEY)
+
+
 def adaptive_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, and its verdict by the thresholds of its language and source."""
     measured = materialize(quality.measure(corpus_table(spark, data_dir)).select("doc_id", *quality.GROUPS, "counts"))
@@ -85,6 +95,11 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with surrogates for its personal data, and how many it got."""
+    return replace_entities(corpus_table(spark, data_dir).select("doc_id", "text"), surrogate_key(spark))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
     tokenizer = bpe.Tokenizer.load()
