@@ -33,7 +33,7 @@ _PHRASE_WORDS = 8
 _SYMBOL = "[#*$%&|<>]"
 _COUNTS = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "n_lines long, n_letterless_words long, n_upper_words long"
+    "n_lines long, n_letterless_words long, n_upper_words long, n_stutters long"
 )
 
 
@@ -63,6 +63,7 @@ RULES = (
     Rule("repeated_phrases", "n_repeat_words", "n_words", 0.09),
     Rule("letterless_words", "n_letterless_words", "n_words", 0.08),
     Rule("shouting", "n_upper_words", "n_words", 0.1),
+    Rule("stuttering", "n_stutters", "n_words", 0.06),
 )
 
 
@@ -85,7 +86,8 @@ def measure(docs: DataFrame, text_col: str = "text", counts_col: str = "counts")
     - ``n_symbols``: the characters ``#*$%&|<>``;
     - ``n_lines``, ``n_dup_lines``: the lines with a word, and those of them that equal an earlier line;
     - ``n_repeat_words``: the words in eight-word phrases that the text has twice or more;
-    - ``n_letterless_words``, ``n_upper_words``: the words without a letter, and those in capitals.
+    - ``n_letterless_words``, ``n_upper_words``: the words without a letter, and those in capitals;
+    - ``n_stutters``: the words that the next word repeats.
     """
     return docs.withColumn(counts_col, per_text(_count, _COUNTS, whole_text(text_col)))
 
@@ -185,6 +187,8 @@ def _count(texts: pa.Array) -> pa.StructArray:
     starts = words.window_starts(_PHRASE_WORDS)
     phrases = words.window_hashes(_PHRASE_WORDS)[starts] + words.owners[starts].astype(np.uint64)
     repeated = starts[pd.Index(phrases).duplicated(keep=False)]
+    pairs = words.window_starts(2)
+    stutters = pairs[words.codes[pairs] == words.codes[pairs + 1]]
     lines = [list(filter(bytes.strip, text.split(b"\n"))) for text in texts.cast(pa.large_binary()).to_pylist()]
     return struct_array(
         n_words=words.counts,
@@ -195,4 +199,5 @@ def _count(texts: pa.Array) -> pa.StructArray:
         n_lines=np.array([len(own) for own in lines], np.int64),
         n_letterless_words=total(pc.invert(pc.match_substring_regex(words.distinct, r"\pL"))),
         n_upper_words=total(pc.utf8_is_upper(words.distinct)),
+        n_stutters=np.bincount(words.owners[stutters], minlength=len(texts)),
     )
