@@ -18,7 +18,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinemetry.llm.columns import named, spare_names, whole_text
+from cinemetry.functions.names import column_named
+from cinemetry.llm.columns import spare_names, whole_text
 from cinemetry.llm.prefix_encoder import PrefixEncoder
 from cinemetry.llm.tasks import bounded_ranges, per_batch, per_text, struct_array
 from cinemetry.llm.words import offsets_of
@@ -31,6 +32,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _ID_BYTES = 4
 _IDS_AT_ONCE = 1 << 20
 
+# By byte value. All white space beyond ASCII starts with one of four bytes in UTF-8.
+_IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+_MAY_START_SPACE = np.array([byte <= 0x20 or byte in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
+
 
 @dataclass(frozen=True)
 class Tokenizer:
@@ -62,11 +67,8 @@ class Tokenizer:
 def encode(docs: DataFrame, tokenizer: Tokenizer, text_col: str = "text") -> DataFrame:
     """Add the ``token_ids`` of each whole text; none for null. No string counts as a special token."""
     shared = _shared(docs, tokenizer)
-
-    def compute(texts: pa.Array) -> pa.Array:
-        return _id_lists(list(map(_encoder(shared.value).encode, texts.to_pylist())))
-
-    return docs.withColumn("token_ids", per_text(compute, "array<int>", whole_text(text_col)))
+    ids = per_text(lambda texts: _encode_texts(shared.value, texts), "array<int>", whole_text(text_col))
+    return docs.withColumn("token_ids", ids)
 
 
 def count_tokens(docs: DataFrame, tokenizer: Tokenizer, text_col: str = "text") -> DataFrame:
@@ -74,8 +76,7 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, text_col: str = "text")
     shared = _shared(docs, tokenizer)
 
     def compute(texts: pa.Array) -> pa.Array:
-        encoded = map(_encoder(shared.value).encode, texts.to_pylist())
-        return pa.array([len(ids) // _ID_BYTES for ids in encoded], pa.int64())
+        return _encode_texts(shared.value, texts).value_lengths().cast(pa.int64())
 
     return docs.withColumn("n_tokens", per_text(compute, "long", whole_text(text_col)))
 
@@ -84,17 +85,22 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer, ids_col: str = "token_ids")
     """Add the ``decoded`` bytes of each list of ids; null if it is null or holds a null or unknown id."""
     shared = _shared(encoded, tokenizer)
 
-    def join(lists: pa.Array) -> pa.Array:
-        tokens = _tokens(shared.value)
-        ids = lists.flatten().fill_null(-1).to_numpy()
-        spelt = tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens))))
-        return pc.binary_join(pa.ListArray.from_arrays(offsets_of(_lengths(lists)), spelt, mask=lists.is_null()), b"")
-
     def compute(lists: pa.Array) -> pa.Array:
         ranges = bounded_ranges(_lengths(lists), _IDS_AT_ONCE)
-        return pa.concat_arrays([join(lists[start:end]) for start, end in ranges])
+        return pa.concat_arrays([_decode_lists(shared.value, lists[start:end]) for start, end in ranges])
+
+    return encoded.withColumn("decoded", per_batch(compute, "binary", column_named(ids_col)))
+
+
+def encode_and_decode(docs: DataFrame, tokenizer: Tokenizer, text_col: str = "text") -> DataFrame:
+    """``encode`` and then ``decode``, with one Python worker per task instead of two."""
+    shared = _shared(docs, tokenizer)
+
+    def compute(texts: pa.Array) -> pa.Array:
+        ids = _encode_texts(shared.value, texts)
+        return struct_array(token_ids=ids, decoded=_decode_lists(shared.value, ids))
 
-    return encoded.withColumn("decoded", per_batch(compute, "binary", named(ids_col)))
+    return _with_fields(docs, per_text(compute, "token_ids array<int>, decoded binary", whole_text(text_col)))
 
 
 def encode_for_editing(docs: DataFrame, tokenizer: Tokenizer, text_col: str = "text") -> DataFrame:
@@ -125,10 +131,46 @@ def _with_tables(docs: DataFrame, tokenizer: Tokenizer, text: Column, old_text:
             tables.append(np.array(table, np.int32).tobytes())
         return struct_array(token_ids=_id_lists(ids), last_tokens=_id_lists(tables))
 
-    (both,) = spare_names(docs, "both")
     made = per_batch(compute, "token_ids array<int>, last_tokens array<int>", text, old_text, old_table)
-    fields = {name: F.col(both)[name] for name in ("token_ids", "last_tokens")}
-    return docs.withColumn(both, made).withColumns(fields).drop(both)
+    return _with_fields(docs, made)
+
+
+def _with_fields(docs: DataFrame, struct: Column) -> DataFrame:
+    (made,) = spare_names(docs, "made")
+    added = docs.withColumn(made, struct)
+    return added.withColumns({name: F.col(made)[name] for name in added.schema[made].dataType.names}).drop(made)
+
+
+def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    encoder = _encoder(tokenizer)
+    if tokenizer.pattern != SPLIT_PATTERN:
+        return _id_lists(list(map(encoder.encode, texts.to_pylist())))
+    fragments = _fragments(texts)
+    coded = fragments.values.dictionary_encode()
+    ids = _id_lists(encoder.encode_fragments(coded.dictionary.to_numpy(zero_copy_only=False))).take(coded.indices)
+    return pa.ListArray.from_arrays(ids.offsets.take(fragments.offsets), ids.values)
+
+
+def _fragments(texts: pa.Array) -> pa.ListArray:
+    """Cut texts where ``SPLIT_PATTERN`` is sure to, so that it need only split each distinct fragment once.
+
+    That is between an ASCII letter and any other ASCII character, and before a space that no white space follows.
+    """
+    encoded = texts.cast(pa.large_binary()).to_pylist()
+    data, bounds = np.frombuffer(b"".join(encoded), np.uint8), offsets_of(np.fromiter(map(len, encoded), np.int64))
+    is_letter, is_cut = _IS_ASCII_LETTER.take(data), np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
+    spaces = np.flatnonzero(data[:-1] == 0x20)
+    is_cut[spaces[~_MAY_START_SPACE[data[spaces + 1]]]] = is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    fragments = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return pa.ListArray.from_arrays(np.searchsorted(cuts, bounds), fragments)
+
+
+def _decode_lists(tokenizer: Tokenizer, lists: pa.Array) -> pa.Array:
+    tokens, ids = _tokens(tokenizer), lists.flatten().fill_null(-1).to_numpy()
+    spelt = tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens))))
+    return pc.binary_join(pa.ListArray.from_arrays(offsets_of(_lengths(lists)), spelt, mask=lists.is_null()), b"")
 
 
 def _shared(rows: DataFrame, tokenizer: Tokenizer) -> Broadcast:
@@ -147,7 +189,7 @@ def _tokens(tokenizer: Tokenizer) -> pa.Array:
 
 
 def _id_lists(packed: list[bytes]) -> pa.Array:
-    offsets = offsets_of(np.array([len(ids) // _ID_BYTES for ids in packed], np.int64))
+    offsets = offsets_of(np.fromiter(map(len, packed), np.int64)) // _ID_BYTES
     return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
 
 

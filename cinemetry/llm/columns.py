@@ -3,12 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
-
+from cinemetry.functions.names import column_named
 
-def named(name: str) -> Column:
-    """The column of exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+WORD = r"[^\x20\x09-\x0D]+"
 
 
 def spare_names(rows: DataFrame, *stems: str) -> list[str]:
@@ -21,9 +18,9 @@ def spare_names(rows: DataFrame, *stems: str) -> list[str]:
 
 def whole_text(name: str) -> Column:
     """The text column ``name``, with null as empty and U+FFFD for bytes that are not UTF-8."""
-    return F.coalesce(F.make_valid_utf8(named(name).cast("string")), F.lit(""))
+    return F.coalesce(F.make_valid_utf8(column_named(name).cast("string")), F.lit(""))
 
 
 def word_count(name: str) -> Column:
     """The number of words in the text column ``name``; 0 for null."""
-    return F.coalesce(F.regexp_count(named(name), F.lit(WORD)), F.lit(0)).cast("long")
+    return F.coalesce(F.regexp_count(column_named(name), F.lit(WORD)), F.lit(0)).cast("long")

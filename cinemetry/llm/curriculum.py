@@ -14,7 +14,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinemetry.llm.columns import named, spare_names
+from cinemetry.functions.names import column_named
+from cinemetry.llm.columns import spare_names
 from cinemetry.operators.joins import lookup_join, row_hash
 from cinemetry.session import shuffle_width
 from cinemetry.sources.scratch import materialize
@@ -89,7 +90,7 @@ def rotating_schedule(docs: DataFrame, weights: Sequence[Sequence[float]], sourc
     """A schedule that deals ``weights`` in turn to the sources of ``docs``, by code point and with null last."""
     turn = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
     choices = F.array(*[F.lit([float(weight) for weight in choice]) for choice in weights])
-    sources = docs.select(named(source_col).alias("source")).distinct()
+    sources = docs.select(column_named(source_col).alias("source")).distinct()
     return sources.withColumn("weights", choices[turn % len(weights)])
 
 
@@ -121,7 +122,7 @@ def training_order(
     placement, position = spare_names(docs, "placement", "position")
     placed = _place(docs, curriculum, size, source_col, placement)
     copies = placed.withColumn(position, F.explode(F.col(placement)["positions"])).drop(placement)
-    ordered = copies.orderBy(position, named(source_col))
+    ordered = copies.orderBy(position, column_named(source_col))
     return (ordered.withColumn(position_col, F.col(position)) if position_col else ordered).drop(position)
 
 
@@ -150,7 +151,7 @@ def _place(docs: DataFrame, curriculum: Curriculum, size: Column, source_col: st
     stretch_no = F.shiftright(lot, 62 - shuffle_width(docs.sparkSession).bit_length())
     drawn = docs.withColumns(
         {own_size: F.greatest(size.cast("long"), F.lit(0)), lot: F.xxhash64(F.lit(curriculum.seed), row_hash(docs))}
-    ).withColumn(stretch, F.struct(named(source_col).alias("source"), stretch_no.alias("no")))
+    ).withColumn(stretch, F.struct(column_named(source_col).alias("source"), stretch_no.alias("no")))
     plans = _stretch_plans(drawn.select(F.col(stretch).alias("stretch"), F.col(own_size).alias("size")), curriculum)
 
     along = Window.partitionBy(stretch).orderBy(lot, own_size).rowsBetween(Window.unboundedPreceding, 0)

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinemetry.llm.columns import named
+from cinemetry.functions.names import column_named
 from cinemetry.llm.linking import group_leaders, marked_pairs, precedence, spanning_links, tile_sides, tiles
 from cinemetry.llm.tasks import map_batches, per_batch, sum_over_batches
 from cinemetry.llm.words import offsets_of
@@ -98,10 +98,10 @@ def near_duplicate_vectors(
     with a group's smallest id are kept. A row without an id is kept only if no row of its group has one.
     Other columns are ignored, and an empty table gives an empty one.
     """
-    vector = named(vector_col)
+    vector = column_named(vector_col)
     digest = F.struct(*[F.xxhash64(F.lit(half), vector).alias(half) for half in ("low", "high")])
     rows = vectors.select(
-        precedence(named(id_col)).alias("own"), F.when(_is_usable(vector), digest).alias("digest"), vector.alias("vector")
+        precedence(column_named(id_col)).alias("own"), F.when(_is_usable(vector), digest).alias("digest"), vector.alias("vector")
     )
     nodes = stash(
         rows.where(F.col("digest").isNotNull())

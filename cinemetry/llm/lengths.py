@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinemetry.functions.names import column_named
 from cinemetry.llm.bpe import Tokenizer, count_tokens
-from cinemetry.llm.columns import named
 from cinemetry.sources.scratch import materialize
 
 _BAND_BITS = 10
@@ -24,7 +24,7 @@ def length_histogram(
     Every row counts, repeated ones too. Null and empty texts have length 0, null is a group like any
     other, columns outside ``by`` are ignored, and an empty table has an empty histogram.
     """
-    texts = docs.select(_group(by).alias("group"), named(text_col).alias("text"))
+    texts = docs.select(_group(by).alias("group"), column_named(text_col).alias("text"))
     counted = count_tokens(texts, tokenizer).groupBy("group", F.col("n_tokens").alias("length")).count()
     return suffix_sums(counted.select(*_ungrouped(by), "length", F.col("count").alias("n_docs")), by)
 
@@ -102,7 +102,7 @@ def _answers(histogram: DataFrame, by: Sequence[str], answers: Sequence[Column])
 
 def _group(by: Sequence[str]) -> Column:
     """One key that is never null, also for no columns at all."""
-    return F.struct(F.lit(0).alias("all"), *[named(name).alias(f"key{place}") for place, name in enumerate(by)])
+    return F.struct(F.lit(0).alias("all"), *[column_named(name).alias(f"key{place}") for place, name in enumerate(by)])
 
 
 def _ungrouped(by: Sequence[str]) -> list[Column]:

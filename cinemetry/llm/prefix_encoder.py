@@ -8,14 +8,18 @@ from its end, and no entry depends on later bytes: appending or editing leaves t
 
 import math
 from array import array
-from collections.abc import Callable, Hashable, Mapping, Sequence
-from itertools import pairwise, takewhile
+from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
+from itertools import repeat, takewhile
+from operator import add
 
 import ahocorasick
 import regex
 
 _NO_TOKEN = -1
-_MOST_REMEMBERED = 1 << 18
+_SINGLE_BYTES = [bytes([byte]) for byte in range(256)]
+
+# About 150 MB of pieces, and as much of pairs.
+_MOST_REMEMBERED = 1_000_000
 _LONGEST_KEY_TO_REMEMBER = 48
 
 
@@ -53,6 +57,11 @@ class PrefixEncoder:
         """The ids of ``text`` as packed 32-bit integers."""
         return b"".join(map(self._packed_ids.__getitem__, self._split(text, concurrent=False)))
 
+    def encode_fragments(self, fragments: Iterable[str]) -> list[bytes]:
+        """``encode`` for many short texts, under a pattern that does not split a piece that stands alone."""
+        remembered = self._packed_ids.get
+        return [remembered(fragment) or self.encode(fragment) for fragment in fragments]
+
     def table(self, text: str, earlier_text: str = "", earlier_table: Sequence[int] = ()) -> list[int]:
         """Per byte of ``text``, the last token of its piece up to that byte.
 
@@ -94,9 +103,9 @@ class PrefixEncoder:
     def _is_encoding(self, tokens: tuple[int, int]) -> bool:
         """Whether merging the bytes of ``tokens``, lowest rank and leftmost first, ends in these tokens."""
         wanted = [self._bytes[token] for token in tokens if token != _NO_TOKEN]
-        parts = [bytes([byte]) for token in wanted for byte in token]
+        parts = [_SINGLE_BYTES[byte] for token in wanted for byte in token]
         while True:
-            ranks = [self._ranks.get(left + right, math.inf) for left, right in pairwise(parts)]
+            ranks = list(map(self._ranks.get, map(add, parts, parts[1:]), repeat(math.inf)))
             lowest = min(ranks, default=math.inf)
             if lowest == math.inf:
                 return parts == wanted

@@ -16,8 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinemetry.functions.names import column_named
 from cinemetry.llm import sketches
-from cinemetry.llm.columns import named, spare_names, whole_text
+from cinemetry.llm.columns import spare_names, whole_text
 from cinemetry.llm.tasks import per_text, struct_array
 from cinemetry.llm.words import Words
 from cinemetry.operators.joins import lookup_join
@@ -164,7 +165,7 @@ def judge(
 
 
 def _group(groups: Sequence[str]) -> Column:
-    return F.array(*[named(name).cast("string") for name in groups]).cast("array<string>")
+    return F.array(*[column_named(name).cast("string") for name in groups]).cast("array<string>")
 
 
 def _fails_base(counts: Column) -> Column:

@@ -102,9 +102,7 @@ def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
-    tokenizer = bpe.Tokenizer.load()
-    encoded = bpe.encode(corpus_table(spark, data_dir).select("doc_id", "text"), tokenizer).drop("text")
-    return bpe.decode(encoded, tokenizer).select(
+    return bpe.encode_and_decode(corpus_table(spark, data_dir), bpe.Tokenizer.load()).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         _sha256(F.array_join(F.col("token_ids").cast("array<string>"), ",")).alias("ids_sha256"),

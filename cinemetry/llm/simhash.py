@@ -22,7 +22,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinemetry.llm.columns import named, spare_names, whole_text
+from cinemetry.functions.names import column_named
+from cinemetry.llm.columns import spare_names, whole_text
 from cinemetry.llm.linking import group_leaders, marked_pairs, precedence, spanning_links, tile_sides, tiles
 from cinemetry.llm.tasks import map_batches, per_text
 from cinemetry.llm.words import Words, xxh64
@@ -163,7 +164,7 @@ def drop_near_duplicates(
 
 
 def _precedence(id_col: str, text_col: str) -> Column:
-    return precedence(named(id_col), F.xxhash64(named(text_col)).alias("text_hash"))
+    return precedence(column_named(id_col), F.xxhash64(column_named(text_col)).alias("text_hash"))
 
 
 def _with_leaders(docs: DataFrame, simhash: SimHash, id_col: str, text_col: str) -> DataFrame:

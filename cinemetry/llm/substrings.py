@@ -26,8 +26,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from cinemetry.functions.names import column_named
 from cinemetry.llm import parcels
-from cinemetry.llm.columns import named, whole_text
+from cinemetry.llm.columns import whole_text
 from cinemetry.llm.tasks import positions_in, share_library, struct_array
 from cinemetry.llm.words import Words, offsets_of
 from cinemetry.session import task_slots
@@ -62,8 +63,8 @@ def remove_repeats(
     if least_words < 1:
         raise ValueError("least_words must be positive")
     share_library(docs.sparkSession)
-    texts = docs.select(named(id_col).cast("long").alias("doc_id"), whole_text(text_col).alias("text"))
-    text_bytes = docs.select(F.sum(F.octet_length(named(text_col)) + 8)).first()[0] or 0
+    texts = docs.select(column_named(id_col).cast("long").alias("doc_id"), whole_text(text_col).alias("text"))
+    text_bytes = docs.select(F.sum(F.octet_length(column_named(text_col)) + 8)).first()[0] or 0
     search = _Search(least_words, max(2 * task_slots(docs.sparkSession), math.ceil(text_bytes / batch_bytes)))
 
     def batches() -> GroupedData:

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinemetry.functions.binding import let, once
-from cinemetry.llm.columns import named, spare_names
+from cinemetry.functions.names import column_named
+from cinemetry.llm.columns import spare_names
 from cinemetry.llm.entities import LAID_OUT_KINDS, Detector, entity_value, lead_of
 from cinemetry.llm.scripts import Script
 from cinemetry.operators.joins import lookup_join
@@ -41,8 +42,8 @@ def replace_entities(
     Other columns are kept, except one named like ``count_col``. An empty table gives an empty one.
     """
     row, pieces, fresh = spare_names(docs, "row", "pieces", "fresh")
-    is_personal = detector.finds_any(named(text_col))
-    cut = docs.where(is_personal).withColumn(pieces, detector.pieces(named(text_col)))
+    is_personal = detector.finds_any(column_named(text_col))
+    cut = docs.where(is_personal).withColumn(pieces, detector.pieces(column_named(text_col)))
     marked = materialize(cut.drop(text_col).withColumn(row, F.monotonically_increasing_id()))
 
     kind, written = F.col("kind"), F.col("written")
