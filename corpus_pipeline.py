@@ -58,10 +58,11 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null and empty texts have no tokens, and a repeated row is encoded each time.
     """
-    tokenizer, labels = bpe.Tokenizer.load(), ["sequence_no", "doc_id", "lang", "source"]
-    encoded = bpe.encode(number_as_stored(docs).select(*labels, "text"), tokenizer)
-    return bpe.decode(encoded, tokenizer).select(
-        *labels,
+    return bpe.encode_and_decode(number_as_stored(docs), bpe.Tokenizer.load()).select(
+        "sequence_no",
+        "doc_id",
+        "lang",
+        "source",
         F.size("token_ids").cast("long").alias("n_tokens"),
         "token_ids",
         (F.col("decoded") == whole_text("text").cast("binary")).alias("round_trips"),
