@@ -3,10 +3,12 @@
 Sensor firmware writes JSON as Python's ``json`` module does, so NaN, Infinity, -Infinity and
 repeated keys have to pass. No Spark parser draws the line there by itself: ``try_parse_json``
 refuses those, while ``from_json`` accepts single quotes and ignores text after the value. So tokens
-are checked with a pattern, and only their nesting is left to Spark's parser.
+are checked with a pattern, and only their nesting is left to Spark's parser. That parser also gives
+up on very deep nesting and very long numbers or keys. Those few texts are settled by a fold over
+their tokens.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,13 +20,28 @@ _GAP = r"[ \t\n\r]*"
 _STRING = r'"(?:[^"\\\x00-\x1f]+|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 _WORD = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false|null|NaN|-?Infinity"
 
-_MEMBER = f"(?>{_GAP}{_STRING}{_GAP}:{_GAP}(?:{_STRING}|{_WORD}){_GAP})"
+_QUOTE = r'"|(?<!\\)(?:\\\\)*+\\u0022'
+_KEY = f"{_STRING}{_GAP}:{_GAP}"
+_MEMBER = f"(?>{_GAP}{_KEY}(?:{_STRING}|{_WORD}){_GAP})"
 _FLAT_OBJECT = rf"\A{_GAP}\{{{_MEMBER}(?:,{_MEMBER})*+\}}{_GAP}\z"
 _TOKENS_ONLY = rf"\A(?:[ \t\n\r\[\]{{}}:,]+|{_STRING}|{_WORD})*+\z"
 
+# A text shorter than this is within all limits of Spark's parser.
+_SAFE_LENGTH = 1000
+
+# The grammar as a stack of one letter per open value. The top letter and a token, "s" for a string and "0" for a
+# word, give what replaces that letter. The whole text goes from T to E. An array goes from a to b after an element
+# and to c after a comma. An object goes from o to k after a key, v after the colon, m after the value, n after a comma.
+_AFTER_VALUE = {"T": "E", "a": "b", "c": "b", "v": "m"}
+_OPENED_BY = {"s": "", "0": "", "[": "a", "{": "o"}
+_MOVES = {
+    **{top + token: after + opened for top, after in _AFTER_VALUE.items() for token, opened in _OPENED_BY.items()},
+    **{"a]": "", "b]": "", "b,": "c", "o}": "", "m}": "", "m,": "n", "os": "k", "ns": "k", "k:": "v"},
+}
+
 
 def is_json(text: Column) -> Column:
-    """Whether ``text`` is exactly one JSON value, nested less than 1000 deep.
+    """Whether ``text`` is exactly one JSON value, however deeply nested.
 
     An object of scalars, which is what nearly all senders publish, is settled by a single match.
     """
@@ -34,7 +51,8 @@ def is_json(text: Column) -> Column:
         return F.json_array_length(F.concat(F.lit("["), outline, F.lit(ending)))
 
     # The added element is counted only if the parser got through the whole outline.
-    one_value = array_length("]").eqNullSafe(1) & array_length(",0]").eqNullSafe(2)
+    parses = array_length("]").eqNullSafe(1) & array_length(",0]").eqNullSafe(2)
+    one_value = parses | (_may_defeat_parser(text) & _nests_properly(outline))
     return F.when(text.rlike(_FLAT_OBJECT), True).when(text.rlike(_TOKENS_ONLY), one_value).otherwise(False)
 
 
@@ -46,40 +64,81 @@ def json_numbers(text: Column, members: Mapping[str, str]) -> Column:
     """
 
     def numbers_among(marked: Column) -> Column:
-        return F.struct(
-            *[
-                F.when(~_is_string(marked, key), marked[f" {key}"].try_cast(data_type)).alias(key)
-                for key, data_type in members.items()
-            ]
-        )
+        values = {key: _last_value(marked, key) for key in members}
+        numbers = {key: F.when(~value.startswith(" "), value.try_cast(members[key])) for key, value in values.items()}
+        return F.struct(*[number.alias(key) for key, number in numbers.items()])
 
-    return let(_marked_members(text, list(members)), numbers_among)
+    return _with_marked_members(text, numbers_among)
 
 
 def json_string(text: Column, key: str) -> Column:
     """The last value under ``key`` of valid JSON, decoded, if it is a string."""
-    return F.when(_is_string(_marked_members(text, [key]), key), _parse_object(text, f"`{key}` string")[key])
+
+    def string_among(marked: Column) -> Column:
+        value = _last_value(marked, key)
+        return F.when(value.startswith(" "), _unmarked(value))
+
+    return _with_marked_members(text, string_among)
 
 
 def json_keys(text: Column) -> Column:
     """The different top-level keys of valid JSON, or null if it is not an object."""
-    return F.array_distinct(F.map_keys(_parse_object(text, "map<string,string>")))
+    return _with_marked_members(text, lambda marked: F.array_distinct(F.reverse(F.transform(marked["key"], _unmarked))))
 
 
-def _marked_members(text: Column, keys: Sequence[str]) -> Column:
-    """Members as text, in which strings (keys too) start with a space and other values do not.
+def _with_marked_members(text: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of an object's members, last first, as text in which only strings (keys too) start with a space.
 
-    A space is put after every quote: behind an opening quote it joins the string, behind a closing
-    one it is white space.
+    A space is put after every quote, however written: behind an opening quote it joins the string, behind
+    a closing one it is white space. Other values than objects are kept from the parser, which would spend an
+    exception on each of them, and give null.
     """
-    marked = F.replace(text, F.lit('"'), F.lit('" '))
-    return _parse_object(marked, ", ".join(f"` {key}` string" for key in keys))
+    marked = F.regexp_replace(text, _QUOTE, "$0 ")
+    parsed = F.map_entries(F.from_json(marked, "map<string,string>"))
+    members = F.coalesce(parsed, F.when(_may_defeat_parser(text), _members_from_tokens(marked)))
+    return let(F.when(text.rlike(rf"\A{_GAP}\{{"), F.reverse(members)), use)
+
+
+def _last_value(marked: Column, key: str) -> Column:
+    return F.get(marked, F.array_position(marked["key"], f" {key}") - 1)["value"]
+
+
+def _unmarked(string: Column) -> Column:
+    return F.replace(F.substr(string, F.lit(2)), F.lit('" '), F.lit('"'))
+
+
+def _may_defeat_parser(text: Column) -> Column:
+    return F.octet_length(text) >= _SAFE_LENGTH
+
+
+def _nests_properly(outline: Column) -> Column:
+    tokens = F.regexp_extract_all(F.replace(outline, F.lit('""'), F.lit("s")), F.lit(r"\S"), 0)
+    moves = F.str_to_map(F.lit(" ".join(f"{at}={to}" for at, to in _MOVES.items())), F.lit(" "), F.lit("="))
+
+    def step(stack: Column, token: Column) -> Column:
+        """The top of the stack comes first. A token that has no move makes it null for good."""
+        return F.concat(F.reverse(moves[F.concat(F.substring(stack, 1, 1), token)]), F.substr(stack, F.lit(2)))
+
+    return F.aggregate(tokens, F.lit("T"), step).eqNullSafe("E")
+
+
+def _members_from_tokens(text: Column) -> Column:
+    """The top-level members of a valid object, with a nested value cut down to its opening bracket."""
 
+    def step(seen: Column, token: Column) -> Column:
+        closes = token.isin("]", "}")
+        depth = seen["depth"] + token.rlike(r"[\[{]\z").cast("int") - closes.cast("int")
+        kept = F.when((seen["depth"] == 1) & ~closes, F.array_append(seen["kept"], token)).otherwise(seen["kept"])
+        return F.struct(depth.alias("depth"), kept.alias("kept"))
 
-def _parse_object(text: Column, schema: str) -> Column:
-    """Other values are kept from the parser, which would spend an exception on each of them."""
-    return F.when(text.rlike(rf"\A{_GAP}\{{"), F.from_json(text, schema))
+    def decoded(token: Column) -> Column:
+        string = F.get(F.from_json(F.concat(F.lit("["), token, F.lit("]")), "array<string>"), 0)
+        return F.when(token.startswith('"'), string).otherwise(token)
 
+    def member(token: Column) -> Column:
+        key, value = F.regexp_extract(token, rf"\A{_STRING}", 0), F.regexp_replace(token, rf"\A{_KEY}", "")
+        return F.struct(decoded(key).alias("key"), decoded(value).alias("value"))
 
-def _is_string(marked: Column, key: str) -> Column:
-    return marked[f" {key}"].startswith(" ")
+    tokens = F.regexp_extract_all(text, F.lit(rf"(?:{_KEY})?(?:{_STRING}|{_WORD}|[\[{{])|[\]}}]"), 0)
+    nothing = F.struct(F.lit(0).alias("depth"), F.array().cast("array<string>").alias("kept"))
+    return F.transform(F.aggregate(tokens, nothing, step)["kept"], member)

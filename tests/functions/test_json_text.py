@@ -44,10 +44,18 @@ def test_json_validity_agrees_with_python(spark):
         stray = chance.choice(["", *"{}[]\",:\\'0.e-+ \x00\x0c\u00a0\ufeff", "nan", "/**/"])
         candidates.append(whole[:at] + stray + whole[at + chance.randint(0, 1) :])
     candidates += ["0,0] ", "0] [0", "+Infinity", "INF", "-NaN", "1.", ".1", "truetrue", "1" * 2000]
+    candidates += [candidate + " " * 1000 for candidate in candidates[::5]]
     found = evaluate(spark, "string", candidates, json_text.is_json(F.col("value")))
     assert [candidate for candidate, valid in zip(candidates, found, strict=True) if valid != parses(candidate)] == []
 
 
+def test_nesting_may_be_deeper_than_sparks_parser_allows(spark):
+    chance = random.Random(3)
+    cores = [random_json(chance) for _ in range(20)] + ["[1,]", '{"a"}', "[}", "1 2", '{"a":1,}', "{1:2}", "[", ":"]
+    nested = ['[{"a":' * 600 + core + "}]" * 600 for core in cores]
+    assert evaluate(spark, "string", nested, json_text.is_json(F.col("value"))) == [True] * 20 + [False] * 8
+
+
 def test_long_payloads_do_not_exhaust_the_stack(spark):
     many_members = json.dumps({f"k{number}": number for number in range(50_000)})
     long_ones = [many_members, json.dumps(list(range(100_000))), json.dumps({"a": '\\"' * 100_000})]
@@ -60,6 +68,9 @@ def test_long_payloads_do_not_exhaust_the_stack(spark):
 def test_json_members_agree_with_python(spark):
     chance = random.Random(2)
     documents = [random_json(chance) for _ in range(3000)]
+    beyond_the_parser = ['"z": 0.' + "1" * 1500, f'"{"k" * 60_000}": 1', '"z": ' + "[" * 1200 + "]" * 1200]
+    objects = [document for document in documents if document.strip().startswith("{") and json.loads(document)]
+    documents += [one.replace("{", f"{{{chance.choice(beyond_the_parser)},", 1) for one in objects[:60]]
     value = F.col("value")
     members = json_text.json_numbers(value, {"a": "double", "n": "bigint"})
     string, keys = json_text.json_string(value, "b"), json_text.json_keys(value)
