@@ -2,7 +2,11 @@
 
 A mean of doubles depends on the order in which tasks finish, so one that is exactly 7.125 would be
 published as 7.12 on one run and 7.13 on the next. Equal values are counted first, which leaves the
-slow decimal arithmetic to a few rows. Groups with values of a million or more fall back on doubles.
+slow decimal arithmetic to a few rows.
+
+Spark's decimals have 38 digits, so whole parts and fractions are summed apart. That holds every digit of
+every double from 1e-7 to 1e22. A group with a larger value is averaged in doubles, which at that size have
+no hundredths to round.
 """
 
 from collections.abc import Sequence
@@ -14,59 +18,78 @@ from cinemetry.operators.distributions import value_counts
 from cinemetry.operators.joins import lookup_join
 
 # Sized so that no step below needs more than the 38 digits that Spark keeps without rounding.
-_VALUE = "decimal(18,12)"
+_WHOLE = "decimal(23,0)"
+_FRACTION = "decimal(23,23)"
 _COUNT = "decimal(13,0)"
-_SUM = "decimal(32,12)"
+_FRACTIONS = "decimal(36,23)"
 
 
 def rounded_means(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per key, ``row_count`` and the ``mean`` of finite ``value``, rounded half up to two places."""
     totals = _totals(value_counts(rows, keys, value), keys, value)
-    return totals.select(*keys, "row_count", _rounded_mean().alias("mean"))
+    return totals.select(*keys, "row_count", "mean")
 
 
-def above_group_mean(
-    rows: DataFrame, keys: Sequence[str], value: str, among: Column | None = None
-) -> DataFrame:
+def above_group_mean(rows: DataFrame, keys: Sequence[str], value: str, among: Column | None = None) -> DataFrame:
     """The rows whose finite ``value`` is above their group's mean, with that ``mean`` and the ``excess``.
 
     The mean covers the rows for which ``among`` holds, or all. Both are rounded half up to two places.
     """
     counts = rows.groupBy(*keys, value).agg(F.count_if(F.lit(True) if among is None else among).alias("copies"))
-    totals = _totals(counts, keys, value).where(F.col("row_count") > 0)
-    exact_surplus = F.col(value).try_cast(_VALUE) * F.col("row_count").cast(_COUNT) - F.col("exact_sum")
+    whole, fraction = _parts(value)
+    lead, rest = whole - F.col("whole"), (fraction * _count()).cast(_FRACTIONS) - F.col("rest")
     rough_excess = F.col(value) - F.col("rough_mean")
     # Using ``copies`` on this side too keeps both sides' aggregations equal, so that they share one scan.
     winning_values = (
         counts.where(F.col("copies") >= 0)
-        .join(totals, list(keys))
-        .where(F.coalesce(exact_surplus > 0, rough_excess > 0))
-        .select(
-            *keys,
-            value,
-            _rounded_mean().alias("mean"),
-            F.coalesce(_share_of(exact_surplus), F.round(rough_excess, 2)).alias("excess"),
-        )
+        .join(_totals(counts, keys, value), list(keys))
+        .withColumns({"lead": lead, "lead_rest": rest})
+        .where(F.coalesce(_is_positive(F.col("lead"), F.col("lead_rest")), rough_excess > 0))
+        .withColumn("excess", F.coalesce(_rounded(F.col("lead"), F.col("lead_rest")), F.round(rough_excess, 2)))
+        .select(*keys, value, "mean", "excess")
     )
     return lookup_join(rows, winning_values, [*keys, value])
 
 
 def _totals(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    exact, copies = F.col(value).try_cast(_VALUE), F.col("copies")
-    exact_sum = F.sum(exact * copies.cast(_COUNT)).cast(_SUM)
-    return counts.groupBy(*keys).agg(
+    """Per key with any rows, the mean as ``whole`` plus ``rest`` divided by ``row_count``, and rounded."""
+    (whole, fraction), copies = _parts(value), F.col("copies")
+    rough_mean = F.try_divide(F.sum(F.col(value) * copies), F.sum(copies))
+    sums = counts.groupBy(*keys).agg(
         F.sum(copies).alias("row_count"),
-        F.when(F.bool_and(exact.isNotNull()), exact_sum).alias("exact_sum"),
-        F.try_divide(F.sum(F.col(value) * copies), F.sum(copies)).alias("rough_mean"),
+        F.when(F.bool_and(whole.isNotNull() | (copies == 0)), F.sum(whole * copies.cast(_COUNT))).alias("wholes"),
+        F.sum(fraction * copies.cast(_COUNT)).cast(_FRACTIONS).alias("fractions"),
+        F.least(F.greatest(rough_mean, F.min(value)), F.max(value)).alias("rough_mean"),
     )
+    left_over = F.pmod("wholes", _count())
+    exact = {"whole": ((F.col("wholes") - left_over) / _count()).cast(_WHOLE), "rest": left_over + F.col("fractions")}
+    negated = (-F.col("whole"), -F.col("rest"))
+    mean = F.when(_is_positive(*negated), -_rounded(*negated)).otherwise(_rounded(F.col("whole"), F.col("rest")))
+    totals = sums.where(F.col("row_count") > 0).withColumns(exact)
+    return totals.withColumn("mean", F.coalesce(mean, F.round("rough_mean", 2)))
+
+
+def _parts(value: str) -> tuple[Column, Column]:
+    """The floor of a double and what is left. One that is too large for the finer type has few decimal places."""
+    fine, coarse = F.col(value).try_cast("decimal(38,23)"), F.col(value).try_cast("decimal(24,2)")
+    fractions = [F.pmod(exact, F.lit(1)).cast(_FRACTION) for exact in (fine, coarse)]
+    return F.coalesce(F.floor(fine), F.floor(coarse)).cast(_WHOLE), F.coalesce(*fractions)
+
 
+def _count() -> Column:
+    return F.col("row_count").cast(_COUNT)
 
-def _rounded_mean() -> Column:
-    return F.coalesce(_share_of(F.col("exact_sum")), F.round("rough_mean", 2))
 
+def _is_positive(whole: Column, rest: Column) -> Column:
+    """Whether ``whole + rest / row_count`` is above 0. The second term lies between -2 and 2."""
+    return rest > -(F.least(F.greatest(whole, F.lit(-2)), F.lit(2)).cast("decimal(1,0)") * _count())
 
-def _share_of(amount: Column) -> Column:
-    """``amount / row_count`` rounded half up to hundredths. Only integer division is exact in Spark."""
-    count = F.col("row_count").cast(_COUNT)
-    hundredths = F.call_function("div", F.abs(amount) * 200 + count, count * 2)
-    return F.when(amount < 0, -hundredths).otherwise(hundredths) / 100.0
+
+def _rounded(whole: Column, rest: Column) -> Column:
+    """``whole + rest / row_count`` rounded half up to hundredths. Only integer division is exact in Spark.
+
+    The result changes only at multiples of 0.005 in ``rest``, so its further places can go. Adding 2 before
+    the division keeps the dividend positive.
+    """
+    hundredths = F.call_function("div", F.floor(rest, F.lit(3)) * 200 + _count() * 401, _count() * 2) - 200
+    return ((whole * 100 + hundredths) / 100).cast("double")

@@ -12,33 +12,57 @@ TOP_GENRES = 10
 TOP_FILMS = 15
 FILM_COLUMNS = ("title", "year", "rating_score", "rating_count", "genres")
 
-# The standout report for SQL users, on a view named movies. Adding half the divisor before an integer
-# division rounds half up, exactly.
+# The standout report for SQL users, on a view named movies. It is exact in the way of cinemetry.operators.means:
+# whole parts and fractions are summed apart, and adding half the divisor before an integer division rounds half up.
 STANDOUTS_SPARK_SQL = """
 WITH rated AS (
-    SELECT row_id, title, year, rating_score,
-           year DIV 10 AS tens,
-           try_cast(rating_score AS DECIMAL(18, 12)) AS score
+    SELECT row_id, title, year, rating_score, year DIV 10 AS tens
     FROM movies
     WHERE year >= 0 AND rating_score > 0 AND rating_score < double('Infinity')
 ),
-decades AS (
+scores AS (
+    SELECT tens, rating_score, dated,
+           try_cast(rating_score AS DECIMAL(38, 23)) AS fine,
+           try_cast(rating_score AS DECIMAL(24, 2)) AS coarse,
+           coalesce(floor(fine), floor(coarse)) AS whole,
+           coalesce(cast(fine % 1 AS DECIMAL(23, 23)), cast(coarse % 1 AS DECIMAL(23, 23))) AS fraction
+    FROM (SELECT tens, rating_score, cast(count_if(year > 0) AS DECIMAL(13, 0)) AS dated FROM rated GROUP BY ALL)
+),
+sums AS (
     SELECT tens,
-           cast(count(*) AS DECIMAL(13, 0)) AS n,
-           if(count(score) = count(*), cast(sum(score) AS DECIMAL(32, 12)), NULL) AS total,
-           avg(rating_score) AS rough_mean
-    FROM rated
-    WHERE year > 0
+           cast(sum(dated) AS DECIMAL(13, 0)) AS n,
+           if(count(whole) = count(*), sum(whole * dated), NULL) AS wholes,
+           cast(sum(fraction * dated) AS DECIMAL(36, 23)) AS fractions,
+           least(greatest(sum(rating_score * dated) / sum(dated), min(rating_score)), max(rating_score)) AS rough_mean
+    FROM scores
+    WHERE dated > 0
     GROUP BY tens
 ),
-standouts AS (
-    SELECT row_id, title, year, round(rating_score, 2) AS rating_score,
-           coalesce((200 * total + n) DIV (2 * n) / 100D, round(rough_mean, 2)) AS decade_avg,
+compared AS (
+    SELECT tens, rating_score, n, rough_mean,
+           cast((wholes - wholes % n) / n AS DECIMAL(23, 0)) AS mean_whole,
+           wholes % n + fractions AS mean_rest,
+           whole - mean_whole AS lead_whole,
+           cast(fraction * n AS DECIMAL(36, 23)) - mean_rest AS lead_rest
+    FROM scores JOIN sums USING (tens)
+),
+winning AS (
+    SELECT tens, rating_score,
            coalesce(
-               (200 * (score * n - total) + n) DIV (2 * n) / 100D, round(rated.rating_score - rough_mean, 2)
+               double(mean_whole + (200 * floor(mean_rest, 3) + n) DIV (2 * n) * 0.01), round(rough_mean, 2)
+           ) AS decade_avg,
+           coalesce(
+               double(lead_whole - 2 + (200 * floor(lead_rest, 3) + 401 * n) DIV (2 * n) * 0.01),
+               round(rating_score - rough_mean, 2)
            ) AS diff
-    FROM rated JOIN decades USING (tens)
-    WHERE coalesce(score * n > total, rating_score > rough_mean)
+    FROM compared
+    WHERE coalesce(
+        lead_rest > -n * cast(least(greatest(lead_whole, -2), 2) AS DECIMAL(1, 0)), rating_score > rough_mean
+    )
+),
+standouts AS (
+    SELECT row_id, title, year, round(rating_score, 2) AS rating_score, decade_avg, diff
+    FROM rated JOIN winning USING (tens, rating_score)
     ORDER BY diff DESC, row_id
     LIMIT 15
 )

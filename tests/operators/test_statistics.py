@@ -4,6 +4,7 @@ import math
 import random
 import statistics
 from collections import defaultdict
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -12,7 +13,6 @@ from cinemetry.operators.clipping import sigma_clip
 from cinemetry.operators.distributions import medians, percentiles
 from cinemetry.operators.effects import two_way_effects
 from cinemetry.operators.means import above_group_mean, rounded_means
-from cinemetry.operators.totals import sum_of_squares
 from cinemetry.plans.catalogue.directors import adjusted_score_effects
 from cinemetry.plans.telemetry.anomalies import clipped_device_baselines
 from tests.support import assert_same_rows, dataset_rows, frame, is_rated, rows_of, tags_of
@@ -119,6 +119,18 @@ def test_director_and_decade_effects(spark, request, data):
     assert_same_rows(adjusted_score_effects(spark, str(data_dir)), ridge(rows, "director", "decade"))
 
 
-@pytest.mark.parametrize("count", [0, 1_000_000, 4_000_000])
-def test_sum_of_squares(spark, count):
-    assert sum_of_squares(spark.range(count), "id").first()[0] == (count - 1) * count * (2 * count - 1) // 6
+def test_means_equal_those_of_exact_fractions_at_any_magnitude(spark):
+    def rounded(exact):
+        return math.copysign(math.floor(abs(exact) * 100 + Fraction(1, 2)) / 100, exact)
+
+    chance, groups = random.Random(0), {}
+    for number in range(300):
+        middle = chance.choice([0.005, -0.005, 7.125, -7.125, 1e6 + 0.005, 1e12 + 0.125, 1e15, chance.random()])
+        near = [middle, math.nextafter(middle, 0), math.nextafter(middle, math.inf), middle + 0.01, middle - 1]
+        groups[str(number)] = chance.choices(near, k=chance.randint(1, 4))
+    means = {key: sum(Fraction(repr(value)) for value in values) / len(values) for key, values in groups.items()}
+    leads = [(key, value, Fraction(repr(value)) - means[key]) for key in groups for value in groups[key]]
+    rows = grouped(spark, groups)
+    assert_same_rows(rounded_means(rows, ["key"], "value"), [(k, len(groups[k]), rounded(means[k])) for k in groups], 0)
+    above = [(key, value, rounded(means[key]), rounded(lead)) for key, value, lead in leads if lead > 0]
+    assert_same_rows(above_group_mean(rows, ["key"], "value"), above, tolerance=0)
