@@ -82,11 +82,12 @@ def predict_genres(movies: DataFrame) -> DataFrame:
         "decade": _decades(),
     }
     # A film is split evenly over its genres, so that summing the parts counts it once.
-    training = films.where(is_training).withColumn("part", 1 / F.size("genres"))
+    training = films.where(is_training).withColumns({"part": 1 / F.size("genres"), "weight": F.lit(1)})
     shares, commonest_genre, commonest_share = _genre_shares(training)
-    # A film that is listed a thousand times is still one piece of evidence about its traits.
-    examples = training.select("title", "year", "countries", "directors", "genres", "part").distinct()
-    votes = _genre_votes(_by_trait(examples, kinds, "genres", "part"), shares)
+    # Every row counts, but a film's weight rises only by one each time that its listings double.
+    listings = training.groupBy("title", "year", "countries", "directors", "genres", "part")
+    examples = listings.agg(F.length(F.bin(F.count("*"))).alias("weight"))
+    votes = _genre_votes(_by_trait(examples, kinds, "genres", "part", "weight"), shares)
 
     film = ["row_id", "subset", "genres"]
     scores = (
@@ -129,7 +130,7 @@ def _genre_votes(traits: DataFrame, shares: DataFrame) -> DataFrame:
 
 def _count_genres(training: DataFrame, *keys: str) -> DataFrame:
     by_genre = training.withColumn("genre", F.explode("genres")).groupBy(*keys, "genre")
-    return by_genre.agg(F.count("*").alias("hits"), F.sum("part").alias("parts"))
+    return by_genre.agg(F.sum("weight").alias("hits"), F.sum(F.col("part") * F.col("weight")).alias("parts"))
 
 
 def _subset(is_labelled: Column, unlabelled: str) -> Column:

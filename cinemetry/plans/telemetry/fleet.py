@@ -19,13 +19,15 @@ QUANTILE_PERCENTS = (1, 25, 50, 75, 99)
 # What a sender uses when no interval is configured, in seconds.
 _DEFAULT_INTERVAL = 1.0
 
+# Means that agree to this many places differ only by the order in which their values were added.
+_MEANINGFUL_PLACES = 9
+
 
 def statuses(devices: DataFrame, readings: DataFrame, missed_intervals: int = 3) -> DataFrame:
     """Each device as "unregistered", "never_seen", "silent" or "active", as of the newest reading."""
-    seen = readings.groupBy("device_id").agg(
-        F.count("*").alias("reading_count"), F.max("received_at").alias("last_seen_at")
-    )
-    now = readings.agg(F.max("received_at")).scalar()
+    figures = [F.count("*").alias("reading_count"), F.max("received_at").alias("last_seen_at")]
+    seen = stash(readings.groupBy("device_id").agg(*figures), now=F.max("last_seen_at").cast("string"))
+    now = F.lit(seen.observed["now"]).cast("timestamp_ntz")
     interval = F.when(is_positive(F.col("interval_s")), F.col("interval_s")).otherwise(_DEFAULT_INTERVAL)
     quiet_seconds = micros_between(F.col("last_seen_at"), now) / MICROS_PER_SECOND
     status = (
@@ -36,7 +38,7 @@ def statuses(devices: DataFrame, readings: DataFrame, missed_intervals: int = 3)
     )
     return (
         devices.select("device_id", "site", interval.alias("interval"))
-        .join(seen, "device_id", "full")
+        .join(seen.rows, "device_id", "full")
         .select("device_id", "site", "reading_count", "last_seen_at", status.alias("status"))
         .fillna({"reading_count": 0})
     )
@@ -101,16 +103,17 @@ def daily_quantiles(readings: DataFrame, accuracy: int = 5000) -> DataFrame:
 def climates(readings: DataFrame, k: int = 4) -> DataFrame:
     """Each device's mean temperature and humidity, and which of ``k`` climates it is in, coldest first."""
     measures = ("mean_temperature", "mean_humidity")
+    settled = {name: F.round(name, _MEANINGFUL_PLACES) for name in measures}
     means = stash(
         readings.where(is_normal("temperature") & is_normal("humidity"))
         .groupBy("device_id")
         .agg(F.avg("temperature").alias("mean_temperature"), F.avg("humidity").alias("mean_humidity")),
-        **{name: F.avg(name) for name in measures},
-        **{f"{name}_spread": F.stddev_pop(name) for name in measures},
+        **{name: F.avg(value) for name, value in settled.items()},
+        **{f"{name}_spread": F.round(F.stddev_pop(value), _MEANINGFUL_PLACES) for name, value in settled.items()},
     )
     scaled = {
-        f"scaled_{name}": (F.col(name) - means.observed[name]) / (means.observed[f"{name}_spread"] or 1.0)
-        for name in measures
+        f"scaled_{name}": (value - means.observed[name]) / (means.observed[f"{name}_spread"] or 1.0)
+        for name, value in settled.items()
     }
     points = means.rows.withColumns(scaled)
     cluster = nearest_centre(list(scaled), find_centres(points, list(scaled), k))

@@ -109,6 +109,16 @@ def test_few_distinct_points_each_get_a_climate(spark, temperatures):
     assert found == {(value, number) for number, value in enumerate(sorted(set(temperatures)))}
 
 
+def test_a_constant_measure_does_not_split_climates_by_its_rounding_noise(spark):
+    readings = [
+        {"device_id": f"d{number}", "temperature": 16.0 + 6 * (number % 4), "humidity": 50.1}
+        for number in range(60)
+        for _ in range(1 + number)
+    ]
+    found = {(row[1], row[3]) for row in rows_of(climates(frame(spark, "sensor_readings", readings)))}
+    assert found == {(16.0, 0), (22.0, 1), (28.0, 2), (34.0, 3)}
+
+
 def test_forecasts_beat_repeating_the_last_hour(spark, sample_data):
     found = rows_of(temperature_forecast(spark, str(sample_data)))
     _, expected = run_sql(
@@ -168,6 +178,21 @@ def test_diagnosis_finds_planted_faults_and_events(spark, either_scale):
     assert_same_rows(found.select("device_id", "hour_start", "kind", "verdict"), expected)
 
 
+@pytest.mark.parametrize(("noise", "symptoms"), [(0.3, {"frozen", "shift"}), (3.0, {"frozen"})])
+def test_thresholds_follow_the_fleet_and_a_slow_sensor_can_be_frozen(spark, noise, symptoms):
+    chance, start, readings = random.Random(1), datetime(2025, 1, 1), []
+    for device in "abcdefgh":
+        for step in range(48 * 4):
+            temperature = round(22 + chance.uniform(-noise, noise), 2) + 2 * (device == "b" and step // 4 == 30)
+            at = start + timedelta(minutes=15 * step)
+            is_stuck = device == "a" and step in range(40, 52)
+            readings.append((len(readings), device, step, 22.0 if is_stuck else temperature, 55.0, 5.0, at, at))
+    found = diagnose(frame(spark, "devices", []), frame(spark, "sensor_readings", readings + readings[:1] * 20))
+    planted = [("a", 10, "frozen"), ("a", 11, "frozen"), ("a", 12, "frozen"), ("b", 30, "shift")]
+    expected = [(device, start + timedelta(hours=hour), kind) for device, hour, kind in planted if kind in symptoms]
+    assert_same_rows(found.select("device_id", "hour_start", "kind"), expected)
+
+
 def test_diagnosis_copes_with_odd_readings(spark, odd_data):
     found = sensor_fault_diagnosis(spark, str(odd_data))
     rows = rows_of(found.drop("site"))
