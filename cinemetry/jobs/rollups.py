@@ -7,24 +7,25 @@ from pyspark.sql import functions as F
 
 from cinemetry.functions.clock import day_start, hour_start
 from cinemetry.functions.numbers import finite_or_null
-from cinemetry.operators.joins import lookup_join, restrict_scan
+from cinemetry.operators.joins import lookup_join
 from cinemetry.operators.ranking import keep_first, keep_last
 from cinemetry.operators.totals import Totals
 from cinemetry.plans.telemetry.readings import ARRIVAL_ORDER, NORMAL_RANGES, READING_KEY, is_timed
 from cinemetry.sources.datasets import load
-from cinemetry.sources.scratch import scratch_folder
-from cinemetry.sources.tables import REVISION, Keyed
+from cinemetry.sources.scratch import materialize, scratch_folder, stash
+from cinemetry.sources.tables import REVISION, Keyed, KeyedTable, day_label
 
 _PERIOD_KEY = ("device_id", "grain", "period_start", "measure")
 _PERIOD_TOTALS = Totals(_PERIOD_KEY, "value_count", minima=["min_value"], maxima=["max_value"], means=["mean_value"])
 
-ROLLUPS = Keyed("rollups", partial(keep_last, keys=_PERIOD_KEY, order=[REVISION]))
-# The day is part of the key so that a filter on it passes the merge and reaches the scan.
-COUNTED_READINGS = Keyed("counted_readings", partial(keep_first, keys=[*READING_KEY, "day"], order=ARRIVAL_ORDER))
+ROLLUPS = Keyed("rollups", partial(keep_last, keys=_PERIOD_KEY, order=[REVISION]), day_of="period_start")
+COUNTED_READINGS = Keyed(
+    "counted_readings", partial(keep_first, keys=READING_KEY, order=ARRIVAL_ORDER), day_of="measured_at"
+)
 
 
-def summarise(readings: DataFrame) -> DataFrame:
-    """The count, minimum, maximum and mean of the finite values per device, measure, and hour or day."""
+def summarise_hours(readings: DataFrame) -> DataFrame:
+    """The count, minimum, maximum and mean of the finite values per device, measure and hour."""
     figures = [
         F.struct(
             F.lit(measure).alias("measure"),
@@ -35,36 +36,63 @@ def summarise(readings: DataFrame) -> DataFrame:
         )
         for measure, value in ((name, finite_or_null(F.col(name))) for name in NORMAL_RANGES)
     ]
-    hours = (
+    return (
         readings.groupBy("device_id", hour_start(F.col("measured_at")).alias("period_start"))
         .agg(F.array(*figures).alias("figures"))
         .select("device_id", F.lit("hour").alias("grain"), "period_start", F.inline("figures"))
     )
-    days = _PERIOD_TOTALS(hours.withColumns({"grain": F.lit("day"), "period_start": day_start(F.col("period_start"))}))
-    return hours.unionByName(days)
+
+
+def summarise_days(hours: DataFrame) -> DataFrame:
+    """The same figures per day, from all hours of those days."""
+    return _PERIOD_TOTALS(hours.withColumns({"grain": F.lit("day"), "period_start": day_start(F.col("period_start"))}))
 
 
 def load_rollups(readings: DataFrame, output: str) -> DataFrame:
     """Merge a load of readings into the table ``rollups``. Returns the table.
 
-    The first delivery of each reading is kept in ``counted_readings``, and the days of the devices in
-    this load are summarised from there anew. So loads may come in any order, overlap or be repeated.
+    The first delivery of each reading is kept in ``counted_readings``. The hours that a load touches are
+    summarised from there anew, and their days from the stored hours; the files of other days stay shut.
+    So loads may come in any order, overlap or be repeated.
     """
     spark = readings.sparkSession
     counted, rollups = COUNTED_READINGS.open(spark, output), ROLLUPS.open(spark, output)
     is_empty = F.col("value_count") == 0
 
-    arrived = counted.append(readings.where(is_timed()).withColumn("day", F.col("measured_at").cast("date")))
+    arrived = counted.append(readings.where(is_timed()))
     if rollups.exists():
-        touched = arrived.select("device_id", "day").distinct()
-        of_those_days = restrict_scan(counted.read(), arrived, "day")
-        periods = summarise(lookup_join(of_those_days, touched, touched.columns, "semi"))
+        hours, others = _touched_hours(arrived, counted, rollups)
+        days = summarise_days(hours.unionByName(others))
     else:
-        periods = summarise(counted.read()).where(~is_empty)
-    rollups.revise(periods, is_withdrawn=is_empty)
+        hours = summarise_hours(counted.read()).where(~is_empty)
+        days = summarise_days(hours)
+    rollups.revise(hours.unionByName(days), is_withdrawn=is_empty)
     return rollups.read()
 
 
 def reading_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly and daily figures for every measure of every device, with redeliveries counted once."""
     return load_rollups(load(spark, data_dir, "sensor_readings"), scratch_folder(spark, "rollups"))
+
+
+def _touched_hours(arrived: DataFrame, counted: KeyedTable, rollups: KeyedTable) -> tuple[DataFrame, DataFrame]:
+    """The hours of the ``arrived`` readings, summarised anew, and the stored other hours of their days."""
+    hour, day = hour_start(F.col("measured_at")), day_start(F.col("period_start"))
+    touched = stash(
+        arrived.select("device_id", hour.alias("period_start")).distinct(),
+        days=F.collect_set(day_label(day)),
+        first_hour=F.min("period_start").cast("string"),
+    )
+    days, first_hour = touched.observed["days"], F.lit(touched.observed["first_hour"]).cast("timestamp_ntz")
+
+    def in_touched_hours(readings: DataFrame) -> DataFrame:
+        recent = readings.where(F.col("measured_at") >= first_hour).withColumn("period_start", hour)
+        return lookup_join(recent, touched.rows, touched.rows.columns, "semi")
+
+    def on_touched_days(periods: DataFrame) -> DataFrame:
+        device_days = touched.rows.select("device_id", day.alias("day")).distinct()
+        hours = periods.where(F.col("grain") == "hour").withColumn("day", day)
+        return lookup_join(hours, device_days, device_days.columns, "semi")
+
+    others = rollups.read(days, on_touched_days).join(touched.rows, touched.rows.columns, "anti")
+    return materialize(summarise_hours(counted.read(days, in_touched_hours))), others

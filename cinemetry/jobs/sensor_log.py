@@ -8,11 +8,20 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinemetry.functions.clock import interval
+from cinemetry.operators.ranking import keep_last
 from cinemetry.plans.telemetry.history import RETENTION, is_recent, retained, state_versions
-from cinemetry.plans.telemetry.messages import accepted, latest_state, log_records, reencode, typed_readings
+from cinemetry.plans.telemetry.messages import (
+    ARRIVAL_ORDER,
+    accepted,
+    latest_state,
+    log_records,
+    reencode,
+    typed_readings,
+)
 from cinemetry.sources.datasets import load
-from cinemetry.sources.scratch import materialize, scratch_folder
-from cinemetry.sources.tables import StoredTable
+from cinemetry.sources.scratch import materialize, scratch_folder, stash
+from cinemetry.sources.tables import StoredTable, day_label
 from cinemetry.streaming.gateway import GatewayTables
 
 
@@ -43,8 +52,22 @@ def replay_dead_letters(tables: GatewayTables) -> DataFrame:
 
 
 def trim_log(tables: GatewayTables, retention: timedelta = RETENTION) -> DataFrame:
-    """Replace the log by its records within ``retention`` plus each device's last one, and return it."""
-    return tables.log.replace(retained(tables.log.read(), retention))
+    """Trim the log to its records within ``retention`` plus each device's last one, and return it.
+
+    Only the day of the cutoff and the last records of silent devices are written again. Earlier days are
+    retired as they lie, and later ones stay. The last records are found in the log and not in the state,
+    which may lag it after a failure.
+    """
+    log, cutoff = tables.log, F.max("received_at") - interval(retention)
+    last = stash(
+        keep_last(log.read().select("device_id", *ARRIVAL_ORDER), ["device_id"], ARRIVAL_ORDER),
+        cutoff=cutoff.cast("string"),
+        day=day_label(cutoff),
+    )
+    if last.row_count:
+        cutoff = F.lit(last.observed["cutoff"]).cast("timestamp_ntz")
+        log.trim(last.observed["day"], lambda records: retained(records, last.rows, cutoff))
+    return log.read()
 
 
 def parse_readings(spark: SparkSession, data_dir: str) -> DataFrame:

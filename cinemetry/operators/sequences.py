@@ -81,7 +81,8 @@ def total(value: Column) -> WindowFunction:
 class Sequences:
     """Rows in ``order`` within ``keys``. The order must tell all rows of a key apart.
 
-    ``where`` and the ``with_`` methods can be chained, and share a single shuffle of the rows.
+    ``where`` and the ``with_`` methods can be chained. Without hot keys they share a single shuffle of the rows.
+    With hot keys each ``with_`` method reads its input twice, so write the rows out between two of them.
     """
 
     _rows: DataFrame

@@ -3,35 +3,43 @@
 from pyspark.sql import SparkSession
 
 from cinemetry.jobs.merging import CATALOGUE
+from cinemetry.jobs.reading_cleaning import CLEAN_READINGS
 from cinemetry.jobs.rollups import COUNTED_READINGS, ROLLUPS
 from cinemetry.sources.tables import StoredTable
-from cinemetry.streaming.alerts import ALERTS
+from cinemetry.streaming.alerts import ALERTS, VOLTAGES, WATCH
 from cinemetry.streaming.catalogue import GENRE_FIGURES
-from cinemetry.streaming.counters import COUNTERS
-from cinemetry.streaming.gateway import STATE
-from cinemetry.streaming.readings import SESSIONS
-from cinemetry.streaming.temperatures import DEVICE_HOURS, SITE_WINDOWS
+from cinemetry.streaming.counters import COUNTED_REQUESTS, COUNTERS
+from cinemetry.streaming.gateway import LOG, STATE
+from cinemetry.streaming.readings import SESSIONS, UNIQUE_READINGS
+from cinemetry.streaming.temperatures import COUNTED_MESSAGES, DEVICE_HOURS, SITE_WINDOWS
 from cinemetry.streaming.word_count import RUNNING_WORD_COUNTS
 
-KEYED_TABLES = (
+DECLARED_TABLES = (
     ALERTS,
     CATALOGUE,
+    CLEAN_READINGS,
+    COUNTED_MESSAGES,
     COUNTED_READINGS,
+    COUNTED_REQUESTS,
     COUNTERS,
     DEVICE_HOURS,
     GENRE_FIGURES,
+    LOG,
     ROLLUPS,
     RUNNING_WORD_COUNTS,
     SESSIONS,
     SITE_WINDOWS,
     STATE,
+    UNIQUE_READINGS,
+    VOLTAGES,
+    WATCH,
 )
 
 
 def open_table(spark: SparkSession, path: str) -> StoredTable:
     """The table at ``path``, which is a job's output location followed by the table's name."""
     output, _, name = path.rstrip("/").rpartition("/")
-    for keyed in KEYED_TABLES:
-        if keyed.name == name:
-            return keyed.open(spark, output or ".")
+    for declared in DECLARED_TABLES:
+        if declared.name == name:
+            return declared.open(spark, output or ".")
     return StoredTable(spark, path)

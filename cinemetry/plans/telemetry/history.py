@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from cinemetry.functions.clock import interval
 from cinemetry.operators.joins import lookup_join
-from cinemetry.operators.ranking import keep_last
 from cinemetry.operators.sequences import Sequences, following, previous, sum_before
 from cinemetry.plans.telemetry.messages import ARRIVAL_ORDER
+from cinemetry.sources.scratch import stash
 
 RETENTION = timedelta(hours=24)
 
@@ -20,11 +20,14 @@ def state_versions(log: DataFrame) -> DataFrame:
     ``valid_to`` is null for the current version. ``log`` is read more than once and should be stored.
     """
     payload = F.col("payload")
-    versions = (
+    changes = stash(
         Sequences.of(log.select("device_id", "payload", *ARRIVAL_ORDER), ["device_id"], ARRIVAL_ORDER)
         .with_columns(previous_payload=previous(payload))
-        .where(~payload.eqNullSafe(F.col("previous_payload")))
-        .with_columns(earlier_versions=sum_before(F.lit(1)), valid_to=following(F.col("received_at")))
+        .rows.where(~payload.eqNullSafe(F.col("previous_payload")))
+        .drop("previous_payload")
+    )
+    versions = Sequences.of(changes.rows, ["device_id"], ARRIVAL_ORDER, row_count=changes.row_count).with_columns(
+        earlier_versions=sum_before(F.lit(1)), valid_to=following(F.col("received_at"))
     )
     return versions.rows.select(
         "device_id",
@@ -47,9 +50,8 @@ def is_recent(log: DataFrame, retention: timedelta = RETENTION) -> Column:
     return F.col("received_at") >= log.agg(F.max("received_at") - interval(retention)).scalar()
 
 
-def retained(log: DataFrame, retention: timedelta = RETENTION) -> DataFrame:
-    """The recent records, and the last record of each device that has no recent one."""
-    recent = is_recent(log, retention)
-    fell_silent = log.groupBy("device_id").agg(F.max("received_at").alias("received_at")).where(~recent)
-    last_arrivals = lookup_join(log.where(~recent), fell_silent, fell_silent.columns, "semi")
-    return log.where(recent).unionByName(keep_last(last_arrivals, ["device_id"], ["message_id"]))
+def retained(records: DataFrame, last_messages: DataFrame, cutoff: Column) -> DataFrame:
+    """The ``records`` from the ``cutoff`` on, and the earlier ones that are among the devices' ``last_messages``."""
+    is_old = F.col("received_at") < cutoff
+    last_words = lookup_join(records.where(is_old), last_messages.where(is_old), last_messages.columns, "semi")
+    return records.where(~is_old).unionByName(last_words)

@@ -9,13 +9,7 @@ from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Each of these gives way to a value from spark-submit or spark-defaults.conf.
-_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_DEFAULTS = {"spark.sql.session.timeZone": "UTC"}
 
 _LEAST_ROWS_PER_TASK = 50_000
 

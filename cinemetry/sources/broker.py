@@ -14,6 +14,9 @@ from cinemetry.functions.clock import from_epoch_micros
 
 KAFKA_SCHEME = "kafka"
 
+# Without a bound, the first micro-batch of a new job would be the whole topic.
+MESSAGES_PER_BATCH = 10_000_000
+
 # The low bits of a message id name the Kafka partition, and the others the offset within it.
 _PARTITION_BITS = 16
 
@@ -23,12 +26,12 @@ def is_kafka(uri: str) -> bool:
     return urlsplit(uri).scheme == KAFKA_SCHEME
 
 
-def watch_kafka(spark: SparkSession, uri: str) -> DataFrame:
+def watch_kafka(spark: SparkSession, uri: str, messages_per_batch: int = MESSAGES_PER_BATCH) -> DataFrame:
     """A stream of the sensor messages at ``kafka://host:port[,host:port]/topic``."""
-    return as_messages(spark.readStream.format("kafka").options(**kafka_options(uri)).load())
+    return as_messages(spark.readStream.format("kafka").options(**kafka_options(uri, messages_per_batch)).load())
 
 
-def kafka_options(uri: str) -> dict[str, str]:
+def kafka_options(uri: str, messages_per_batch: int = MESSAGES_PER_BATCH) -> dict[str, str]:
     """The options of Spark's Kafka source for ``uri``. A new job starts at the oldest record."""
     address = urlsplit(uri)
     topic = address.path.removeprefix("/")
@@ -38,6 +41,7 @@ def kafka_options(uri: str) -> dict[str, str]:
         "kafka.bootstrap.servers": address.netloc,
         "subscribe": topic,
         "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": str(messages_per_batch),
         "includeHeaders": "true",
     }
 

@@ -8,6 +8,9 @@ a folder of its own, which is removed when it ends.
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
@@ -18,6 +21,7 @@ from cinemetry.sources.filesystem import Location, OwnFolder
 
 _run_folders: dict[str, OwnFolder] = {}
 _run_folders_lock = threading.Lock()
+_passing_stashes: ContextVar[list[OwnFolder]] = ContextVar("passing_stashes")
 
 
 @dataclass(frozen=True)
@@ -43,6 +47,7 @@ def stash(rows: DataFrame, **aggregates: Column) -> Stash:
     """Write ``rows`` to scratch space, counting them and computing ``aggregates`` in the same pass."""
     spark = rows.sparkSession
     folder = _claim(spark, "step")
+    _passing_stashes.get([]).append(folder)
     observation = Observation()
     figures = [value.alias(name) for name, value in {**aggregates, "row_count": F.count("*")}.items()]
     rows.observe(observation, *figures).write.parquet(str(folder))
@@ -55,6 +60,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return stash(rows).rows
 
 
+@contextmanager
+def passing_scratch() -> Iterator[None]:
+    """Remove what this thread stashes within the block at its end, as a job that runs for months must."""
+    folders = []
+    token = _passing_stashes.set(folders)
+    try:
+        yield
+    finally:
+        _passing_stashes.reset(token)
+    for folder in folders:
+        folder.remove()
+
+
 def release_scratch(spark: SparkSession) -> None:
     """Remove this run's scratch folder now. DataFrames that read from it can no longer be used."""
     with _run_folders_lock:

@@ -6,6 +6,7 @@ the rows of a write that is repeated. So every write here goes to a new numbered
     00000001-full/             everything the table held at that point
     00000002-append-<tag>/     rows added since; in a keyed table, "upsert"
     00000019-merged00000002/   the writes from number 2 on, merged into one
+    00000020-trimmed-<day>/    what is left of all days up to this one
 
 A write counts once its ``_schema.json`` exists, which is put there last, so a stopped job leaves
 the earlier table as it was. A table has one writer at a time. That writer clears away only the
@@ -15,9 +16,9 @@ superseded folders that it wrote itself; ``obsolete`` lists the rest.
 import json
 import math
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from itertools import islice
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,92 +34,143 @@ SMALL_WRITE_BYTES = 128 << 20
 REVISION = "_revision"
 _IS_WITHDRAWN = "_is_withdrawn"
 
+_DAY_FOLDER = "utc_day"
 _SCHEMA_FILE = "_schema.json"
-_WRITE_NAME = re.compile(r"(?P<number>\d{8})-(?P<kind>full|append|upsert|merged)(?P<since>\d{8})?(?:-(?P<tag>.+))?")
+_WRITE_NAME = re.compile(
+    r"(?P<number>\d{8})-(?P<kind>full|append|upsert|merged|trimmed)(?P<since>\d{8})?(?:-(?P<tag>.+))?"
+)
 
 Merge = Callable[[DataFrame], DataFrame]
 
 
-@dataclass(frozen=True)
-class _Write:
-    """One folder of a table. It stands for all writes from number ``since`` to its own."""
+def day_label(moment: Column) -> Column:
+    """The day of ``moment`` as text that sorts by time, with null last. Years are held between 1 and 9999."""
+    day = F.greatest(F.least(moment.cast("date"), F.lit("9999-12-31").cast("date")), F.lit("0001-01-01").cast("date"))
+    return F.when(moment.isNull(), "none").otherwise(day.cast("string"))
 
-    number: int
-    since: int
-    kind: str
-    tag: str | None
-    folder: Location
 
-    @classmethod
-    def named(cls, name: re.Match, table: Location) -> "_Write":
-        since = 0 if name["kind"] == "full" else int(name["since"] or name["number"])
-        return cls(int(name["number"]), since, name["kind"], name["tag"], table / name[0])
+class _Write:
+    """One folder of a table. It stands for all writes from number ``since`` to its own, and never changes."""
+
+    def __init__(self, name: re.Match, table: Location):
+        self.number, self.kind, self.tag, self.folder = int(name["number"]), name["kind"], name["tag"], table / name[0]
+        self.since = 0 if self.kind == "full" else int(name["since"] or self.number)
+        self._is_complete = False
 
     def is_complete(self) -> bool:
-        return (self.folder / _SCHEMA_FILE).exists()
+        self._is_complete = self._is_complete or (self.folder / _SCHEMA_FILE).exists()
+        return self._is_complete
 
+    @cached_property
     def is_small(self) -> bool:
         return self.folder.usage().byte_count < SMALL_WRITE_BYTES
 
+    @cached_property
+    def schema(self) -> StructType:
+        return StructType.fromJson(json.loads((self.folder / _SCHEMA_FILE).read_text()))
+
+    @cached_property
+    def parts(self) -> dict[str | None, Location]:
+        """The subfolder of each day. A write that is not divided by day is its own part, of day None."""
+        names = [name for name in self.folder.names() if not name.startswith(("_", "."))]
+        if all(name.startswith(f"{_DAY_FOLDER}=") for name in names):
+            return {name.partition("=")[2]: self.folder / name for name in names}
+        return {None: self.folder}
+
 
 class StoredTable:
     """The table at ``path``.
 
     A write with a ``tag`` happens once: if the tag is already there, the write is skipped. That is
     how a micro-batch that is run again after a failure adds nothing twice.
+
+    With ``day_of``, each write has a subfolder per day of that column, so that some days can be read
+    or retired without opening the files of the others.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, day_of: str | None = None):
         self._spark = spark
         self._folder = Location(spark, path)
+        self._day_of = day_of
         self._own_folders: dict[int, OwnFolder] = {}
+        self._listed: dict[str, _Write] = {}
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return any(write.is_complete() for write in reversed(self._writes()))
+        return bool(self._current() or self._list()._current())
 
-    def has_taken(self, tag: str) -> bool:
-        """Whether the write with this ``tag`` has been completed."""
-        return bool(self._tagged(tag))
+    def read(self, days: Collection[str] | None = None) -> DataFrame:
+        """The table's rows as of now, or at least those with the ``day_label`` of one of ``days``.
 
-    def read(self) -> DataFrame:
-        """The table's rows as of now. Later writes do not change the returned DataFrame."""
-        current = self._current()
+        Later writes do not change the returned DataFrame.
+        """
+        current = self._list()._current()
         if any(write.kind == "upsert" for write in current):
             raise ValueError(f"{self._folder} is a keyed table; open it with cinemetry.outputs.open_table")
-        return self._scan(current)
+        return self._scan(current, days)
 
-    def replace(self, rows: DataFrame, tag: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
+    def days(self) -> list[str]:
+        """The days that have a subfolder, in order."""
+        return sorted({day for day, _ in self._parts(self._list()._current()) if day is not None})
+
+    def replace(self, rows: DataFrame, tag: str | None = None, partition_by: Collection[str] = ()) -> DataFrame:
         """Make ``rows``, which may be derived from this table, its content. Returns them as stored."""
-        return self._supersede(rows, "full", tag, partition_by)
+        return self._list()._supersede(rows, "full", tag, partition_by)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Add ``rows``, and return them as stored."""
-        self._merge_small_writes()
+        self._list()._merge_small_writes()
         return self._write(rows, "append", tag)
 
+    def trim(self, last_day: str, keep: Merge) -> None:
+        """Replace the rows up to ``last_day`` by what ``keep`` leaves of them. Later days are not touched.
+
+        The earlier folders of those days stay for their readers, and are listed as ``obsolete``. ``keep`` must
+        pass later rows: it gets them too if some write was not divided by day.
+        """
+        current = self._list()._current()
+        days = {day for day, _ in self._parts(current)}
+        if None in days:
+            self._supersede(keep(self._scan(current)), "full", tag=None)
+        else:
+            early = self._scan(current, [day for day in days if day <= last_day])
+            self._write(keep(early), f"trimmed-{last_day}", tag=None)
+
     def compact(self) -> None:
         """Rewrite the table as one folder, which any Parquet reader can take as it is."""
-        if len(self._current()) > 1:
+        if len(self._list()._current()) > 1:
             self.replace(self.read())
 
     def obsolete(self) -> list[str]:
-        """The folders that are superseded or were never finished. Their owner may delete them."""
-        current = {write.number for write in self._current()}
-        earlier = [write for write in self._writes() if write.number < max(current, default=0)]
-        return [str(write.folder) for write in earlier if write.number not in current]
+        """The folders that are superseded, trimmed away or were never finished. Their owner may delete them."""
+        current = self._list()._current()
+        earlier = [write for write in self._listed.values() if current and write.number < current[-1].number]
+        in_use = [folder for _, folder in self._parts(current)]
+        trimmed = [folder for write in current for folder in write.parts.values() if folder not in in_use]
+        superseded = [write.folder for write in earlier if write not in current]
+        return sorted(str(folder) for folder in superseded + trimmed if folder.exists())
+
+    def _list(self) -> "StoredTable":
+        """Look at the folder anew, which each operation does once. What is known of its writes stays known."""
+        names = filter(None, map(_WRITE_NAME.fullmatch, self._folder.names()))
+        self._listed = {name[0]: self._listed.get(name[0]) or _Write(name, self._folder) for name in names}
+        return self
 
-    def _write(self, rows: DataFrame, kind: str, tag: str | None, partition_by: Sequence[str] = ()) -> DataFrame:
-        if tag and (earlier := self._tagged(tag)):
+    def _write(self, rows: DataFrame, kind: str, tag: str | None, partition_by: Collection[str] = ()) -> DataFrame:
+        if tag and (earlier := [write for write in self._listed.values() if write.tag == tag and write.is_complete()]):
             return self._scan(earlier)
         number = self._next_number()
-        folder = OwnFolder(self._folder, "-".join(filter(None, [f"{number:08d}", kind, tag])))
-        self._own_folders[number] = folder
-        rows.write.partitionBy(*partition_by).parquet(str(folder))
+        name = "-".join(filter(None, [f"{number:08d}", kind, tag]))
+        folder = self._own_folders[number] = OwnFolder(self._folder, name)
+        if self._day_of:
+            rows.withColumn(_DAY_FOLDER, day_label(F.col(self._day_of))).write.parquet(str(folder), None, _DAY_FOLDER)
+        else:
+            rows.write.partitionBy(*partition_by).parquet(str(folder))
         (folder / _SCHEMA_FILE).create_text(rows.schema.json())
-        return self._parquet(rows.schema, [folder])
+        self._listed[name] = _Write(_WRITE_NAME.fullmatch(name), self._folder)
+        return self._scan([self._listed[name]])
 
-    def _supersede(self, rows: DataFrame, kind: str, tag: str | None, partition_by: Sequence[str] = ()) -> DataFrame:
+    def _supersede(self, rows: DataFrame, kind: str, tag: str | None, partition_by: Collection[str] = ()) -> DataFrame:
         """What was current until this write stays, for the readers that are still at it."""
         stale = self._own_folders.keys() - {write.number for write in self._current()}
         written = self._write(rows, kind, tag, partition_by)
@@ -128,53 +180,53 @@ class StoredTable:
 
     def _merge_small_writes(self) -> None:
         """A trickle of micro-batches would otherwise leave countless tiny files. Large writes are never copied."""
-        newest = list(islice(self._newest_first(), MOST_UNMERGED_WRITES))
-        if len(newest) == MOST_UNMERGED_WRITES and all(write.is_small() for write in newest):
-            self._supersede(self._scan(newest[::-1]), f"merged{newest[-1].since:08d}", tag=None)
-
-    def _writes(self) -> list[_Write]:
-        names = filter(None, map(_WRITE_NAME.fullmatch, self._folder.names()))
-        return [_Write.named(name, self._folder) for name in names]
-
-    def _tagged(self, tag: str) -> list[_Write]:
-        return [write for write in self._writes() if write.tag == tag and write.is_complete()]
+        newest = self._current()[-MOST_UNMERGED_WRITES:]
+        if len(newest) == MOST_UNMERGED_WRITES and all(write.kind != "trimmed" and write.is_small for write in newest):
+            self._supersede(self._scan(newest), f"merged{newest[0].since:08d}", tag=None)
 
     def _next_number(self) -> int:
-        return max((write.number for write in self._writes()), default=0) + 1
+        return max((write.number for write in self._listed.values()), default=0) + 1
 
     def _current(self) -> list[_Write]:
-        return list(self._newest_first())[::-1]
-
-    def _newest_first(self) -> Iterator[_Write]:
-        covered_since = math.inf
-        for write in reversed(self._writes()):
+        current, covered_since = [], math.inf
+        for write in reversed(self._listed.values()):
             if write.number < covered_since and write.is_complete():
                 covered_since = write.since
-                yield write
-
-    def _scan(self, writes: list[_Write]) -> DataFrame:
+                current.append(write)
+        return current[::-1]
+
+    @staticmethod
+    def _parts(writes: list[_Write]) -> list[tuple[str | None, Location]]:
+        """The days and folders of ``writes`` that no later one of them has trimmed."""
+        parts, trimmed_through = [], ""
+        for write in reversed(writes):
+            parts += [(day, folder) for day, folder in write.parts.items() if day is None or day > trimmed_through]
+            if write.kind == "trimmed":
+                trimmed_through = max(trimmed_through, write.tag)
+        return parts[::-1]
+
+    def _scan(self, writes: list[_Write], days: Collection[str] | None = None) -> DataFrame:
         if not writes:
             raise FileNotFoundError(f"no table has been written at {self._folder}")
-        schema = StructType.fromJson(json.loads((writes[-1].folder / _SCHEMA_FILE).read_text()))
-        return self._parquet(schema, [write.folder for write in writes])
-
-    def _parquet(self, schema: StructType, folders: list[Location]) -> DataFrame:
-        return self._spark.read.schema(schema).parquet(*map(str, folders)).select(*map(quoted, schema.names))
+        schema = writes[-1].schema
+        folders = [str(folder) for day, folder in self._parts(writes) if None in (day, days) or day in days]
+        return self._spark.read.schema(schema).parquet(*folders).select(*map(quoted, schema.names))
 
 
 class KeyedTable(StoredTable):
     """A table with one row per key. ``merge`` reduces the rows of several writes to that.
 
     It is applied on reading, so an upsert costs as much as the change and not as much as the table.
+    All rows of a key must have the same day.
     """
 
-    def __init__(self, spark: SparkSession, path: str, merge: Merge):
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, path: str, merge: Merge, day_of: str | None = None):
+        super().__init__(spark, path, day_of)
         self._merge = merge
 
-    def read(self) -> DataFrame:
-        """The table as of now, with one row per key."""
-        return _standing(self._merged(self._current())).drop(REVISION, _IS_WITHDRAWN)
+    def read(self, days: Collection[str] | None = None, narrow: Merge | None = None) -> DataFrame:
+        """The table as of now, with one row per key. ``narrow`` drops whole keys before the rest is merged."""
+        return _standing(self._merged(self._list()._current(), days, narrow)).drop(REVISION, _IS_WITHDRAWN)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Upsert ``rows``, in which a key may occur more than once."""
@@ -182,24 +234,29 @@ class KeyedTable(StoredTable):
 
     def upsert(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Merge ``rows``, which hold each key once, into the table. Returns them as stored."""
-        self._merge_recent_writes()
+        self._list()._merge_recent_writes()
         return self._write(rows, "upsert", tag)
 
-    def revise(self, rows: DataFrame, is_withdrawn: Column, tag: str | None = None) -> None:
+    def revise(self, rows: DataFrame, is_withdrawn: Column, tag: str | None = None) -> DataFrame:
         """Upsert ``rows`` into a table whose ``merge`` keeps each key's highest ``REVISION``.
 
-        A row for which ``is_withdrawn`` holds removes its key.
+        A row for which ``is_withdrawn`` holds removes its key. Returns the other rows as stored.
         """
-        self.upsert(rows.withColumns({REVISION: F.lit(self._next_number()), _IS_WITHDRAWN: is_withdrawn}), tag)
+        self._list()._merge_recent_writes()
+        revised = rows.withColumns({REVISION: F.lit(self._next_number()), _IS_WITHDRAWN: is_withdrawn})
+        return _standing(self._write(revised, "upsert", tag)).drop(REVISION, _IS_WITHDRAWN)
 
     def compact(self) -> None:
         """Rewrite the table as one folder with one row per key."""
-        if len(current := self._current()) > 1:
+        if len(current := self._list()._current()) > 1:
             self.replace(_standing(self._merged(current)))
 
-    def _merged(self, writes: list[_Write]) -> DataFrame:
-        rows = self._scan(writes)
-        return rows if len(writes) == 1 else self._merge(rows).select(rows.columns)
+    def _merged(
+        self, writes: list[_Write], days: Collection[str] | None = None, narrow: Merge | None = None
+    ) -> DataFrame:
+        stored = self._scan(writes, days)
+        rows = narrow(stored) if narrow else stored
+        return (rows if len(writes) == 1 else self._merge(rows)).select(stored.columns)
 
     def _merge_recent_writes(self) -> None:
         """A folder is rewritten only once as many writes have followed it as it stands for."""
@@ -217,10 +274,23 @@ class Keyed:
 
     name: str
     merge: Merge
+    day_of: str | None = None
 
     def open(self, spark: SparkSession, output: str) -> KeyedTable:
         """The table under the location ``output``."""
-        return KeyedTable(spark, f"{output}/{self.name}", self.merge)
+        return KeyedTable(spark, f"{output}/{self.name}", self.merge, self.day_of)
+
+
+@dataclass(frozen=True)
+class Daily:
+    """Declares a table that is appended to and stored by the day of its column ``day_of``."""
+
+    name: str
+    day_of: str
+
+    def open(self, spark: SparkSession, output: str) -> StoredTable:
+        """The table under the location ``output``."""
+        return StoredTable(spark, f"{output}/{self.name}", self.day_of)
 
 
 def _standing(rows: DataFrame) -> DataFrame:

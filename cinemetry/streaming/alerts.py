@@ -2,50 +2,63 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinemetry.functions.numbers import is_finite
-from cinemetry.operators.joins import lookup_join
+from cinemetry.operators.joins import lookup_join, restrict_scan
 from cinemetry.operators.ranking import keep_last
 from cinemetry.operators.sequences import Sequences, max_before
 from cinemetry.plans.telemetry.readings import ARRIVAL_ORDER
 from cinemetry.sources.datasets import load_stream
-from cinemetry.sources.scratch import scratch_folder, stash
-from cinemetry.sources.tables import REVISION, Keyed, StoredTable
+from cinemetry.sources.scratch import Stash, materialize, scratch_folder, stash
+from cinemetry.sources.tables import REVISION, Daily, Keyed, KeyedTable, StoredTable, day_label
 from cinemetry.streaming.runner import run_stream
 
 OPENS_BELOW = 4.5
 CLOSES_FROM = 4.6
 
 ALERTS = Keyed("alerts", partial(keep_last, keys=["opened_by"], order=[REVISION]))
+VOLTAGES = Daily("voltages", "received_at")
+# Per device, its ``last_arrival`` and the ``open_alert`` at that point.
+WATCH = Keyed("voltage_watch", partial(keep_last, keys=["device_id"], order=[REVISION]))
 
 
 def run_voltage_alerts(readings: DataFrame, output: str, every: str | None = None) -> StoredTable:
     """Keep the table ``alerts``, with one row for each sag in a device's voltage.
 
-    A reading that is read late can open, split or close an alert in the past. So the voltages are kept
-    in the table ``voltages``, and a device's alerts are redone from its earliest new reading on.
+    Readings that come in order continue from the device's row in ``voltage_watch``, so such a batch reads
+    no history. One that is read late can open, split or close an alert in the past. That device's alerts
+    are then redone from the table ``voltages``, of which only the days since are opened.
     """
     spark = readings.sparkSession
-    voltages, alerts = StoredTable(spark, f"{output}/voltages"), ALERTS.open(spark, output)
+    voltages, alerts, watch = (table.open(spark, output) for table in (VOLTAGES, ALERTS, WATCH))
 
     def store(batch: DataFrame, tag: str) -> None:
-        new = voltages.append(batch, tag)
-        history = voltages.read()
-        changes = changed_alerts(alerts.read(), history, new) if alerts.exists() else find_alerts(history)
-        alerts.revise(changes, is_withdrawn=F.col("reading_count") == 0, tag=tag)
+        new = voltages.append(batch.sortWithinPartitions(day_label(F.col("received_at")), "device_id"), tag)
+        if watch.exists():
+            devices = _heard_from(new, watch)
+            arrivals, changes = devices.rows, _continued(new, devices)
+            if devices.observed["late"]:
+                changes = changes.unionByName(_redone(alerts, voltages, devices.rows.where("is_late")))
+        else:
+            history = voltages.read()
+            arrivals, changes = _arrivals(history), find_alerts(history)
+        stored = alerts.revise(changes, is_withdrawn=F.col("reading_count") == 0, tag=tag)
+        still_open = stored.where("closed_at IS NULL").select("device_id", _as_one_reading().alias("open_alert"))
+        watched = arrivals.select("device_id", "last_arrival").join(still_open, "device_id", "left")
+        watch.revise(watched, is_withdrawn=F.lit(False), tag=tag)
 
     usable = readings.where(is_finite(F.col("voltage"))).select("device_id", *ARRIVAL_ORDER, "voltage")
     run_stream(usable, output, "alerts", store, every)
     return alerts
 
 
-def find_alerts(voltages: DataFrame) -> DataFrame:
+def find_alerts(voltages: DataFrame, readings: Column | int = 1) -> DataFrame:
     """The alerts in a table of finite voltages, before whose first rows no alert is open.
 
     An alert is open at a row if the last voltage before it that decided anything was a low one. All its
-    rows, the closing one too, follow the same recovery.
+    rows, the closing one too, follow the same recovery. A row stands for so many ``readings``.
     """
     voltage, arrival = F.col("voltage"), F.struct(*ARRIVAL_ORDER)
     is_low, is_recovery = voltage < OPENS_BELOW, voltage >= CLOSES_FROM
@@ -59,7 +72,7 @@ def find_alerts(voltages: DataFrame) -> DataFrame:
         .agg(
             F.min(arrival).alias("opening"),
             F.max(F.when(is_recovery, F.col("received_at"))).alias("closed_at"),
-            F.count_if(~is_recovery).alias("reading_count"),
+            F.sum(F.when(~is_recovery, readings)).alias("reading_count"),
             F.min(voltage).alias("min_voltage"),
         )
         .select(
@@ -73,31 +86,61 @@ def find_alerts(voltages: DataFrame) -> DataFrame:
     )
 
 
-def changed_alerts(alerts: DataFrame, history: DataFrame, new: DataFrame) -> DataFrame:
-    """The alerts that the ``new`` voltages, which ``history`` already includes, may have changed.
+def stream_low_voltage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per sag in a device's voltage, from when it fell below 4.5 until it was back at 4.6."""
+    return run_voltage_alerts(load_stream(spark, data_dir, "sensor_readings"), scratch_folder(spark, "alerts")).read()
+
+
+def _arrivals(voltages: DataFrame) -> DataFrame:
+    arrival = F.struct(*ARRIVAL_ORDER)
+    return voltages.groupBy("device_id").agg(F.min(arrival).alias("first_new"), F.max(arrival).alias("last_arrival"))
+
+
+def _heard_from(new: DataFrame, watch: KeyedTable) -> Stash:
+    """The devices with ``new`` voltages, each with its open alert and whether one of those ``is_late``."""
+    arrivals = _arrivals(new)
+    known = watch.read(narrow=lambda rows: lookup_join(rows, arrivals.select("device_id"), ["device_id"], "semi"))
+    devices = arrivals.join(known.withColumnRenamed("last_arrival", "last_known"), "device_id", "left").withColumns(
+        {
+            "is_late": (F.col("first_new") <= F.col("last_known")).eqNullSafe(True),
+            "last_arrival": F.greatest("last_arrival", "last_known"),
+        }
+    )
+    return stash(devices, late=F.count_if("is_late"))
+
+
+def _as_one_reading() -> Column:
+    """An open alert as a low reading that stands for all of its readings so far."""
+    fields = {"received_at": "opened_at", "reading_id": "opened_by", "voltage": "min_voltage", "n": "reading_count"}
+    return F.struct(*[F.col(source).alias(name) for name, source in fields.items()])
+
+
+def _continued(new: DataFrame, devices: Stash) -> DataFrame:
+    """The alerts that go on, close or open on the devices whose ``new`` voltages are all in order."""
+    if devices.observed["late"]:
+        new = lookup_join(new, devices.rows.where("is_late").select("device_id"), ["device_id"], "anti")
+    so_far = devices.rows.where(~F.col("is_late") & F.col("open_alert").isNotNull()).select("device_id", "open_alert.*")
+    return find_alerts(new.withColumn("n", F.lit(1)).unionByName(so_far), F.col("n"))
+
+
+def _redone(alerts: KeyedTable, voltages: StoredTable, late: DataFrame) -> DataFrame:
+    """The alerts of the ``late`` devices that their new voltages, which are stored already, may have changed.
 
     Alerts that closed before a device's earliest new reading stand. The rest is redone from that
     reading, or from the opening of the alert that was open at the time. An alert that no longer
     exists is returned with a ``reading_count`` of 0.
     """
-    earliest = new.groupBy("device_id").agg(F.min("received_at").alias("since"))
-    may_change = F.col("closed_at").isNull() | (F.col("closed_at") >= F.col("since"))
-    unsettled = lookup_join(alerts, earliest, ["device_id"]).where(may_change).drop("since")
-    before_any_id = F.lit(None).cast("bigint")
+    earliest = late.select("device_id", F.col("first_new").alias("start"))
+    own_alerts = alerts.read(narrow=lambda rows: lookup_join(rows, earliest, ["device_id"], "semi"))
+    may_change = F.col("closed_at").isNull() | (F.col("closed_at") >= F.col("start.received_at"))
+    unsettled = materialize(lookup_join(own_alerts, earliest, ["device_id"]).where(may_change).drop("start"))
+    opening = F.struct(F.col("opened_at").alias("received_at"), F.col("opened_by").alias("reading_id"))
     starts = stash(
-        unsettled.select("device_id", "opened_at", "opened_by")
-        .union(earliest.select("device_id", "since", before_any_id))
-        .toDF("device_id", *ARRIVAL_ORDER)
-        .groupBy("device_id")
-        .agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("start")),
-        oldest=F.min("start.received_at").cast("string"),
+        earliest.union(unsettled.select("device_id", opening)).groupBy("device_id").agg(F.min("start").alias("start")),
+        first_day=F.min(day_label(F.col("start.received_at"))),
     )
-    recent = history.where(F.col("received_at") >= F.lit(starts.observed["oldest"]).cast("timestamp_ntz"))
-    redone = lookup_join(recent, starts.rows, ["device_id"]).where(F.struct(*ARRIVAL_ORDER) >= F.col("start"))
+    since = voltages.read([day for day in voltages.days() if day >= starts.observed["first_day"]])
+    own_voltages = lookup_join(restrict_scan(since, starts.rows, "device_id"), starts.rows, ["device_id"])
+    redone = materialize(own_voltages.where(F.struct(*ARRIVAL_ORDER) >= F.col("start")).drop("start"))
     emptied = unsettled.withColumn("reading_count", F.lit(0))
-    return keep_last(find_alerts(redone.drop("start")).unionByName(emptied), ["opened_by"], ["reading_count"])
-
-
-def stream_low_voltage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per sag in a device's voltage, from when it fell below 4.5 until it was back at 4.6."""
-    return run_voltage_alerts(load_stream(spark, data_dir, "sensor_readings"), scratch_folder(spark, "alerts")).read()
+    return keep_last(find_alerts(redone).unionByName(emptied), ["opened_by"], ["reading_count"])

@@ -7,17 +7,18 @@ from cinemetry.operators.totals import Totals
 from cinemetry.plans.traffic import counter_requests, succeeded
 from cinemetry.sources.datasets import load_stream
 from cinemetry.sources.scratch import scratch_folder
-from cinemetry.sources.tables import Keyed, StoredTable
+from cinemetry.sources.tables import Daily, Keyed, StoredTable
 from cinemetry.streaming.ledger import Ledger
 from cinemetry.streaming.runner import run_stream
 
 COUNTERS = Keyed("counters", Totals(["counter_name"], "hits"))
+COUNTED_REQUESTS = Daily("counted_requests", "requested_at")
 
 
 def run_visit_counters(requests: DataFrame, output: str, every: str | None = None) -> StoredTable:
     """Keep the table ``counters``. A successful request counts once, however often it is shipped."""
     spark = requests.sparkSession
-    counted = Ledger(spark, f"{output}/counted_requests", "requested_at")
+    counted = Ledger(spark, output, COUNTED_REQUESTS)
     counters = COUNTERS.open(spark, output)
 
     def store(batch: DataFrame, tag: str) -> None:

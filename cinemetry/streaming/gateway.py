@@ -16,9 +16,10 @@ from cinemetry.plans.telemetry.messages import (
 from cinemetry.session import run_together
 from cinemetry.sources.datasets import load_stream
 from cinemetry.sources.scratch import scratch_folder
-from cinemetry.sources.tables import Keyed, StoredTable
+from cinemetry.sources.tables import Daily, Keyed, StoredTable
 from cinemetry.streaming.runner import run_stream
 
+LOG = Daily("log", "received_at")
 STATE = Keyed("state", latest_state)
 
 
@@ -26,7 +27,7 @@ class GatewayTables:
     """The tables ``log``, ``state`` and ``quarantine`` under an output location."""
 
     def __init__(self, spark: SparkSession, output: str):
-        self.log = StoredTable(spark, f"{output}/log")
+        self.log = LOG.open(spark, output)
         self.state = STATE.open(spark, output)
         self.quarantine = StoredTable(spark, f"{output}/quarantine")
 
@@ -34,14 +35,19 @@ class GatewayTables:
         """Screen a batch of messages and write it to all three tables.
 
         The state is updated from what the log has stored, so it never shows a message the log lacks.
-        Screening the batch again for the quarantine costs less than caching it would.
+        The batch is fetched and screened once, and cached until the quarantine has its share. What a lost
+        executor had cached is read from the source again.
         """
-        screened = screen(messages, topic_filter)
-        run_together(
-            messages.sparkSession,
-            lambda: self.state.append(self.log.append(log_records(screened), tag), tag),
-            lambda: self.quarantine.append(dead_letters(screened), tag),
-        )
+        screened = screen(messages, topic_filter).persist()
+        try:
+            logged = self.log.append(log_records(screened), tag)
+            run_together(
+                messages.sparkSession,
+                lambda: self.state.append(logged, tag),
+                lambda: self.quarantine.append(dead_letters(screened), tag),
+            )
+        finally:
+            screened.unpersist()
 
     def summary(self) -> DataFrame:
         """Per device: how many messages were ``logged`` and ``rejected``, and its latest payload."""
@@ -79,17 +85,9 @@ def run_log(
 def run_latest_state(
     messages: DataFrame, output: str, topic_filter: str = SUBSCRIPTION, every: str | None = None
 ) -> StoredTable:
-    """Keep only the table ``state``. A streaming aggregation passes on the devices that were heard from."""
+    """Keep only the table ``state``. Each batch upserts the devices that were heard from."""
     state = STATE.open(messages.sparkSession, output)
-
-    def store(batch: DataFrame, tag: str) -> None:
-        if state.has_taken(tag):
-            # Spark commits the aggregation's state only if the batch is computed.
-            batch.write.format("noop").mode("append").save()
-        else:
-            state.upsert(batch, tag)
-
-    run_stream(latest_state(accepted(messages, topic_filter)), output, "state", store, every, mode="update")
+    run_stream(accepted(messages, topic_filter), output, "latest_state", state.append, every)
     return state
 
 

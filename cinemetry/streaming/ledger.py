@@ -1,45 +1,40 @@
 """Recognising rows that have been seen before, however long ago."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinemetry.functions.clock import epoch_seconds
-from cinemetry.operators.joins import restrict_scan
-from cinemetry.sources.tables import StoredTable
+from cinemetry.operators.joins import lookup_join, restrict_scan
+from cinemetry.sources.scratch import stash
+from cinemetry.sources.tables import Daily, day_label
 
 _HOUR = "epoch_hour"
+_ROW = "whole_row"
 
 
 class Ledger:
     """A stored table that holds each distinct row once. Nulls count as equal.
 
-    Copies agree in ``time_column``, so a batch is compared only with the stored hours it touches.
-    Files are sorted by that hour, which lets Parquet skip the rest.
+    Copies agree in the table's time column, so a batch opens only the files of the days that it touches.
+    These are sorted by hour, which lets Parquet skip the other hours. Of the stored rows that are read,
+    only those that the batch repeats are shuffled.
     """
 
-    def __init__(self, spark: SparkSession, path: str, time_column: str):
-        self._table = StoredTable(spark, path)
-        self._time_column = time_column
+    def __init__(self, spark: SparkSession, output: str, table: Daily):
+        self._table = table.open(spark, output)
+        self._time_column = table.day_of
 
     def admit(self, rows: DataFrame, tag: str) -> DataFrame:
         """Store the rows that are new, and return them. The same ``tag`` returns the same rows again."""
-        new = rows.distinct().withColumn(_HOUR, F.floor(epoch_seconds(F.col(self._time_column)) / 3600))
-        if not self._table.exists():
-            return self._store(new, tag)
-        new.persist()
-        try:
-            seen = restrict_scan(self._table.read(), new, _HOUR)
-            is_copy = reduce(and_, [new[name].eqNullSafe(seen[name]) for name in rows.columns])
-            return self._store(new.join(seen, is_copy, "anti"), tag)
-        finally:
-            new.unpersist()
+        time, whole_row = F.col(self._time_column), F.struct(*rows.columns).alias(_ROW)
+        new = rows.distinct().withColumn(_HOUR, F.floor(epoch_seconds(time) / 3600))
+        if self._table.exists():
+            batch = stash(new, days=F.collect_set(day_label(time)))
+            stored = restrict_scan(self._table.read(batch.observed["days"]), batch.rows, _HOUR)
+            repeated = lookup_join(stored.select(whole_row), batch.rows.select(whole_row), [_ROW], "semi")
+            new = batch.rows.select("*", whole_row).join(repeated, _ROW, "anti").drop(_ROW)
+        return self._table.append(new.sortWithinPartitions(day_label(time), _HOUR), tag).drop(_HOUR)
 
     def read(self) -> DataFrame:
         """Every row that has been admitted."""
         return self._table.read().drop(_HOUR)
-
-    def _store(self, new: DataFrame, tag: str) -> DataFrame:
-        return self._table.append(new.sortWithinPartitions(_HOUR), tag).drop(_HOUR)

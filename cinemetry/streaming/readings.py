@@ -9,17 +9,18 @@ from cinemetry.operators.sessions import Sessions
 from cinemetry.plans.telemetry.readings import NORMAL_RANGES
 from cinemetry.sources.datasets import load_stream
 from cinemetry.sources.scratch import scratch_folder
-from cinemetry.sources.tables import Keyed, StoredTable
+from cinemetry.sources.tables import Daily, Keyed, StoredTable
 from cinemetry.streaming.ledger import Ledger
 from cinemetry.streaming.runner import run_stream
 
 _ONLINE = Sessions(["device_id"], gap=timedelta(minutes=30), count="reading_count")
 SESSIONS = Keyed("sessions", _ONLINE.join)
+UNIQUE_READINGS = Daily("unique_readings", "measured_at")
 
 
 def run_reading_deduplication(readings: DataFrame, output: str, every: str | None = None) -> Ledger:
     """Keep the table ``unique_readings``. Deliveries with equal values, NaN as null, are one reading."""
-    unique = Ledger(readings.sparkSession, f"{output}/unique_readings", "measured_at")
+    unique = Ledger(readings.sparkSession, output, UNIQUE_READINGS)
     measures = [F.nanvl(name, F.lit(None)).alias(name) for name in NORMAL_RANGES]
     values = readings.select("device_id", "seq", "measured_at", *measures)
     run_stream(values, output, "unique_readings", unique.admit, every)

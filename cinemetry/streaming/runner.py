@@ -5,16 +5,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from cinemetry.sources.scratch import passing_scratch
+
 logger = logging.getLogger("cinemetry.streaming")
 
 
 def run_stream(
-    rows: DataFrame,
-    output: str,
-    name: str,
-    store: Callable[[DataFrame, str], object],
-    every: str | None = None,
-    mode: str = "append",
+    rows: DataFrame, output: str, name: str, store: Callable[[DataFrame, str], object], every: str | None = None
 ) -> None:
     """Call ``store(batch, tag)`` for each micro-batch, with a checkpoint of this ``name`` under ``output``.
 
@@ -24,14 +21,11 @@ def run_stream(
 
     def store_tagged(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        store(batch, f"{query_id}-{batch_id}")
+        with passing_scratch():
+            store(batch, f"{query_id}-{batch_id}")
         logger.info("%s: stored micro-batch %d", name, batch_id)
 
-    writer = (
-        rows.writeStream.outputMode(mode)
-        .option("checkpointLocation", f"{output}/checkpoints/{name}")
-        .foreachBatch(store_tagged)
-    )
+    writer = rows.writeStream.option("checkpointLocation", f"{output}/checkpoints/{name}").foreachBatch(store_tagged)
     query = (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
     try:
         query.awaitTermination()

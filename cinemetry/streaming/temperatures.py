@@ -11,7 +11,7 @@ from cinemetry.plans.telemetry.payloads import plausible_time, with_numbers
 from cinemetry.plans.telemetry.readings import is_normal, is_timed
 from cinemetry.sources.datasets import load, load_stream
 from cinemetry.sources.scratch import scratch_folder
-from cinemetry.sources.tables import Keyed, StoredTable
+from cinemetry.sources.tables import Daily, Keyed, StoredTable
 from cinemetry.streaming.ledger import Ledger
 from cinemetry.streaming.runner import run_stream
 
@@ -19,6 +19,7 @@ UNKNOWN_SITE = "unknown"
 
 _FIGURES = {"minima": ["min_temperature"], "maxima": ["max_temperature"], "means": ["mean_temperature"]}
 DEVICE_HOURS = Keyed("device_hours", Totals(["device_id", "hour_start"], "reading_count", **_FIGURES))
+COUNTED_MESSAGES = Daily("counted_messages", "hour_start")
 SITE_WINDOWS = Keyed("site_windows", Totals(["site", "window_start"], "reading_count", **_FIGURES))
 _SLICE_TOTALS = Totals(["device_id", "slice"], "reading_count", **_FIGURES)
 
@@ -33,7 +34,7 @@ def run_device_hours(
     A payload that a device sends again counts once. It is recognised by its SHA-256 digest.
     """
     spark = messages.sparkSession
-    counted = Ledger(spark, f"{output}/counted_messages", "hour_start")
+    counted = Ledger(spark, output, COUNTED_MESSAGES)
     hours = DEVICE_HOURS.open(spark, output)
 
     def store(batch: DataFrame, tag: str) -> None:

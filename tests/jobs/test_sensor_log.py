@@ -1,16 +1,18 @@
 """Repairing, trimming and replaying the gateway's log."""
 
 import json
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from cinemetry.jobs import sensor_log
-from cinemetry.plans.telemetry.history import state_at
+from cinemetry.plans.telemetry.history import state_at, state_versions
 from cinemetry.plans.telemetry.messages import latest_state
 from cinemetry.sources.datasets import load
+from cinemetry.sources.scratch import stash
 from cinemetry.streaming.gateway import GatewayTables
-from tests.support import assert_same_rows, dataset_rows
+from tests.support import assert_same_rows, dataset_rows, frame, physical_plan, rows_of
 
 
 @pytest.fixture
@@ -74,6 +76,39 @@ def test_trimming_keeps_every_latest_state_and_is_then_done(tables):
     assert_same_rows(sensor_log.trim_log(tables), trimmed)
 
 
+def test_trimming_writes_only_the_boundary_day_and_the_last_words_of_silent_devices(spark, tmp_path):
+    def log_of(output, arrivals):
+        tables = GatewayTables(spark, str(output))
+        rows = [
+            (100 * day + hour, f"edge/sensors/{device}", b"1", 0, datetime(2025, 1, day, hour))
+            for device, day, hour in arrivals
+        ]
+        tables.take(frame(spark, "sensor_messages", rows))
+        return tables
+
+    def ids(rows):
+        return sorted(row[0] for row in rows_of(rows.select("message_id")))
+
+    arrivals = [("silent", 1, 0), ("silent", 1, 1), ("a", 2, 0), ("a", 3, 11), ("a", 3, 12), ("a", 4, 12)]
+    assert ids(sensor_log.trim_log(log_of(tmp_path, arrivals))) == [101, 312, 412]
+    assert ids(spark.read.parquet(str(tmp_path / "log" / "00000002-trimmed-2025-01-03"))) == [101, 312]
+    obsolete = GatewayTables(spark, str(tmp_path)).log.obsolete()
+    assert [folder[-2:] for folder in obsolete] == ["01", "02", "03"]
+
+    later_run = log_of(tmp_path, [("late", 2, 5), ("a", 6, 0)])
+    assert ids(later_run.log.read()) == [101, 205, 312, 412, 600]
+    assert ids(sensor_log.trim_log(later_run)) == [101, 205, 600]
+    assert [folder[-2:] for folder in later_run.log.obsolete()] == ["01", "02", "03", "04", "01", "03", "02"]
+
+
+def test_the_history_of_a_hot_device_scans_the_log_twice(tables, as_if_large, monkeypatch):
+    plans = []
+    monkeypatch.setattr("cinemetry.plans.telemetry.history.stash", lambda rows: plans.append(rows) or stash(rows))
+    plans.append(state_versions(tables.log.read()))
+    assert [physical_plan(plan).count(") Scan parquet") for plan in plans] == [2, 2]
+    assert not any("/log/" in name for name in plans[1].inputFiles())
+
+
 def test_the_history_gives_the_state_at_any_moment(tables, tmp_path):
     log = tables.log.read()
     history = sensor_log.run_state_history(log, str(tmp_path))

@@ -130,6 +130,11 @@ def test_only_a_lookup_within_the_limit_is_broadcast(spark):
         assert "Broadcast" not in physical_plan(lookup_join(rows, lookup, ["key"]))
 
 
+def test_a_lookup_that_is_small_only_when_compressed_is_not_broadcast(spark):
+    lookup = spark.range(300_000).select(F.col("id").alias("key"), F.array(F.repeat(F.lit("x"), 4096)).alias("titles"))
+    assert "Broadcast" not in physical_plan(lookup_join(spark.range(10).toDF("key"), lookup, ["key"]))
+
+
 def test_restricting_a_scan_keeps_every_row_that_could_join(spark):
     stored = frame(spark, "day bigint", [(1,), (2,), (None,), (-5,)])
     assert_same_rows(restrict_scan(stored, frame(spark, "day bigint", [(2,), (None,)]), "day"), [(2,), (None,)])
