@@ -13,16 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinemetry.jobs import analysis, cleaning, curation, merging, predictions, rollups, sensor_log, timing, word_count
-from cinemetry.operators.totals import sum_of_squares
+from cinemetry.jobs.reading_cleaning import run_reading_cleaning
 from cinemetry.outputs import open_table
+from cinemetry.plans.catalogue.deliveries import CsvMode
 from cinemetry.plans.telemetry.history import RETENTION, state_at
 from cinemetry.plans.telemetry.messages import SUBSCRIPTION
 from cinemetry.queries import named_queries
 from cinemetry.session import start_session
-from cinemetry.sources.broker import is_kafka, watch_kafka
+from cinemetry.sources.broker import MESSAGES_PER_BATCH, is_kafka, watch_kafka
 from cinemetry.sources.datasets import read_dataset, watch_dataset
-from cinemetry.sources.files import read_csv, watch_csv
-from cinemetry.sources.schemas import CATALOGUE_FIELDS
+from cinemetry.sources.files import watch_landings
 from cinemetry.sources.scratch import release_scratch
 from cinemetry.sources.tables import StoredTable
 from cinemetry.streaming import alerts, catalogue, counters, gateway, readings, temperatures
@@ -35,23 +35,30 @@ _OPTIONS = {
     "output": {"required": True, "help": "folder for the tables, reports and checkpoints; any Hadoop URI"},
     "every": {"help": 'keep running and take a batch at this interval, such as "30 seconds"'},
     "files-per-batch": {"type": int, "help": "take at most this many files into one micro-batch"},
+    "messages-per-batch": {"type": int, "default": MESSAGES_PER_BATCH, "help": "from Kafka (default: %(default)s)"},
     "topic-filter": {"default": SUBSCRIPTION, "help": "MQTT topic filter (default: %(default)s)"},
     "devices": {"required": True, "help": "the Parquet table of registered devices"},
-    "cores": {"type": int, "nargs": "+", "default": (), "help": "the core counts to time"},
+    "line-mode": {"action": "store_true", "help": "take every line for a record, even inside quotes"},
+    "infer-types": {"action": "store_true", "help": "find the column types in an extra pass"},
     "hours": {"type": float, "default": RETENTION / timedelta(hours=1), "help": "retention (default: %(default)s)"},
     "moment": {"required": True, "help": 'a time in UTC, such as "2025-04-01 12:00:00"'},
     "data": {"required": True, "help": "folder that holds the datasets as <name>.parquet"},
     "save": {"help": "write the whole result as a table here"},
     "table": {"required": True, "help": "a job's output location followed by the table's name"},
     "statement": {"required": True, "help": "Spark SQL on the view movies"},
-    "count": {"type": int, "default": 1_000_000, "help": "how many integers (default: %(default)s)"},
 }
 
-# Jobs on CSV or text files.
-_FILE_JOBS = {
+# Jobs on the catalogue's CSV files.
+_CSV_JOBS = {
     "clean": cleaning.run_cleaning,
     "analyze": analysis.run_analysis,
     "top-movies": timing.run_top_movies,
+    "scaling-trial": timing.run_scaling_trial,
+}
+
+# Jobs on files that are always read by lines.
+_LINE_JOBS = {
+    "line-load": timing.run_line_load,
     "word-count": word_count.run_word_count,
 }
 
@@ -65,6 +72,7 @@ _TABLE_JOBS = {
     "clean-and-report": (cleaning.run_cleaning_with_report, "movies"),
     "predict-scores": (predictions.run_score_prediction, "movies"),
     "predict-genres": (predictions.run_genre_prediction, "movies"),
+    "clean-readings": (run_reading_cleaning, "sensor_readings"),
     "rollups": (rollups.load_rollups, "sensor_readings"),
 }
 _STREAM_JOBS = {
@@ -119,14 +127,17 @@ def _parser() -> argparse.ArgumentParser:
 
     in_and_out = ["source", "output"]
     streamed = [*in_and_out, "every", "files-per-batch"]
-    for name, job in _FILE_JOBS.items():
-        add(name, job, in_and_out, _run_file_job)
+    csv_mode = ["line-mode", "infer-types"]
+    for name, job in _CSV_JOBS.items():
+        add(name, job, [*in_and_out, *csv_mode], _run_csv_job)
+    for name, job in _LINE_JOBS.items():
+        add(name, job, in_and_out, _run_line_job)
     for name, (job, _) in _TABLE_JOBS.items():
         add(name, job, in_and_out, _run_table_job)
     for name, (job, dataset) in _STREAM_JOBS.items():
         add(name, job, streamed, _run_stream_job)
     for name, job in _MESSAGE_JOBS.items():
-        add(name, job, [*streamed, "topic-filter"], _run_message_job)
+        add(name, job, [*streamed, "messages-per-batch", "topic-filter"], _run_message_job)
     for name, job in _LOG_JOBS.items():
         add(name, job, ["output"], _run_log_job)
     add("site-windows", temperatures.run_site_windows, [*streamed, "devices"], _run_site_windows)
@@ -134,14 +145,12 @@ def _parser() -> argparse.ArgumentParser:
     add("replay-dead-letters", sensor_log.replay_dead_letters, ["output"], _replay_dead_letters)
     add("trim-log", sensor_log.trim_log, ["output", "hours"], _trim_log)
     add("state-at", _state_at, ["output", "moment"], _state_at)
-    add("scaling-trial", timing.run_scaling_trial, [*in_and_out, "cores"], _run_scaling_trial)
     add("scaling-report", timing.scaling_report, ["output"], _scaling_report)
     add("query", _query, ["data", "save"], _query).add_argument("name", choices=named_queries(), metavar="NAME")
-    add("sql", _sql, ["source", "statement"], _sql)
+    add("sql", _sql, ["source", "statement", *csv_mode], _sql)
     add("show", _read_table, ["table"], _read_table)
     add("compact", _compact, ["table"], _compact)
     add("obsolete", _obsolete, ["table"], _obsolete)
-    add("load-test", _load_test, ["count"], _load_test)
     return parser
 
 
@@ -151,8 +160,12 @@ def _summary(function: Callable) -> str:
     return re.sub(r", and return \w+(?=\.)| and return| Returns .*", "", first_line)
 
 
-def _run_file_job(spark: SparkSession, given: argparse.Namespace) -> object:
-    return _FILE_JOBS[given.command](spark, given.source, given.output)
+def _run_csv_job(spark: SparkSession, given: argparse.Namespace) -> object:
+    return _CSV_JOBS[given.command](spark, given.source, given.output, CsvMode(given.line_mode, given.infer_types))
+
+
+def _run_line_job(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    return _LINE_JOBS[given.command](spark, given.source, given.output)
 
 
 def _run_table_job(spark: SparkSession, given: argparse.Namespace) -> object:
@@ -167,7 +180,7 @@ def _run_stream_job(spark: SparkSession, given: argparse.Namespace) -> None:
 
 def _run_message_job(spark: SparkSession, given: argparse.Namespace) -> None:
     if is_kafka(given.source):
-        messages = watch_kafka(spark, given.source)
+        messages = watch_kafka(spark, given.source, given.messages_per_batch)
     else:
         messages = watch_dataset(spark, given.source, "sensor_messages", given.files_per_batch)
     _MESSAGE_JOBS[given.command](messages, given.output, given.topic_filter, given.every)
@@ -183,8 +196,8 @@ def _run_site_windows(spark: SparkSession, given: argparse.Namespace) -> None:
 
 
 def _run_catalogue_ingest(spark: SparkSession, given: argparse.Namespace) -> None:
-    records = watch_csv(spark, given.source, CATALOGUE_FIELDS, given.files_per_batch)
-    catalogue.run_catalogue_ingest(records, given.output, given.every)
+    landings = watch_landings(spark, given.source, given.files_per_batch)
+    catalogue.run_catalogue_ingest(landings, given.output, given.every)
 
 
 def _replay_dead_letters(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
@@ -192,7 +205,10 @@ def _replay_dead_letters(spark: SparkSession, given: argparse.Namespace) -> Data
 
 
 def _trim_log(spark: SparkSession, given: argparse.Namespace) -> None:
-    sensor_log.trim_log(gateway.GatewayTables(spark, given.output), timedelta(hours=given.hours))
+    tables = gateway.GatewayTables(spark, given.output)
+    sensor_log.trim_log(tables, timedelta(hours=given.hours))
+    for folder in tables.log.obsolete():
+        print(f"obsolete: {folder}")
 
 
 def _state_at(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
@@ -201,10 +217,6 @@ def _state_at(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     return state_at(history, F.lit(given.moment).cast("timestamp_ntz"))
 
 
-def _run_scaling_trial(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
-    return timing.run_scaling_trial(spark, given.source, given.output, given.cores)
-
-
 def _scaling_report(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     return timing.scaling_report(spark, given.output)
 
@@ -217,7 +229,7 @@ def _query(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
 
 def _sql(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Query the catalogue's CSV files in SQL, under the name movies."""
-    read_csv(spark, given.source, CATALOGUE_FIELDS).createOrReplaceTempView("movies")
+    CsvMode(given.line_mode, given.infer_types).read(spark, given.source).createOrReplaceTempView("movies")
     return spark.sql(given.statement)
 
 
@@ -237,11 +249,6 @@ def _obsolete(spark: SparkSession, given: argparse.Namespace) -> None:
         print(folder)
 
 
-def _load_test(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
-    """Keep the executors busy by summing the squares of the integers from 0."""
-    return sum_of_squares(spark.range(given.count), "id")
-
-
 def _show(result: object, rows: int) -> None:
     if isinstance(result, DataFrame) and rows:
         result.show(rows, truncate=40)

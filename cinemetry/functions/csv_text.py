@@ -13,6 +13,13 @@ RFC_4180_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 _OPEN_FIELD = r'"(?:[^"]+|"")*+'
 _FIELD = rf'(?>{_OPEN_FIELD}"|[^",\r\n]*)'
 
+# A field as a lenient reader sees it: only a quote at its start opens it, and that need never close.
+ANY_FIELD = rf'(?>{_OPEN_FIELD}(?:"[^,\r\n]*+)?|[^,\r\n]*+)'
+_FIELD_OF_LINE = rf'(?>{_OPEN_FIELD}(?:"[^,]*+)?|[^,]*+)'
+
+# Spark's parser must be told beforehand how many fields a record may have.
+_PARSER_FIELDS = 20_000
+
 
 def text_schema(names: Sequence[str]) -> str:
     """A schema with a string column for each name."""
@@ -22,10 +29,14 @@ def text_schema(names: Sequence[str]) -> str:
 def record_fields(record: Column, names: Sequence[str]) -> Column:
     """A struct of the unquoted fields. Empty and absent fields are null; extra ones are ignored.
 
-    An empty field is put in front, or the parser would take a leading U+FEFF for a byte-order mark.
+    An empty field is put in front, or the parser would take a leading U+FEFF for a byte-order mark. A
+    record that is long enough to have too many fields for it is cut after the named ones.
     """
     schema = F.lit(text_schema(["_lead", *names]))
-    return F.from_csv(F.concat(F.lit(","), record), schema, RFC_4180_OPTIONS)
+    named_part = F.regexp_extract(record, rf"\A{_FIELD_OF_LINE}(?:,{_FIELD_OF_LINE}){{0,{len(names) - 1}}}+", 0)
+    parsed = F.when(F.octet_length(record) < _PARSER_FIELDS, record).otherwise(named_part)
+    options = {"maxColumns": str(_PARSER_FIELDS + len(names) + 1), **RFC_4180_OPTIONS}
+    return F.from_csv(F.concat(F.lit(","), parsed), schema, options)
 
 
 def is_record(text: Column, field_count: int | None = None) -> Column:
@@ -35,8 +46,8 @@ def is_record(text: Column, field_count: int | None = None) -> Column:
 
 
 def ends_inside_quotes(line: Column) -> Column:
-    """Whether ``line`` is the properly quoted start of a record that goes on in the next line."""
-    return line.rlike(rf"\A(?:{_FIELD},)*+{_OPEN_FIELD}\z")
+    """Whether ``line`` is the start of a record that goes on in the next line."""
+    return line.rlike(rf"\A(?:{_FIELD_OF_LINE},)*+{_OPEN_FIELD}\z")
 
 
 def line_count(record: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinemetry.jobs.reporting import describe, publish_report, timed
-from cinemetry.plans.catalogue.deliveries import delivered_files
+from cinemetry.plans.catalogue.deliveries import CsvMode, delivered_files
 from cinemetry.plans.catalogue.reports import (
     FILM_COLUMNS,
     best_rated,
@@ -16,8 +16,6 @@ from cinemetry.plans.catalogue.reports import (
     standouts,
 )
 from cinemetry.session import run_together
-from cinemetry.sources.files import read_csv
-from cinemetry.sources.schemas import CATALOGUE_FIELDS
 from cinemetry.sources.scratch import scratch_folder, stash
 from cinemetry.sources.tables import StoredTable
 
@@ -31,12 +29,12 @@ _OVERVIEW_COLUMNS = {
 }
 
 
-def run_analysis(spark: SparkSession, source: str, output: str) -> dict[str, DataFrame]:
+def run_analysis(spark: SparkSession, source: str, output: str, mode: CsvMode = CsvMode()) -> dict[str, DataFrame]:
     """Write the five reports on the CSV files at ``source``, each as a table of its name, and return them.
 
     The files are parsed once, into Parquet. That copy stays available to SQL as the view ``movies``.
     """
-    catalogue = stash(read_csv(spark, source, CATALOGUE_FIELDS))
+    catalogue = stash(mode.read(spark, source))
     catalogue.rows.createOrReplaceTempView("movies")
     films = catalogue.rows.select(*FILM_COLUMNS)
 

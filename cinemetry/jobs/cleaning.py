@@ -6,21 +6,19 @@ from pyspark.sql import functions as F
 from cinemetry.jobs.reporting import describe, publish_report
 from cinemetry.operators.profiling import is_missing, range_aggregates
 from cinemetry.plans.catalogue.combinations import leading_tags
-from cinemetry.plans.catalogue.deliveries import delivered_files
+from cinemetry.plans.catalogue.deliveries import CsvMode, delivered_files
 from cinemetry.plans.catalogue.rules import CLEANING, NUMBER_COLUMNS
 from cinemetry.sources.datasets import load
-from cinemetry.sources.files import read_csv
-from cinemetry.sources.schemas import CATALOGUE_FIELDS
 from cinemetry.sources.scratch import scratch_folder
 from cinemetry.sources.tables import StoredTable
 
 
-def run_cleaning(spark: SparkSession, source: str, output: str) -> DataFrame:
+def run_cleaning(spark: SparkSession, source: str, output: str, mode: CsvMode = CsvMode()) -> DataFrame:
     """Clean the CSV files at ``source`` into the table ``cleaned``, and report on both. Returns the table.
 
     The report's figures are observed while the table is written, so the files are parsed only once.
     """
-    records = read_csv(spark, source, CATALOGUE_FIELDS)
+    records = mode.read(spark, source)
     changes, gaps, ranges = Observation(), Observation(), Observation()
     watched = records.observe(changes, *CLEANING.change_counts(records)).observe(
         gaps, *[F.count_if(is_missing(field)).alias(field.name) for field in records.schema]

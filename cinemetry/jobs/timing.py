@@ -1,51 +1,73 @@
-"""The performance job, which times the top-films query, and the comparison of its runs."""
+"""The performance jobs, which time reading the catalogue and finding its top films, and the comparison of runs."""
 
-import math
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from cinemetry.functions.numbers import coerce_number
 from cinemetry.jobs.reporting import publish_report, reports_folder, timed
-from cinemetry.plans.catalogue.deliveries import delivered_files, export_deliveries
+from cinemetry.plans.catalogue.deliveries import CsvMode, delivered_files
 from cinemetry.plans.catalogue.reports import FILM_COLUMNS, best_rated
+from cinemetry.plans.catalogue.rules import NUMBER_COLUMNS, is_rated
 from cinemetry.session import executor_count, task_slots
-from cinemetry.sources.datasets import load
-from cinemetry.sources.files import read_csv
+from cinemetry.sources.files import infer_types, read_cells
 from cinemetry.sources.schemas import CATALOGUE_FIELDS
-from cinemetry.sources.scratch import scratch_folder
+from cinemetry.sources.scratch import scratch_folder, stash
 from cinemetry.sources.tables import StoredTable
 
+# A lasting folder in which ``executor_scaling_report`` gathers the runs of differently sized applications.
+TIMINGS_SETTING = "spark.cinemetry.timingsFolder"
+
 _JOB = "top_movies"
 
 
-def run_top_movies(spark: SparkSession, source: str, output: str, cores: int | None = None) -> DataFrame:
+def run_top_movies(spark: SparkSession, source: str, output: str, mode: CsvMode = CsvMode()) -> DataFrame:
     """Write the best-rated films of the CSV files at ``source`` as the table ``top_movies``, and return it.
 
-    The run's report holds the executors, the cores and the seconds from the start of reading until all
-    columns are written. Timing a count instead would let Spark skip most of the work. ``cores`` holds
-    the run to that many tasks, as if the cluster were smaller.
+    The run's report holds the executors and cores that the application has, and the seconds for reading,
+    for the query and for both. All columns are written: timing a count would let Spark skip most of the work.
     """
-    table = StoredTable(spark, f"{output}/{_JOB}")
-    best, seconds = timed(lambda: table.replace(_top_movies(spark, source, cores)))
-    slots = task_slots(spark)
-    cores = min(cores or slots, slots)
-    executors = math.ceil(executor_count(spark) * cores / slots)
-    publish_report(spark, output, _JOB, executors=executors, cores=cores, seconds=seconds)
+    films, read_seconds = timed(lambda: stash(_rated_films(spark, source, mode)))
+    best, query_seconds = timed(lambda: _write_best(films.rows, output))
+    films.folder.remove()
+    publish_report(spark, output, _JOB, **_timings(spark, read_seconds, query_seconds))
     return best
 
 
+def run_line_load(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Load CSV files one record per line, without a schema, as the table ``loaded``, and return it.
+
+    Spark can cut such files anywhere, but a quoted line break gives two broken records. The report and the
+    column ``inferred_types`` tell what the fields turned out to be. Year, score and votes are read
+    as numbers even if a bad cell made them text, so that the table ``top_movies`` can be written too.
+    """
+    records = Observation()
+
+    def load() -> tuple[DataFrame, dict[str, str]]:
+        cells = read_cells(spark, source, list(CATALOGUE_FIELDS), multiline=False)
+        types = infer_types(cells)
+        numbers = {name: coerce_number(F.col(name)) for name in NUMBER_COLUMNS}
+        rows = cells.withColumns({**numbers, "inferred_types": F.lit(",".join(types.values()))})
+        return StoredTable(spark, f"{output}/loaded").replace(rows.observe(records, F.count("*").alias("n"))), types
+
+    (loaded, types), read_seconds = timed(load)
+    _, query_seconds = timed(lambda: _write_best(loaded.select(*FILM_COLUMNS), output))
+    found = {"record_count": records.get["n"], "field_count": len(types), "schema": types}
+    publish_report(spark, output, "line_load", **found, **_timings(spark, read_seconds, query_seconds))
+    return loaded
+
+
 def scaling_report(spark: SparkSession, output: str) -> DataFrame:
     """Compare the runs recorded under ``output``: one row per number of executors and cores.
 
-    ``seconds`` is the fastest of the ``runs``, ``speed_up`` is relative to the smallest setup, and
-    ``efficiency`` is the share of the added cores that the speed-up accounts for.
+    ``seconds``, ``read_seconds`` and ``query_seconds`` are those of the fastest of the ``runs``. ``speed_up``
+    is relative to the smallest setup, and ``efficiency`` is the share of the added cores that it accounts for.
     """
+    parts = [F.min_by(name, "seconds").alias(name) for name in ("read_seconds", "query_seconds")]
     setups = (
-        spark.read.schema("executors int, cores int, seconds double")
+        spark.read.schema("executors int, cores int, seconds double, read_seconds double, query_seconds double")
         .json(reports_folder(output, _JOB))
         .groupBy("executors", "cores")
-        .agg(F.count("*").alias("runs"), F.min("seconds").alias("seconds"))
+        .agg(F.count("*").alias("runs"), F.min("seconds").alias("seconds"), *parts)
     )
     smallest = setups.agg(F.min(F.struct("cores", "executors", "seconds"))).scalar()
     return (
@@ -57,33 +79,46 @@ def scaling_report(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
-def run_scaling_trial(spark: SparkSession, source: str, output: str, cores: Sequence[int] = ()) -> DataFrame:
-    """Time the top-films job at several core counts within this session. Returns the comparison.
+def run_scaling_trial(spark: SparkSession, source: str, output: str, mode: CsvMode = CsvMode()) -> DataFrame:
+    """Warm the executors up, time the top-films job, and compare it with the earlier runs under ``output``.
 
-    By default these are a quarter, a half and all of the cluster. An untimed run warms the executors up.
+    An application cannot truly shrink itself, so submit this once for each number of executors.
     """
-    slots = task_slots(spark)
-    _top_movies(spark, source, None).write.format("noop").mode("append").save()
-    for count in cores or sorted({max(1, slots // 4), max(1, slots // 2), slots}):
-        run_top_movies(spark, source, output, count)
+    _rated_films(spark, source, mode).write.format("noop").mode("append").save()
+    run_top_movies(spark, source, output, mode)
     return scaling_report(spark, output)
 
 
 def top_movies_timed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen best-rated records of the archived CSV deliveries, from a timed run."""
-    deliveries = delivered_files(spark, data_dir)
-    return run_top_movies(spark, deliveries, scratch_folder(spark, "top-movies"))
+    return run_top_movies(spark, delivered_files(spark, data_dir), scratch_folder(spark, "top-movies"))
+
+
+def csv_line_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived CSV deliveries as they come out if every line is a record and the types are inferred."""
+    return run_line_load(spark, delivered_files(spark, data_dir), scratch_folder(spark, "line-load"))
 
 
 def executor_scaling_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seconds and speed-up of the top-films job on a quarter, a half and all of the cluster."""
-    # A file with quoted line breaks is read by one task, so every core gets a file of its own.
-    deliveries = scratch_folder(spark, "deliveries")
-    export_deliveries(load(spark, data_dir, "movie_csv").repartition(task_slots(spark), "record_id"), deliveries)
-    return run_scaling_trial(spark, deliveries, scratch_folder(spark, "scaling"))
+    """Seconds and speed-up of the top-films job with these executors, beside the runs under ``TIMINGS_SETTING``."""
+    timings = spark.conf.get(TIMINGS_SETTING, None) or scratch_folder(spark, "scaling")
+    return run_scaling_trial(spark, delivered_files(spark, data_dir), timings)
+
 
+def _rated_films(spark: SparkSession, source: str, mode: CsvMode) -> DataFrame:
+    return mode.read(spark, source).where(is_rated()).select(*FILM_COLUMNS)
 
-def _top_movies(spark: SparkSession, source: str, cores: int | None) -> DataFrame:
-    films = read_csv(spark, source, CATALOGUE_FIELDS).select(*FILM_COLUMNS)
+
+def _write_best(films: DataFrame, output: str) -> DataFrame:
     ties = map(F.asc_nulls_last, ("title", "year", "rating_count", "genres"))
-    return best_rated(films.coalesce(cores) if cores else films, list(ties))
+    return StoredTable(films.sparkSession, f"{output}/{_JOB}").replace(best_rated(films, list(ties)))
+
+
+def _timings(spark: SparkSession, read_seconds: float, query_seconds: float) -> dict[str, float]:
+    return {
+        "executors": executor_count(spark),
+        "cores": task_slots(spark),
+        "read_seconds": read_seconds,
+        "query_seconds": query_seconds,
+        "seconds": read_seconds + query_seconds,
+    }

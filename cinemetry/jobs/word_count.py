@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cinemetry.plans.words import count_words
 from cinemetry.sources.datasets import load
-from cinemetry.sources.files import read_lines, write_lines
+from cinemetry.sources.files import read_lines
 from cinemetry.sources.scratch import scratch_folder
 from cinemetry.sources.tables import StoredTable
 
@@ -22,5 +22,5 @@ def run_word_count(spark: SparkSession, source: str, output: str) -> DataFrame:
 def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word of the archived lines of text, with how often it occurs."""
     files = scratch_folder(spark, "text")
-    write_lines(load(spark, data_dir, "text_lines", spread=True), "line_text", files)
+    load(spark, data_dir, "text_lines", spread=True).select("line_text").write.text(files)
     return run_word_count(spark, files, scratch_folder(spark, "word-count"))

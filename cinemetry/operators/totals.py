@@ -28,12 +28,3 @@ class Totals:
             *[F.max(name).alias(name) for name in self.maxima],
             *[(F.sum(F.col(name) * F.col(self.count)) / F.sum(self.count)).alias(name) for name in self.means],
         )
-
-
-def sum_of_squares(rows: DataFrame, value: str) -> DataFrame:
-    """One row with the exact ``sum_of_squares`` of an integer column.
-
-    It is a decimal, because the squares of the first three million integers already overflow a bigint.
-    """
-    wide = F.col(value).cast("decimal(19,0)")
-    return rows.agg(F.coalesce(F.sum(wide * wide), F.lit(0)).alias("sum_of_squares"))

@@ -4,14 +4,18 @@ Record 0 of each file is its header. Records are parsed where they lie, so the w
 however unequal the files are.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinemetry.functions.binding import once
 from cinemetry.functions.csv_text import is_record, line_count, record_fields
+from cinemetry.functions.names import column_named
 from cinemetry.functions.numbers import INFERRED_TYPES, coerce_number, narrowest_type, parse_plain
+from cinemetry.session import shuffle_width
 from cinemetry.sources.datasets import load
-from cinemetry.sources.files import read_csv, typed_fields, write_lines
+from cinemetry.sources.files import infer_types, read_cells, read_csv, typed_fields
 from cinemetry.sources.schemas import CATALOGUE_FIELDS
 from cinemetry.sources.scratch import scratch_folder
 
@@ -19,18 +23,51 @@ ALL_FILES = "*"
 SOUND = "ok"
 
 
-def export_deliveries(records: DataFrame, folder: str) -> None:
-    """Write archived records, unchanged, to the new ``folder`` as CSV files with headers.
+@dataclass(frozen=True)
+class CsvMode:
+    """How a job reads the catalogue's CSV files.
+
+    With ``line_mode`` every line is a record, so Spark can cut a file anywhere, but a quoted line break
+    gives two broken records. With ``infer_types`` an extra pass finds the types of the number columns and
+    of any further ones.
+    """
+
+    line_mode: bool = False
+    infer_types: bool = False
+
+    def read(self, spark: SparkSession, source: str) -> DataFrame:
+        """The typed records at ``source``. A number column that was inferred as text is read leniently as double."""
+        if not self.infer_types:
+            return read_csv(spark, source, CATALOGUE_FIELDS, multiline=not self.line_mode)
+
+        def typed(name: str, inferred: str) -> Column:
+            cell, declared = column_named(name), CATALOGUE_FIELDS.get(name, inferred)
+            if declared == "string":
+                return cell
+            return (coerce_number(cell) if inferred == "string" else cell.cast(inferred)).alias(name)
+
+        cells = read_cells(spark, source, list(CATALOGUE_FIELDS), multiline=not self.line_mode)
+        return cells.select([typed(name, inferred) for name, inferred in infer_types(cells).items()])
+
+
+def export_deliveries(records: DataFrame, folder: str, records_per_file: int = 500_000) -> None:
+    """Write archived records, unchanged and in order, under the new ``folder`` as CSV files with headers.
 
-    Each task writes a file of its own, so a huge delivery comes back as many files of even size.
+    No file holds two deliveries, so a record that is cut off inside quotes cannot swallow another
+    delivery's. A huge delivery is cut by record number, and each part has a subfolder of its own.
     """
-    write_lines(records.where(_is_data()), "record_text", folder, header=",".join(CATALOGUE_FIELDS))
+    part_no = F.call_function("div", F.col("record_no"), F.lit(records_per_file))
+    parts = records.where(_is_data()).withColumn("part", F.concat_ws("-", F.md5("file_name"), part_no))
+    is_first = F.row_number().over(Window.partitionBy("part").orderBy("record_no", "record_id")) == 1
+    text = F.concat_ws("\n", F.when(is_first, ",".join(CATALOGUE_FIELDS)), "record_text")
+    lines = parts.repartition(shuffle_width(records.sparkSession), "part").select("part", text.alias("text"))
+    lines.write.partitionBy("part").option("maxRecordsPerFile", 0).text(folder)
 
 
 def delivered_files(spark: SparkSession, data_dir: str) -> str:
     """A scratch folder with a data folder's archived deliveries as CSV files."""
     folder = scratch_folder(spark, "deliveries")
-    export_deliveries(load(spark, data_dir, "movie_csv", spread=True), folder)
+    export_deliveries(load(spark, data_dir, "movie_csv"), folder)
     return folder
 
 

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cinemetry.operators.profiling import profile_cardinality, profile_missing, profile_schema, range_aggregates
 from cinemetry.plans.catalogue.rules import CLEANING, NUMBER_COLUMNS
-from cinemetry.sources.datasets import load
+from cinemetry.sources.datasets import dataset_path, load
 
 
 def schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalogue's columns in order, with their types, the row count and their nulls."""
-    return profile_schema(load(spark, data_dir, "movies"))
+    """The columns that the catalogue was stored with, in order, with their types, the row count and their nulls."""
+    return profile_schema(spark.read.parquet(dataset_path(data_dir, "movies"), mergeSchema=True))
 
 
 def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """CSV and plain text files. A path is any Hadoop URI, such as ``/data/in`` or ``s3a://bucket/in``."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,13 +9,16 @@ from pyspark.sql import functions as F
 from cinemetry.functions.binding import once
 from cinemetry.functions.csv_text import RFC_4180_OPTIONS, record_fields, text_schema
 from cinemetry.functions.names import column_named
-from cinemetry.functions.numbers import parse_plain
-from cinemetry.functions.text import BYTE_ORDER_MARK, empty_to_null
+from cinemetry.functions.numbers import INFERRED_TYPES, narrowest_type, parse_plain
+from cinemetry.functions.text import empty_to_null
+from cinemetry.sources.csv_layouts import Layout, exact_path, files_by_layout
 from cinemetry.sources.datasets import watch_files
-from cinemetry.sources.large_csv import has_oversized_file, read_records
+from cinemetry.sources.large_csv import oversized_from, read_records
 
-# monotonically_increasing_id() counts a partition's rows in this many low bits.
-_ROW_NUMBER_BITS = 33
+# Spark's parser reserves a slot for every field that a record may have: as many as its file has bytes, within these.
+_LEAST_FIELDS, _MOST_FIELDS = 1 << 16, 1 << 22
+
+_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
 def typed_fields(fields: Mapping[str, str]) -> list[Column]:
@@ -26,39 +30,64 @@ def typed_fields(fields: Mapping[str, str]) -> list[Column]:
 
 
 def read_csv(
-    spark: SparkSession, path: str, fields: Mapping[str, str] | None = None, multiline: bool = True
+    spark: SparkSession, paths: str | Sequence[str], fields: Mapping[str, str] | None = None, multiline: bool = True
 ) -> DataFrame:
-    """Read CSV files that all have the same header.
-
-    ``fields`` declares names and types. If the header has all those names, it decides their order and
-    its other columns come along as text; if not, the fields are taken by position. A file that dwarfs
-    the others is shared among many tasks even if it is ``multiline``.
+    """The typed records of CSV files with headers.
 
-    Without ``fields`` Spark infers the types in an extra pass, and one bad cell turns a number column
-    into text.
+    ``fields`` declares names and types, and further columns come along as text. Without it the types are
+    inferred in an extra pass, and one bad cell turns a number column into text.
     """
-    reader = spark.read.options(header=True, multiLine=multiline, **RFC_4180_OPTIONS)
+    cells = read_cells(spark, paths, list(fields or ()), multiline)
     if fields is None:
-        return reader.csv(path, inferSchema=True)
-    header = [name.strip(f'{BYTE_ORDER_MARK}" ') for name in reader.csv(path).columns]
-    if set(fields) <= set(header):
-        fields = {name: fields.get(name, "string") for name in header}
+        return cells.select([column_named(name).cast(kind).alias(name) for name, kind in infer_types(cells).items()])
+    return cells.select(typed_fields({name: fields.get(name, "string") for name in cells.columns}))
 
-    records = read_records(spark, path) if multiline and has_oversized_file(spark, path) else None
-    if records is None:
-        cells = reader.schema(text_schema(list(fields))).csv(path)
-    else:
-        cells = records.select(once(record_fields(F.col("record_text"), list(fields))).alias("cells")).select("cells.*")
-    return cells.select(typed_fields(fields))
 
-
-def watch_csv(
-    spark: SparkSession, path: str, fields: Mapping[str, str], files_per_batch: int | None = None
+def read_cells(
+    spark: SparkSession, paths: str | Sequence[str], expected: Sequence[str] = (), multiline: bool = True
 ) -> DataFrame:
-    """A stream of the typed records of the CSV files at ``path``, whose columns are ``fields`` in that order."""
-    options = {"header": True, "multiLine": True, **RFC_4180_OPTIONS}
-    cells = watch_files(spark, path, "csv", text_schema(list(fields)), files_per_batch, **options)
-    return cells.select(typed_fields(fields))
+    """The records of CSV files as text, null where empty or absent. Quoted line breaks stay as written.
+
+    Each file is read by its own header and line end. If the header lacks one of the ``expected`` names,
+    the file's fields are those by position. Without ``multiline`` every line is a record.
+    """
+    layouts = files_by_layout(spark, paths)
+    oversized = oversized_from(spark, sum(sum(sizes.values()) for sizes in layouts.values()))
+
+    def parts(layout: Layout, sizes: dict[str, int]) -> Iterator[DataFrame]:
+        names = _distinct_names(layout.header) if set(expected) <= set(layout.header) else list(expected)
+        # Spark's parser takes a bare carriage return after a closing quote for padding.
+        by_lines = [path for path, size in sizes.items() if multiline and (size > oversized or layout.line_end == "\r")]
+        if by_lines:
+            fields = record_fields(F.col("record_text"), names)
+            split = read_records(spark, by_lines, layout).select(once(fields).alias("cells"))
+            yield split.select([split.cells[name].alias(name) for name in names])
+        if whole := sorted(sizes.keys() - by_lines):
+            most_fields = len(names) + min(max(_LEAST_FIELDS, *map(sizes.get, whole)), _MOST_FIELDS)
+            reader = spark.read.options(header=True, multiLine=multiline, maxColumns=most_fields, **RFC_4180_OPTIONS)
+            yield reader.csv(whole, text_schema(names), lineSep=layout.line_end if multiline else None)
+
+    tables = [part for layout, sizes in layouts.items() for part in parts(layout, sizes)]
+    if not tables:
+        return spark.range(0).select([F.lit(None).cast("string").alias(name) for name in expected])
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), tables)
+
+
+def infer_types(cells: DataFrame) -> dict[str, str]:
+    """Per text column, the narrowest of ``INFERRED_TYPES`` that holds all its values; "string" without any."""
+    widest = cells.agg(F.count("*"), *[F.max(narrowest_type(column_named(name))) for name in cells.columns]).first()
+    indexes = zip(cells.columns, widest[1:], strict=True)
+    return {name: "string" if index is None else INFERRED_TYPES[index] for name, index in indexes}
+
+
+def watch_landings(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stream with the ``path`` of each file that lies at ``path`` or lands there later."""
+    return watch_files(spark, path, "binaryFile", _FILE_SCHEMA, files_per_batch).select("path")
+
+
+def landed_paths(batch: DataFrame) -> list[str]:
+    """The files of one micro-batch of ``watch_landings``, which Spark has listed already."""
+    return [exact_path(row.path) for row in batch.collect()]
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -66,10 +95,10 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).toDF("line_text")
 
 
-def write_lines(rows: DataFrame, column: str, path: str, header: str | None = None) -> None:
-    """Write ``column`` to a new folder of text files, one per task, each starting with ``header``."""
-    line = F.col(column)
-    if header is not None:
-        starts_file = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_NUMBER_BITS) - 1) == 0
-        line = F.when(starts_file, F.concat(F.lit(f"{header}\n"), line)).otherwise(line)
-    rows.select(line.alias(column)).write.option("maxRecordsPerFile", 0).text(path)
+def _distinct_names(header: Sequence[str]) -> list[str]:
+    """An empty or repeated name gets its position appended."""
+    names, seen = [], {""}
+    for place, name in enumerate(header):
+        names.append(f"{name}_c{place}" if name.lower() in seen else name)
+        seen.add(name.lower())
+    return names

@@ -70,6 +70,17 @@ class Location:
         finally:
             stream.close()
 
+    def head(self, byte_count: int) -> bytes:
+        """The first bytes of this file, unpacked if its name says that it is compressed."""
+        system, path = self._resolve()
+        codecs = self._java_class("org.apache.hadoop.io.compress.CompressionCodecFactory")(system.getConf())
+        codec = codecs.getCodec(path)
+        stream = system.open(path) if codec is None else codec.createInputStream(system.open(path))
+        try:
+            return bytes(stream.readNBytes(byte_count))
+        finally:
+            stream.close()
+
     def create_text(self, text: str) -> None:
         """Write a new small file, which readers see whole or not at all."""
         system, path = self._resolve()

@@ -1,83 +1,93 @@
 """Reading one huge CSV file with many tasks, although its quoted fields may span lines.
 
 Spark gives such a file to a single task, because a task that starts in the middle cannot know whether
-it is inside a quoted field. But in RFC 4180 only a line with an odd number of quotes enters or leaves
-one. Those few lines pair up in file order, and each pair encloses one record. Every other line is a
-record by itself.
+it is inside a quoted field. But each line can be read both ways. It then either leaves that state as it
+is, turns it over, or ends in the same state however it began. So a line's state follows from the last
+line of the third kind and the turns since, which are window functions over the lines that have quotes.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinemetry.functions.csv_text import ends_inside_quotes
 from cinemetry.operators.joins import lookup_join
-from cinemetry.operators.sequences import Sequences, following, sum_before
+from cinemetry.operators.sequences import Sequences, WindowFunction, following, max_before, sum_before
 from cinemetry.session import size_setting, task_slots
-from cinemetry.sources.filesystem import Location
-from cinemetry.sources.scratch import materialize, stash
+from cinemetry.sources.csv_layouts import Layout
+from cinemetry.sources.scratch import materialize
 
 # Reading by lines is about this many times the work of reading each file whole.
 _RELATIVE_COST = 4
 
 
-def has_oversized_file(spark: SparkSession, path: str) -> bool:
-    """Whether the largest file at ``path`` would take one task longer than all files take ``read_records``."""
-    split_bytes, location = size_setting(spark, "spark.sql.files.maxPartitionBytes"), Location(spark, path)
-    if location.exists() and location.usage().byte_count <= _RELATIVE_COST * split_bytes:
-        return False
-    largest, total = spark.read.format("binaryFile").load(path).agg(F.max("length"), F.sum("length")).first()
-    return bool(total) and largest > _RELATIVE_COST * max(split_bytes, total / task_slots(spark))
-
+def oversized_from(spark: SparkSession, total_bytes: int) -> float:
+    """The size above which one file would take a task longer than all files would take ``read_records``."""
+    split_bytes = size_setting(spark, "spark.sql.files.maxPartitionBytes")
+    return _RELATIVE_COST * max(split_bytes, total_bytes / task_slots(spark))
 
-def read_records(spark: SparkSession, path: str) -> DataFrame | None:
-    """The ``record_text`` of every record below the headers, or None if a stray quote makes that unsafe."""
-    lines = _numbered_lines(spark, path)
-    is_sound = F.col("may_open") & F.col("last_line_no").isNotNull()
-    spans = stash(_spanning_records(lines), strays=F.count_if(~is_sound))
-    if spans.observed["strays"]:
-        return None
 
+def read_records(spark: SparkSession, paths: Sequence[str], layout: Layout) -> DataFrame:
+    """The ``record_text`` of every record below the headers. A quote that is never closed runs to its file's end."""
+    lines = _numbered_lines(spark, paths, layout.line_end).where(F.col("line_no") >= layout.blank_lines)
     first, line_no = F.col("first_line_no"), F.col("line_no")
-    spanned = spans.rows.select("file", first, F.explode(F.sequence(first, "last_line_no")).alias("line_no"))
+    spanned = _spanning_records(lines).select("file", first, F.explode(F.sequence(first, "last")).alias("line_no"))
     placed = lookup_join(lines, spanned, ["file", "line_no"], "left")
-    joined = (
-        placed.where(first > 0)
-        .groupBy("file", first)
-        .agg(F.array_join(F.sort_array(F.collect_list(F.struct(line_no, "line"))).line, "\n").alias("line"))
-    )
-    records = placed.where(first.isNull() & (line_no > 0)).select("line").union(joined.select("line"))
-    return records.select(F.rtrim("line", F.lit("\r")).alias("record_text")).where(F.col("record_text") != "")
+    below_header = placed.where(F.coalesce(first, line_no) > layout.blank_lines)
+    in_order = F.sort_array(F.collect_list(F.struct(line_no, "line")))["line"]
+    joined = below_header.where(first.isNotNull()).groupBy("file", first).agg(in_order.alias("lines"))
+    records = below_header.where(first.isNull()).select("line")
+    return records.union(joined.select(F.array_join("lines", layout.line_end))).where("line != ''").toDF("record_text")
 
 
-def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``line`` with its ``file`` and its ``line_no`` from 0.
+def _numbered_lines(spark: SparkSession, paths: Sequence[str], line_end: str) -> DataFrame:
+    """Each ``line`` with its ``file``, its ``line_no`` from 0, and whether it ends inside quotes from either state.
 
     The lines are written out first, since a second scan need not cut the files at the same places.
     """
-    line = F.col("value")
-    has_odd_quotes = F.regexp_count(line, F.lit('"')) % 2 == 1
+    line, has_quote = F.col("value"), F.col("value").contains('"')
     lines = materialize(
-        spark.read.text(path, lineSep="\n").select(
+        spark.read.text(list(paths), lineSep=line_end).select(
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("id"),
             line.alias("line"),
-            F.when(has_odd_quotes, ends_inside_quotes(line)).alias("may_open"),
+            (has_quote & ends_inside_quotes(line)).alias("opens"),
+            (~has_quote | ends_inside_quotes(F.concat(F.lit('"'), line))).alias("stays_open"),
         )
     )
-    lines_so_far = F.sum("line_count").over(Window.partitionBy("file").orderBy("split"))
+    file = Window.partitionBy("file")
     shifts = (
         lines.groupBy("file", "split")
         .agg(F.max("id").alias("last_id"), F.count("*").alias("line_count"))
-        .select("file", "split", (lines_so_far - 1 - F.col("last_id")).alias("shift"))
+        .select(
+            "file",
+            "split",
+            (F.sum("line_count").over(file.orderBy("split")) - 1 - F.col("last_id")).alias("shift"),
+            (F.sum("line_count").over(file) - 1).alias("last_of_file"),
+        )
     )
     numbered = lookup_join(lines, shifts, ["file", "split"]).withColumn("line_no", F.col("id") + F.col("shift"))
-    return numbered.select("file", "line_no", "line", "may_open")
+    return numbered.drop("split", "id", "shift")
 
 
 def _spanning_records(lines: DataFrame) -> DataFrame:
-    """Pair each file's lines with odd quotes: the first with the second, the third with the fourth."""
-    odd_lines = lines.where(F.col("may_open").isNotNull()).drop("line")
-    in_turn = Sequences.of(odd_lines, ["file"], ["line_no"])
-    paired = in_turn.with_columns(earlier=sum_before(F.lit(1)), last_line_no=following(F.col("line_no"))).rows
-    return paired.where(F.col("earlier") % 2 == 0).withColumnRenamed("line_no", "first_line_no")
+    """Per ``file``, the ``first_line_no`` and the ``last`` one of each record that takes several lines."""
+    opens, stays_open, line_no = F.col("opens"), F.col("stays_open"), F.col("line_no")
+    turns = sum_before((opens & ~stays_open).cast("int"))
+    counted = materialize(_along_files(lines.where(opens | ~stays_open).drop("line"), turns=turns))
+
+    settles = F.when(opens == stays_open, F.struct(line_no, (F.col("turns") + opens.cast("int")).alias("phase")))
+    starts_inside = (F.zeroifnull("settled.phase") + F.col("turns")) % 2 == 1
+    borders = (
+        _along_files(counted, settled=max_before(settles))
+        .where(F.when(starts_inside, ~stays_open).otherwise(opens))
+        .select("file", line_no, "last_of_file", starts_inside.alias("closes"))
+    )
+    paired = _along_files(materialize(borders), next=following(line_no)).where(~F.col("closes"))
+    return paired.select("file", line_no.alias("first_line_no"), F.coalesce("next", "last_of_file").alias("last"))
+
+
+def _along_files(lines: DataFrame, **functions: WindowFunction) -> DataFrame:
+    return Sequences.of(lines, ["file"], ["line_no"]).with_columns(**functions).rows

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cinemetry.operators.totals import Totals
 from cinemetry.plans.catalogue.deliveries import delivered_files
 from cinemetry.plans.catalogue.rules import by_listed_genre, is_rated
-from cinemetry.sources.files import watch_csv
+from cinemetry.sources.files import landed_paths, read_csv, watch_landings
 from cinemetry.sources.schemas import CATALOGUE_FIELDS
 from cinemetry.sources.scratch import scratch_folder
 from cinemetry.sources.tables import Keyed, StoredTable
@@ -15,24 +15,31 @@ from cinemetry.streaming.runner import run_stream
 GENRE_FIGURES = Keyed("genre_figures", Totals(["genre"], "movie_count", maxima=["best_score"], means=["mean_score"]))
 
 
-def run_catalogue_ingest(records: DataFrame, output: str, every: str | None = None) -> StoredTable:
-    """Append a stream of typed records to the table ``records``, and keep and return ``genre_figures``."""
-    spark = records.sparkSession
+def run_catalogue_ingest(landings: DataFrame, output: str, every: str | None = None) -> StoredTable:
+    """Append the CSV files that land to the table ``records``, and keep and return ``genre_figures``.
+
+    ``landings`` is a stream of their paths, so each batch is read just as a batch job reads it: every file by
+    its own header, and a huge one by many tasks.
+    """
+    spark = landings.sparkSession
     stored = StoredTable(spark, f"{output}/records")
     figures = GENRE_FIGURES.open(spark, output)
 
-    def store(batch: DataFrame, tag: str) -> None:
+    def store(paths: list[str], tag: str | None) -> None:
         score = F.col("rating_score")
-        listed = by_listed_genre(stored.append(batch, tag).where(is_rated()))
+        records = read_csv(spark, paths, CATALOGUE_FIELDS).select(*CATALOGUE_FIELDS)
+        listed = by_listed_genre(stored.append(records, tag).where(is_rated()))
         single_films = listed.withColumns({"movie_count": F.lit(1), "best_score": score, "mean_score": score})
         figures.append(single_films, tag)
 
-    run_stream(records, output, "catalogue", store, every)
+    run_stream(landings, output, "catalogue", lambda batch, tag: store(landed_paths(batch), tag), every)
+    if not figures.exists():
+        store([], tag=None)
     return figures
 
 
 def stream_catalogue_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Film count, mean score and best score of every genre after all delivered files have landed."""
     landing = delivered_files(spark, data_dir)
-    figures = run_catalogue_ingest(watch_csv(spark, landing, CATALOGUE_FIELDS), scratch_folder(spark, "ingest"))
+    figures = run_catalogue_ingest(watch_landings(spark, landing), scratch_folder(spark, "ingest"))
     return figures.read().select("genre", "movie_count", "mean_score", "best_score")

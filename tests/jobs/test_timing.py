@@ -1,22 +1,39 @@
-"""The timed job and the comparison of its runs."""
+"""The timed jobs and the comparison of their runs."""
 
-from pyspark.sql import functions as F
+import pytest
 
 from cinemetry.jobs import timing
 from cinemetry.jobs.reporting import publish_report
 from tests.support import assert_same_rows, last_report, rows_of, stored
 
 
-def test_timed_runs_agree_and_each_leaves_a_record(spark, catalogue_csv, tmp_path):
-    on_one_core = timing.run_top_movies(spark, catalogue_csv, str(tmp_path), cores=1)
-    assert last_report(tmp_path, "top_movies").items() >= {"executors": 1, "cores": 1}.items()
-    report = timing.run_scaling_trial(spark, catalogue_csv, str(tmp_path), cores=[1, 2])
-    assert rows_of(report.select("cores", "runs", F.col("seconds") > 0)) == [(1, 2, True), (2, 1, True)]
-    assert_same_rows(stored(spark, tmp_path, "top_movies"), on_one_core)
+def test_timed_runs_agree_and_each_records_what_the_application_has(spark, catalogue_csv, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    first = rows_of(timing.run_top_movies(spark, catalogue_csv, str(tmp_path)))
+    record = last_report(tmp_path, "top_movies")
+    assert (record["executors"], record["cores"]) == (1, cores)
+    assert 0 < record["read_seconds"] == pytest.approx(record["seconds"] - record["query_seconds"])
+    report = timing.run_scaling_trial(spark, catalogue_csv, str(tmp_path))
+    assert rows_of(report.select("executors", "cores", "runs")) == [(1, cores, 2)]
+    assert_same_rows(stored(spark, tmp_path, "top_movies"), first)
 
 
 def test_speed_up_is_relative_to_the_smallest_setup(spark, tmp_path):
     for executors, seconds in [(1, 12.0), (1, 10.0), (2, 8.0), (4, 2.5)]:
-        publish_report(spark, str(tmp_path), "top_movies", executors=executors, cores=2 * executors, seconds=seconds)
-    expected = [(1, 2, 2, 10.0, 1.0, 1.0), (2, 4, 1, 8.0, 1.25, 0.625), (4, 8, 1, 2.5, 4.0, 1.0)]
-    assert rows_of(timing.scaling_report(spark, str(tmp_path))) == expected
+        times = {"seconds": seconds, "read_seconds": seconds - 1, "query_seconds": 1.0}
+        publish_report(spark, str(tmp_path), "top_movies", executors=executors, cores=2 * executors, **times)
+    assert rows_of(timing.scaling_report(spark, str(tmp_path))) == [
+        (1, 2, 2, 10.0, 9.0, 1.0, 1.0, 1.0),
+        (2, 4, 1, 8.0, 7.0, 1.0, 1.25, 0.625),
+        (4, 8, 1, 2.5, 1.5, 1.0, 4.0, 1.0),
+    ]
+
+
+def test_the_line_load_ranks_by_number_although_the_scores_were_inferred_as_text(spark, tmp_path):
+    (tmp_path / "films.csv").write_text("header\nA,1994,9.5\nB,1995,10\nC,1996,N/A\n")
+    timing.run_line_load(spark, str(tmp_path / "films.csv"), str(tmp_path))
+    assert sorted(rows_of(stored(spark, tmp_path, "top_movies").select("place", "title"))) == [(1, "B"), (2, "A")]
+    record = last_report(tmp_path, "line_load")
+    assert (record["record_count"], record["field_count"]) == (3, 7)
+    assert (record["schema"]["year"], record["schema"]["rating_score"]) == ("int", "string")
+    assert min(record["read_seconds"], record["query_seconds"]) > 0

@@ -1,5 +1,6 @@
 """Reading CSV files, Parquet datasets and Kafka records."""
 
+import gzip
 import os
 from datetime import UTC, datetime
 
@@ -9,7 +10,7 @@ import pytest
 
 from cinemetry.sources.broker import as_messages, is_kafka, kafka_options
 from cinemetry.sources.datasets import read_dataset
-from cinemetry.sources.files import read_csv, watch_csv
+from cinemetry.sources.files import read_csv, watch_landings
 from cinemetry.sources.schemas import CATALOGUE_FIELDS
 from cinemetry.streaming.catalogue import run_catalogue_ingest
 from tests.support import assert_same_rows, frame, physical_plan, rows_of, settings
@@ -37,13 +38,23 @@ def test_fields_are_found_by_name_or_else_by_position(spark, tmp_path, multiline
     assert found.toArrow().to_pylist() == [expected]
 
 
+@pytest.mark.parametrize("multiline", [True, False])
+def test_each_file_is_read_by_its_own_header(spark, tmp_path, multiline):
+    (tmp_path / "a.csv").write_text("title,year\nA,1994\n")
+    (tmp_path / "b [copy] 100%.csv").write_text("year,note,title\r\n1995,x,B\r\n")
+    (tmp_path / "c.csv.gz").write_bytes(gzip.compress(b"year,title\n1996,C\n"))
+    (tmp_path / "empty.csv").write_text("\n")
+    found = read_csv(spark, str(tmp_path), {"title": "string", "year": "int"}, multiline)
+    assert_same_rows(found.select("title", "year", "note"), [("A", 1994, None), ("B", 1995, "x"), ("C", 1996, None)])
+
+
 def test_a_stream_takes_a_file_that_is_years_older_than_the_last(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
-    for name, modified in [("new.csv", 1_700_000_000), ("restored.csv", 1_000_000_000)]:
+    for name, modified in [("new.csv", 1_700_000_000), ("restored [1] 100%.csv", 1_000_000_000)]:
         (landing / name).write_text("header\nA,1994,9.0,1,drama")
         os.utime(landing / name, (modified, modified))
-        figures = run_catalogue_ingest(watch_csv(spark, str(landing), CATALOGUE_FIELDS), str(tmp_path / "out"))
+        figures = run_catalogue_ingest(watch_landings(spark, str(landing)), str(tmp_path / "out"))
     assert rows_of(figures.read().select("genre", "movie_count")) == [("drama", 2)]
 
 
@@ -85,5 +96,6 @@ def test_a_kafka_address_names_servers_and_topic():
     assert not is_kafka("/data/kafka")
     expected = {"kafka.bootstrap.servers": "one.example:9092,two.example:9092", "subscribe": "sensors"}
     assert kafka_options(uri).items() >= expected.items()
+    assert kafka_options(uri, messages_per_batch=500)["maxOffsetsPerTrigger"] == "500"
     with pytest.raises(ValueError, match="host:port/topic"):
         kafka_options("kafka://one.example:9092")

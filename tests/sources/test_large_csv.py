@@ -7,8 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinemetry.sources.files import read_csv
-from cinemetry.sources.large_csv import has_oversized_file
-from tests.support import assert_same_rows, rows_of, settings
+from tests.support import assert_same_rows, physical_plan, rows_of, settings
 
 FIELDS = {"number": "int", "a": "string", "b": "string"}
 
@@ -46,12 +45,25 @@ def test_records_that_span_lines_and_splits_stay_whole(spark, tmp_path):
 def test_a_stray_quote_does_not_swallow_the_records_after_it(spark, tmp_path, strays):
     rows = [(number, '5" disk' if number in (10, 1000)[:strays] else "plain", "x") for number in range(1500)]
     (tmp_path / "large.csv").write_text("\n".join(["number,a,b", *(",".join(map(str, row)) for row in rows)]))
-    assert has_oversized_file(spark, str(tmp_path))
-    assert_same_rows(read_csv(spark, str(tmp_path), FIELDS), rows)
+    found = read_csv(spark, str(tmp_path), FIELDS)
+    assert "Scan csv" not in physical_plan(found)
+    assert_same_rows(found, rows)
+
+
+@pytest.mark.parametrize("oversized_from", [0, 10**9])
+def test_both_readers_give_the_same_rows_whatever_the_line_ends(spark, tmp_path, monkeypatch, oversized_from):
+    monkeypatch.setattr("cinemetry.sources.files.oversized_from", lambda *_: oversized_from)
+    # Made-up records, the last of them cut off on purpose.
+    lines = ["", "number,a,b", '1,"A\r\nB","C\nD\rE"', "", '2,5" disk,"x\n""y"""', f"3,a,b{',' * 21_000}"]
+    lines.append('4,"open,end')
+    for number, line_end in enumerate(["\n", "\r\n", "\r"]):
+        (tmp_path / f"{number}.csv").write_bytes(line_end.join(lines).encode())
+    expected = [(1, "A\r\nB", "C\nD\rE"), (2, '5" disk', 'x\n"y"'), (3, "a", "b"), (4, "open,end", None)]
+    assert_same_rows(read_csv(spark, str(tmp_path), FIELDS), expected * 3)
 
 
 def test_many_files_of_ordinary_size_are_read_as_they_are(spark, tmp_path):
     for number in range(10):
         write_csv(tmp_path / f"{number}.csv", [(1, "a", "b")] * 500)
-    assert not has_oversized_file(spark, str(tmp_path))
-    assert not has_oversized_file(spark, f"{tmp_path}/*.csv")
+    for path in (str(tmp_path), f"{tmp_path}/*.csv"):
+        assert "Exchange" not in physical_plan(read_csv(spark, path, FIELDS))

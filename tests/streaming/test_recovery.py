@@ -13,9 +13,8 @@ from cinemetry.crosscheck import duckdb_sql
 from cinemetry.functions.clock import epoch_seconds
 from cinemetry.outputs import open_table
 from cinemetry.sources.datasets import load, watch_dataset
-from cinemetry.sources.files import watch_csv
+from cinemetry.sources.files import watch_landings
 from cinemetry.sources.filesystem import Location
-from cinemetry.sources.schemas import CATALOGUE_FIELDS
 from cinemetry.streaming import alerts, catalogue, counters, gateway, readings, temperatures, word_count
 from tests.support import assert_same_rows, dataset_rows, rows_of, run_sql, stored, write_parquet
 
@@ -99,7 +98,7 @@ def test_catalogue_files_are_loaded_once(spark, odd_data, tmp_path, monkeypatch)
     for name in sorted({record["file_name"] for record in records}):
         content = "\n".join(record["record_text"] for record in records if record["file_name"] == name)
         (landing / name).write_bytes(content.encode())
-        arriving = watch_csv(spark, str(landing), CATALOGUE_FIELDS)
+        arriving = watch_landings(spark, str(landing))
         run_with_crashes(monkeypatch, lambda arriving=arriving: catalogue.run_catalogue_ingest(arriving, output))
 
     columns, expected = run_sql(odd_data, duckdb_sql("stream_catalogue_ingest"))

@@ -8,6 +8,7 @@ import pytest
 from cinemetry import cli
 from cinemetry.outputs import open_table
 from cinemetry.queries import named_queries
+from tests.support import assert_same_rows, stored
 
 
 @pytest.fixture
@@ -23,6 +24,7 @@ def run(spark, monkeypatch):
         ("analyze", "above_decade"),
         ("top-movies", "top_movies"),
         ("scaling-trial", "top_movies"),
+        ("line-load", "loaded"),
         ("word-count", "word_counts"),
         ("catalogue-ingest", "genre_figures"),
     ],
@@ -36,6 +38,7 @@ def test_jobs_on_files(spark, run, catalogue_csv, tmp_path, command, table):
     ("command", "dataset", "table"),
     [
         ("strict-load", "movie_csv", "quarantine"),
+        ("clean-readings", "sensor_readings", "clean_readings"),
         ("rollups", "sensor_readings", "rollups"),
         ("visit-counters", "api_requests", "counters"),
         ("site-windows", "sensor_readings", "site_windows"),
@@ -60,17 +63,32 @@ def test_the_gateway_and_the_upkeep_of_its_log(run, odd_data, tmp_path, capsys):
     assert run("obsolete", "--table", tmp_path / "state") == 0
     assert len(capsys.readouterr().out.splitlines()) == 2
     assert run("obsolete", "--table", tmp_path / "log") == 0
-    assert len(capsys.readouterr().out.splitlines()) == 2
+    trimmed_days = {Path(line).name for line in capsys.readouterr().out.splitlines()}
+    assert trimmed_days == {"utc_day=2025-03-25", "utc_day=2025-03-27", "utc_day=2025-03-30"}
 
 
 def test_queries_by_name_and_in_sql(spark, run, odd_data, catalogue_csv, tmp_path, capsys):
     assert run("query", "above_decade_average", "--data", odd_data, "--save", tmp_path) == 0
     assert open_table(spark, str(tmp_path)).read().count() == 15
     assert run("sql", "--source", catalogue_csv, "--statement", "SELECT sum(year) FROM movies") == 0
-    assert run("load-test") == 0
-    printed = capsys.readouterr().out
-    assert "15971" in printed
-    assert "333332833333500000" in printed
+    assert "15971" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    ("options", "films"),
+    [
+        ([], [("two\nlines", 1994, 7.0)]),
+        (["--line-mode"], [('lines"', 1994, 7.0)]),
+        (["--infer-types"], [("B", 3_000_000_000, 10.0), ("two\nlines", 1994, 7.0)]),
+        (["--line-mode", "--infer-types"], [("B", 3_000_000_000, 10.0), ('lines"', 1994, 7.0)]),
+    ],
+)
+def test_line_mode_and_inferred_types(spark, run, tmp_path, options, films):
+    (tmp_path / "films.csv").write_text('header\n"two\nlines",1994,7\nB,3000000000,1e1\nC,1,N/A\n')
+    jobs = {"clean": "cleaned", "top-movies": "top_movies"} | ({"analyze": "top_rated"} if len(options) == 2 else {})
+    for command, table in jobs.items():
+        assert run(command, "--source", tmp_path / "films.csv", "--output", tmp_path, "--rows", 0, *options) == 0
+        assert_same_rows(stored(spark, tmp_path, table).select("title", "year", "rating_score"), films)
 
 
 def test_a_failed_load_names_its_cause_and_gives_status_1(run, tmp_path, capsys):
