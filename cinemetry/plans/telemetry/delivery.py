@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from cinemetry.functions.clock import MICROS_PER_SECOND, hour_start, micros_between
 from cinemetry.operators.distributions import percentiles
+from cinemetry.operators.joins import lookup_join
 from cinemetry.operators.sequences import Sequences, max_before, previous
 from cinemetry.plans.telemetry.readings import ARRIVAL_ORDER, READING_KEY, is_timed
 from cinemetry.sources.datasets import load
+from cinemetry.sources.scratch import materialize
 
 
 def losses(readings: DataFrame) -> DataFrame:
@@ -77,6 +79,27 @@ def clock_offsets(readings: DataFrame, tolerated_seconds: int = 30) -> DataFrame
     return offsets.withColumn("verdict", verdict.otherwise("in_step"))
 
 
+def redeliveries(devices: DataFrame, readings: DataFrame) -> DataFrame:
+    """Per quality of service: the readings, their redeliveries, and how many microseconds later those came.
+
+    Only the readings that were delivered more than once are joined back to their deliveries.
+    """
+    deliveries = readings.where(is_timed() & F.col("seq").isNotNull()).select(*READING_KEY, *ARRIVAL_ORDER)
+    arrival = F.struct(*ARRIVAL_ORDER)
+    counted = deliveries.groupBy(*READING_KEY).agg(F.min(arrival).alias("first"), (F.count("*") - 1).alias("repeats"))
+    firsts = materialize(lookup_join(counted, devices.select("device_id", "qos"), ["device_id"], "left"))
+    wait = micros_between(F.col("first.received_at"), F.col("received_at"))
+    waits = (
+        lookup_join(deliveries, firsts.where(F.col("repeats") > 0), READING_KEY)
+        .where(arrival != F.col("first"))
+        .select(F.col("qos").alias("level"), wait.alias("wait"))
+    )
+    longest = percentiles(waits, ["level"], "wait", {"p99_wait_us": 99}, max_wait_us=F.max("wait"))
+    totals = firsts.groupBy("qos").agg(F.count("*").alias("reading_count"), F.sum("repeats").alias("redelivery_count"))
+    joined = totals.join(longest, F.col("qos").eqNullSafe(F.col("level")), "left")
+    return joined.select(*totals.columns, "p99_wait_us", "max_wait_us")
+
+
 def sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lost readings and restarts per device, read from the sequence numbers."""
     return losses(load(spark, data_dir, "sensor_readings"))
@@ -92,6 +115,11 @@ def delivery_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_delays(load(spark, data_dir, "sensor_readings"))
 
 
+def qos_redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how much later readings come again at each quality of service."""
+    return redeliveries(load(spark, data_dir, "devices"), load(spark, data_dir, "sensor_readings"))
+
+
 def device_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which devices' clocks are off and by how much, since their readings land in the wrong hours."""
     return clock_offsets(load(spark, data_dir, "sensor_readings"))

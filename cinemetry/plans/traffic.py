@@ -5,11 +5,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cinemetry.functions.clock import hour_start, period_start
+from cinemetry.functions.clock import hour_start, interval, period_start
 from cinemetry.functions.sketches import distinct_estimate, distinct_sketch
-from cinemetry.operators.sequences import Sequences, sum_before
+from cinemetry.operators.sequences import Sequences, previous, sum_before
 from cinemetry.operators.sessions import Sessions
 from cinemetry.sources.datasets import load
+from cinemetry.sources.scratch import stash
 
 # The endpoints that raise a counter with the counters' names, and the endpoint that only burns CPU.
 VISITS_ENDPOINT = "/api/visits"
@@ -18,6 +19,9 @@ LOAD_TEST_ENDPOINT = "/api/compute"
 
 UNKNOWN_REPLICA = "unknown"
 
+# The autoscaler's upper limit.
+MOST_REPLICAS = 4
+
 
 def succeeded() -> Column:
     """Whether the request was answered without an error."""
@@ -86,6 +90,31 @@ def replica_load(requests: DataFrame) -> DataFrame:
     )
 
 
+def scaling_timeline(requests: DataFrame, active_minutes: int = 5) -> DataFrame:
+    """Per minute with a request: its requests, the replicas that served in the last ``active_minutes``, the change."""
+    is_load_test = F.col("endpoint") == LOAD_TEST_ENDPOINT
+    is_now = F.col("minutes_later") == 0
+    minutes = stash(
+        requests.select("request_id", "requested_at", "served_by", is_load_test.alias("is_load_test"))
+        .distinct()
+        .groupBy(period_start(F.col("requested_at"), 1).alias("minute"), "served_by")
+        .agg(F.count("*").alias("requests"), F.count_if("is_load_test").alias("load_tests"))
+        .withColumn("minutes_later", F.explode(F.lit(list(range(active_minutes)))))
+        .groupBy((F.col("minute") + interval(timedelta(minutes=1)) * F.col("minutes_later")).alias("minute_start"))
+        .agg(
+            F.sum(F.when(is_now, F.col("requests"))).alias("request_count"),
+            F.sum(F.when(is_now, F.col("load_tests"))).alias("load_test_count"),
+            F.count_distinct("served_by").alias("active_replicas"),
+        )
+        .where(F.col("request_count") > 0)
+        .withColumn("timeline", F.lit(0))
+    )
+    active = F.col("active_replicas")
+    in_turn = Sequences.of(minutes.rows, ["timeline"], ["minute_start"], row_count=minutes.row_count)
+    changes = {"replica_change": active - F.col("before"), "at_maximum": active >= MOST_REPLICAS}
+    return in_turn.with_columns(before=previous(active)).rows.withColumns(changes).drop("timeline", "before")
+
+
 def visitor_estimates(requests: DataFrame) -> DataFrame:
     """Per day with a counted visit, the different clients of that day and of the week it ends."""
     days = (
@@ -114,12 +143,12 @@ def visit_running_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def counter_store_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each counter's store was down, and how many hits went uncounted."""
+    """When each counter's store failed three or more requests in a row, and how many hits went uncounted."""
     return outages(load(spark, data_dir, "api_requests"))
 
 
 def load_test_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who ran load tests and when, so that those periods can be told from real demand."""
+    """Who sent twenty or more load-test requests and when, so that those periods can be told from real demand."""
     return bursts(load(spark, data_dir, "api_requests"))
 
 
@@ -128,6 +157,11 @@ def replica_load_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return replica_load(load(spark, data_dir, "api_requests"))
 
 
+def autoscaling_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the service scaled out and in, beside the load-test traffic that was meant to make it."""
+    return scaling_timeline(load(spark, data_dir, "api_requests"))
+
+
 def approx_weekly_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different clients stand behind the visit counter, per day and trailing week."""
     return visitor_estimates(load(spark, data_dir, "api_requests"))

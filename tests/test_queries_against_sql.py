@@ -4,10 +4,11 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from cinemetry.crosscheck import duckdb_sql, has_sql
 from cinemetry.queries import named_queries
-from tests.support import LARGE_SCALE_SETTINGS, assert_same_rows, physical_plan, rows_of, run_sql
+from tests.support import LARGE_SCALE_SETTINGS, assert_same_rows, rows_of, run_sql
 
 QUERIES = named_queries()
 WITH_SQL = [name for name in QUERIES if has_sql(name)]
@@ -23,6 +24,25 @@ ROWS_WITHOUT_DATA = {
 }
 
 
+def assert_plan_scales(rows):
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
+
+
+@pytest.fixture(scope="module", autouse=True)
+def every_written_plan_is_checked():
+    """The last plan of a job only reads its table back; the work is in the plans that are written."""
+    write = DataFrameWriter.parquet
+
+    def checked(writer, *arguments):
+        assert_plan_scales(writer._df)
+        write(writer, *arguments)
+
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(DataFrameWriter, "parquet", checked)
+        yield
+
+
 @pytest.fixture(scope="module")
 def results(request, spark):
     """The selected tests' results by query and data, as futures. One small query alone would idle most cores."""
@@ -55,7 +75,7 @@ def test_rows_equal_those_of_the_statement(request, results, name, data):
     assert expected, "the data should give the query something to find"
     result, rows = results[name, data].result()
     assert result.columns == columns
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
+    assert_plan_scales(result)
     assert_same_rows(rows, expected)
 
 
