@@ -140,7 +140,8 @@ def number_as_stored(stored: DataFrame, number_col: str = "sequence_no") -> Data
     located = stored.withColumns({file: origin["file_path"], row: origin["row_index"]})
     rows_before = F.sum("count").over(Window.orderBy(file)) - F.col("count")
     files = located.groupBy(file).count().select(file, rows_before.alias(before))
-    return lookup_join(located, files, [file]).withColumn(number_col, F.col(before) + F.col(row)).drop(file, row, before)
+    numbered = lookup_join(located, files, [file]).withColumn(number_col, F.col(before) + F.col(row))
+    return numbered.drop(file, row, before)
 
 
 def _place(docs: DataFrame, curriculum: Curriculum, size: Column, source_col: str, placement_col: str) -> DataFrame:

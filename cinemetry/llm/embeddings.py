@@ -69,9 +69,8 @@ class CellIndex:
             cells = np.sort(_nearest(_unit_rows(vectors, shared.value.shape[1]), shared.value, self.probes))
             return pa.ListArray.from_arrays(np.arange(len(cells) + 1) * cells.shape[1], cells.ravel())
 
-        placed = materialize(
-            nodes.rows.select("node", "copies", "vector", per_batch(nearest, "array<long>", F.col("vector")).alias("in"))
-        )
+        entered = per_batch(nearest, "array<long>", F.col("vector"))
+        placed = materialize(nodes.rows.select("node", "copies", "vector", entered.alias("in")))
         return placed.select("*", F.posexplode("in").alias("place", "centroid")).select(
             F.struct("centroid", F.size("vector").alias("length")).alias("cell"),
             F.slice("in", 1, F.col("place")).alias("earlier_cells"),
@@ -101,7 +100,9 @@ def near_duplicate_vectors(
     vector = column_named(vector_col)
     digest = F.struct(*[F.xxhash64(F.lit(half), vector).alias(half) for half in ("low", "high")])
     rows = vectors.select(
-        precedence(column_named(id_col)).alias("own"), F.when(_is_usable(vector), digest).alias("digest"), vector.alias("vector")
+        precedence(column_named(id_col)).alias("own"),
+        F.when(_is_usable(vector), digest).alias("digest"),
+        vector.alias("vector"),
     )
     nodes = stash(
         rows.where(F.col("digest").isNotNull())

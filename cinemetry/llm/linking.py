@@ -44,8 +44,8 @@ def tiles(members: DataFrame, part_size: int) -> DataFrame:
 
 def tile_sides(batch: pa.RecordBatch) -> Iterator[tuple[slice, slice]]:
     """Per tile, its two sides as ranges of the flattened ``members``. They are equal if a part meets itself."""
-    first = 0
-    for size, left_size in zip(batch["members"].value_lengths().to_pylist(), batch["left_size"].to_pylist(), strict=True):
+    first, sizes = 0, batch["members"].value_lengths().to_pylist()
+    for size, left_size in zip(sizes, batch["left_size"].to_pylist(), strict=True):
         end = first + size
         if left_size is None:
             yield slice(first, end), slice(first, end)

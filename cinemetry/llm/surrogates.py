@@ -84,10 +84,10 @@ def assign_surrogates(entities: DataFrame, key: str, scripts: Sequence[Script])
     taken, settled = waiting.select(F.col("value").alias("surrogate")), None
     for draw_no in range(_MOST_DRAWS):
         seed = _keyed(secret, F.col("kind"), F.col("value"), F.lit(draw_no), F.col("rank"))
-        offers = waiting.withColumn("rank", F.explode(F.lit(list(range(_CANDIDATES_PER_DRAW))))).withColumn(
-            "seed", once(seed)
-        )
-        candidate = _Draw(secret, F.col("seed"), draw_no, scripts).candidate(F.col("kind"), F.col("value"), F.col("role"))
+        ranked = waiting.withColumn("rank", F.explode(F.lit(list(range(_CANDIDATES_PER_DRAW)))))
+        offers = ranked.withColumn("seed", once(seed))
+        draw = _Draw(secret, F.col("seed"), draw_no, scripts)
+        candidate = draw.candidate(F.col("kind"), F.col("value"), F.col("role"))
         outcome = stash(
             _settle(waiting, offers.withColumn("surrogate", candidate).drop("seed"), taken),
             waiting=F.count_if(F.col("surrogate").isNull()),
@@ -149,7 +149,8 @@ class _Draw:
     def _by_script(self, text: Column, make: Callable[[Script], Column]) -> Column:
         """What ``make`` gives for the script that ``text`` starts in, or for the first script if for none."""
         first, *others = self.scripts
-        return F.coalesce(*[F.when(text.rlike(rf"^\p{{Is{other.name}}}"), make(other)) for other in others], make(first))
+        in_others = [F.when(text.rlike(rf"^\p{{Is{other.name}}}"), make(other)) for other in others]
+        return F.coalesce(*in_others, make(first))
 
     def _scrambled(self, value: Column, digits: str = string.digits, letters: str | None = None) -> Column:
         """``value`` with other digits for its digits, and other letters of their script for its letters."""
@@ -208,7 +209,7 @@ class _Draw:
         """Each octet keeps its number of digits for as long as that leaves a free address."""
 
         def octet(old: Column, place: Column) -> Column:
-            least, choices = (F.element_at(F.lit(by_length), F.length(old)) for by_length in ([1, 10, 100], [9, 90, 155]))
+            least, choices = (F.element_at(F.lit(table), F.length(old)) for table in ([1, 10, 100], [9, 90, 155]))
             new = self._number(place, 256) if self._growth else least + self._number(place, choices)
             return new.cast("string")
 

@@ -44,7 +44,8 @@ def library(tokenizer):
 
 
 def library_encoder(ranks):
-    return tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return encoding.encode_ordinary
 
 
 @REPEATABLE
@@ -70,7 +71,8 @@ def test_another_split_pattern_is_followed(spark, tokenizer, library):
 @REPEATABLE
 @given(st.lists(st.text("ab", min_size=2, max_size=4), unique=True), st.text("ab"), st.text("ab", max_size=3))
 def test_any_order_of_ranks_is_followed(tokens, text, appended):
-    ranks = {token: rank for rank, token in enumerate([*(bytes([byte]) for byte in range(256)), *map(str.encode, tokens)])}
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    ranks |= {token.encode(): rank for rank, token in enumerate(tokens, 256)}
     encoder = PrefixEncoder(ranks, bpe.SPLIT_PATTERN)
     table = encoder.table(text + appended, text, encoder.table(text))
     assert encoder.ids(table) == library_encoder(ranks)(text + appended)

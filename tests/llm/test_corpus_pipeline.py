@@ -21,7 +21,7 @@ ADDRESS = "someone.7@example.com"
 
 CLEAN = [document(number, prose(number, 100), source="aaaaabbc"[number % 8]) for number in range(63)]
 PERSONAL = document(63, f"{prose(63, 99)} {ADDRESS}", source="c")
-UNWANTED = [document(100, "too short"), document(101, CLEAN[3][1].upper()), document(102, CLEAN[4][1].title()), CLEAN[5]]
+UNWANTED = [document(100, "short"), document(101, CLEAN[3][1].upper()), document(102, CLEAN[4][1].title()), CLEAN[5]]
 
 
 def test_every_stage_takes_effect(spark, tmp_path):

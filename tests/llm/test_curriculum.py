@@ -71,7 +71,8 @@ def test_a_rerun_agrees_however_the_rows_are_divided(spark, tmp_path, mixed, as_
 
 def test_a_document_is_due_when_demand_reaches_its_middle(spark):
     # Demand is 200 t² for the rising source and 200 t for the steady one.
-    docs = frame(spark, "source string, words bigint", [("rising", 200), ("steady", 100), ("unlisted", 100), (None, None)])
+    sizes = [("rising", 200), ("steady", 100), ("unlisted", 100), (None, None)]
+    docs = frame(spark, "source string, words bigint", sizes)
     curriculum = Curriculum(schedule(spark, rising=[0, 2], steady=[1, 1]))
     placed = dicts_of(assign_positions(with_clashing_columns(docs), curriculum, F.col("words")))
     positions = {row["source"]: row["positions"] for row in placed}

@@ -47,7 +47,7 @@ def test_the_whole_corpus_has_the_histogram_of_brute_force(spark, tmp_path, leng
 def test_any_context_limit_is_answered(histogram, lengths):
     limits = [0, 1, lengths["a"][10], 2048, 10**10]
     expected = [
-        (source, limit, sum(n > limit for n in own), sum(min(n, limit) for n in own), sum(max(0, n - limit) for n in own))
+        (source, limit, sum(n > limit for n in own), kept := sum(min(n, limit) for n in own), sum(own) - kept)
         for source, own in lengths.items()
         for limit in limits
     ]
@@ -57,7 +57,9 @@ def test_any_context_limit_is_answered(histogram, lengths):
 def test_quantiles_are_exact(histogram, lengths):
     shares = [0.0, 0.5, 0.9, 1.0]
     expected = [
-        (source, share, own[max(0, math.ceil(share * len(own)) - 1)]) for source, own in lengths.items() for share in shares
+        (source, share, own[max(0, math.ceil(share * len(own)) - 1)])
+        for source, own in lengths.items()
+        for share in shares
     ]
     assert_same_rows(length_quantiles(histogram, shares, ["source"]), expected)
 

@@ -44,7 +44,7 @@ def expected():
     fingerprints = [fingerprint(row[1]) for row in ROWS]
     groups = groups_of(len(ROWS), close_pairs(fingerprints))
     assert any(len({fingerprints[member] for member in group}) > 5 for group in groups)
-    leaders = [min((ROWS[member][0] for member in group if ROWS[member][0] is not None), default=None) for group in groups]
+    leaders = [min({ROWS[member][0] for member in group} - {None}, default=None) for group in groups]
     return fingerprints, groups, leaders
 
 
@@ -96,7 +96,8 @@ def test_a_crowded_cell_is_cut_into_bounded_tiles_in_which_each_pair_meets_once(
     for left, right in tile_sides(batch):
         assert max(len(nodes[left]), len(nodes[right])) <= 20
         met += combinations(nodes[left], 2) if left == right else [(a, b) for a in nodes[left] for b in nodes[right]]
-    assert sorted(tuple(sorted(pair)) for pair in met) == [*combinations(range(100), 2), *combinations(range(100, 103), 2)]
+    every_pair = [*combinations(range(100), 2), *combinations(range(100, 103), 2)]
+    assert sorted(tuple(sorted(pair)) for pair in met) == every_pair
 
 
 def test_an_empty_table_gives_no_rows(spark, tmp_path):

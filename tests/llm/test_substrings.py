@@ -39,7 +39,8 @@ def test_texts_full_of_partial_repeats_equal_brute_force(spark, width):
     rows = [document(rng.randrange(-40, 40), " ".join(rng.choices("ab", k=rng.randrange(30)))) for _ in range(90)]
     rows += odd_documents()
     result = rows_of(remove_repeats(with_clashing_columns(documents(spark, rows)), width))
-    assert_same_rows([(doc_id, words_of(text), *counts) for doc_id, text, *counts, _ in result], brute_force(rows, width))
+    found = [(doc_id, words_of(text), *counts) for doc_id, text, *counts, _ in result]
+    assert_same_rows(found, brute_force(rows, width))
 
 
 def test_repeats_are_maximal_at_any_alignment_and_the_rest_keeps_its_layout(spark):
@@ -47,7 +48,7 @@ def test_repeats_are_maximal_at_any_alignment_and_the_rest_keeps_its_layout(spar
     for shift in range(26):
         lead = "".join(f"w{shift}.{place}\t" for place in range(shift))
         rows.append(document(10 + shift, f"{lead}{'  '.join(passage)}\nend{shift}\n"))
-    rows += [document(1, " ".join(passage[:49])), document(None, " ".join(passage)), document(99, " ".join(passage[:50]))]
+    rows += [document(doc_id, " ".join(passage[:length])) for doc_id, length in [(1, 49), (None, 60), (99, 50)]]
     found = {row["doc_id"]: row for row in dicts_of(remove_repeats(documents(spark, rows)))}
     assert [found[doc_id]["n_removed"] for doc_id in (1, None, 10, 99)] == [0, 0, 0, 50]
     for shift in range(1, 26):

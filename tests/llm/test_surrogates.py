@@ -104,7 +104,7 @@ def test_odd_and_clean_rows_come_back_unchanged(replaced):
 
 
 def test_harmless_numbers_and_capitals_are_not_personal(spark):
-    texts = ["v1.2.3.4.5", "3.1415926535897932", "2024-01-15 10:30:00", "300.1.1.1", "General Public License", "Anna", None]
+    texts = ["v1.2.3.4.5", "3.1415926535897932", "2024-01-15 10:30:00", "300.1.1.1", "Public License", "Anna", None]
     assert evaluate(spark, "string", texts, Detector().finds_any(F.col("value"))) == [False] * len(texts)
 
 
@@ -117,7 +117,8 @@ def test_the_key_alone_decides(spark, new, as_if_large):
 def test_scarce_surrogates_never_collide_with_each_other_or_with_real_values(spark):
     entities = [("name", name, "female") for name in LATIN.female.split()[4:]]
     entities += [("ipv4", ".".join(str(number)), None) for number in range(1111, 4000)]
-    assigned = rows_of(assign_surrogates(frame(spark, "kind string, value string, role string", entities), "key", SCRIPTS))
+    table = frame(spark, "kind string, value string, role string", entities)
+    assigned = rows_of(assign_surrogates(table, "key", SCRIPTS))
     assert sorted(row[:2] for row in assigned) == sorted(entity[:2] for entity in entities)
     assert len({value for row in assigned for value in row[1:]}) == 2 * len(entities)
     assert all(set(new.split("-")) <= set(LATIN.female.split()) for kind, _, new in assigned if kind == "name")
@@ -129,7 +130,8 @@ def test_no_identifier_of_the_samples_survives_and_other_texts_are_untouched(spa
     for row in dataset_rows(sample_data, "documents"):
         values = re.findall(identifier, row["text"])
         found += len(values)
-        assert not any(value in new[row["doc_id"]] for value in values) and (values or new[row["doc_id"]] == row["text"])
+        assert not any(value in new[row["doc_id"]] for value in values)
+        assert values or new[row["doc_id"]] == row["text"]
     assert found > 20
 
 

@@ -43,7 +43,8 @@ def test_rules_come_before_terms_and_nothing_is_shuffled(spark, tmp_path):
 @given(st.text("abB-1é", max_size=14))
 def test_hits_equal_those_of_one_pattern_per_term(url):
     vocabulary = UrlVocabulary(["aba", "a-a"], {"a": 0.5, "ab": 1.0, "b": 2.0, "b-a": 1.0})
-    times = {term: len(re.findall(f"(?<![abé])(?={term}(?![abé]))", url.lower())) for term in ("aba", "a-a", *vocabulary.soft)}
+    terms = [*vocabulary.strict, *vocabulary.soft]
+    times = {term: len(re.findall(f"(?<![abé])(?={term}(?![abé]))", url.lower())) for term in terms}
     weights = [weight for term, weight in vocabulary.soft.items() if times[term]]
     assert vocabulary.hits(url) == {
         "strict_hits": times["aba"] + times["a-a"],
