@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,10 +18,15 @@ def named_queries() -> dict[str, Query]:
     found = {}
     for package in (plans, jobs, streaming):
         for listed in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            found.update(inspect.getmembers(importlib.import_module(listed.name), _is_query))
+            found.update(queries_in(importlib.import_module(listed.name)))
     return dict(sorted(found.items()))
 
 
+def queries_in(module: ModuleType) -> dict[str, Query]:
+    """The named queries of one module."""
+    return dict(inspect.getmembers(module, _is_query))
+
+
 def _is_query(member: object) -> bool:
     if not inspect.isfunction(member) or member.__name__.startswith("_"):
         return False
