@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinemetry.functions.names import column_named
-from cinemetry.llm.linking import group_leaders, marked_pairs, precedence, spanning_links, tile_sides, tiles
+from cinemetry.llm.linking import group_leaders, marked_pairs, precedence, spanning_links, tile_blocks, tiles
 from cinemetry.llm.tasks import map_batches, per_batch, sum_over_batches
 from cinemetry.llm.words import offsets_of
 from cinemetry.operators.joins import lookup_join
@@ -23,50 +23,71 @@ from cinemetry.sources.scratch import Stash, materialize, stash
 # The centroids are broadcast, and take at most this much. Cells that are crowded for it are cut into tiles.
 _MOST_CENTROID_BYTES = 64 << 20
 _SCORES_AT_ONCE = 1 << 21
+_TRIAL_PAIRS = 2000
+# Seeds keep this many times the angle of a link apart, so that a crowd of near copies is not cut into many cells.
+_SEED_DISTANCE = 1.5
 
 
 @dataclass(frozen=True)
 class CellIndex:
     """How vectors are dealt into cells. It decides which pairs are compared, never whether they link.
 
-    Each vector enters its ``probes`` nearest cells. By default there are as many ``cells`` as one has
-    members. Their centroids are fitted in ``passes`` over a sample of about ``sample_per_cell`` vectors
-    for each. ``part_size`` bounds the vectors that a task multiplies with as many others.
+    There are twice the square root of the number of vectors as ``cells``, unless that is given. Their
+    centroids are fitted in ``passes`` over a sample of about ``sample_per_cell`` vectors for each. Every
+    vector enters as many of its nearest cells as it takes to find the share ``recall`` of trial pairs that
+    lie exactly on the threshold; closer pairs are found more surely. ``part_size`` bounds the vectors that
+    a task multiplies with as many others.
     """
 
-    probes: int = 4
+    recall: float = 0.995
     cells: int | None = None
     passes: int = 4
     sample_per_cell: int = 64
-    part_size: int = 1024
+    part_size: int = 2048
     seed: int = 0
 
-    def fit(self, nodes: Stash) -> np.ndarray:
-        """Unit centroids, one to a row, for those of the distinct vectors that have the commonest length."""
+    def fit(self, nodes: Stash, least_cosine: float) -> tuple[np.ndarray, int]:
+        """Unit centroids for the distinct vectors of the commonest length, and how many cells each is to enter."""
         lengths = nodes.rows.groupBy(F.size("vector").alias("length")).count()
         dimension, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-        wanted = self.cells or math.isqrt(count * self.probes)
-        cells = max(1, min(wanted, _MOST_CENTROID_BYTES // (8 * dimension)))
-
-        def about(size: int, rows: DataFrame) -> DataFrame:
-            lot = F.pmod(F.xxhash64(F.lit(self.seed), "vector"), F.lit(max(1, count)))
-            return rows.where((lot < size) & (F.size("vector") == dimension)).select("vector")
-
-        sample = materialize(about(cells * self.sample_per_cell, nodes.rows))
-        seeds = about(2 * cells + 32, sample).orderBy(F.hash("vector"), "vector").limit(cells).toArrow()
-        if not len(seeds):
-            return np.eye(1, dimension)
-        centroids = _unit_rows(seeds["vector"].combine_chunks(), dimension)
+        cells = max(1, min(self.cells or 2 * math.isqrt(count), _MOST_CENTROID_BYTES // (8 * dimension)))
+        alike = nodes.rows.where(F.size("vector") == dimension).select("vector")
+
+        def about(size: int, purpose: str) -> DataFrame:
+            return alike.where(F.pmod(F.xxhash64(F.lit(f"{purpose} {self.seed}"), "vector"), F.lit(count)) < size)
+
+        def fetch(size: int, purpose: str) -> np.ndarray:
+            drawn = about(size + size // 8 + 32, purpose).orderBy(F.hash("vector"), "vector").limit(size)
+            return _unit_rows(drawn.toArrow()["vector"].combine_chunks(), dimension)
+
+        if not count:
+            return np.eye(1), 1
+        angle, sample = math.acos(least_cosine), materialize(about(cells * self.sample_per_cell, "fit"))
+        centroids = _apart(fetch(cells, "seeds"), math.cos(min(_SEED_DISTANCE * angle, math.pi)))
         for _ in range(self.passes):
             centroids = _moved(centroids, sample)
-        return centroids
-
-    def members(self, nodes: Stash) -> DataFrame:
+        return centroids, self._probes(centroids, fetch(_TRIAL_PAIRS, "trial"), angle)
+
+    def _probes(self, centroids: np.ndarray, drawn: np.ndarray, angle: float) -> int:
+        """The fewest nearest cells in which enough of the ``drawn`` vectors meet a made-up partner at ``angle``."""
+        ones = np.resize(drawn, (_TRIAL_PAIRS, drawn.shape[1]))
+        noise = np.random.default_rng(self.seed).normal(size=ones.shape)
+        sideways = _normalized(noise - (noise * ones).sum(axis=1, keepdims=True) * ones)
+        others, probes = math.cos(angle) * ones + math.sin(angle) * sideways, 2
+        while probes < len(centroids):
+            entered = np.sort(np.hstack([_nearest(side, centroids, probes) for side in (ones, others)]))
+            if (np.diff(entered) == 0).any(axis=1).mean() >= self.recall:
+                break
+            probes += 1 + probes // 8
+        return probes
+
+    def members(self, nodes: Stash, least_cosine: float) -> DataFrame:
         """Each vector once for each ``cell`` that it enters, with its ``earlier_cells``."""
-        shared = nodes.rows.sparkSession.sparkContext.broadcast(self.fit(nodes))
+        centroids, probes = self.fit(nodes, least_cosine)
+        shared = nodes.rows.sparkSession.sparkContext.broadcast(centroids)
 
         def nearest(vectors: pa.Array) -> pa.Array:
-            cells = np.sort(_nearest(_unit_rows(vectors, shared.value.shape[1]), shared.value, self.probes))
+            cells = np.sort(_nearest(_unit_rows(vectors, shared.value.shape[1]), shared.value, probes))
             return pa.ListArray.from_arrays(np.arange(len(cells) + 1) * cells.shape[1], cells.ravel())
 
         entered = per_batch(nearest, "array<long>", F.col("vector"))
@@ -110,7 +131,7 @@ def near_duplicate_vectors(
         .agg(F.first("vector").alias("vector"), F.min("own").alias("first"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    tiled = tiles(index.members(nodes), index.part_size)
+    tiled = tiles(index.members(nodes, least_cosine), index.part_size)
     links = materialize(
         map_batches(tiled, lambda batch: _link_tiles(batch, least_cosine), "node long, linked long, partners long")
     )
@@ -138,6 +159,8 @@ def _unit_rows(vectors: pa.Array, dimension: int) -> np.ndarray:
     """``vectors``, cut or padded to ``dimension`` and scaled to length 1, as the rows of a matrix."""
     lengths, places = vectors.value_lengths().to_numpy(), np.arange(dimension)
     values = vectors.flatten().cast(pa.float64()).to_numpy()
+    if (lengths == dimension).all():
+        return _normalized(values.reshape(-1, dimension))
     gathered = values.take(offsets_of(lengths)[:-1, None] + places, mode="clip")
     return _normalized(np.where(places < lengths[:, None], gathered, 0.0))
 
@@ -158,6 +181,15 @@ def _nearest(units: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray
     return found
 
 
+def _apart(seeds: np.ndarray, most_cosine: float) -> np.ndarray:
+    """The ``seeds`` that have no earlier one nearer than ``most_cosine``."""
+    step, is_kept = max(1, _SCORES_AT_ONCE // len(seeds)), []
+    for first in range(0, len(seeds), step):
+        is_near = seeds[first : first + step] @ seeds[: first + step].T > most_cosine
+        is_kept.append(~np.tril(is_near, first - 1).any(axis=1))
+    return seeds[np.concatenate(is_kept)]
+
+
 def _moved(centroids: np.ndarray, sample: DataFrame) -> np.ndarray:
     """One step of spherical k-means. A centroid that attracts nothing stays."""
     shared = sample.sparkSession.sparkContext.broadcast(centroids)
@@ -173,11 +205,11 @@ def _moved(centroids: np.ndarray, sample: DataFrame) -> np.ndarray:
 
 
 def _link_tiles(batch: pa.RecordBatch, least_cosine: float) -> Iterator[pa.RecordBatch]:
-    """Per tile and linked vector: the least one it is connected to, and the rows it is linked to there."""
+    """Per block and linked vector: the least one it is connected to, and the rows it is linked to there."""
     members = batch["members"].flatten()
     nodes, copies = (members.field(name).to_numpy() for name in ("node", "copies"))
     vectors, earlier_cells = members.field("vector"), _padded(members.field("earlier_cells"))
-    for left, right in tile_sides(batch):
+    for left, right in tile_blocks(batch):
         dimension = len(vectors[left.start])
         cosines = _unit_rows(vectors[left], dimension) @ _unit_rows(vectors[right], dimension).T
         ones, others = marked_pairs(cosines >= least_cosine, left, right)

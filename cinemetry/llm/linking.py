@@ -11,13 +11,15 @@ from cinemetry.operators.components import connected_components
 from cinemetry.operators.joins import lookup_join
 from cinemetry.sources.scratch import materialize
 
+_PAIRS_AT_ONCE = 1 << 20
+
 
 def tiles(members: DataFrame, part_size: int) -> DataFrame:
     """Divide the comparisons within each ``cell`` into tiles of bounded size, one to a row.
 
     A crowded cell is dealt by ``node`` into parts of about ``part_size`` members, and each part meets itself
     and each other part in one tile. So any two members of a cell meet exactly once, and no task holds
-    more than two parts, however large the cell is. ``tile_sides`` reads the rows.
+    more than two parts, however large the cell is. ``tile_blocks`` reads the rows.
     """
     crowded = members.groupBy("cell").agg(F.ceil(F.count("*") / part_size).alias("parts")).where("parts > 1")
     parts = F.coalesce("parts", F.lit(1))
@@ -42,20 +44,22 @@ def tiles(members: DataFrame, part_size: int) -> DataFrame:
     )
 
 
-def tile_sides(batch: pa.RecordBatch) -> Iterator[tuple[slice, slice]]:
-    """Per tile, its two sides as ranges of the flattened ``members``. They are equal if a part meets itself."""
+def tile_blocks(batch: pa.RecordBatch) -> Iterator[tuple[slice, slice]]:
+    """Ranges of the flattened ``members`` to compare with each other, about a million pairs at most.
+
+    Where a part meets itself the two ranges overlap, and only the pairs in rising order count.
+    """
     first, sizes = 0, batch["members"].value_lengths().to_pylist()
     for size, left_size in zip(sizes, batch["left_size"].to_pylist(), strict=True):
-        end = first + size
-        if left_size is None:
-            yield slice(first, end), slice(first, end)
-        else:
-            yield slice(first, first + left_size), slice(first + left_size, end)
+        end, step = first + size, max(1, _PAIRS_AT_ONCE // size)
+        left_end = end if left_size is None else first + left_size
+        for start in range(first, left_end, step) if left_size != size else ():
+            yield slice(start, min(start + step, left_end)), slice(start if left_size is None else left_end, end)
         first = end
 
 
 def marked_pairs(marks: np.ndarray, left: slice, right: slice) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of distinct members that a tile's matrix marks, each once."""
+    """The pairs of distinct members that a block's matrix marks, each once."""
     rows, columns = np.divmod(np.flatnonzero(marks), marks.shape[1])
     rows, columns = rows + left.start, columns + right.start
     return rows[rows < columns], columns[rows < columns]

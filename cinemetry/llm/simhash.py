@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from cinemetry.functions.names import column_named
 from cinemetry.llm.columns import spare_names, whole_text
-from cinemetry.llm.linking import group_leaders, marked_pairs, precedence, spanning_links, tile_sides, tiles
+from cinemetry.llm.linking import group_leaders, marked_pairs, precedence, spanning_links, tile_blocks, tiles
 from cinemetry.llm.tasks import map_batches, per_text
 from cinemetry.llm.words import Words, xxh64
 from cinemetry.operators.joins import lookup_join, row_hash
@@ -102,7 +102,7 @@ class SimHash:
         members = batch["members"].flatten()
         nodes, points = (members.field(name).to_numpy().view(np.uint64) for name in ("node", "point"))
         found = []
-        for left, right in tile_sides(batch):
+        for left, right in tile_blocks(batch):
             in_range = np.bitwise_count(points[left, None] ^ points[right]) <= self.most_bits
             ones, others = (nodes[side] for side in marked_pairs(in_range, left, right))
             is_link = np.bitwise_count(ones ^ others) <= self.most_bits

@@ -45,6 +45,13 @@ def test_a_crowd_of_near_and_exact_copies_has_each_link_counted_once(spark, as_i
     assert_same_rows(near_duplicate_vectors(vectors, index=CellIndex(cells=7, part_size=16)), brute_force(matrix))
 
 
+def test_a_crowd_with_a_third_of_the_rows_keeps_all_its_links(spark):
+    rng = np.random.default_rng(2)
+    crowd = rng.normal(size=64) + 0.15 * rng.normal(size=(1000, 64))
+    matrix = np.vstack([rng.normal(size=(2000, 64)), crowd]).astype(np.float32)
+    assert_same_rows(near_duplicate_vectors(spark.createDataFrame(table(enumerate(matrix)))), brute_force(matrix))
+
+
 def test_odd_vectors_and_ids(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
     rows = [

@@ -6,7 +6,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from cinemetry.llm.linking import tile_sides, tiles
+from cinemetry.llm.linking import marked_pairs, tile_blocks, tiles
 from cinemetry.llm.queries import simhash_groups
 from cinemetry.llm.simhash import SimHash, drop_near_duplicates
 from tests.llm.corpus import (
@@ -89,13 +89,16 @@ def test_grids_are_refined_as_the_corpus_grows_and_any_three_walls_spare_one():
         assert all(any(not grid & sum(walls) for grid in grids) for grids in layouts)
 
 
-def test_a_crowded_cell_is_cut_into_bounded_tiles_in_which_each_pair_meets_once(spark):
+def test_a_crowded_cell_is_cut_into_bounded_tiles_in_which_each_pair_meets_once(spark, monkeypatch):
+    monkeypatch.setattr("cinemetry.llm.linking._PAIRS_AT_ONCE", 50)
     members = frame(spark, "cell int, node bigint", [(node // 100, node) for node in range(103)])
     (batch,) = tiles(members, 10).toArrow().combine_chunks().to_batches()
     nodes, met = batch["members"].flatten().field("node").to_pylist(), []
-    for left, right in tile_sides(batch):
-        assert max(len(nodes[left]), len(nodes[right])) <= 20
-        met += combinations(nodes[left], 2) if left == right else [(a, b) for a in nodes[left] for b in nodes[right]]
+    assert max(batch["members"].value_lengths().to_pylist()) <= 40
+    for left, right in tile_blocks(batch):
+        everything = np.ones((len(nodes[left]), len(nodes[right])), bool)
+        assert 0 < everything.size <= 50
+        met += [(nodes[one], nodes[other]) for one, other in zip(*marked_pairs(everything, left, right), strict=True)]
     every_pair = [*combinations(range(100), 2), *combinations(range(100, 103), 2)]
     assert sorted(tuple(sorted(pair)) for pair in met) == every_pair
 
