@@ -31,14 +31,17 @@ from cinemetry.llm import parcels
 from cinemetry.llm.columns import whole_text
 from cinemetry.llm.tasks import positions_in, share_library, struct_array
 from cinemetry.llm.words import Words, offsets_of
+from cinemetry.operators.joins import lookup_join
 from cinemetry.session import task_slots
 
 # 31 bits of a window's hash, then whether the window is a block. Its other bits have chosen the shard.
 _ANCHOR = np.dtype(np.uint32)
 _EXTENSION = np.dtype([("hash", np.uint64), ("doc_id", np.int64)])
 
+_ROW_BYTES = 24
+_FINDINGS = ("text", "n_words", "n_removed", "repeats")
 _RESULT = (
-    "doc_id long, text string, n_words long, n_removed long, "
+    "doc_id long, text_hash long, text string, n_words long, n_removed long, "
     "repeats array<struct<first_word: long, n_words: long, source_id: long>>"
 )
 
@@ -62,13 +65,26 @@ def remove_repeats(
     """
     if least_words < 1:
         raise ValueError("least_words must be positive")
-    share_library(docs.sparkSession)
     texts = docs.select(column_named(id_col).cast("long").alias("doc_id"), whole_text(text_col).alias("text"))
-    text_bytes = docs.select(F.sum(F.octet_length(column_named(text_col)) + 8)).first()[0] or 0
-    search = _Search(least_words, max(2 * task_slots(docs.sparkSession), math.ceil(text_bytes / batch_bytes)))
+    texts, row = texts.withColumn("text_hash", F.xxhash64("text")), F.struct("doc_id", "text_hash").alias("row")
+    sizes = texts.groupBy(row).agg(F.sum(F.octet_length("text") + _ROW_BYTES).alias("bytes"), F.count("*").alias("n"))
+    all_bytes, repeated_bytes = sizes.agg(F.sum("bytes"), F.max(F.when(F.col("n") > 1, F.col("bytes")))).first()
+    search = _Search(least_words, max(2 * task_slots(docs.sparkSession), math.ceil((all_bytes or 0) / batch_bytes)))
+
+    if (repeated_bytes or 0) <= batch_bytes:
+        cut = _cut_repeats(texts, search)
+    else:
+        # Rows that are equal in id and text would all land in one batch, so they are searched as one.
+        single = _cut_repeats(texts.distinct(), search).select(row, *_FINDINGS)
+        cut = lookup_join(texts.select(row, "doc_id"), single, ["row"])
+    return cut.select("doc_id", *_FINDINGS).toDF(id_col, text_col, *_FINDINGS[1:])
+
+
+def _cut_repeats(texts: DataFrame, search: "_Search") -> DataFrame:
+    share_library(texts.sparkSession)
 
     def batches() -> GroupedData:
-        return texts.withColumn("batch", F.pmod(F.hash("doc_id", "text"), F.lit(search.parts))).groupBy("batch")
+        return texts.withColumn("batch", F.pmod(F.hash("doc_id", "text_hash"), F.lit(search.parts))).groupBy("batch")
 
     def in_shards(step: Callable[[pa.Table], pa.Table], sent: DataFrame) -> DataFrame:
         return sent.groupBy("receiver").applyInArrow(lambda received: step(received), parcels.SCHEMA)
@@ -79,8 +95,7 @@ def remove_repeats(
 
     anchors = batches().applyInArrow(lambda batch: search.send_anchors(batch), parcels.SCHEMA)
     extensions = in_batches(search.extend, in_shards(search.probe, anchors), parcels.SCHEMA)
-    cut = in_batches(search.cut, in_shards(search.find_earliest, extensions), _RESULT)
-    return cut.toDF(id_col, text_col, *cut.columns[2:])
+    return in_batches(search.cut, in_shards(search.find_earliest, extensions), _RESULT)
 
 
 @dataclass(frozen=True)
@@ -150,6 +165,7 @@ class _Search:
         kept = map(_without, texts.cast(pa.large_binary()).to_pylist(), repeats.to_pylist())
         columns = {
             "doc_id": batch["doc_id"],
+            "text_hash": batch["text_hash"],
             "text": pa.array(list(kept), texts.type),
             "n_words": words.counts,
             "n_removed": words.sum_per_text(words.covered(starts, self.least_words)),

@@ -56,6 +56,12 @@ def test_repeats_are_maximal_at_any_alignment_and_the_rest_keeps_its_layout(spar
     assert (found[12]["text"], found[99]["text"], found[10]["text"]) == ("w2.0\tw2.1\tend2\n", "", rows[0][1])
 
 
+def test_a_row_that_is_repeated_beyond_a_batch_is_searched_once_and_returned_each_time(spark):
+    rows = [document(1, prose(1, 60)), *[document(2, f"{prose(1, 60)} end")] * 50, *[document(None, None)] * 2]
+    found = remove_repeats(documents(spark, rows), batch_bytes=5000).drop("repeats")
+    assert_same_rows(found, [(1, prose(1, 60), 60, 0), *[(2, "end", 61, 60)] * 50, *[(None, "", 0, 0)] * 2])
+
+
 def test_the_query_equals_its_statement_and_shuffles_the_texts_once(spark, tmp_path, sample_data):
     rows = [*dataset_rows(sample_data, "documents")[:400], *odd_documents()]
     write_parquet(tmp_path / "documents.parquet", DOCUMENTS, rows)
