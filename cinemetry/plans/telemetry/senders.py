@@ -17,7 +17,7 @@ from cinemetry.operators.ranking import keep_last
 from cinemetry.operators.sequences import Sequences, max_before, sum_before
 from cinemetry.plans.telemetry.readings import READING_KEY, is_timed
 from cinemetry.sources.datasets import load
-from cinemetry.sources.scratch import materialize, stash
+from cinemetry.sources.scratch import materialize
 
 # The seconds between readings that senders can be set to.
 INTERVALS = (1.0, 10.0, 60.0, 300.0, 600.0, 900.0)
@@ -35,13 +35,14 @@ def split_senders(
     fits no series of ``least_readings``.
     """
     placed = materialize(_placed(readings, intervals, jitter_s, least_readings))
-    extent = [F.min("measured_at").alias("begins"), F.max("measured_at").alias("ends")]
-    spans = stash(placed.groupBy(_SERIES_KEY).agg(*extent))
-    in_turn = Sequences.of(spans.rows, ["device_id"], ["begins", "interval_s", "start_slot"], row_count=spans.row_count)
-    series = materialize(in_turn.with_columns(earlier=sum_before(F.lit(1)), busy_until=max_before(F.col("ends"))).rows)
+    extent = [F.min("measured_at").alias("begins"), F.max("measured_at").alias("ends"), F.min("delay").alias("delay")]
+    series = materialize(placed.groupBy(_SERIES_KEY).agg(*extent))
+    # Both clocks must agree: a device's may fall back to 1970 at each restart, and a whole series may arrive late.
+    as_received = series.withColumns({end: F.col(end) + F.col("delay") for end in ("begins", "ends")})
+    shared = materialize(_with_overlaps(series).intersect(_with_overlaps(as_received)))
 
-    shared = series.where(F.col("begins") < F.col("busy_until")).select("device_id").distinct()
-    numbers = series.join(shared, "device_id", "semi").select(*_SERIES_KEY, (F.col("earlier") + 1).alias("sender_no"))
+    in_turn = _in_turn(series.join(shared, "device_id", "semi")).with_columns(earlier=sum_before(F.lit(1)))
+    numbers = in_turn.rows.select(*_SERIES_KEY, (F.col("earlier") + 1).alias("sender_no"))
     numbered = lookup_join(placed, numbers, _SERIES_KEY).select(*READING_KEY, "sender_no", "interval_s")
     deliveries = lookup_join(readings.select("reading_id", *READING_KEY), shared, ["device_id"], "semi")
     split = lookup_join(deliveries, numbered, READING_KEY, "left")
@@ -53,13 +54,31 @@ def shared_id_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_senders(load(spark, data_dir, "sensor_readings"))
 
 
+def _in_turn(series: DataFrame) -> Sequences:
+    return Sequences.of(series, ["device_id"], ["begins", "interval_s", "start_slot"])
+
+
+def _with_overlaps(series: DataFrame) -> DataFrame:
+    """The ids of which a series begins before an earlier one has ended."""
+    marked = _in_turn(series).with_columns(busy_until=max_before(F.col("ends"))).rows
+    return marked.where(F.col("begins") < F.col("busy_until")).select("device_id")
+
+
 def _placed(readings: DataFrame, intervals: Sequence[float], jitter_s: float, least_readings: int) -> DataFrame:
-    """Each reading with its series. It votes for two neighbouring slots, so that jitter cannot split a series."""
-    slot = F.floor((epoch_seconds(F.col("measured_at")) - F.col("seq") * F.col("interval_s")) / jitter_s)
+    """Each reading with its series.
+
+    It votes for two neighbouring slots, so that jitter cannot split a series. A clock that shows whole seconds
+    jitters by a whole second, so such a reading also votes for the slot a second on.
+    """
+    seconds = epoch_seconds(F.col("measured_at"))
+    slot = F.floor((seconds - F.col("seq") * F.col("interval_s")) / jitter_s)
+    steps = F.when(seconds % 1 == 0, F.lit(sorted({0, 1, round(1 / jitter_s)}))).otherwise(F.lit([0, 1]))
+    numbered = readings.where(is_timed() & F.col("seq").isNotNull())
     votes = (
-        materialize(readings.where(is_timed() & F.col("seq").isNotNull()).select(*READING_KEY).distinct())
+        materialize(numbered.groupBy(*READING_KEY).agg((F.min("received_at") - F.col("measured_at")).alias("delay")))
         .withColumn("interval_s", F.explode(F.lit([float(interval) for interval in intervals])))
-        .withColumn("start_slot", F.explode(F.array(slot, F.try_add(slot, F.lit(1)))))
+        .withColumn("step", F.explode(steps))
+        .withColumn("start_slot", F.try_add(slot, "step"))
     )
     # Senders that were switched on together agree under any interval, but only on one counter value at a time.
     counters = F.least(F.count("*"), F.try_add(F.try_subtract(F.max("seq"), F.min("seq")), F.lit(1)))

@@ -154,6 +154,8 @@ def test_senders_that_share_an_id_are_told_apart_and_a_restart_is_no_sharing(que
         for seq in [*range(1, 9), *range(12, 20), 5]:
             rows.append(reading(device, seconds=start + seq * interval + chance.uniform(-0.03, 0.03), seq=seq))
             truth += [(len(rows), sender_no, float(interval))] * (device == "shared")
+    rows += [reading("resets", seq, seq=seq, measured_at=at(seq - 10**6)) for seq in range(1, 9)]
+    rows += [reading("resets", 99 + seq, seq=seq, measured_at=at(seq - 10**6, 5)) for seq in range(1, 9)]
     rows.append(reading("shared"))
     found = query("shared_id_senders", sensor_readings=numbered("reading_id", rows))
     assert_same_rows(found.select("reading_id", "sender_no", "interval_s"), [*truth, (len(rows), None, None)])
