@@ -4,9 +4,11 @@ PySpark has no file system API of its own, so this module calls Hadoop's in the
 """
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache, cached_property
 
-from py4j.java_gateway import JavaClass, JavaObject
+from py4j.java_gateway import JavaClass, JavaObject, JVMView
 from pyspark.sql import SparkSession
 
 
@@ -33,37 +35,45 @@ class Location:
 
     def is_file(self) -> bool:
         """Whether a file, and not a folder, lies here."""
-        system, path = self._resolve()
+        system, path = self._resolved
         return system.isFile(path)
 
     def exists(self) -> bool:
         """Whether anything lies here."""
-        system, path = self._resolve()
+        system, path = self._resolved
         return system.exists(path)
 
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
-        system, path = self._resolve()
+        system, path = self._resolved
         if not system.exists(path):
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(path))
 
+    def names_like(self, pattern: str) -> list[str]:
+        """The sorted names in this folder that match a glob ``pattern``. The others are not fetched from the JVM."""
+        return sorted(status.getPath().getName() for status in self._matches(pattern))
+
+    def holds(self, pattern: str) -> bool:
+        """Whether a name in this folder matches a glob ``pattern``."""
+        return len(self._matches(pattern)) > 0
+
     def usage(self) -> Usage:
         """The bytes and files here."""
-        system, path = self._resolve()
+        system, path = self._resolved
         summary = system.getContentSummary(path)
         return Usage(summary.getLength(), summary.getFileCount())
 
     def row_group_count(self) -> int:
         """The row groups of the Parquet files here. It reads every footer, so it suits a few files only."""
-        system, path = self._resolve()
+        system, path = self._resolved
         reader = self._java_class("org.apache.parquet.hadoop.ParquetFileReader")
         footers = reader.readAllFootersInParallel(system.getConf(), system.getFileStatus(path))
         return sum(footer.getParquetMetadata().getBlocks().size() for footer in footers)
 
     def read_text(self) -> str:
         """The content of this small file."""
-        system, path = self._resolve()
+        system, path = self._resolved
         stream = system.open(path)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -72,7 +82,7 @@ class Location:
 
     def head(self, byte_count: int) -> bytes:
         """The first bytes of this file, unpacked if its name says that it is compressed."""
-        system, path = self._resolve()
+        system, path = self._resolved
         codecs = self._java_class("org.apache.hadoop.io.compress.CompressionCodecFactory")(system.getConf())
         codec = codecs.getCodec(path)
         stream = system.open(path) if codec is None else codec.createInputStream(system.open(path))
@@ -83,7 +93,7 @@ class Location:
 
     def create_text(self, text: str) -> None:
         """Write a new small file, which readers see whole or not at all."""
-        system, path = self._resolve()
+        system, path = self._resolved
         pending = self._hadoop_path(path.getParent(), f".pending-{uuid.uuid4().hex}")
         stream = system.create(pending, False)
         try:
@@ -93,7 +103,12 @@ class Location:
         if system.exists(path) or not system.rename(pending, path):
             raise FileExistsError(self._uri)
 
-    def _resolve(self) -> tuple[JavaObject, JavaObject]:
+    def _matches(self, pattern: str) -> Sequence[JavaObject]:
+        system, path = self._resolved
+        return system.globStatus(self._hadoop_path(path, pattern))
+
+    @cached_property
+    def _resolved(self) -> tuple[JavaObject, JavaObject]:
         path = self._hadoop_path(self._uri)
         return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
 
@@ -101,7 +116,7 @@ class Location:
         return self._java_class("org.apache.hadoop.fs.Path")(*parts)
 
     def _java_class(self, name: str) -> JavaClass:
-        return getattr(self.spark._jvm, name)
+        return _class_named(self.spark._jvm, name)
 
 
 class OwnFolder(Location):
@@ -114,11 +129,16 @@ class OwnFolder(Location):
 
     def remove(self) -> None:
         """Remove the folder with everything in it."""
-        system, path = self._resolve()
+        system, path = self._resolved
         system.delete(path, True)
 
     def remove_at_exit(self) -> None:
         """Create the folder, and have it removed when the application ends."""
-        system, path = self._resolve()
+        system, path = self._resolved
         system.mkdirs(path)
         system.deleteOnExit(path)
+
+
+@cache
+def _class_named(jvm: JVMView, name: str) -> JavaClass:
+    return getattr(jvm, name)

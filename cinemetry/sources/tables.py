@@ -72,10 +72,9 @@ class _Write:
     @cached_property
     def parts(self) -> dict[str | None, Location]:
         """The subfolder of each day. A write that is not divided by day is its own part, of day None."""
-        names = [name for name in self.folder.names() if not name.startswith(("_", "."))]
-        if all(name.startswith(f"{_DAY_FOLDER}=") for name in names):
-            return {name.partition("=")[2]: self.folder / name for name in names}
-        return {None: self.folder}
+        if days := self.folder.names_like(f"{_DAY_FOLDER}=*"):
+            return {name.partition("=")[2]: self.folder / name for name in days}
+        return {None: self.folder} if self.folder.holds("[^_.]*") else {}
 
 
 class StoredTable:

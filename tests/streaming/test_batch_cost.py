@@ -4,16 +4,18 @@ from collections import Counter
 from datetime import datetime, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from cinemetry.jobs.rollups import load_rollups
 from cinemetry.sources.datasets import read_dataset, watch_dataset
 from cinemetry.sources.scratch import scratch_folder
-from cinemetry.sources.tables import StoredTable
+from cinemetry.sources.tables import Daily, StoredTable
 from cinemetry.streaming.alerts import run_voltage_alerts
 from cinemetry.streaming.counters import run_visit_counters
 from cinemetry.streaming.gateway import GatewayTables
+from cinemetry.streaming.ledger import Ledger
 from tests.support import frame, rows_of, write_parquet
 
 DAYS = [datetime(2025, 1, day) for day in range(1, 6)]
@@ -78,6 +80,13 @@ def test_the_counters_open_only_the_days_that_a_batch_touches(spark, tmp_path, r
     assert rows_of(take("again", DAYS).read()) == [("visits", 20)]
 
 
+def test_the_files_of_a_ledger_are_sorted_by_hour(spark, tmp_path):
+    times = [(DAYS[number % 2] + timedelta(hours=number * 7 % 24, seconds=number),) for number in range(200)]
+    Ledger(spark, str(tmp_path), Daily("seen", "at")).admit(frame(spark, "at timestamp_ntz", times), "first")
+    hours = [pq.read_table(path)["epoch_hour"].to_pylist() for path in tmp_path.rglob("*.parquet")]
+    assert sum(map(len, hours)) == 200 and hours == list(map(sorted, hours))
+
+
 def test_a_rollup_load_opens_only_its_own_days_of_readings(spark, tmp_path, rows_opened):
     def load(day):
         load_rollups(frame(spark, "sensor_readings", readings_of(day)), str(tmp_path))

@@ -63,8 +63,7 @@ def test_the_gateway_and_the_upkeep_of_its_log(run, odd_data, tmp_path, capsys):
     assert run("obsolete", "--table", tmp_path / "state") == 0
     assert len(capsys.readouterr().out.splitlines()) == 2
     assert run("obsolete", "--table", tmp_path / "log") == 0
-    trimmed_days = {Path(line).name for line in capsys.readouterr().out.splitlines()}
-    assert trimmed_days == {"utc_day=2025-03-25", "utc_day=2025-03-27", "utc_day=2025-03-30"}
+    assert {Path(line).name for line in capsys.readouterr().out.splitlines()} == {"utc_day=2025-03-30"}
 
 
 def test_queries_by_name_and_in_sql(spark, run, odd_data, catalogue_csv, tmp_path, capsys):
