@@ -1,7 +1,9 @@
 """Near duplicates among embeddings: spherical k-means cells, and blocked cosine products within them.
 
 This follows SemDeDup (Abbas et al., 2023), but a vector enters several of its nearest cells, so that
-pairs across a border are found too. Equal vectors are compared as one.
+pairs across a border are found too. Equal vectors are compared as one. Those within half the angle of a
+link from a centroid are all linked with each other, so they form a clique whose pairs are counted without
+being compared. That keeps a huge crowd of near copies from costing the square of its size.
 """
 
 import math
@@ -10,12 +12,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinemetry.functions.names import column_named
 from cinemetry.llm.linking import group_leaders, marked_pairs, precedence, spanning_links, tile_blocks, tiles
-from cinemetry.llm.tasks import map_batches, per_batch, sum_over_batches
+from cinemetry.llm.tasks import map_batches, per_batch, struct_array, sum_over_batches
 from cinemetry.llm.words import offsets_of
 from cinemetry.operators.joins import lookup_join
 from cinemetry.sources.scratch import Stash, materialize, stash
@@ -24,6 +27,7 @@ from cinemetry.sources.scratch import Stash, materialize, stash
 _MOST_CENTROID_BYTES = 64 << 20
 _SCORES_AT_ONCE = 1 << 21
 _TRIAL_PAIRS = 2000
+_ROUNDING_MARGIN = 1e-9
 # Seeds keep this many times the angle of a link apart, so that a crowd of near copies is not cut into many cells.
 _SEED_DISTANCE = 1.5
 
@@ -81,24 +85,24 @@ class CellIndex:
             probes += 1 + probes // 8
         return probes
 
-    def members(self, nodes: Stash, least_cosine: float) -> DataFrame:
-        """Each vector once for each ``cell`` that it enters, with its ``earlier_cells``."""
+    def place(self, nodes: Stash, least_cosine: float) -> DataFrame:
+        """Each vector with the ``cells`` that it enters, in order, and its ``clique`` if it has one."""
         centroids, probes = self.fit(nodes, least_cosine)
-        shared = nodes.rows.sparkSession.sparkContext.broadcast(centroids)
+        shared, dimension = nodes.rows.sparkSession.sparkContext.broadcast(centroids), centroids.shape[1]
+        clique_cosine = math.cos(math.acos(least_cosine) / 2) + _ROUNDING_MARGIN
 
-        def nearest(vectors: pa.Array) -> pa.Array:
-            cells = np.sort(_nearest(_unit_rows(vectors, shared.value.shape[1]), shared.value, probes))
-            return pa.ListArray.from_arrays(np.arange(len(cells) + 1) * cells.shape[1], cells.ravel())
+        def locate(vectors: pa.Array) -> pa.Array:
+            units = _unit_rows(vectors, dimension)
+            cells = np.sort(_nearest(units, shared.value, probes))
+            cosines = np.array([(units * shared.value[nth]).sum(axis=1) for nth in cells.T])
+            is_central = (cosines.max(axis=0) >= clique_cosine) & (vectors.value_lengths().to_numpy() == dimension)
+            return struct_array(
+                cells=pa.ListArray.from_arrays(np.arange(len(cells) + 1) * cells.shape[1], cells.ravel()),
+                clique=pa.array(cells[np.arange(len(cells)), cosines.argmax(axis=0)], mask=~is_central),
+            )
 
-        entered = per_batch(nearest, "array<long>", F.col("vector"))
-        placed = materialize(nodes.rows.select("node", "copies", "vector", entered.alias("in")))
-        return placed.select("*", F.posexplode("in").alias("place", "centroid")).select(
-            F.struct("centroid", F.size("vector").alias("length")).alias("cell"),
-            F.slice("in", 1, F.col("place")).alias("earlier_cells"),
-            "node",
-            "copies",
-            "vector",
-        )
+        located = per_batch(locate, "cells array<long>, clique long", F.col("vector"))
+        return materialize(nodes.rows.withColumn("located", located).select("node", "copies", "vector", "located.*"))
 
 
 def near_duplicate_vectors(
@@ -131,10 +135,8 @@ def near_duplicate_vectors(
         .agg(F.first("vector").alias("vector"), F.min("own").alias("first"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    tiled = tiles(index.members(nodes, least_cosine), index.part_size)
-    links = materialize(
-        map_batches(tiled, lambda batch: _link_tiles(batch, least_cosine), "node long, linked long, partners long")
-    )
+    placed = index.place(nodes, least_cosine)
+    links = materialize(_compared_links(placed, least_cosine, index.part_size).unionByName(_clique_links(placed)))
     grouped = (
         nodes.rows.join(group_leaders(nodes.rows, links), "node")
         .join(links.groupBy("node").agg(F.sum("partners").alias("partners")), "node", "left")
@@ -149,6 +151,28 @@ def near_duplicate_vectors(
     )
 
 
+def _compared_links(placed: DataFrame, least_cosine: float, part_size: int) -> DataFrame:
+    """Rows of a ``node``, one that it is ``linked`` to, and a share of its ``partners`` outside its clique."""
+    members = placed.select("*", F.posexplode("cells").alias("place", "centroid")).select(
+        F.struct("centroid", F.size("vector").alias("length")).alias("cell"),
+        F.slice("cells", 1, F.col("place")).alias("earlier_cells"),
+        "node",
+        "copies",
+        "vector",
+        "clique",
+    )
+    tiled = tiles(members, part_size, "clique")
+    return map_batches(tiled, lambda batch: _link_tiles(batch, least_cosine), "node long, linked long, partners long")
+
+
+def _clique_links(placed: DataFrame) -> DataFrame:
+    """The same for the partners within a clique."""
+    central = placed.where(F.col("clique").isNotNull()).select("clique", "node", "copies")
+    cliques = central.groupBy("clique").agg(F.min("node").alias("linked"), F.sum("copies").alias("size"))
+    joined = lookup_join(central, cliques, ["clique"]).withColumn("partners", F.col("size") - F.col("copies"))
+    return joined.select("node", "linked", "partners")
+
+
 def _is_usable(vector: Column) -> Column:
     """Spark orders NaN above infinity, so the largest magnitude tells both zero and non-finite vectors."""
     largest = F.greatest(F.array_max(vector), -F.array_min(vector))
@@ -209,10 +233,12 @@ def _link_tiles(batch: pa.RecordBatch, least_cosine: float) -> Iterator[pa.Recor
     members = batch["members"].flatten()
     nodes, copies = (members.field(name).to_numpy() for name in ("node", "copies"))
     vectors, earlier_cells = members.field("vector"), _padded(members.field("earlier_cells"))
+    # A vector without a clique is one of its own.
+    cliques = pc.coalesce(members.field("clique"), pa.array(-1 - nodes)).to_numpy()
     for left, right in tile_blocks(batch):
         dimension = len(vectors[left.start])
         cosines = _unit_rows(vectors[left], dimension) @ _unit_rows(vectors[right], dimension).T
-        ones, others = marked_pairs(cosines >= least_cosine, left, right)
+        ones, others = marked_pairs((cosines >= least_cosine) & (cliques[left, None] != cliques[right]), left, right)
         # A pair that shares several cells counts in the first of them only.
         for cells in earlier_cells:
             is_new = (cells[ones] < 0) | (cells[ones] != earlier_cells[:, others]).all(axis=0)

@@ -14,20 +14,33 @@ from cinemetry.sources.scratch import materialize
 _PAIRS_AT_ONCE = 1 << 20
 
 
-def tiles(members: DataFrame, part_size: int) -> DataFrame:
+def tiles(members: DataFrame, part_size: int, clique: str | None = None) -> DataFrame:
     """Divide the comparisons within each ``cell`` into tiles of bounded size, one to a row.
 
     A crowded cell is dealt by ``node`` into parts of about ``part_size`` members, and each part meets itself
     and each other part in one tile. So any two members of a cell meet exactly once, and no task holds
     more than two parts, however large the cell is. ``tile_blocks`` reads the rows.
+
+    Members that agree in the column ``clique`` are known to be linked and need not meet. The largest clique
+    of a crowded cell gets parts of its own, which meet only the others.
     """
-    crowded = members.groupBy("cell").agg(F.ceil(F.count("*") / part_size).alias("parts")).where("parts > 1")
-    parts = F.coalesce("parts", F.lit(1))
+    own_clique = F.col(clique) if clique else F.lit(None).cast("long")
+    largest = F.max(F.when(F.col("id").isNotNull(), F.struct("count", "id")))
+    crowded = (
+        members.groupBy("cell", own_clique.alias("id"))
+        .count()
+        .groupBy("cell")
+        .agg(F.sum("count").alias("size"), largest.alias("largest"))
+        .where(F.col("size") > part_size)
+    )
+    clique_size, in_largest = F.zeroifnull("largest.count"), own_clique == F.col("largest.id")
+    open_parts = F.greatest(F.ceil((F.col("size") - clique_size) / part_size), F.lit(1))
+    clique_parts, lot = F.ceil(clique_size / part_size), F.xxhash64("node")
     dealt = lookup_join(members, crowded, ["cell"], "left").select(
         "cell",
         F.struct(*[name for name in members.columns if name != "cell"]).alias("member"),
-        F.pmod(F.xxhash64("node"), parts).alias("own"),
-        F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"),
+        F.when(in_largest, open_parts + F.pmod(lot, clique_parts)).otherwise(F.pmod(lot, open_parts)).alias("own"),
+        F.explode(F.sequence(F.lit(0), open_parts - 1 + F.when(in_largest, 0).otherwise(clique_parts))).alias("other"),
     )
     is_left = F.col("own") <= F.col("other")
     return (
