@@ -154,8 +154,9 @@ def drop_near_duplicates(
     """
     own, place = spare_names(docs, "own", "place")
     leaders = _with_leaders(docs, simhash, id_col, text_col).where("own = leader").select(F.col("own").alias(own))
+    # With the nullable type of the stored key, the window and the join share one shuffle of the texts.
     return (
-        docs.withColumn(own, _precedence(id_col, text_col))
+        docs.withColumn(own, _precedence(id_col, text_col).cast(leaders.schema[own].dataType))
         .withColumn(place, F.row_number().over(Window.partitionBy(own).orderBy(row_hash(docs))))
         .where(F.col(place) == 1)
         .join(leaders.distinct(), own, "semi")

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.support import arrow_table, frame
+from tests.support import arrow_table, frame, physical_plan
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -92,6 +92,10 @@ def dicts_of(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 
 
+def text_shuffles(rows: DataFrame) -> int:
+    return len(re.findall(r"\) Exchange\nInput .*\btext#", physical_plan(rows)))
+
+
 def groups_of(count: int, links: list[tuple[int, int]]) -> list[set[int]]:
     """For each of ``count`` items, the items that ``links`` connect it to."""
     groups = [{item} for item in range(count)]

@@ -18,6 +18,7 @@ from tests.llm.corpus import (
     keeps_clashing_columns,
     odd_documents,
     prose,
+    text_shuffles,
     with_clashing_columns,
     words_of,
 )
@@ -57,7 +58,9 @@ def test_fingerprints_and_groups_equal_those_of_brute_force(spark, tmp_path, exp
 def test_exactly_one_row_of_each_group_stays(spark, expected, as_if_large):
     _, groups, leaders = expected
     docs = with_clashing_columns(documents(spark, ROWS))
-    kept = dicts_of(drop_near_duplicates(docs))
+    result = drop_near_duplicates(docs)
+    assert text_shuffles(result) == 1
+    kept = dicts_of(result)
     places = [ROWS.index(tuple(row.values())[:5]) for row in kept]
     assert sorted(min(groups[place]) for place in places) == sorted(set(map(min, groups)))
     assert all(ROWS[place][0] == leaders[place] for place in places)
@@ -103,5 +106,11 @@ def test_a_crowded_cell_is_cut_into_bounded_tiles_in_which_each_pair_meets_once(
     assert sorted(tuple(sorted(pair)) for pair in met) == every_pair
 
 
+def test_the_members_of_a_large_clique_meet_only_the_others(spark):
+    members = frame(spark, "cell int, node bigint, clique bigint", [(0, n, 7 if n < 200 else None) for n in range(203)])
+    sizes = [len(row["members"]) for row in dicts_of(tiles(members, 10, "clique"))]
+    assert len(sizes) == 21 and sum(sizes) == 200 + 3 * 21
+
+
 def test_an_empty_table_gives_no_rows(spark, tmp_path):
     assert rows_of(simhash_groups(spark, data_folder(tmp_path, []))) == []
