@@ -154,6 +154,8 @@ def _place(docs: DataFrame, curriculum: Curriculum, size: Column, source_col: st
         {own_size: F.greatest(size.cast("long"), F.lit(0)), lot: F.xxhash64(F.lit(curriculum.seed), row_hash(docs))}
     ).withColumn(stretch, F.struct(column_named(source_col).alias("source"), stretch_no.alias("no")))
     plans = _stretch_plans(drawn.select(F.col(stretch).alias("stretch"), F.col(own_size).alias("size")), curriculum)
+    # Were the join to cast the key to the nullable type of the stored one, the window would shuffle again.
+    drawn = drawn.withColumn(stretch, F.col(stretch).cast(plans.schema["stretch"].dataType))
 
     along = Window.partitionBy(stretch).orderBy(lot, own_size).rowsBetween(Window.unboundedPreceding, 0)
     source_size, target = F.col(plan)["source_size"], F.col(plan)["target"]

@@ -16,6 +16,7 @@ from tests.llm.corpus import (
     keeps_clashing_columns,
     odd_documents,
     prose,
+    text_shuffles,
     with_clashing_columns,
     words_of,
 )
@@ -99,6 +100,11 @@ def test_the_stored_order_follows_the_schedule_without_python(spark, tmp_path):
     assert early[0] == 100 and early == sorted(set(early), reverse=True) and sum(early) == 175
 
 
+def test_the_join_and_the_running_sum_share_one_shuffle_of_the_rows(spark, as_if_large):
+    ordered = training_order(documents(spark, ROWS[:5]), Curriculum(schedule(spark, a=[1, 1])), word_count("text"))
+    assert text_shuffles(ordered) == 2
+
+
 def test_knots_must_rise(spark):
     with pytest.raises(ValueError, match="knots"):
         Curriculum(schedule(spark), knots=(0, 0.5, 0.5, 1))
