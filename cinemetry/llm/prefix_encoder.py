@@ -18,8 +18,8 @@ import regex
 _NO_TOKEN = -1
 _SINGLE_BYTES = [bytes([byte]) for byte in range(256)]
 
-# About 150 MB of pieces, and as much of pairs.
-_MOST_REMEMBERED = 1_000_000
+# About 100 MB of pieces, and 60 MB of pairs.
+_MOST_REMEMBERED = 650_000
 _LONGEST_KEY_TO_REMEMBER = 48
 
 

@@ -41,14 +41,20 @@ def per_batch(compute: Callable[..., pa.Array], result_type: str, *inputs: Colum
     def apply(*arrays: pa.Array) -> pa.Array:
         return compute(*arrays)
 
-    share_library(SparkSession.active())
-    # Spark would otherwise copy the call into each filter on its result.
-    return F.arrow_udf(apply, result_type).asNondeterministic()(*inputs)
+    return _column_of(apply, result_type, *inputs)
 
 
 def per_text(compute: Callable[[pa.Array], pa.Array], result_type: str, text: Column) -> Column:
-    """The column that ``compute`` makes of bounded slices of ``text``, which must not be null."""
-    return per_batch(lambda texts: pa.concat_arrays(list(map(compute, text_slices(texts)))), result_type, text)
+    """The column that ``compute`` makes of bounded slices of ``text``, which must not be null.
+
+    Each slice's result is sent back at once, so a worker never holds that of a whole batch.
+    """
+
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from map(compute, text_slices(texts))
+
+    return _column_of(apply, result_type, text)
 
 
 def map_batches(
@@ -90,3 +96,9 @@ def positions_in(values: np.ndarray | pa.Array, table: np.ndarray | pa.Array) ->
 def struct_array(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """The Arrow form of a struct column."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
+def _column_of(apply: Callable, result_type: str, *inputs: Column) -> Column:
+    share_library(SparkSession.active())
+    # Spark would otherwise copy the call into each filter on its result.
+    return F.arrow_udf(apply, result_type).asNondeterministic()(*inputs)
