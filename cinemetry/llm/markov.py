@@ -1,8 +1,14 @@
-"""The recursions of a hidden Markov model over one batch of symbol sequences (Rabiner, 1989)."""
+"""The recursions of a hidden Markov model over one batch of non-empty symbol sequences (Rabiner, 1989).
+
+All sequences advance together, one array operation per step. A very long one would take its steps alone,
+so it is cut into pieces that advance together too. Nothing is lost by that: products of transition
+matrices tell each piece exactly what the others imply for the states at its ends.
+"""
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
@@ -11,22 +17,41 @@ from cinemetry.llm.words import offsets_of
 
 # States times symbols that are worked on at once; each takes sixteen bytes.
 _CELLS_AT_ONCE = 1 << 22
+_PIECE_SYMBOLS = 4096
 _FIRST_STAY_PROBABILITY = 0.9
 
 
+class _Piece(NamedTuple):
+    """A stretch of a sequence.
+
+    ``entry`` holds the probabilities of its first state given what precedes it. ``onward`` is proportional
+    to the probability of what follows it given the next state, and is zero if nothing does.
+    """
+
+    sequence_no: int
+    is_first: bool
+    symbols: np.ndarray
+    entry: np.ndarray
+    onward: np.ndarray
+
+
 class _Lockstep:
-    """Sequences, longest first, laid out by time so that one array operation advances them all.
+    """Pieces, longest first, laid out by time.
 
-    Step ``t`` is a range of ``symbols`` that holds symbol ``t`` of each sequence that is long enough.
+    Step ``t`` is a range of ``symbols`` that holds symbol ``t`` of each piece that is long enough.
     """
 
-    def __init__(self, sequences: Sequence[np.ndarray]):
-        lengths = np.array([len(sequence) for sequence in sequences])
-        bounds = offsets_of(len(lengths) - np.cumsum(np.bincount(lengths))[:-1])
+    def __init__(self, pieces: Sequence[_Piece]):
+        sequence_nos, is_first, symbols, entries, onwards = zip(*pieces, strict=True)
+        self.is_first, self.entries, self.onwards = np.array(is_first), np.array(entries).T, np.array(onwards).T
+        lengths = np.array(list(map(len, symbols)))
+        widths = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
+        bounds = offsets_of(widths)
+        owners, times = np.arange(bounds[-1]) - np.repeat(bounds[:-1], widths), np.repeat(range(len(widths)), widths)
         self.steps = list(pairwise(bounds.tolist()))
-        self.owners = np.arange(bounds[-1]) - np.repeat(bounds[:-1], np.diff(bounds))
-        times = np.repeat(np.arange(len(self.steps)), np.diff(bounds))
-        self.symbols = np.concatenate(sequences)[offsets_of(lengths)[self.owners] + times].astype(np.intp)
+        self.symbols = np.concatenate(symbols)[offsets_of(lengths)[owners] + times].astype(np.intp)
+        self.sequence_nos = np.array(sequence_nos)[owners]
+        self.lasts = bounds[lengths - 1] + np.arange(len(lengths))
 
 
 @dataclass(frozen=True)
@@ -52,29 +77,23 @@ class HiddenMarkovModel:
     def log10_likelihoods(self, sequences: Sequence[np.ndarray]) -> np.ndarray:
         """The probability of each sequence, summed over all paths of states."""
         found = np.zeros(len(sequences))
-        for chosen, lockstep in self._locksteps(sequences):
+        for lockstep in self._locksteps(sequences):
             _, _, scale = self._forward(lockstep)
-            found[chosen] = np.bincount(lockstep.owners, np.log10(scale))
+            found += np.bincount(lockstep.sequence_nos, np.log10(scale), len(found))
         return found
 
     def expected_counts(self, sequences: Sequence[np.ndarray]) -> np.ndarray:
         """The expected starts, transitions and emissions, then the log10 likelihood, as one vector to add up."""
         starts, moves, emissions = map(np.zeros_like, (self.start, self.transition, self.emission))
         log10_likelihood = 0.0
-        for _, lockstep in self._locksteps(sequences):
-            evidence, posterior, scale = self._forward(lockstep)
-            evidence /= scale
-            # Going backward turns the forward probabilities into posteriors in place.
-            for (after, end), (before, _) in pairwise(reversed(lockstep.steps)):
-                ahead, continued = evidence[:, after:end], slice(before, before + end - after)
-                moves += posterior[:, continued] @ ahead.T
-                backward = self.transition @ ahead
-                posterior[:, continued] *= backward
-                evidence[:, continued] *= backward
-            starts += posterior[:, slice(*lockstep.steps[0])].sum(axis=1)
-            emissions += [np.bincount(lockstep.symbols, weights, emissions.shape[1]) for weights in posterior]
+        for lockstep in self._locksteps(sequences):
+            emitted, states, scale = self._forward(lockstep)
+            emitted /= scale
+            moves += self._backward(lockstep, emitted, states)
+            starts += states[:, slice(*lockstep.steps[0])] @ lockstep.is_first
+            emissions += [np.bincount(lockstep.symbols, weights, emissions.shape[1]) for weights in states]
             log10_likelihood += np.log10(scale).sum()
-        return np.concatenate([starts, (moves * self.transition).ravel(), emissions.ravel(), [log10_likelihood]])
+        return np.concatenate([starts, moves.ravel(), emissions.ravel(), [log10_likelihood]])
 
     def reestimated(self, counts: np.ndarray, pseudo_counts: np.ndarray) -> "HiddenMarkovModel":
         """The model that fits ``expected_counts`` best, with each symbol's ``pseudo_counts`` shared by the states."""
@@ -86,28 +105,64 @@ class HiddenMarkovModel:
             _normalized(emissions.reshape(states, -1) + pseudo_counts / states),
         )
 
-    def _locksteps(self, sequences: Sequence[np.ndarray]) -> Iterator[tuple[np.ndarray, _Lockstep]]:
-        lengths = np.array([len(sequence) for sequence in sequences], np.int64)
-        order = np.argsort(-lengths, kind="stable")
-        for first, end in bounded_ranges(lengths[order], _CELLS_AT_ONCE // len(self.start)):
-            if end > first:
-                yield order[first:end], _Lockstep([sequences[index] for index in order[first:end]])
-
     def _forward(self, lockstep: _Lockstep) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per symbol: its emission probabilities, the states' given all up to it, and its own given all before.
 
         Rescaling at each step keeps a sequence of any length from underflowing.
         """
         emitted = self.emission.take(lockstep.symbols, axis=1)
-        forward, scale = np.empty_like(emitted), np.empty(len(lockstep.symbols))
-        expected, arrival = self.start[:, None], self.transition.T.copy()
+        states, scale = np.empty_like(emitted), np.empty(len(lockstep.symbols))
+        expected, arrival = lockstep.entries, self.transition.T.copy()
         for first, end in lockstep.steps:
             joint = expected[:, : end - first] * emitted[:, first:end]
             scale[first:end] = total = np.add.reduce(joint)
             joint /= total
-            forward[:, first:end] = joint
+            states[:, first:end] = joint
             expected = arrival @ joint
-        return emitted, forward, scale
+        return emitted, states, scale
+
+    def _backward(self, lockstep: _Lockstep, evidence: np.ndarray, states: np.ndarray) -> np.ndarray:
+        """Turn the forward ``states`` into posteriors in place, and return the expected transitions."""
+        lasts, moves = lockstep.lasts, np.zeros_like(self.transition)
+
+        def look_ahead(at: slice | np.ndarray, ahead: np.ndarray) -> None:
+            moves[:] += states[:, at] @ ahead.T
+            backward = self.transition @ ahead
+            states[:, at] *= backward
+            evidence[:, at] *= backward
+
+        chances = (states[:, lasts] * (self.transition @ lockstep.onwards)).sum(axis=0)
+        goes_on = chances > 0
+        look_ahead(lasts[goes_on], lockstep.onwards[:, goes_on] / chances[goes_on])
+        for (after, end), (before, _) in pairwise(reversed(lockstep.steps)):
+            look_ahead(slice(before, before + end - after), evidence[:, after:end])
+        return moves * self.transition
+
+    def _locksteps(self, sequences: Sequence[np.ndarray]) -> Iterator[_Lockstep]:
+        pieces = [piece for number, symbols in enumerate(sequences) for piece in self._pieces(number, symbols)]
+        pieces.sort(key=lambda piece: -len(piece.symbols))
+        lengths = np.array([len(piece.symbols) for piece in pieces], np.int64)
+        ranges = bounded_ranges(lengths, _CELLS_AT_ONCE // len(self.start))
+        return (_Lockstep(pieces[first:end]) for first, end in ranges if end > first)
+
+    def _pieces(self, sequence_no: int, symbols: np.ndarray) -> Iterator[_Piece]:
+        parts = [symbols[first : first + _PIECE_SYMBOLS] for first in range(0, len(symbols), _PIECE_SYMBOLS)]
+        transfers = list(map(self._transfer, parts)) if len(parts) > 1 else []
+        entries, onwards, rest = [self.start], [np.zeros(len(self.start))], np.ones(len(self.start))
+        for earlier, later in zip(transfers[:-1], transfers[:0:-1], strict=True):
+            entries.append(_normalized(entries[-1] @ earlier))
+            onwards.append(rest := _normalized(later @ rest))
+        for place, part in enumerate(parts):
+            yield _Piece(sequence_no, place == 0, part, entries[place], onwards[-1 - place])
+
+    def _transfer(self, symbols: np.ndarray) -> np.ndarray:
+        """Up to a factor, the probability of ``symbols`` and of each state after them, given each first state."""
+        steps = self.emission.T[symbols][:, :, None] * self.transition
+        while len(steps) > 1:
+            paired = len(steps) // 2 * 2
+            steps = np.concatenate([steps[:paired:2] @ steps[1:paired:2], steps[paired:]])
+            steps /= steps.sum(axis=(1, 2), keepdims=True)
+        return steps[0]
 
 
 def _normalized(weights: np.ndarray) -> np.ndarray:

@@ -26,8 +26,9 @@ TWO_LANGUAGES = [document(number, prose(number, 120, (1, 2), "bd" if number % 2
 SEQUENCES = [np.array(symbols) for symbols in ([2], [0, 3, 3, 1, 2], [1, 1], [3, 0, 2, 2, 1])]
 
 
-@pytest.fixture(scope="module")
-def chain():
+@pytest.fixture(params=[1, 3, 4096], ids="pieces of {}".format)
+def chain(request, monkeypatch):
+    monkeypatch.setattr("cinemetry.llm.markov._PIECE_SYMBOLS", request.param)
     rng = np.random.default_rng(3)
     return HiddenMarkovModel(rng.dirichlet([1] * 3), rng.dirichlet([1] * 3, 3), rng.dirichlet([1] * 4, 3))
 
