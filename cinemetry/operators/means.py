@@ -14,20 +14,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinemetry.functions.names import quoted
 from cinemetry.operators.distributions import value_counts
 from cinemetry.operators.joins import lookup_join
 
-# Sized so that no step below needs more than the 38 digits that Spark keeps without rounding.
-_WHOLE = "decimal(23,0)"
-_FRACTION = "decimal(23,23)"
-_COUNT = "decimal(13,0)"
-_FRACTIONS = "decimal(36,23)"
-
 
 def rounded_means(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per key, ``row_count`` and the ``mean`` of finite ``value``, rounded half up to two places."""
-    totals = _totals(value_counts(rows, keys, value), keys, value)
-    return totals.select(*keys, "row_count", "mean")
+    totals = _totals(_with_parts(value_counts(rows, keys, value), value), keys)
+    return totals.select(*keys, F.col("n").cast("long").alias("row_count"), "mean")
 
 
 def above_group_mean(rows: DataFrame, keys: Sequence[str], value: str, among: Column | None = None) -> DataFrame:
@@ -36,60 +31,67 @@ def above_group_mean(rows: DataFrame, keys: Sequence[str], value: str, among: Co
     The mean covers the rows for which ``among`` holds, or all. Both are rounded half up to two places.
     """
     counts = rows.groupBy(*keys, value).agg(F.count_if(F.lit(True) if among is None else among).alias("copies"))
-    whole, fraction = _parts(value)
-    lead, rest = whole - F.col("whole"), (fraction * _count()).cast(_FRACTIONS) - F.col("rest")
-    rough_excess = F.col(value) - F.col("rough_mean")
+    parts = _with_parts(counts, value)
+    excess = f"coalesce({_rounded('lead_whole', 'lead_rest')}, round(number - rough_mean, 2))"
     # Using ``copies`` on this side too keeps both sides' aggregations equal, so that they share one scan.
     winning_values = (
-        counts.where(F.col("copies") >= 0)
-        .join(_totals(counts, keys, value), list(keys))
-        .withColumns({"lead": lead, "lead_rest": rest})
-        .where(F.coalesce(_is_positive(F.col("lead"), F.col("lead_rest")), rough_excess > 0))
-        .withColumn("excess", F.coalesce(_rounded(F.col("lead"), F.col("lead_rest")), F.round(rough_excess, 2)))
-        .select(*keys, value, "mean", "excess")
+        parts.where("copies >= 0")
+        .join(_totals(parts, keys), list(keys))
+        .selectExpr(
+            "*", "whole - mean_whole AS lead_whole", "cast(fraction * n AS DECIMAL(36, 23)) - mean_rest AS lead_rest"
+        )
+        .where(f"coalesce({_is_positive('lead_whole', 'lead_rest')}, number > rough_mean)")
+        .select(*keys, value, "mean", F.expr(excess).alias("excess"))
     )
     return lookup_join(rows, winning_values, [*keys, value])
 
 
-def _totals(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per key with any rows, the mean as ``whole`` plus ``rest`` divided by ``row_count``, and rounded."""
-    (whole, fraction), copies = _parts(value), F.col("copies")
-    rough_mean = F.try_divide(F.sum(F.col(value) * copies), F.sum(copies))
-    sums = counts.groupBy(*keys).agg(
-        F.sum(copies).alias("row_count"),
-        F.when(F.bool_and(whole.isNotNull() | (copies == 0)), F.sum(whole * copies.cast(_COUNT))).alias("wholes"),
-        F.sum(fraction * copies.cast(_COUNT)).cast(_FRACTIONS).alias("fractions"),
-        F.least(F.greatest(rough_mean, F.min(value)), F.max(value)).alias("rough_mean"),
-    )
-    left_over = F.pmod("wholes", _count())
-    exact = {"whole": ((F.col("wholes") - left_over) / _count()).cast(_WHOLE), "rest": left_over + F.col("fractions")}
-    negated = (-F.col("whole"), -F.col("rest"))
-    mean = F.when(_is_positive(*negated), -_rounded(*negated)).otherwise(_rounded(F.col("whole"), F.col("rest")))
-    totals = sums.where(F.col("row_count") > 0).withColumns(exact)
-    return totals.withColumn("mean", F.coalesce(mean, F.round("rough_mean", 2)))
-
+def _with_parts(counts: DataFrame, value: str) -> DataFrame:
+    """Split each ``number`` into its floor and the rest. One that is too large for the fine type has few places.
 
-def _parts(value: str) -> tuple[Column, Column]:
-    """The floor of a double and what is left. One that is too large for the finer type has few decimal places."""
-    fine, coarse = F.col(value).try_cast("decimal(38,23)"), F.col(value).try_cast("decimal(24,2)")
-    fractions = [F.pmod(exact, F.lit(1)).cast(_FRACTION) for exact in (fine, coarse)]
-    return F.coalesce(F.floor(fine), F.floor(coarse)).cast(_WHOLE), F.coalesce(*fractions)
+    The types here and below are sized so that no step needs more digits than Spark keeps without rounding.
+    """
+    fine, coarse = (f"try_cast({quoted(value)} AS {kind})" for kind in ("DECIMAL(38, 23)", "DECIMAL(24, 2)"))
+    return counts.selectExpr(
+        "*",
+        f"{quoted(value)} AS number",
+        f"coalesce(floor({fine}), floor({coarse})) AS whole",
+        f"coalesce(cast(pmod({fine}, 1) AS DECIMAL(23, 23)), cast(pmod({coarse}, 1) AS DECIMAL(23, 23))) AS fraction",
+    )
 
 
-def _count() -> Column:
-    return F.col("row_count").cast(_COUNT)
+def _totals(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key with ``n`` rows, the mean as ``mean_whole + mean_rest / n``, and rounded."""
+    sums = (
+        "cast(nullif(sum(copies), 0) AS DECIMAL(13, 0)) AS n",
+        "if(bool_and(whole IS NOT NULL OR copies = 0), sum(whole * cast(copies AS DECIMAL(13, 0))), NULL) AS wholes",
+        "cast(sum(fraction * cast(copies AS DECIMAL(13, 0))) AS DECIMAL(36, 23)) AS fractions",
+        "least(greatest(try_divide(sum(number * copies), sum(copies)), min(number)), max(number)) AS rough_mean",
+    )
+    exact, negated = ("mean_whole", "mean_rest"), ("-mean_whole", "-mean_rest")
+    mean = f"if({_is_positive(*negated)}, -{_rounded(*negated)}, {_rounded(*exact)})"
+    return (
+        parts.groupBy(*keys)
+        .agg(*map(F.expr, sums))
+        .where("n IS NOT NULL")
+        .selectExpr(
+            "*",
+            "cast((wholes - pmod(wholes, n)) / n AS DECIMAL(23, 0)) AS mean_whole",
+            "pmod(wholes, n) + fractions AS mean_rest",
+        )
+        .selectExpr("*", f"coalesce({mean}, round(rough_mean, 2)) AS mean")
+    )
 
 
-def _is_positive(whole: Column, rest: Column) -> Column:
-    """Whether ``whole + rest / row_count`` is above 0. The second term lies between -2 and 2."""
-    return rest > -(F.least(F.greatest(whole, F.lit(-2)), F.lit(2)).cast("decimal(1,0)") * _count())
+def _is_positive(whole: str, rest: str) -> str:
+    """Whether ``whole + rest / n`` is above 0. The second term lies between -2 and 2."""
+    return f"{rest} > -n * cast(least(greatest({whole}, -2), 2) AS DECIMAL(1, 0))"
 
 
-def _rounded(whole: Column, rest: Column) -> Column:
-    """``whole + rest / row_count`` rounded half up to hundredths. Only integer division is exact in Spark.
+def _rounded(whole: str, rest: str) -> str:
+    """``whole + rest / n`` rounded half up to hundredths. Only integer division is exact in Spark.
 
     The result changes only at multiples of 0.005 in ``rest``, so its further places can go. Adding 2 before
     the division keeps the dividend positive.
     """
-    hundredths = F.call_function("div", F.floor(rest, F.lit(3)) * 200 + _count() * 401, _count() * 2) - 200
-    return ((whole * 100 + hundredths) / 100).cast("double")
+    return f"double({whole} - 2 + (200 * floor({rest}, 3) + 401 * n) DIV (2 * n) * 0.01)"
