@@ -26,8 +26,8 @@ class _Joinable:
     hot: HotKeys | None
 
     @classmethod
-    def of(cls, stored: Stash, spark: SparkSession, key: str, other: str) -> "_Joinable":
-        rows = stored.rows_in(spark).select(key, other)
+    def of(cls, stored: Stash, spark: SparkSession, key: str, *others: str) -> "_Joinable":
+        rows = stored.rows_in(spark).select(key, *others)
         return cls(rows, key, find_hot_keys(rows, [key], row_count=stored.row_count))
 
     def join(self, lookup: DataFrame) -> DataFrame:
@@ -38,12 +38,17 @@ class _Joinable:
 class _Circles:
     """Partnerships within large teams, without listing their pairs.
 
-    A circle is the set of nodes that belong to exactly the same large teams. Two circles touch if
-    they share one, and then all their nodes are partners, so sums can be taken circle by circle.
+    A circle is the set of nodes that belong to exactly the same large teams, and it reaches their union.
+    It pays into one pot for each overlap of its teams and draws these pots with alternating signs, which
+    by inclusion and exclusion counts every partner once.
+
+    A hub is a circle with too many teams for that. It and each circle that it shares a team with draw
+    each other's own pot instead.
     """
 
     members: _Joinable
-    touching: _Joinable
+    paid: DataFrame
+    drawn: _Joinable
 
     def reach(self, shares: DataFrame) -> DataFrame:
         """Per node, the ``reached_nodes`` of its large teams, itself included, and their ``reached_share``."""
@@ -52,10 +57,15 @@ class _Circles:
             .groupBy("circle")
             .agg(F.count("*").alias("nodes"), F.sum("share").alias("share"))
         )
+        pots = (
+            self.paid.join(sums, "circle")
+            .groupBy("pot")
+            .agg(F.sum("nodes").alias("nodes"), F.sum("share").alias("share"))
+        )
         reached = (
-            self.touching.join(sums)
-            .groupBy(F.col("other").alias("circle"))
-            .agg(F.sum("nodes").alias("reached_nodes"), F.sum("share").alias("reached_share"))
+            self.drawn.join(pots)
+            .groupBy("circle")
+            .agg(F.expr("sum(sign * nodes) AS reached_nodes"), F.expr("sum(sign * share) AS reached_share"))
         )
         return self.members.join(reached).drop("circle")
 
@@ -74,7 +84,10 @@ class TeamNetwork:
 
     @classmethod
     def of(cls, rows: DataFrame, members: str, largest_listed_team: int = LARGEST_LISTED_TEAM) -> "TeamNetwork":
-        """The network of the teams in the array column ``members``. Teams of one are left out."""
+        """The network of the teams in the array column ``members``. Teams of one are left out.
+
+        ``largest_listed_team`` bounds both the members of a small team and the pots that a circle pays into.
+        """
         is_large = F.size("members") > largest_listed_team
         teams = rows.select(F.sort_array(members).alias("members")).where(F.size("members") > 1).distinct()
         links = stash(_links(teams, is_large), has_large_teams=F.bool_or("in_large_team"))
@@ -82,14 +95,18 @@ class TeamNetwork:
             spark = iteration_session(rows.sparkSession, links.row_count)
             return cls(_Joinable.of(links, spark, "node", "partner"), None)
 
-        circled, touching = _circles(teams.where(is_large))
+        circled, hub_pairs = _circles(teams.where(is_large), most_teams=largest_listed_team.bit_length() - 1)
+        paid = stash(_pots(circled.rows))
+        drawn = stash(paid.rows.where("sign != 0").union(hub_pairs.select("circle", "other", F.lit(1))))
         own_links = circled.rows.select("node", "node")
-        links = stash(_uncovered(links.rows, circled.rows, touching.rows).union(own_links))
-        spark = iteration_session(rows.sparkSession, links.row_count + touching.row_count)
-        return cls(
-            _Joinable.of(links, spark, "node", "partner"),
-            _Circles(_Joinable.of(circled, spark, "circle", "node"), _Joinable.of(touching, spark, "circle", "other")),
+        links = stash(_uncovered(links.rows, circled.rows, hub_pairs).union(own_links))
+        spark = iteration_session(rows.sparkSession, links.row_count + drawn.row_count)
+        circles = _Circles(
+            _Joinable.of(circled, spark, "circle", "node"),
+            paid.rows_in(spark),
+            _Joinable.of(drawn, spark, "pot", "circle", "sign"),
         )
+        return cls(_Joinable.of(links, spark, "node", "partner"), circles)
 
     def nodes(self) -> DataFrame:
         """Each ``node`` that has a partner."""
@@ -131,19 +148,44 @@ def _links(teams: DataFrame, is_large: Column) -> DataFrame:
     )
 
 
-def _circles(teams: DataFrame) -> tuple[Stash, Stash]:
-    """Each ``node`` of the large ``teams`` with its ``circle``, and each circle with every ``other`` it touches."""
+def _circles(teams: DataFrame, most_teams: int) -> tuple[Stash, DataFrame]:
+    """Each ``node`` of the large ``teams`` with its ``circle``, and the pairs of a hub and a circle in its teams.
+
+    A node's ``teams`` are listed unless they are more than ``most_teams``, which makes its circle a hub.
+    The pairs come as ``circle`` and ``other``, in both orders.
+    """
     seats = materialize(
         teams.withColumn("team", F.xxhash64("members")).select("team", F.explode("members").alias("node"))
     )
-    circled = stash(seats.groupBy("node").agg(F.bit_xor("team").alias("circle")))
-    present = lookup_join(seats, circled.rows, ["node"]).select("team", "circle").distinct()
-    touching = lookup_join(present, present.withColumnRenamed("circle", "other"), ["team"])
-    return circled, stash(touching.select("circle", "other").distinct())
+    nodes = seats.groupBy("node").agg(F.bit_xor("team").alias("circle"), (F.count("*") > most_teams).alias("is_hub"))
+    seats = lookup_join(seats, nodes, ["node"])
+    listed = F.sort_array(F.collect_list(F.when(~F.col("is_hub"), F.col("team"))))
+    circled = stash(seats.groupBy("node", "circle").agg(listed.alias("teams")))
+
+    hubs = seats.where("is_hub").select("team", F.col("circle").alias("other")).distinct()
+    pairs = lookup_join(seats.select("team", "circle").distinct(), hubs, ["team"])
+    return circled, materialize(pairs.select("circle", "other").union(pairs.select("other", "circle")).distinct())
+
+
+def _pots(circled: DataFrame) -> DataFrame:
+    """Each ``pot`` that a ``circle`` pays into, with the ``sign`` by which it draws it; 0 for its own pot."""
+
+    def with_and_without(subsets: Column, team: Column) -> Column:
+        return F.concat(subsets, F.transform(subsets, lambda subset: F.array_append(subset, team)))
+
+    subsets = F.aggregate("teams", F.array(F.array()).cast("array<array<long>>"), with_and_without)
+    overlaps = circled.select("circle", "teams").distinct().select("circle", F.explode(subsets).alias("overlap"))
+    size = F.size("overlap")
+    return overlaps.select(
+        "circle",
+        F.when(size == 0, F.col("circle")).otherwise(F.xxhash64("overlap")).alias("pot"),
+        F.when(size == 0, 0).when(size % 2 == 1, 1).otherwise(-1).alias("sign"),
+    )
 
 
-def _uncovered(links: DataFrame, circled: DataFrame, touching: DataFrame) -> DataFrame:
+def _uncovered(links: DataFrame, circled: DataFrame, hub_pairs: DataFrame) -> DataFrame:
     """The links between nodes that share no large team."""
     placed = lookup_join(links, circled, ["node"], "left")
-    placed = lookup_join(placed, circled.toDF("partner", "other"), ["partner"], "left")
-    return lookup_join(placed, touching, ["circle", "other"], "anti").select("node", "partner")
+    placed = lookup_join(placed, circled.toDF("partner", "other", "other_teams"), ["partner"], "left")
+    apart = placed.where("arrays_overlap(teams, other_teams) IS NOT TRUE")
+    return lookup_join(apart, hub_pairs, ["circle", "other"], "anti").select("node", "partner")

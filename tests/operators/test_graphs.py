@@ -8,6 +8,7 @@ import pytest
 
 from cinemetry.operators.components import connected_components
 from cinemetry.operators.page_rank import page_rank
+from cinemetry.operators.teams import TeamNetwork
 from cinemetry.plans.catalogue.directors import director_influence
 from tests.support import assert_same_rows, dataset_rows, frame, tags_of
 
@@ -16,11 +17,23 @@ def teams_frame(spark, teams):
     return frame(spark, "team array<string>", [(team,) for team in teams])
 
 
-def exact_ranks(teams):
+def partners_in(teams):
     partners = defaultdict(set)
     for team in teams:
         for node in team if len(team) > 1 else []:
             partners[node] |= set(team) - {node}
+    return partners
+
+
+def assert_gathers_each_partner_once(network, teams):
+    """The nodes are numerals, and each one's share is its value."""
+    gathered = network.gather(network.nodes().selectExpr("node", "double(node) AS share"))
+    sums = [(node, float(node), len(others), sum(map(float, others))) for node, others in partners_in(teams).items()]
+    assert_same_rows(gathered, sums)
+
+
+def exact_ranks(teams):
+    partners = partners_in(teams)
     index = {node: number for number, node in enumerate(partners)}
     matrix = np.eye(len(index))
     for node, others in partners.items():
@@ -54,6 +67,21 @@ def test_page_rank_without_listing_the_pairs_of_large_teams(spark):
     assert_same_rows(ranks, exact_ranks(teams), tolerance=0.005)
 
 
+def test_large_teams_that_cross_each_other_take_a_bounded_number_of_rows_per_member(spark):
+    everyone = list(map(str, range(400)))
+    teams = [everyone, *(everyone[i * 20 : i * 20 + 20] for i in range(20)), *(everyone[i::20] for i in range(20))]
+    network = TeamNetwork.of(teams_frame(spark, teams), "team", largest_listed_team=8)
+    assert_gathers_each_partner_once(network, teams)
+    assert network._circles.drawn.rows.count() == 400 * 7
+
+
+def test_members_of_few_and_of_many_large_teams_count_each_other_once(spark, as_if_large):
+    chance, people = random.Random(2), list(map(str, range(150)))
+    teams = [[*people[: chance.randint(0, 3)], *chance.sample(people[3:], 12)] for _ in range(16)]
+    teams += [chance.sample(people, chance.randint(2, 8)) for _ in range(60)] + [["0", "149"], ["0", "1"]]
+    assert_gathers_each_partner_once(TeamNetwork.of(teams_frame(spark, teams), "team", largest_listed_team=8), teams)
+
+
 @pytest.mark.parametrize("data", ["sample_data", "odd_data"])
 def test_director_influence(spark, request, data):
     data_dir = request.getfixturevalue(data)
