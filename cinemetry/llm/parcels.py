@@ -1,11 +1,13 @@
 """Shuffling billions of tiny records as packed parcels.
 
 A Spark row costs several times the four to sixteen bytes of a hash. So all records that one group sends
-to another travel as one row: ``sender``, ``receiver`` and the bytes of an array.
+to another travel as one row: ``sender``, ``receiver`` and the bytes of an array. With millions of groups
+there are nearly as many parcels as records, so nothing here takes a Python step per parcel.
 """
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SCHEMA = "sender int, receiver int, records binary"
 
@@ -15,13 +17,15 @@ def pack(sender: int, receivers: np.ndarray, records: np.ndarray) -> pa.Table:
     order = np.argsort(receivers, kind="stable")
     receivers = receivers[order].astype(np.int32)
     firsts = np.flatnonzero(np.diff(receivers, prepend=-1))
-    contents = [part.tobytes() for part in np.split(records[order], firsts)[1:]]
-    columns = [np.full(len(firsts), sender, np.int32), receivers[firsts], pa.array(contents, pa.binary())]
+    _, bounds = pa.array(np.append(firsts, len(records)) * records.itemsize, pa.int32()).buffers()
+    contents = pa.Array.from_buffers(pa.binary(), len(firsts), [None, bounds, pa.py_buffer(records[order].tobytes())])
+    columns = [np.full(len(firsts), sender, np.int32), receivers[firsts], contents]
     return pa.table(columns, ["sender", "receiver", "records"])
 
 
 def unpack(parcels: pa.Table, record_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The sender of each record in ``parcels``, and the records."""
-    contents = parcels["records"].to_pylist()
-    counts = np.array([len(content) // record_type.itemsize for content in contents], np.int64)
-    return np.repeat(parcels["sender"].to_numpy(), counts), np.frombuffer(b"".join(contents), record_type)
+    contents = parcels["records"].cast(pa.binary()).combine_chunks()
+    counts = pc.binary_length(contents).to_numpy() // record_type.itemsize
+    (joined,) = pc.binary_join(pa.ListArray.from_arrays([0, len(contents)], contents), b"").to_pylist()
+    return np.repeat(parcels["sender"].to_numpy(), counts), np.frombuffer(joined, record_type)
