@@ -28,6 +28,24 @@ _PHONES = (
     r"0\d{2,4}[ /-]\d{3,4}[ -]?\d{3,4}",
 )
 
+# Kinds of street: after its name in English, before it in French and Spanish, and joined to it in German.
+_ENGLISH_STREETS = "street|avenue|road|lane|boulevard|ave|blvd"
+_FRENCH_STREETS = "rue|avenue|boulevard|chemin|impasse"
+_SPANISH_STREETS = "calle|avenida|paseo"
+STREET_SUFFIXES = "straße|strasse|gasse|allee"
+_PARTICLES = "de|del|des|du|la|las|le|les|los"
+STREET_WORDS = "|".join([_ENGLISH_STREETS, _FRENCH_STREETS, _SPANISH_STREETS, _PARTICLES])
+
+_STREET_NAME = rf"(?:(?:{_PARTICLES}) ){{0,2}}(?:[dl]['’])?{_NAME}(?: {_NAME}){{0,2}}"
+# A house number after the street must not be the start of another identifier.
+_CLOSING_NUMBER = r"[1-9]\d{0,2}[A-Za-z]?(?![.:@_%+-]\w| \(?\d{3,4}\b)"
+_ADDRESSES = (
+    rf"(?<!\d[.,:-])[1-9]\d{{0,4}}+[A-Za-z]? (?:{_NAME} ){{1,3}}(?=\p{{Lu}})(?i:{_ENGLISH_STREETS})",
+    rf"(?<!\d[.,:-])[1-9]\d{{0,3}}+,? (?i:{_FRENCH_STREETS}) {_STREET_NAME}(?![\w.%+-]{{0,64}}@)",
+    rf"(?=\p{{Lu}})(?i:{_SPANISH_STREETS}) {_STREET_NAME},? {_CLOSING_NUMBER}",
+    rf"\p{{Lu}}(?=\p{{L}}{{1,48}}+ \d)\p{{L}}{{2,40}}(?i:{STREET_SUFFIXES}) {_CLOSING_NUMBER}",
+)
+
 
 @dataclass(frozen=True)
 class Identifier:
@@ -51,7 +69,8 @@ IDENTIFIERS = (
     Identifier("ipv4", _number(rf"(?:{_OCTET}\.){{3}}{_OCTET}")),
     Identifier("phone", _number(*_PHONES), lead=r"\+(?:[17]|\d{1,3}(?=\D)|\d\d)|1(?=\D)"),
     Identifier("ipv6", rf"{_HEXTET}+:(?:(?:{_HEXTET}:){{6}}{_HEXTET}|(?:{_HEXTET}:){{1,5}}(?::{_HEXTET}){{1,5}})"),
-    Identifier("iban", r"[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?"),
+    Identifier("iban", r"[A-Z]{2}\d\d ?[A-Z\d]{4} ?\d{4}(?: ?(?=[A-Z]{0,3}\d)[A-Z\d]{4}){1,5}(?: ?\d{1,3})?"),
+    Identifier("address", "|".join(_ADDRESSES)),
     Identifier(
         "secret",
         rf"{_SECRET_LABEL}(?=[\w+/-]{{0,99}}\d)[\w+/-]{{8,}}+|AKIA[A-Z\d]{{16}}|gh[opsru]_\w{{36,}}+",

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cinemetry.functions.binding import let, once
 from cinemetry.functions.names import column_named
 from cinemetry.llm.columns import spare_names
-from cinemetry.llm.entities import LAID_OUT_KINDS, Detector, entity_value, lead_of
+from cinemetry.llm.entities import LAID_OUT_KINDS, STREET_SUFFIXES, STREET_WORDS, Detector, entity_value, lead_of
 from cinemetry.llm.scripts import Script
 from cinemetry.operators.joins import lookup_join
 from cinemetry.sources.scratch import materialize, stash
@@ -33,9 +33,9 @@ def replace_entities(
 ) -> DataFrame:
     """Each row of ``docs`` with surrogates in its whole text, and their number in ``count_col``.
 
-    Names keep their gender and script, and identifiers their layout and case; cards and bank accounts get
-    valid check digits. The same ``key`` and corpus give the same result. Keep the key, and the query plans
-    that hold its digest, secret: with either, guessed values can be tested.
+    Names keep their gender and script, addresses their kind of street, and identifiers their layout and case;
+    cards and bank accounts get valid check digits. The same ``key`` and corpus give the same result. Keep the
+    key, and the query plans that hold its digest, secret: with either, guessed values can be tested.
 
     A text without personal data, null and empty ones included, comes back unchanged with the count 0 and
     is not shuffled. Ids play no part, so null and repeated ones do no harm, and equal texts stay equal.
@@ -127,6 +127,7 @@ class _Draw:
         return (
             F.when(kind == "name", self._by_script(value, lambda script: self._name(script, value, role)))
             .when(kind == "email", self._email(value))
+            .when(kind == "address", self._address(value))
             .when(kind == "phone", F.concat(trunk, self._scrambled(F.substr(grown, F.lit(2)))))
             .when(kind == "ssn", self._scrambled(grown, digits="1234578"))
             .when(kind == "card", self._card(grown))
@@ -162,16 +163,33 @@ class _Draw:
 
         return F.array_join(F.transform(F.split(value, ""), substitute), "")
 
-    def _name(self, script: Script, value: Column, role: Column) -> Column:
-        def compound(stock: str, joint: str) -> Column:
-            return F.concat_ws(joint, *[self._choice(str(part), stock.split()) for part in range(self.draw_no + 1)])
+    def _compound(self, stock: str, joint: str) -> Column:
+        return F.concat_ws(joint, *[self._choice(str(part), stock.split()) for part in range(self.draw_no + 1)])
 
+    def _surname(self, script: Script, value: Column) -> Column:
         ending = self._choice("ending", script.endings.split())
         if female_endings := script.female_endings.split():
             is_female = value.rlike(f"(?:{'|'.join(female_endings)})$")
             ending = F.when(is_female, self._choice("ending", female_endings)).otherwise(ending)
-        given = [F.when(role == each, compound(getattr(script, each), "-")) for each in ("female", "male", "neutral")]
-        return F.coalesce(*given, F.concat(compound(script.stems, ""), ending))
+        return F.concat(self._compound(script.stems, ""), ending)
+
+    def _name(self, script: Script, value: Column, role: Column) -> Column:
+        roles = ("female", "male", "neutral")
+        given = [F.when(role == each, self._compound(getattr(script, each), "-")) for each in roles]
+        return F.coalesce(*given, self._surname(script, value))
+
+    def _address(self, value: Column) -> Column:
+        """Another house number, and a surname of the first script for each word of the street's own name."""
+
+        def word(old: Column, place: Column) -> Column:
+            name = replace(self, seed=F.xxhash64(self.seed, place))._surname(self.scripts[0], old)
+            return (
+                F.when(old.rlike(r"^\d"), self._scrambled(F.concat(F.lit(self._growth), old), digits="123456789"))
+                .when(old.rlike(f"^(?:{STREET_WORDS})$"), old)
+                .otherwise(F.concat(name, F.regexp_extract(old, f"(?:{STREET_SUFFIXES})?,?$", 0)))
+            )
+
+        return F.array_join(F.transform(F.split(value, " "), word), " ")
 
     def _email(self, value: Column) -> Column:
         """Addresses of one domain share their new domain, which keeps its top level."""
@@ -226,9 +244,14 @@ def _styled(kind: Column, surrogate: Column, written: Column) -> Column:
     def cased_like(new: Column, old: Column) -> Column:
         return F.when(old != F.lower(old), F.upper(new)).otherwise(new)
 
+    def word_like(new: Column, old: Column) -> Column:
+        return F.when(old == F.lower(old), new).when(old == F.upper(old), F.upper(new)).otherwise(F.initcap(new))
+
+    words = F.zip_with(F.split(surrogate, " "), F.split(written, " "), word_like)
     layout = F.zip_with(F.split(written, r"\w"), F.split(F.upper(surrogate), ""), lambda a, b: F.concat_ws("", a, b))
     return (
         F.when(kind.isin(*LAID_OUT_KINDS), F.array_join(layout, ""))
+        .when(kind == "address", F.array_join(words, " "))
         .when(written == F.upper(written), F.upper(surrogate))
         .when(kind == "name", F.translate(F.initcap(F.translate(surrogate, "-", " ")), " ", "-"))
         .otherwise(F.array_join(F.zip_with(F.split(surrogate, ""), F.split(written, ""), cased_like), ""))

@@ -33,6 +33,9 @@ TEXTS = {
     "cards": "4111 1111 1111 1111|4111111111111111|9999888877776665",
     "numbers": "+1 (415) 555-0101 192.0.2.17 078-05-1120 2001:db8::8a2e:370",
     "iban": "DE89 3704 0044 0532 0130 00",
+    "iban with letters": "FR14 2004 1010 0505 0001 3M02 606",
+    "addresses": "221B Old Mill Road|221B OLD MILL ROAD|12, rue de la Plume|Calle del Tintero, 7|Federstraße 15a",
+    "streets and identifiers": "Federgasse 415 555-0102|Calle Tintero 192.0.2.9|3 rue Plume Jo.8@example.com",
     "secret": 'TOKEN = "00AA11BB22CC33DD"!!',
     "long": f"{LONG} al@example.com",
 }
@@ -71,12 +74,28 @@ def test_names_keep_their_script(new):
     assert eleni in GREEK.female.split() and surname.endswith(tuple(GREEK.female_endings.split()))
 
 
-@pytest.mark.parametrize("name", ["emails", "phones", "cards", "numbers", "iban", "secret"])
+@pytest.mark.parametrize("name", ["emails", "phones", "cards", "numbers", "iban", "iban with letters", "secret"])
 def test_identifiers_keep_their_format_and_lose_their_value(new, name):
     assert shape(new[name]) == shape(TEXTS[name])
     assert not any(value in new[name] for value in re.findall(r"[\w.@:-]{8,}|\d{4} \d{4}", TEXTS[name]))
 
 
+def test_addresses_keep_their_kind_of_street_and_lose_its_name(new):
+    english, shouted, french, spanish, german = new["addresses"].split("|")
+    assert re.fullmatch(r"\d{3}[A-Z] [A-Z][a-z]+ [A-Z][a-z]+ Road", english) and shouted == english.upper()
+    assert re.fullmatch(r"\d\d, rue de la [A-Z][a-z]+", french)
+    assert re.fullmatch(r"Calle del [A-Z][a-z]+, \d", spanish)
+    assert re.fullmatch(r"[A-Z][a-z]+straße \d\d[a-z]", german)
+    assert not re.search("Old|Mill|Plume|Tintero|Feder", new["addresses"])
+
+
+def test_an_address_takes_no_part_of_the_identifier_after_it(new):
+    phone, host, email = new["streets and identifiers"].split("|")
+    assert re.fullmatch(r"Federgasse \d{3} \d{3}-\d{4}", phone) and "555-0102" not in phone
+    assert re.fullmatch(r"Calle Tintero \d{3}\.\d\.\d\.\d", host) and ".0.2.9" not in host
+    assert re.fullmatch(r"\d rue [A-Z][a-z]+ [A-Z][a-z]\.\d@[a-z]{7}\.com", email) and "example" not in email
+
+
 def test_mentions_in_any_layout_share_a_surrogate(new):
     written, shouted, colleague = new["emails"].lower().split()
     assert written == shouted != colleague and written.split("@")[1] == colleague.split("@")[1]
@@ -90,8 +109,8 @@ def test_surrogates_are_valid_of_their_kind(new):
     assert spaced == plain != other and plain[0] == "4"
     for card in (plain, other):
         assert sum(sum(divmod(int(digit) * (1 + place % 2), 10)) for place, digit in enumerate(card[::-1])) % 10 == 0
-    iban = new["iban"].replace(" ", "")
-    assert int("".join(str(int(character, 36)) for character in iban[4:] + iban[:4])) % 97 == 1
+    for iban in (new[name].replace(" ", "") for name in ("iban", "iban with letters")):
+        assert int("".join(str(int(character, 36)) for character in iban[4:] + iban[:4])) % 97 == 1
     assert all(int(octet) < 256 for octet in new["numbers"].split()[3].split("."))
     assert re.fullmatch('TOKEN = "[0-9A-F]{16}"!!', new["secret"])
 
@@ -105,6 +124,7 @@ def test_odd_and_clean_rows_come_back_unchanged(replaced):
 
 def test_harmless_numbers_and_capitals_are_not_personal(spark):
     texts = ["v1.2.3.4.5", "3.1415926535897932", "2024-01-15 10:30:00", "300.1.1.1", "Public License", "Anna", None]
+    texts += ["a 5 Mile road", "at 10:30 Wall Street opens", "Die Hauptstraße ist lang", "la calle tiene 12 casas"]
     assert evaluate(spark, "string", texts, Detector().finds_any(F.col("value"))) == [False] * len(texts)
 
 
@@ -117,6 +137,7 @@ def test_the_key_alone_decides(spark, new, as_if_large):
 def test_scarce_surrogates_never_collide_with_each_other_or_with_real_values(spark):
     entities = [("name", name, "female") for name in LATIN.female.split()[4:]]
     entities += [("ipv4", ".".join(str(number)), None) for number in range(1111, 4000)]
+    entities += [("address", f"{number} lane street", None) for number in range(1, 10)]
     table = frame(spark, "kind string, value string, role string", entities)
     assigned = rows_of(assign_surrogates(table, "key", SCRIPTS))
     assert sorted(row[:2] for row in assigned) == sorted(entity[:2] for entity in entities)
