@@ -4,25 +4,40 @@ A sender counts its readings and sends them at a steady interval. So all reading
 point back to the same moment: their time less their counter times the interval. Each reading is tried with
 every interval that the fleet uses, and joins the series on whose start most readings agree. An id is shared
 if its series run at the same time; series that follow each other are only restarts.
+
+A reading casts up to three votes per interval, nearly all in vain. So it is first brought to the task that counts
+them, and casts them only there.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinemetry.functions.clock import epoch_seconds
 from cinemetry.operators.joins import lookup_join
 from cinemetry.operators.ranking import keep_last
 from cinemetry.operators.sequences import Sequences, max_before, sum_before
+from cinemetry.operators.skew import find_hot_keys, least_hot_rows
 from cinemetry.plans.telemetry.readings import READING_KEY, is_timed
+from cinemetry.session import task_slots
 from cinemetry.sources.datasets import load
-from cinemetry.sources.scratch import materialize
+from cinemetry.sources.scratch import materialize, stash
 
 # The seconds between readings that senders can be set to.
 INTERVALS = (1.0, 10.0, 60.0, 300.0, 600.0, 900.0)
 
-_SERIES_KEY = ["device_id", "interval_s", "start_slot"]
+# The slot leads because Spark sorts fastest when the first column is a number.
+_SERIES_KEY = ["start_slot", "device_id", "interval_s"]
+
+# A band is a stretch of neighbouring slots: those that differ only in their last bits. The interval is left out
+# of its key, because Spark shuffles rows again for a window if they were dealt by a floating-point column.
+_BAND_KEY = ["band", "device_id"]
+_BAND_BITS = 7
+
+# A trial is one reading with one interval. A task settles this many in about 400 MB.
+_TRIALS_PER_TASK = 600_000
 
 
 def split_senders(
@@ -43,7 +58,8 @@ def split_senders(
 
     in_turn = _in_turn(series.join(shared, "device_id", "semi")).with_columns(earlier=sum_before(F.lit(1)))
     numbers = in_turn.rows.select(*_SERIES_KEY, (F.col("earlier") + 1).alias("sender_no"))
-    numbered = lookup_join(placed, numbers, _SERIES_KEY).select(*READING_KEY, "sender_no", "interval_s")
+    placed_shared = lookup_join(placed, shared, ["device_id"], "semi")
+    numbered = lookup_join(placed_shared, numbers, _SERIES_KEY).select(*READING_KEY, "sender_no", "interval_s")
     deliveries = lookup_join(readings.select("reading_id", *READING_KEY), shared, ["device_id"], "semi")
     split = lookup_join(deliveries, numbered, READING_KEY, "left")
     return split.select("reading_id", "device_id", "sender_no", "interval_s", "seq", "measured_at")
@@ -65,22 +81,97 @@ def _with_overlaps(series: DataFrame) -> DataFrame:
 
 
 def _placed(readings: DataFrame, intervals: Sequence[float], jitter_s: float, least_readings: int) -> DataFrame:
-    """Each reading with its series.
+    """Each reading with its series. An id's size only decides in which tasks its votes are counted."""
+    is_known = is_timed() & F.col("seq").isNotNull() & F.col("device_id").isNotNull()
+    numbered = readings.where(is_known).select(*READING_KEY, "received_at")
+    is_large = F.col("count") > least_hot_rows(readings.sparkSession)
+    sizes = stash(numbered.groupBy("device_id").count(), of_small_ids=F.sum(F.when(~is_large, F.col("count"))))
+    large_ids = sizes.rows.where(is_large).select("device_id")
+    small, large = (lookup_join(numbered, large_ids, ["device_id"], how) for how in ("anti", "semi"))
+
+    # Every later key includes the id, so this is the only shuffle that a small id needs.
+    by_id = _dealt(small, ["device_id"], (sizes.observed["of_small_ids"] or 0) * len(intervals))
+    votes = _votes(_trials(_with_delay(by_id), intervals), jitter_s)
+    placed = _best(_supported(votes, least_readings))
+    return placed.unionByName(_placed_by_band(large, intervals, jitter_s, least_readings)).drop("support")
+
+
+def _placed_by_band(numbered: DataFrame, intervals: Sequence[float], jitter_s: float, least_readings: int) -> DataFrame:
+    """Place the readings of ids that are too large for one task.
+
+    A trial goes to the band that holds its slots, or to both at a border, and only its best vote comes back.
+    """
+    distinct = stash(_with_delay(numbered))
+    trial_count = distinct.row_count * len(intervals)
+    bands = F.array_distinct(F.array(*map(_band, _start_slots(jitter_s))))
+    trials = _trials(distinct.rows, intervals).withColumn("band", F.explode(bands)).dropna(subset="band")
+    hot = find_hot_keys(trials, _BAND_KEY, row_count=trial_count)
+
+    def votes_in_band(rows: DataFrame) -> DataFrame:
+        return _votes(rows, jitter_s).where(_band(F.col("start_slot")) == F.col("band"))
+
+    by_band = _dealt(trials.where(~hot.is_hot) if hot else trials, _BAND_KEY, trial_count)
+    offers = _best(_supported(votes_in_band(by_band), least_readings, "band"), "band")
+    if hot:
+        # These bands are too large for one task as well. They have few slots, which the map tasks can count.
+        votes = votes_in_band(trials.where(hot.is_hot))
+        support = votes.groupBy(_SERIES_KEY).agg(_support(*_tallies())).where(F.col("support") >= least_readings)
+        offers = offers.unionByName(_best(lookup_join(votes, support, _SERIES_KEY)))
+    return _best(_dealt(offers.drop("band"), READING_KEY, trial_count))
+
+
+def _dealt(rows: DataFrame, keys: Sequence[str], trial_count: int) -> DataFrame:
+    """Shuffle ``rows`` over as many tasks as it takes to settle ``trial_count`` trials without spilling."""
+    return rows.repartition(max(task_slots(rows.sparkSession), math.ceil(trial_count / _TRIALS_PER_TASK)), *keys)
+
+
+def _with_delay(deliveries: DataFrame) -> DataFrame:
+    """Each reading once, with the delay of its first delivery."""
+    return deliveries.groupBy(*READING_KEY).agg((F.min("received_at") - F.col("measured_at")).alias("delay"))
+
+
+def _trials(readings: DataFrame, intervals: Sequence[float]) -> DataFrame:
+    """Each reading with each interval, and with its time in ``seconds``."""
+    timed = readings.withColumn("seconds", epoch_seconds(F.col("measured_at")))
+    return timed.withColumn("interval_s", F.explode(F.lit([float(interval) for interval in intervals])))
+
+
+def _start_slots(jitter_s: float) -> list[Column]:
+    """The slots that a trial votes for, null where it has no such vote.
 
     It votes for two neighbouring slots, so that jitter cannot split a series. A clock that shows whole seconds
     jitters by a whole second, so such a reading also votes for the slot a second on.
     """
-    seconds = epoch_seconds(F.col("measured_at"))
-    slot = F.floor((seconds - F.col("seq") * F.col("interval_s")) / jitter_s)
-    steps = F.when(seconds % 1 == 0, F.lit(sorted({0, 1, round(1 / jitter_s)}))).otherwise(F.lit([0, 1]))
-    numbered = readings.where(is_timed() & F.col("seq").isNotNull())
-    votes = (
-        materialize(numbered.groupBy(*READING_KEY).agg((F.min("received_at") - F.col("measured_at")).alias("delay")))
-        .withColumn("interval_s", F.explode(F.lit([float(interval) for interval in intervals])))
-        .withColumn("step", F.explode(steps))
-        .withColumn("start_slot", F.try_add(slot, "step"))
-    )
-    # Senders that were switched on together agree under any interval, but only on one counter value at a time.
-    counters = F.least(F.count("*"), F.try_add(F.try_subtract(F.max("seq"), F.min("seq")), F.lit(1)))
-    support = votes.groupBy(_SERIES_KEY).agg(counters.alias("support")).where(F.col("support") >= least_readings)
-    return keep_last(lookup_join(votes, support, _SERIES_KEY), READING_KEY, ["support", "interval_s", "start_slot"])
+    slot = F.floor((F.col("seconds") - F.col("seq") * F.col("interval_s")) / jitter_s)
+    second_on = [F.when(F.col("seconds") % 1 == 0, step) for step in {round(1 / jitter_s)} - {0, 1}]
+    return [F.try_add(slot, step) for step in (F.lit(0), F.lit(1), *second_on)]
+
+
+def _band(slot: Column) -> Column:
+    return F.shiftright(slot, _BAND_BITS)
+
+
+def _votes(trials: DataFrame, jitter_s: float) -> DataFrame:
+    slots = F.explode(F.array(*_start_slots(jitter_s)))
+    return trials.withColumn("start_slot", slots).dropna(subset="start_slot").drop("seconds")
+
+
+def _tallies() -> list[Column]:
+    return [F.count("*"), F.min("seq"), F.max("seq")]
+
+
+def _support(vote_count: Column, least_seq: Column, most_seq: Column) -> Column:
+    """Senders that were switched on together agree under any interval, but only on one counter value at a time."""
+    return F.least(vote_count, F.try_add(F.try_subtract(most_seq, least_seq), F.lit(1))).alias("support")
+
+
+def _supported(votes: DataFrame, least_readings: int, *within: str) -> DataFrame:
+    """The votes for series of ``least_readings`` or more, with that ``support``."""
+    series = Window.partitionBy(*_SERIES_KEY, *within)
+    counted = votes.select("*", _support(*[tally.over(series) for tally in _tallies()]))
+    return counted.where(F.col("support") >= least_readings)
+
+
+def _best(votes: DataFrame, *within: str) -> DataFrame:
+    """Each reading's vote with the most support."""
+    return keep_last(votes, [*READING_KEY, *within], ["support", "interval_s", "start_slot"])
